@@ -15,7 +15,7 @@ HORIZONS = [1, 2, 3, 4]
 
 def weeks_away(column: str, weeks: int) -> Column:
     """The state's value exactly so many weeks later (earlier if negative); a gap is never bridged."""
-    that_day = Window.partitionBy("state").orderBy("end_date").rangeBetween(7 * weeks, 7 * weeks)
+    that_day = Window.partitionBy("state").orderBy(F.unix_date("end_date")).rangeBetween(7 * weeks, 7 * weeks)
     return F.first(column).over(that_day)
 
 

@@ -11,8 +11,7 @@ from vigilake.errors import CheckFailed
 from vigilake.functions.measures import ratio
 from vigilake.functions.parsing import read_day
 from vigilake.operators.guards import require_none
-from vigilake.operators.shaping import union_all
-from vigilake.reports.silver import CHILD_LISTS, events_with_names
+from vigilake.reports.silver import CHILD_LISTS, events_with_names, with_child_counts
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import publish, read_table
 
@@ -47,27 +46,28 @@ def require_no_leakage(columns: Iterable[str]) -> None:
         raise CheckFailed(f"These fields reveal the label and must not be model inputs: {', '.join(leaks)}")
 
 
+def target() -> Column:
+    """1 for a Silver event that is serious, 0 for any other code, null if the label is unreadable."""
+    return (F.col("serious") == 1).cast("int")
+
+
 def _derive(counted_events: DataFrame) -> DataFrame:
     sent = read_day(F.col("transmissiondate"))
     derived = {
         "transmission_year": F.year(sent),
         "transmission_month": F.month(sent),
         "reporting_delay_days": F.datediff(sent, read_day(F.col("receivedate"))),
-        TARGET: (F.col("serious") == 1).cast("int"),
+        TARGET: target(),
         "drug_reaction_ratio": ratio(F.col("number_of_drugs"), F.col("number_of_reactions")),
     }
     return counted_events.withColumns(derived).select(*FEATURE_COLUMNS)
 
 
 def features_from_silver(events: DataFrame, reactions: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Features of every Silver report; the target is null where the label is unreadable.
-
-    Children are counted before the join, so reactions and drugs never multiply each other.
-    """
+    """Features of every Silver report; the target is null where the label is unreadable."""
     children = {"number_of_reactions": reactions, "number_of_drugs": drugs}
-    ids = union_all(rows.select(REPORT_ID, F.lit(1).alias(name)) for name, rows in children.items())
-    counts = ids.groupBy(REPORT_ID).agg(*(F.count(name).cast("int").alias(name) for name in children))
-    return _derive(events.join(counts, REPORT_ID, "left").fillna(0, list(children)))
+    counted = with_child_counts(events, children)
+    return _derive(counted.withColumns({name: F.col(name).cast("int") for name in children}))
 
 
 def features_from_bronze(bronze: DataFrame) -> DataFrame:

@@ -24,11 +24,16 @@ from vigilake.surveillance.envelopes import event_id
 
 Reader = Callable[[Column], Column]
 
-WEEKLY_READERS = {
-    **dict.fromkeys(("date_updated", "start_date", "end_date"), read_time),
-    **dict.fromkeys(COUNT_FIELDS, read_number),
+READERS = {
+    "weekly_counts": {
+        **dict.fromkeys(("date_updated", "start_date", "end_date"), read_time),
+        **dict.fromkeys(COUNT_FIELDS, read_number),
+    },
+    "report_archive": {
+        **dict.fromkeys(REPORT_DAY_FIELDS, read_day),
+        **dict.fromkeys(REPORT_NUMBER_FIELDS, read_number),
+    },
 }
-REPORT_READERS = {**dict.fromkeys(REPORT_DAY_FIELDS, read_day), **dict.fromkeys(REPORT_NUMBER_FIELDS, read_number)}
 REPORTING_PERIOD_DAYS = 7
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +97,16 @@ def events_with_names(bronze: DataFrame) -> DataFrame:
     return bronze.select(*_typed_fields(), *names)
 
 
+def with_child_counts(events: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Add, under each given name, the number of rows that a report has in that child table.
+
+    Children are counted before the join, so reactions and drugs never multiply each other.
+    """
+    ids = union_all(rows.select(REPORT_ID, F.lit(1).alias(name)) for name, rows in children.items())
+    counts = ids.groupBy(REPORT_ID).agg(*(F.count(name).alias(name) for name in children))
+    return events.join(counts, REPORT_ID, "left").fillna(0, list(children))
+
+
 def silver_tables(bronze: DataFrame) -> dict[str, DataFrame]:
     """All Silver tables of some Bronze reports, by name."""
     children = {child.table: child_rows(bronze, child) for child in CHILD_LISTS}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
+from vigilake.sources.workspace import scratch_location
+
 
 class Lake:
     """The standard layout: a folder per layer, and in it a folder per job."""
@@ -20,5 +24,13 @@ class Lake:
         self.models = f"{root}/ml/models"
         self.classifier = f"{root}/ml/classifier"
         self.anomalies = f"{root}/ml/anomalies"
+        self.scores = f"{root}/ml/scores"
+        self.experiments = f"{root}/ml/experiments"
+        self.forecasts = f"{root}/ml/forecasts"
         self.quality = f"{root}/quality"
         self.progress = f"{root}/progress"
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the cluster's shared folder, which goes away when the application ends."""
+    return Lake(scratch_location(spark, "lake"))

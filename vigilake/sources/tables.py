@@ -169,6 +169,13 @@ def publish(spark: SparkSession, location: str, tables: Mapping[str, DataFrame])
     return dict(zip(tables, counts))
 
 
+def write_table(rows: DataFrame, location: str, table: str) -> DataFrame:
+    """Replace one table, and return it as read back."""
+    with commit(rows.sparkSession, location) as draft:
+        draft.replace(table, rows)
+    return draft.read(table)
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The current rows of a published table. Fails if there is none.
 

@@ -25,6 +25,7 @@ class Feed:
     `parsed`; after it, `body` names the text columns that hold the message itself.
     """
 
+    name: str
     schema: StructType
     arrival: str
     check: Callable[[DataFrame], DataFrame]
@@ -42,5 +43,5 @@ class Feed:
         return keep_first(valid, ["event_id"], ARRIVAL_ORDER).withColumn("processed_time", clock_text())
 
 
-WEEKLY_FEED = Feed(EVENT_LOG, "enqueued_at", check_envelopes, ("event_id", "event_time", "raw_payload"))
-CARE_FEED = Feed(CARE_EVENTS, "received_at", check_care_events, CARE_FIELDS)
+WEEKLY_FEED = Feed("event_log", EVENT_LOG, "enqueued_at", check_envelopes, ("event_id", "event_time", "raw_payload"))
+CARE_FEED = Feed("care_events", CARE_EVENTS, "received_at", check_care_events, CARE_FIELDS)
