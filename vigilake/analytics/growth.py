@@ -15,8 +15,8 @@ HORIZONS = [1, 2, 3, 4]
 
 def weeks_away(column: str, weeks: int) -> Column:
     """The state's value exactly so many weeks later (earlier if negative); a gap is never bridged."""
-    that_day = Window.partitionBy("state").orderBy(F.unix_date("end_date")).rangeBetween(7 * weeks, 7 * weeks)
-    return F.first(column).over(that_day)
+    offset = f"{7 * abs(weeks)} {'PRECEDING' if weeks < 0 else 'FOLLOWING'}"
+    return F.expr(f"first({column}) OVER (PARTITION BY state ORDER BY end_date RANGE BETWEEN {offset} AND {offset})")
 
 
 def acceleration(weekly: DataFrame) -> DataFrame:

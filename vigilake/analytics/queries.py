@@ -9,7 +9,7 @@ from vigilake.analytics.growth import acceleration, trend_backtest, trend_foreca
 from vigilake.analytics.outliers import unusual_months, unusual_weeks
 from vigilake.reports import queries as reports
 from vigilake.reports.silver import events_with_names
-from vigilake.sources.extracts import read_extract
+from vigilake.sources.extracts import read_documents
 from vigilake.sources.lake import scratch_lake
 from vigilake.sources.tables import write_table
 from vigilake.surveillance import queries as surveillance
@@ -21,7 +21,7 @@ def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events_with_names(read_extract(spark, data_dir, "report_archive"))
+    return events_with_names(read_documents(spark, data_dir, "report_archive"))
 
 
 def top_drugs_and_reactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def delivery_lag_percentiles(accepted: DataFrame) -> DataFrame:
     lags = accepted.select(
         utc_date("received_at").alias("received_date"),
         "region",
-        seconds_between(read_time(F.col("event_time")), "received_at").alias("lag"),
+        seconds_between(read_time("event_time"), "received_at").alias("lag"),
     )
     summary = lags.groupBy("received_date", "region").agg(
         F.count("lag").alias("events"),

@@ -10,6 +10,7 @@ from vigilake.functions.parsing import read_time
 from vigilake.functions.strict_json import json_value, read_json, string_value
 from vigilake.operators.dedup import keep_first
 from vigilake.operators.shaping import with_evaluated
+from vigilake.reporting import Summary, job
 from vigilake.schemas import CARE_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.tables import commit
@@ -21,7 +22,7 @@ RAW_VIEW = "vw_care_raw"
 
 
 def _open_records(files: DataFrame) -> DataFrame:
-    return with_evaluated(files, "record", read_json(F.col("json_content"), RAW_RECORD))
+    return with_evaluated(files, record=read_json("json_content", RAW_RECORD))
 
 
 def raw_fields(files: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def raw_fields(files: DataFrame) -> DataFrame:
 
     # Read as text, an object looks like a string that holds one. Only such files are parsed for types.
     in_doubt = F.greatest(*map(looks_nested, paths.values()))
-    records = with_evaluated(_open_records(files), "typed", F.when(in_doubt, json_value(F.col("json_content"))))
+    records = with_evaluated(_open_records(files), typed=F.when(in_doubt, json_value("json_content")))
     return records.select("file_path", *(scalar(path).alias(name) for name, path in paths.items()))
 
 
@@ -52,7 +53,7 @@ def check_raw_files(files: DataFrame) -> DataFrame:
     """The event of each file, with the `reason` for rejecting it and, if there is one, the file's content."""
     events = _open_records(files).select(
         "record.event.*",
-        read_time(F.col("record.received_at")).alias("received_at"),
+        read_time("record.received_at").alias("received_at"),
         "file_path",
         "json_content",
         F.when(F.col("record").isNull(), "file is not a JSON object")
@@ -70,7 +71,8 @@ def first_valid_events(checked: DataFrame) -> DataFrame:
     return keep_first(valid, ["event_id"], [F.isnull("received_at"), "received_at", "file_path"])
 
 
-def replay_raw(spark: SparkSession, raw: str, bronze: str) -> dict[str, int]:
+@job
+def replay_raw(spark: SparkSession, raw: str, bronze: str) -> Summary:
     """Rebuild the Bronze care `events` from RAW files, and put the invalid files in `quarantine`."""
     with cached(check_raw_files(read_json_files(spark, raw))) as checked, commit(spark, bronze) as draft:
         rejected = checked.where("reason IS NOT NULL").select("file_path", "reason", "json_content")

@@ -1,53 +1,49 @@
 """Typing of untrusted text. Text that does not fit a form gives null, never an error or a guess.
 
 Spark's own casts are more generous than the sources' formats (they take `5d` for a number and `2021`
-for a date), so each reader checks the form first. None depends on the session's time zone.
+for a date), so each reader checks the form first. Readers take the name of a column or of a nested field,
+and none depends on the session's time zone.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
-_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
+_TIME = r"(?!0000)\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?"
 _DAY = r"(?!0000)\d{8}"
 _NUMBER = r" *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+"
 
 
-def _fits(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{form}\z")
+def _fits(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'\A{form}\z'"
 
 
-def read_time(text: Column) -> Column:
+def read_time(text: str) -> Column:
     """The instant of an ISO date or date and time. No offset means UTC, no time means midnight."""
-    with_offset = (
-        F.when(_fits(text, _DATE + _CLOCK), F.concat(text, F.lit("Z")))
-        .when(_fits(text, _DATE + _CLOCK + _OFFSET), text)
-        .when(_fits(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_offset.try_cast("timestamp")
+    implied = f"""CASE
+        WHEN octet_length({text}) = 10 THEN 'T00:00:00Z'
+        WHEN endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-') THEN ''
+        ELSE 'Z'
+    END"""
+    return F.expr(f"IF({_fits(text, _TIME)}, try_cast({text} || {implied} AS TIMESTAMP_LTZ), NULL)")
 
 
-def read_written_date(text: Column) -> Column:
+def read_written_date(text: str) -> Column:
     """The date written in an ISO time; an offset does not move it to another day."""
-    return F.when(read_time(text).isNotNull(), text.substr(1, 10).try_cast("date"))
+    return F.when(F.isnotnull(read_time(text)), F.expr(f"try_cast(left({text}, 10) AS DATE)"))
 
 
-def read_day(text: Column) -> Column:
+def read_day(text: str) -> Column:
     """The date of exactly eight digits, `yyyyMMdd`."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(_fits(text, _DAY), dashed.try_cast("date"))
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return F.expr(f"IF({_fits(text, _DAY)}, try_cast({dashed} AS DATE), NULL)")
 
 
-def read_number(text: Column) -> Column:
+def read_number(text: str) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces."""
-    number = text.try_cast("double")
-    return F.when(_fits(text, _NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return F.expr(f"IF({_fits(text, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -60,11 +56,7 @@ def is_blank(text: Column | str) -> Column:
     return or_empty(text) == ""
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, joined by commas in the given order; empty text if none does."""
-    return F.concat_ws(", ", *(F.when(condition, name) for name, condition in conditions.items()))
-
-
-def null_names(*columns: str) -> Column:
-    """The names of the columns that are null in a row, as `names_where` lists them."""
-    return names_where({name: F.isnull(name) for name in columns})
+def null_names(*fields: str) -> Column:
+    """The names of the columns or nested fields that are null, joined by commas; empty text if none is."""
+    names = ", ".join(f"IF({field} IS NULL, '{field.rpartition('.')[2]}', NULL)" for field in fields)
+    return F.expr(f"concat_ws(', ', {names})")

@@ -3,6 +3,7 @@
 Spark's JSON functions stop at the end of the first value and ignore what follows, and `from_json`
 hands back whatever it read before a fault. Both would let damaged documents pass as good ones. The
 readers here embed the text in a larger document, which parses only if the text ends where it should.
+That document closes with the text's own hash, so the text cannot supply a closing of its own.
 """
 
 from __future__ import annotations
@@ -20,61 +21,64 @@ _STRICT = {
 }
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
+    return F.get(F.transform(F.array(value), body), 0)
 
 
-def json_value(text: Column) -> Column:
+def json_value(text: Column | str) -> Column:
     """The text as a VARIANT, or null if it is not JSON. JSON's own `null` is a value."""
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return _using(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return using(sealed, unwrap)
+
+
+def fitting_json(text: Column | str, schema: DataType) -> Column:
+    """The text as a value of the declared schema, or null unless all of it fits. Any value fits text."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}"))
+    wrapper = StructType().add("pair", ArrayType(schema)).add("seal", "long").add("fault", "string")
+
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        return F.when(F.isnull(parsed["fault"]) & (parsed["seal"] == seal) & (F.array_size(pair) == 2), F.get(pair, 0))
+
+    return using(F.from_json(sealed, wrapper, _STRICT), unwrap)
 
 
-def read_json(text: Column, schema: DataType) -> Column:
+def read_json(text: Column | str, schema: DataType) -> Column:
     """The text as a value of the declared schema, or null if it is not JSON of that kind.
 
     A member or element of the wrong kind becomes null on its own, and a number counts as text where
     text is declared. Documents that fit the schema are parsed once; only the others are parsed again.
     """
-    wrapper = StructType().add("pair", ArrayType(schema)).add("closed", "boolean").add("fault", "string")
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',null],"closed":true}'))
-    member_by_member = F.try_variant_get(json_value(text), "$", schema.simpleString())
-
-    def unwrap(parsed: Column) -> Column:
-        fits = parsed["fault"].isNull() & parsed["closed"] & (F.array_size(parsed["pair"]) == 2)
-        return F.when(fits, parsed["pair"][0]).otherwise(member_by_member)
-
-    return _using(F.from_json(wrapped, wrapper, _STRICT), unwrap)
+    return F.coalesce(fitting_json(text, schema), F.try_variant_get(json_value(text), "$", schema.simpleString()))
 
 
-def named_members(value: Column, names: Iterable[str]) -> Column:
+def named_members(value: Column | str, names: Iterable[str]) -> Column:
     """A struct of the named members as VARIANTs, null where absent. Null if the value is no object."""
     return F.try_variant_get(value, "$", f"struct<{','.join(f'{name}:variant' for name in names)}>")
 
 
-def all_members(value: Column) -> Column:
+def all_members(value: Column | str) -> Column:
     """A map of all members as VARIANTs, or null if the value is no object."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | str) -> Column:
     """`object`, `array`, `string`, `boolean`, `null` or `number` for a VARIANT."""
-    scalar_types = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    scalar_types = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     return (
-        F.when(value.isNull(), F.lit(None))
-        .when(named_members(value, ()).isNotNull(), "object")
-        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
-        .otherwise(F.coalesce(F.try_element_at(scalar_types, F.schema_of_variant(value)), F.lit("number")))
+        F.when(F.isnotnull(named_members(value, ())), "object")
+        .when(F.isnotnull(F.try_variant_get(value, "$", "array<variant>")), "array")
+        .when(F.isnotnull(value), F.coalesce(scalar_types[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: Column | str) -> Column:
     """The text of a VARIANT that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

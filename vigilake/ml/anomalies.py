@@ -19,6 +19,7 @@ from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import SEED, Holdout, split_holdout
 from vigilake.operators.guards import require_equal, verify_written
 from vigilake.operators.quantiles import exact_quantile
+from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import commit, read_table
 from vigilake.sources.workspace import materialize, side_by_side
@@ -114,7 +115,8 @@ def screen(holdout: Holdout, settings: ForestSettings = STANDARD_FOREST) -> Data
     """Score the test reports against a threshold set on the training rows; below 0 is flagged."""
     preprocessing = Preprocessing.fit(holdout.train)
     isolation = isolation_score(fit_forest(holdout.train, preprocessing, settings)).alias("isolation")
-    scored = Holdout(materialize(preprocessing.with_inputs(holdout.rows).select(REPORT_ID, "split_name", isolation)))
+    scores = preprocessing.with_inputs(holdout.rows).select(REPORT_ID, "split_name", isolation)
+    scored = Holdout(materialize(scores), holdout.sizes)
     margin = exact_quantile(scored.train, "isolation", 1 - settings.contamination) - F.col("isolation")
     return scored.test.select(
         REPORT_ID,
@@ -124,7 +126,8 @@ def screen(holdout: Holdout, settings: ForestSettings = STANDARD_FOREST) -> Data
     )
 
 
-def screen_anomalies(spark: SparkSession, features: str, output: str) -> dict[str, int]:
+@job
+def screen_anomalies(spark: SparkSession, features: str, output: str) -> Summary:
     """Replace the `anomalies` table of the holdout reports, publishing it only if it reads back as computed."""
     anomalies = screen(split_holdout(read_table(spark, features, "features")))
     with commit(spark, output) as draft:

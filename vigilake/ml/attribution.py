@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,21 +14,17 @@ from vigilake.schemas import REPORT_ID
 
 send_with_tasks(__name__)
 
-Explainer = Callable[[Forest, int], Callable[[np.ndarray], np.ndarray]]
-
 
 def boosted_forest(model: SeriousnessModel) -> Forest:
     """The model's trees as MLlib saved them, with node values in log-odds."""
     saved = model.spark.read.parquet(f"{model.location}/trees/data").select("treeID", "nodeData.*")
-    bound = F.get("split.leftCategoriesOrThreshold", 0)
-    mirrored = (F.col("split.numCategories") > 0) & (bound == 1)
     nodes = saved.select(
         F.col("treeID").alias("tree"),
         F.col("id").alias("node"),
-        F.when(mirrored, F.col("rightChild")).otherwise(F.col("leftChild")).alias("left"),
-        F.when(mirrored, F.col("leftChild")).otherwise(F.col("rightChild")).alias("right"),
+        F.col("leftChild").alias("left"),
+        F.col("rightChild").alias("right"),
         F.col("split.featureIndex").alias("feature"),
-        bound.alias("threshold"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         (2 * F.col("prediction") * F.lit(model.trees.treeWeights)[F.col("treeID")]).alias("value"),
         F.col("impurityStats")[0].alias("size"),
     )
@@ -37,6 +32,7 @@ def boosted_forest(model: SeriousnessModel) -> Forest:
 
 
 def _credit_paths(forest: Forest, feature_count: int, inputs: np.ndarray) -> np.ndarray:
+    """Credit each split on a row's path with the change in expected value that it brings (Saabas, 2014)."""
     row_start = np.arange(len(inputs))[:, None] * feature_count
     credit = np.zeros(len(inputs) * feature_count)
     for here, there in forest.steps(inputs):
@@ -45,18 +41,13 @@ def _credit_paths(forest: Forest, feature_count: int, inputs: np.ndarray) -> np.
     return credit.reshape(len(inputs), feature_count)
 
 
-def by_path(forest: Forest, feature_count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """Credit each split on a row's path with the change in expected value that it brings (Saabas, 2014)."""
-    return partial(_credit_paths, forest, feature_count)
-
-
-def contributions(model: SeriousnessModel, features: DataFrame, explainer: Explainer = by_path) -> DataFrame:
+def contributions(model: SeriousnessModel, features: DataFrame) -> DataFrame:
     """One row per report and model feature, with its signed contribution in log-odds."""
     forest, names = boosted_forest(model), model.preprocessing.feature_names
     explained = model.predict(features, "inputs").select(
         REPORT_ID,
         "predicted_probability",
-        F.posexplode(on_inputs(explainer(forest, len(names)))).alias("index", "contribution"),
+        F.posexplode(on_inputs(partial(_credit_paths, forest, len(names)))).alias("index", "contribution"),
     )
     return explained.select(
         REPORT_ID,

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.measures import or_zero
 from vigilake.ml.features import TARGET
 from vigilake.ml.metrics import as_predictions, summary_metrics
 from vigilake.ml.split import Holdout
@@ -16,13 +15,13 @@ from vigilake.operators.shaping import attach, union_all
 RATE_GROUP = ["reportercountry", "reporterqualification", "number_of_reactions"]
 
 
-def _serious_share(train: DataFrame) -> Column:
-    return train.agg(or_zero(F.avg(TARGET))).scalar()
+def _serious_share(holdout: Holdout) -> Column:
+    return F.lit(holdout.sizes["train_serious"] / max(holdout.sizes["train_rows"], 1))
 
 
 def majority_predictions(holdout: Holdout) -> DataFrame:
     """Predict the commoner training class for every test report. It ranks nothing, so it has no probability."""
-    predictions = as_predictions(holdout.test, _serious_share(holdout.train))
+    predictions = as_predictions(holdout.test, _serious_share(holdout))
     return predictions.withColumn("predicted_probability", F.lit(None).cast("double"))
 
 
@@ -30,7 +29,7 @@ def group_rate_predictions(holdout: Holdout) -> DataFrame:
     """Predict the serious share of like training reports, or of all of them where there is none alike."""
     rates = holdout.train.groupBy(RATE_GROUP).agg(F.avg(TARGET).alias("rate"))
     rated = attach(holdout.test, rates, RATE_GROUP)
-    return as_predictions(rated, F.coalesce("rate", _serious_share(holdout.train)))
+    return as_predictions(rated, F.coalesce("rate", _serious_share(holdout)))
 
 
 def compare_models(predictions: Mapping[str, DataFrame]) -> DataFrame:

@@ -133,14 +133,17 @@ GROUP BY 1
 """
 
 PROBABILITY_BANDS = f"""
-WITH {_SCORED}, bands AS (SELECT n::INTEGER AS bin_index, n / 10 AS bin_low, (n + 1) / 10 AS bin_high FROM range(10) t(n))
+WITH {_SCORED}, bands AS (
+    SELECT n::INTEGER AS bin_index, n / 10 AS bin_low, (n + 1) / 10 AS bin_high FROM range(10) t(n)
+)
 SELECT bands.*, count(id) AS reports, count(*) FILTER (actual = 1) AS serious_reports,
     avg(probability) AS mean_probability, avg(actual) AS serious_share
 FROM bands LEFT JOIN scored ON probability >= bin_low AND (probability < bin_high OR bin_index = 9)
 GROUP BY ALL
 """
 
-_DRIFT = """SELECT '@' AS column_name, count(@) FILTER (is_old) AS old_values, count(@) FILTER (NOT is_old) AS new_values,
+_DRIFT = """SELECT '@' AS column_name,
+    count(@) FILTER (is_old) AS old_values, count(@) FILTER (NOT is_old) AS new_values,
     count(*) FILTER (is_old) - old_values AS old_nulls, count(*) FILTER (NOT is_old) - new_values AS new_nulls,
     CASE WHEN old_values > 0 AND new_values > 0 THEN (
         SELECT {distance} FROM (

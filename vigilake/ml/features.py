@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.errors import CheckFailed
 from vigilake.functions.measures import ratio
 from vigilake.functions.parsing import read_day
 from vigilake.operators.guards import require_none
+from vigilake.reporting import Summary, job
 from vigilake.reports.silver import CHILD_LISTS, events_with_names, with_child_counts
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import publish, read_table
@@ -52,11 +53,11 @@ def target() -> Column:
 
 
 def _derive(counted_events: DataFrame) -> DataFrame:
-    sent = read_day(F.col("transmissiondate"))
+    sent = read_day("transmissiondate")
     derived = {
         "transmission_year": F.year(sent),
         "transmission_month": F.month(sent),
-        "reporting_delay_days": F.datediff(sent, read_day(F.col("receivedate"))),
+        "reporting_delay_days": F.datediff(sent, read_day("receivedate")),
         TARGET: target(),
         "drug_reaction_ratio": ratio(F.col("number_of_drugs"), F.col("number_of_reactions")),
     }
@@ -81,7 +82,8 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col(TARGET).isNotNull())
 
 
-def build_features(spark: SparkSession, silver: str, output: str, strict: bool = False) -> dict[str, int]:
+@job
+def build_features(spark: SparkSession, silver: str, output: str, strict: bool = False) -> Summary:
     """Replace the `features` table from the three Silver tables, and list unlabelled reports in `rejects`.
 
     A strict run fails on a report without a readable label and writes nothing.

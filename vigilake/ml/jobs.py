@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.ml.classifier import IMPORTANCE, STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
+from vigilake.ml.experiments import RUN_NAME, log_run
 from vigilake.ml.features import features_from_bronze
 from vigilake.ml.metrics import confusion_table, per_class_report
 from vigilake.ml.registry import ModelRegistry
 from vigilake.ml.split import split_holdout
 from vigilake.operators.guards import verify_written
+from vigilake.reporting import Summary, job
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.tables import Draft, commit, read_table
+from vigilake.sources.tables import Draft, Snapshot, commit, read_table
 from vigilake.sources.workspace import cached
 
 
@@ -30,6 +33,7 @@ def _lines(report: DataFrame) -> list[dict[str, Any]]:
     return [line.asDict() for line in report.collect()]
 
 
+@job
 def train_classifier(
     spark: SparkSession,
     features: str,
@@ -37,7 +41,7 @@ def train_classifier(
     output: str,
     reuse: bool = False,
     settings: BoostingSettings = STANDARD_SETTINGS,
-) -> dict[str, Any]:
+) -> Summary:
     """Fit and save the classifier, and replace its holdout `predictions` and its feature `importance`.
 
     With `reuse`, a saved model of the very same training rows and settings is not fitted again.
@@ -45,7 +49,7 @@ def train_classifier(
     holdout = split_holdout(read_table(spark, features, "features"))
     registry = ModelRegistry(spark, models)
     model = (registry.model_for if reuse else registry.train)(holdout.train, settings)
-    with commit(spark, output, model=model.location) as draft:
+    with commit(spark, output, model=model.location, run_id=uuid.uuid4().hex) as draft:
         scored = draft.replace("predictions", model.predict(holdout.test))
         write_importance(model, draft)
     predictions = draft.read("predictions")
@@ -57,12 +61,21 @@ def train_classifier(
     }
 
 
-def score_reports(spark: SparkSession, pages: str, models: str, output: str) -> dict[str, Any]:
+@job
+def record_training(spark: SparkSession, classifier: str, output: str, run_name: str = RUN_NAME) -> Summary:
+    """Add the latest run of `train_classifier` to the run table. Recording the same run again adds nothing."""
+    trained = Snapshot(spark, classifier)
+    predictions, model = trained.read("predictions"), SeriousnessModel.load(spark, trained.notes["model"])
+    return {"run_id": log_run(predictions, model.settings, output, run_name, trained.notes["run_id"])}
+
+
+def score_reports(spark: SparkSession, pages: str, models: str, output: str) -> Summary:
     """Score fetched reports with the current saved model. A report scored before gets its row replaced."""
     return write_scores(ModelRegistry(spark, models).current(), read_pages(spark, pages), output)
 
 
-def write_scores(model: SeriousnessModel, pages: DataFrame, output: str) -> dict[str, Any]:
+@job
+def write_scores(model: SeriousnessModel, pages: DataFrame, output: str) -> Summary:
     """Upsert the model's prediction for each report in the pages, labelled or not, into `scores`."""
     with cached(model.predict(features_from_bronze(bronze_reports(pages)))) as scores:
         with commit(pages.sparkSession, output, model=model.location) as draft:

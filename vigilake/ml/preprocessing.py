@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,6 @@ from vigilake.sources.workspace import materialize, side_by_side
 # A model holds one feature per category. Beyond this many, the input is not a code list but damaged data.
 MAX_CATEGORIES = 10_000
 
-CODE_COLUMNS = tuple(f"{name}_code" for name in CATEGORICAL_INPUTS)
-
 
 def numeric_cells(features: DataFrame, *keep: str) -> DataFrame:
     """The numeric inputs in long form: `column_name` and `value`."""
@@ -132,23 +130,17 @@ class Preprocessing:
         return sources
 
     def with_inputs(self, features: DataFrame) -> DataFrame:
-        """Fill the gaps and add `inputs`: the nine numbers, then a code for each categorical input.
+        """Add `inputs`: the nine numbers with their gaps filled, then a code for each categorical input.
 
-        A category unseen in training gets the code after the last. Categories are looked up by feature name,
-        because MLlib refuses empty text as a label.
+        Codes count from 0 in the order of the categories. One that training has not seen is -1.
         """
-        names = {name: _category_feature(F.lit(name), F.col(name)) for name in CATEGORICAL_INPUTS}
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [self._category_features(name) for name in CATEGORICAL_INPUTS],
-            list(CATEGORICAL_INPUTS),
-            list(CODE_COLUMNS),
-            handleInvalid="keep",
-        )
-        coded = indexer.transform(_fill(features, self.fills).withColumns(names))
-        return coded.withColumn("inputs", F.array(*NUMERIC_INPUTS, *CODE_COLUMNS))
+        codes = (F.array_position(F.lit(self.categories[name]), F.col(name)) - 1 for name in CATEGORICAL_INPUTS)
+        return _fill(features, self.fills).withColumn("inputs", F.array(*NUMERIC_INPUTS, *codes))
 
     def with_vectors(self, features: DataFrame) -> DataFrame:
         """Add `inputs` and their one-hot form `features`. An unseen category leaves all its features at 0."""
-        coded, one_hot = self.with_inputs(features), [f"{name}_one_hot" for name in CATEGORICAL_INPUTS]
-        encoded = OneHotEncoder(inputCols=list(CODE_COLUMNS), outputCols=one_hot).fit(coded).transform(coded)
-        return VectorAssembler(inputCols=[*NUMERIC_INPUTS, *one_hot], outputCol="features").transform(encoded)
+        parts = [f"slice(inputs, 1, {len(NUMERIC_INPUTS)})"]
+        for name in CATEGORICAL_INPUTS:
+            codes = f"sequence(0, {len(self.categories[name]) - 1})"
+            parts.append(f"transform({codes}, code -> double(code = inputs[{INPUTS.index(name)}]))")
+        return self.with_inputs(features).withColumn("features", array_to_vector(F.concat(*map(F.expr, parts))))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.ml import attribution, baselines, feature_audits, metrics
 from vigilake.ml.anomalies import screen_anomalies
+from vigilake.ml.case_forecast import pooled_backtest, pooled_forecast
 from vigilake.ml.classifier import SeriousnessModel
 from vigilake.ml.experiments import log_run
 from vigilake.ml.features import TARGET, build_features, features_from_bronze, labelled, target
@@ -19,17 +21,19 @@ from vigilake.ml.split import Holdout, split_holdout
 from vigilake.reports.queries import fetched_bronze, lake_with_silver
 from vigilake.reports.silver import report_events
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.extracts import read_extract
+from vigilake.sources.extracts import read_documents, read_extract
 from vigilake.sources.lake import Lake, scratch_lake
 from vigilake.sources.tables import commit, read_table, write_table
 from vigilake.sources.workspace import application_folder, materialize
+from vigilake.surveillance.gold import period_facts, weekly_cases
+from vigilake.surveillance.queries import all_events
 
 logger = logging.getLogger(__name__)
 
 
 def archived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the labelled archived reports, computed without writing any layer."""
-    return labelled(features_from_bronze(read_extract(spark, data_dir, "report_archive")))
+    return labelled(features_from_bronze(read_documents(spark, data_dir, "report_archive")))
 
 
 def archived_holdout(spark: SparkSession, data_dir: str) -> Holdout:
@@ -39,7 +43,7 @@ def archived_holdout(spark: SparkSession, data_dir: str) -> Holdout:
 
 def application_models(spark: SparkSession) -> ModelRegistry:
     """The models that this Spark application has trained. They go away when it ends."""
-    return ModelRegistry(spark, f"{application_folder(spark)}/models")
+    return ModelRegistry(spark, Lake(application_folder(spark)).models)
 
 
 def model_of(holdout: Holdout) -> SeriousnessModel:
@@ -80,7 +84,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled report with the set that it belongs to, `train` or `test`."""
     events = report_events(read_extract(spark, data_dir, "report_archive"))
     holdout = split_holdout(labelled(events.select(REPORT_ID, target().alias(TARGET))))
-    logger.info("Holdout: %s", holdout.sizes())
+    logger.info("Holdout: %s", holdout.sizes)
     return holdout.rows
 
 
@@ -137,17 +141,17 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the classifier's parameters and test metrics in a run table, and return that run."""
-    holdout, location = archived_holdout(spark, data_dir), scratch_lake(spark).experiments
+    """Add the classifier's parameters and test metrics to the application's run table, and return that run."""
+    holdout, location = archived_holdout(spark, data_dir), Lake(application_folder(spark)).experiments
     model = model_of(holdout)
-    log_run(model.predict(holdout.test), model.settings, location)
-    return read_table(spark, location, "runs").drop("run_name", "model_kind")
+    run_id = log_run(model.predict(holdout.test), model.settings, location)
+    return read_table(spark, location, "runs").where(F.col("run_id") == run_id).drop("run_name", "model_kind")
 
 
 def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifier's prediction for each fetched report, labelled or not."""
     model, location = model_of(archived_holdout(spark, data_dir)), scratch_lake(spark).scores
-    write_scores(model, read_extract(spark, data_dir, "report_pages"), location)
+    write_scores(model, read_documents(spark, data_dir, "report_pages"), location)
     return read_table(spark, location, "scores")
 
 
@@ -186,3 +190,17 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate baseline's probabilities in ten bands, with the observed serious share of each."""
     return metrics.calibration_histogram(rate_baseline_predictions(spark, data_dir))
+
+
+def _weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_cases(period_facts(all_events(spark, data_dir)))
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four weeks of expected cases per state with 80 and 95 percent ranges, from one model of all states."""
+    return write_table(pooled_forecast(_weekly_history(spark, data_dir)), scratch_lake(spark).forecasts, "pooled")
+
+
+def case_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That model's error and the coverage of its ranges on the latest weeks, per horizon."""
+    return pooled_backtest(_weekly_history(spark, data_dir))

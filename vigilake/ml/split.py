@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vigilake.ml.features import TARGET
@@ -13,9 +15,6 @@ from vigilake.schemas import REPORT_ID
 SEED = 42
 TEST_ONE_IN = 5
 
-# Three hex digits cut each class into 4,096 even buckets.
-_BUCKET_DIGITS = 3
-
 
 def draw(seed: int = SEED) -> Column:
     """A report's lot: as good as random, yet the same in every run and however the rows are laid out."""
@@ -24,9 +23,10 @@ def draw(seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Feature rows with a `split_name` of `train` or `test`."""
+    """Feature rows with a `split_name` of `train` or `test`, and the rows and serious rows of both sets."""
 
     rows: DataFrame
+    sizes: dict[str, int]
 
     @property
     def train(self) -> DataFrame:
@@ -36,35 +36,47 @@ class Holdout:
     def test(self) -> DataFrame:
         return self.rows.where("split_name = 'test'").drop("split_name")
 
-    def sizes(self) -> dict[str, int]:
-        """The number of rows, and of serious ones, in both sets."""
-        counts = []
-        for name in ("train", "test"):
-            in_set = F.col("split_name") == name
-            counts.append(F.count_if(in_set).alias(f"{name}_rows"))
-            counts.append(F.count_if(in_set & (F.col(TARGET) == 1)).alias(f"{name}_serious"))
-        return self.rows.agg(*counts).first().asDict()
-
 
-def _last_test_lots(features: DataFrame, seed: int) -> dict[int, str]:
-    """For each class, the lot of the last report that still belongs to the test set.
+def _bucket(lot: str) -> Column:
+    """One of fewer than 6,000 consecutive ranges of lots, which narrow towards where the test set should end.
 
-    A histogram of lots tells in which bucket that report lies; only this one bucket is then sorted.
+    The more rows there are, the nearer to that point it does end. So the bucket in which it ends stays
+    small: about a thousand rows out of a hundred billion.
     """
-    lots = features.select(TARGET, draw(seed).alias("lot"))
-    lots = lots.withColumn("bucket", F.col("lot").substr(1, _BUCKET_DIGITS))
-    of_class, size = Window.partitionBy(TARGET), F.count("*")
-    test_rows = F.ceil(F.sum(size).over(of_class) / TEST_ONE_IN)
-    before = F.sum(size).over(of_class.orderBy("bucket")) - size
-    buckets = lots.groupBy(TARGET, "bucket").agg(size.alias("size"), (test_rows - before).alias("wanted"))
-    one_per_class = buckets.where("wanted BETWEEN 1 AND size")
-    inside = lots.join(F.broadcast(one_per_class), [TARGET, "bucket"])
-    last = inside.withColumn("place", F.row_number().over(of_class.orderBy("lot"))).where("place = wanted")
-    return dict(last.select(TARGET, "lot").collect())
+    distance = f"(double(conv(left({lot}, 12), 16, 10)) / pow(16, 12) - 1 / {TEST_ONE_IN}) * 1e12"
+    return F.expr(f"floor(100 * sign({distance}) * log1p(abs({distance})))")
+
+
+def _nth_lot(lots: DataFrame, buckets: Sequence[Row], place: int) -> str:
+    """The lot at a place, counted from 1; empty text if there are no lots. At most one bucket is sorted."""
+    for bucket in buckets:
+        if place == bucket.size:
+            return bucket.last_lot
+        if place < bucket.size:
+            inside = lots.where(F.col("lot").between(bucket.first_lot, bucket.last_lot))
+            return inside.orderBy("lot").offset(place - 1).first().lot
+        place -= bucket.size
+    return ""
 
 
 def split_holdout(features: DataFrame, seed: int = SEED) -> Holdout:
     """Put the fifth of each class with the lowest lots, rounded up, into the test set. No row is shuffled."""
-    cutoffs = _last_test_lots(features, seed)
-    cutoff = F.when(F.col(TARGET) == 1, cutoffs.get(1, "")).otherwise(cutoffs.get(0, ""))
-    return Holdout(features.withColumn("split_name", F.when(draw(seed) <= cutoff, "test").otherwise("train")))
+    lots = features.select(TARGET, draw(seed).alias("lot"))
+    per_bucket = lots.groupBy(TARGET, _bucket("lot").alias("bucket"))
+    bounds = F.min("lot").alias("first_lot"), F.max("lot").alias("last_lot")
+    histogram = sorted(per_bucket.agg(F.count("*").alias("size"), *bounds).collect())
+
+    class_rows, test_rows, last_test_lots = [], [], []
+    for label in (0, 1):
+        buckets = [bucket for bucket in histogram if bucket[TARGET] == label]
+        class_rows.append(sum(bucket.size for bucket in buckets))
+        test_rows.append(math.ceil(class_rows[label] / TEST_ONE_IN))
+        last_test_lots.append(_nth_lot(lots.where(F.col(TARGET) == label), buckets, test_rows[label]))
+    sizes = {
+        "train_rows": sum(class_rows) - sum(test_rows),
+        "train_serious": class_rows[1] - test_rows[1],
+        "test_rows": sum(test_rows),
+        "test_serious": test_rows[1],
+    }
+    in_test = draw(seed) <= F.get(F.lit(last_test_lots), TARGET)
+    return Holdout(features.withColumn("split_name", F.when(in_test, "test").otherwise("train")), sizes)

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.errors import CheckFailed, EmptyInput, MissingColumns, RejectedRows
-from vigilake.functions.measures import total
-from vigilake.functions.parsing import is_blank
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
@@ -20,21 +18,19 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise MissingColumns(f"{what} lacks the columns: {', '.join(absent)}")
 
 
-def require_rows(rows: DataFrame, what: str) -> None:
-    """Fail if there is no row."""
-    if rows.isEmpty():
+def require_any(row_count: int, what: str) -> None:
+    """Fail if an input turned out to have no row."""
+    if not row_count:
         raise EmptyInput(f"{what} is empty")
 
 
 def require_unique(rows: DataFrame, key: str, what: str) -> None:
-    """Fail if a text key is null, empty or repeated."""
-    copies = rows.groupBy(key).count()
-    faults = copies.agg(
-        total(F.when(is_blank(key), F.col("count"))).alias("missing"),
-        total(F.when(~is_blank(key), F.col("count") - 1)).alias("repeated"),
-    ).first()
-    if faults.missing or faults.repeated:
-        raise RejectedRows(f"{what} has {faults.missing} missing and {faults.repeated} repeated {key} values")
+    """Fail if there is no row, or if a text key is null, empty or repeated."""
+    filled = F.nullif(key, F.lit(""))
+    row_count, keyed, distinct = rows.agg(F.count("*"), F.count(filled), F.count_distinct(filled)).first()
+    require_any(row_count, what)
+    if distinct < row_count:
+        raise RejectedRows(f"{what} has {row_count - keyed} missing and {keyed - distinct} repeated {key} values")
 
 
 def require_none(rejected: int, what: str) -> None:

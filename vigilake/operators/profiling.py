@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 def measure(rows: DataFrame, results: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """One output row per result, all from a single aggregation. Values are aggregates or fixed labels."""
-    records = (F.struct(*(F.lit(value).alias(name) for name, value in result.items())) for result in results)
-    return rows.agg(F.array(*records).alias("results")).select(F.inline("results"))
+    results = list(results)
+    records = (F.struct(*map(F.lit, result.values())) for result in results)
+    return rows.agg(F.array(*records).alias("results")).select(F.inline("results")).toDF(*results[0])
+
+
+def counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and how many of them meet each SQL condition, known once they have been written."""
+    counts = Observation()
+    return rows.observe(counts, *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())), counts
 
 
 def null_count(*columns: str) -> Column:
     """The number of null cells in the columns."""
-    return sum((F.count_if(F.isnull(name)) for name in columns), F.lit(0))
+    return F.expr(" + ".join(f"count_if(`{name}` IS NULL)" for name in columns))
 
 
 def repeated_rows(key: Sequence[str]) -> Column:

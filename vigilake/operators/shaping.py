@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
 
     The optimizer copies the expression of a plain column into every later filter on it, which for parsed
     JSON means parsing again. It cannot look through a generator, here one of a single element.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,5 +29,5 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     Spark broadcasts the lookup if its measured size allows that, and else splits the hot keys of the join.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = [F.expr(f"{name} <=> {other}") for name, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())

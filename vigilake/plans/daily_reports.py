@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import SparkSession
 
 from vigilake.functions.measures import total
 from vigilake.operators.guards import require_equal
 from vigilake.plans.stages import Stage, run_stages
+from vigilake.reporting import Summary
 from vigilake.reports.bronze import build_bronze
 from vigilake.reports.gold import ALL_REPORTS, build_gold
 from vigilake.reports.pages import keep_raw_pages
@@ -27,7 +26,7 @@ def report_load_stages(pages: str, lake: Lake) -> list[Stage]:
     ]
 
 
-def load_reports(spark: SparkSession, pages: str, root: str) -> dict[str, Any]:
+def load_reports(spark: SparkSession, pages: str, root: str) -> Summary:
     """Run or resume the report load, and fail if a report went missing between the layers."""
     lake = Lake(root)
     summaries = run_stages(spark, report_load_stages(pages, lake), lake.progress)

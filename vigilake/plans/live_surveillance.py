@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilake.reporting import Summary, job
+from vigilake.sources.extracts import read_parquet
 from vigilake.sources.lake import Lake
 from vigilake.streaming.consumer import Consumer
 from vigilake.streaming.feeds import WEEKLY_FEED
 from vigilake.streaming.logs import Log
-from vigilake.surveillance.incremental import append_to_silver, refresh_gold
+from vigilake.surveillance.incremental import append_to_silver, merge_into_silver, refresh_gold
 
 
 def gold_consumer(spark: SparkSession, log: Log, lake: Lake) -> Consumer:
@@ -22,3 +24,16 @@ def gold_consumer(spark: SparkSession, log: Log, lake: Lake) -> Consumer:
         refresh_gold(accepted.sparkSession, lake.surveillance_silver, lake.surveillance_gold)
 
     return Consumer(spark, log, WEEKLY_FEED, lake.surveillance_landing, on_accepted=promote)
+
+
+@job
+def stream_to_gold(spark: SparkSession, log: Log, root: str, every: str | None = None) -> Summary:
+    """Consume the log through Bronze and Silver into the Gold table of a lake, resuming where it stopped."""
+    consumer = gold_consumer(spark, log, Lake(root))
+    consumer.run(every)
+    return consumer.counters().first().asDict()
+
+
+def merge_log(spark: SparkSession, stored_log: str, silver: str) -> Summary:
+    """Merge the accepted events of a log that is stored as Parquet into the Silver table."""
+    return merge_into_silver(WEEKLY_FEED.accepted(read_parquet(spark, stored_log, WEEKLY_FEED.schema)), silver)

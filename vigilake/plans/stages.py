@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from vigilake.reporting import Summary
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.tables import Snapshot, commit
+from vigilake.sources.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +22,7 @@ class Stage:
     """A job that is called with the session, its input locations and its output location."""
 
     name: str
-    job: Callable[..., dict[str, Any]]
+    job: Callable[..., Summary]
     inputs: Sequence[str]
     output: str
 
@@ -30,7 +32,7 @@ def _state(spark: SparkSession, location: str) -> str:
     return f"{location}@{Snapshot(spark, location).version or StoragePath(spark, location).fingerprint()}"
 
 
-def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> dict[str, dict[str, Any]]:
+def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> dict[str, Summary]:
     """Run each stage unless it has finished before on the same inputs, and return all their summaries.
 
     A run that failed is thus resumed at the failed stage, and new input reruns just what depends on it.
@@ -48,3 +50,9 @@ def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> d
                 logger.info("Stage %s finished: %s", stage.name, summary)
         summaries[stage.name] = done["summary"]
     return summaries
+
+
+def run_branches(spark: SparkSession, branches: Iterable[Sequence[Stage]], progress: str) -> dict[str, Summary]:
+    """Run sequences of stages that do not depend on each other side by side."""
+    results = side_by_side(spark, *(partial(run_stages, spark, stages, progress) for stages in branches))
+    return {name: summary for summaries in results for name, summary in summaries.items()}

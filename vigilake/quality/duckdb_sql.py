@@ -5,7 +5,15 @@ from collections.abc import Callable
 from vigilake.care.duckdb_sql import RAW_FILES
 from vigilake.functions.duckdb_sql import day_of, each, number_of, time_of, written_date_of
 from vigilake.ml.duckdb_sql import FEATURES
-from vigilake.reports.duckdb_sql import DAILY_FACTS, DRUG_ROWS, PAGE_REPORTS, PAGES, REACTION_ROWS, REPORT_EVENTS
+from vigilake.reports.duckdb_sql import (
+    BRONZE_AS_TEXT,
+    DAILY_FACTS,
+    DRUG_ROWS,
+    PAGE_REPORTS,
+    PAGES,
+    REACTION_ROWS,
+    REPORT_EVENTS,
+)
 from vigilake.schemas import (
     COUNT_FIELDS,
     ENVELOPE_TEXT_FIELDS,
@@ -100,7 +108,8 @@ GROUP BY 1
 """
 
 _LINKS = """SELECT '{child}' AS child_table, '@' AS parent_table, coalesce(sum(n), 0)::BIGINT AS child_rows,
-    count(@.safetyreportid) AS parent_rows, coalesce(sum(n) FILTER (@.safetyreportid IS NULL), 0)::BIGINT AS orphan_rows,
+    count(@.safetyreportid) AS parent_rows,
+    coalesce(sum(n) FILTER (@.safetyreportid IS NULL), 0)::BIGINT AS orphan_rows,
     count(*) - parent_rows AS orphan_reports, count(*) - count(n) AS childless_parents,
     coalesce(max(n) FILTER (@.safetyreportid IS NOT NULL), 0) AS most_children
 FROM @ FULL JOIN (SELECT safetyreportid AS id, count(*) AS n FROM {child} GROUP BY 1) ON id = @.safetyreportid"""
@@ -161,7 +170,8 @@ SELECT state, min(end_date) AS first_period_end, max(end_date) AS last_period_en
     nullif(max(gap), 0)::INTEGER AS longest_gap_days, (max(newest) - max(end_date))::INTEGER AS days_behind,
     days_behind > 7 AS is_stale
 FROM (
-    SELECT *, end_date - lag(end_date) OVER (PARTITION BY state ORDER BY end_date) AS gap, max(end_date) OVER () AS newest
+    SELECT *, end_date - lag(end_date) OVER (PARTITION BY state ORDER BY end_date) AS gap,
+        max(end_date) OVER () AS newest
     FROM ({MERGED_EVENTS})
 )
 GROUP BY state
@@ -265,3 +275,11 @@ SELECT column_name, column_value, count(*) AS report_count,
     100 * count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS report_pct
 FROM cells GROUP BY 1, 2
 """
+
+REFILED_CASES = f"""
+SELECT min(safetyreportid) AS first_id, max(safetyreportid) AS last_id, count(*) AS reports,
+    receivedate, reportercountry
+FROM ({BRONZE_AS_TEXT}) WHERE receivedate <> '' AND (reactions_json LIKE '%{{%' OR drugs_json LIKE '%{{%')
+GROUP BY receivedate, reportercountry, patientonsetage, patientonsetageunit, patientsex, reactions_json, drugs_json
+HAVING reports > 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.functions.clock import seconds_between, utc_date
-from vigilake.functions.measures import percent
+from vigilake.functions.measures import percent, total
 from vigilake.functions.strict_json import read_json
 from vigilake.operators.guards import require_equal
 from vigilake.operators.quantiles import exact_quantiles
@@ -16,24 +16,35 @@ from vigilake.schemas import text_schema
 from vigilake.sources.json_files import folder_date
 from vigilake.sources.tables import Snapshot
 from vigilake.sources.workspace import materialize
-from vigilake.streaming.layers import Layers
+from vigilake.streaming.consumer import Consumer
 
+LAYERS = (
+    "messages",
+    "unparsed",
+    "raw_records",
+    "invalid",
+    "duplicates",
+    "bronze_records",
+    "silver_records",
+    "silver_rejected",
+)
 
-def reconcile_layers(log: DataFrame, layers: Layers, silver: Snapshot) -> DataFrame:
-    """Count, per log partition, what the log and each written layer hold."""
-    quarantine, bronze = layers.read("quarantine"), layers.read("bronze")
+
+def reconcile_layers(log: DataFrame, consumer: Consumer, silver: Snapshot) -> DataFrame:
+    """Count, per log partition, what the log and each written layer hold, and the copies that were skipped."""
+    quarantine, bronze = consumer.layers.quarantine.read(), consumer.layers.bronze.read()
     holdings = {
         "messages": log,
         "unparsed": quarantine.where("NOT parsed"),
-        "raw_records": layers.read("raw"),
+        "raw_records": consumer.layers.raw.read(),
         "invalid": quarantine.where("parsed"),
-        "duplicates": layers.read("duplicates"),
         "bronze_records": bronze,
         "silver_records": bronze.join(silver.read("events").select("event_id"), "event_id"),
         "silver_rejected": silver.read("incomplete_events"),
     }
-    held = union_all(rows.select("log_partition", F.lit(name).alias("layer")) for name, rows in holdings.items())
-    counts = held.groupBy("log_partition").agg(*(F.count_if(F.col("layer") == name).alias(name) for name in holdings))
+    held = [rows.selectExpr("log_partition", f"1 AS {name}") for name, rows in holdings.items()]
+    skipped = consumer.counters("log_partition").selectExpr("log_partition", "duplicate_count AS duplicates")
+    counts = union_all([*held, skipped]).groupBy("log_partition").agg(*(total(name).alias(name) for name in LAYERS))
     return counts.withColumn("unaccounted", F.expr("raw_records - bronze_records - duplicates - invalid"))
 
 
@@ -50,7 +61,7 @@ def repeated_files(care_raw_files: DataFrame, bronze_files: DataFrame) -> DataFr
     with_id = text_schema(["event_id"])
 
     def ids(layer: str, files: DataFrame, event_id: Column) -> DataFrame:
-        return with_evaluated(files, "event_id", event_id).select(F.lit(layer).alias("layer"), "event_id", "file_path")
+        return with_evaluated(files, event_id=event_id).select(F.lit(layer).alias("layer"), "event_id", "file_path")
 
     content = F.col("json_content")
     raw = ids("raw", care_raw_files, read_json(content, StructType().add("event", with_id))["event"]["event_id"])

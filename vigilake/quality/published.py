@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.measures import total
 from vigilake.operators.profiling import measure, null_count, repeated_rows
 from vigilake.operators.shaping import union_all
+from vigilake.reporting import Summary, job
 from vigilake.reports import gold as report_gold
 from vigilake.reports.silver import CHILD_LISTS
 from vigilake.schemas import REPORT_ID
@@ -81,7 +81,8 @@ def run_checks(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(results).withColumn("passed", passed)
 
 
-def validate_lake(spark: SparkSession, root: str) -> dict[str, Any]:
+@job
+def validate_lake(spark: SparkSession, root: str) -> Summary:
     """Check the written Silver and Gold tables of both domains, and store the results as `validation`."""
     lake = Lake(root)
     children = {child.table: read_table(spark, lake.report_silver, child.table) for child in CHILD_LISTS}

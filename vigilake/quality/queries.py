@@ -11,7 +11,7 @@ from vigilake.quality.published import validate_lake
 from vigilake.quality.rules import check_rules
 from vigilake.reports.queries import lake_with_silver
 from vigilake.reports.silver import CHILD_LISTS, events_with_names
-from vigilake.sources.extracts import extract_location, read_extract
+from vigilake.sources.extracts import extract_location, read_documents, read_extract
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.lake import Lake, scratch_lake
 from vigilake.sources.tables import Snapshot, read_table, write_table
@@ -55,7 +55,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = Consumer(spark, FolderLog(backlog.location), WEEKLY_FEED, lake.surveillance_landing, on_accepted=promote)
     backlog.drain(consumer.run)
     log, silver = read_extract(spark, data_dir, "event_log"), Snapshot(spark, lake.surveillance_silver)
-    counts = write_table(ingestion.reconcile_layers(log, consumer.layers, silver), lake.quality, "reconciliation")
+    counts = write_table(ingestion.reconcile_layers(log, consumer, silver), lake.quality, "reconciliation")
     ingestion.require_balanced(counts)
     return counts
 
@@ -115,22 +115,22 @@ def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types found in the log's envelopes, and whether each is expected."""
-    return schema_drift.envelope_members(read_extract(spark, data_dir, "event_log"))
+    return schema_drift.envelope_members(read_documents(spark, data_dir, "event_log"))
 
 
 def report_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types found in fetched reports, and when each first appeared."""
-    return schema_drift.report_members(read_extract(spark, data_dir, "report_pages"))
+    return schema_drift.report_members(read_documents(spark, data_dir, "report_pages"))
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paged fetch checked for lost pages and for missing or repeated reports."""
-    return page_audits.run_completeness(read_extract(spark, data_dir, "report_pages"))
+    return page_audits.run_completeness(read_documents(spark, data_dir, "report_pages"))
 
 
 def report_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated report ids that would stop a strict Bronze load."""
-    return page_audits.id_problems(read_extract(spark, data_dir, "report_pages"))
+    return page_audits.id_problems(read_documents(spark, data_dir, "report_pages"))
 
 
 def report_bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +145,9 @@ def report_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_cardinality_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different drugs, reactions and senders, per country and in total."""
-    return report_audits.variety_estimates(events_with_names(read_extract(spark, data_dir, "report_archive")))
+    return report_audits.variety_estimates(events_with_names(read_documents(spark, data_dir, "report_archive")))
+
+
+def refiled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived cases that seem to be filed under more than one report id."""
+    return report_audits.refiled_cases(read_extract(spark, data_dir, "report_archive"))

@@ -21,6 +21,15 @@ logger = logging.getLogger(__name__)
 
 BRONZE_VIEW = "vw_report_bronze"
 SAMPLE_ROWS = 10
+CASE_FIELDS = (
+    "receivedate",
+    "reportercountry",
+    "patientonsetage",
+    "patientonsetageunit",
+    "patientsex",
+    "reactions_json",
+    "drugs_json",
+)
 
 # 2**14 registers per sketch give a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -53,7 +62,7 @@ def value_distribution(bronze: DataFrame) -> DataFrame:
         F.lit("reportercountry"),
         or_empty("reportercountry"),
         F.lit("target_serious"),
-        (read_number(F.col("serious")) == 1).cast("int").cast("string"),
+        (read_number("serious") == 1).cast("int").cast("string"),
     )
     cells = bronze.select(F.explode(values).alias("column_name", "column_value")).dropna()
     counts = cells.groupBy("column_name", "column_value").agg(F.count("*").alias("report_count"))
@@ -62,6 +71,20 @@ def value_distribution(bronze: DataFrame) -> DataFrame:
     return shares.withColumn("report_pct", percent(F.col("report_count"), F.col("counted"))).drop("counted")
 
 
+def refiled_cases(bronze: DataFrame) -> DataFrame:
+    """Cases that seem to be filed under several ids, and so would count more than once in every measure.
+
+    Reports are one case if they agree in the day of receipt, the country, the patient and both whole lists.
+    A report without a day of receipt or without any listed item says too little to be matched. Only a digest
+    of the case is shuffled.
+    """
+    described = bronze.fillna("").where("receivedate != '' AND contains(reactions_json || drugs_json, '{')")
+    cases = described.groupBy(F.sha2(F.to_json(F.array(*CASE_FIELDS)), 256), "receivedate", "reportercountry").agg(
+        F.min(REPORT_ID).alias("first_id"), F.max(REPORT_ID).alias("last_id"), F.count("*").alias("reports")
+    )
+    return cases.where("reports > 1").select("first_id", "last_id", "reports", "receivedate", "reportercountry")
+
+
 def link_integrity(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Orphans and childless parents for every pair of a child and a parent table, from one shuffle of ids."""
     tables = {**children, **parents}

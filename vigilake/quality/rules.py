@@ -13,6 +13,7 @@ from vigilake.functions.measures import or_zero, percent
 from vigilake.operators.profiling import measure, null_count
 from vigilake.operators.shaping import union_all
 from vigilake.quality.published import read_published
+from vigilake.reporting import Summary, job
 from vigilake.schemas import QUALITY_RULES, typed_schema
 from vigilake.sources.extracts import read_parquet
 from vigilake.sources.lake import Lake
@@ -67,7 +68,8 @@ def evaluate_rules(rules: DataFrame, datasets: Mapping[str, DataFrame]) -> DataF
     return evaluated.select("rule_id", "dataset", "column_name", "metric", "severity", "observed", "status")
 
 
-def record_results(results: DataFrame, output: str, run_id: str | None = None) -> dict[str, Any]:
+@job
+def record_results(results: DataFrame, output: str, run_id: str | None = None) -> Summary:
     """Append one run to the `rule_results` table. The run has `passed` unless a hard rule failed."""
     run_id = run_id or uuid.uuid4().hex
     stamped = results.withColumns({"run_id": F.lit(run_id), "checked_at": F.current_timestamp()})
@@ -78,7 +80,7 @@ def record_results(results: DataFrame, output: str, run_id: str | None = None) -
     return {"run_id": run_id, "passed": counts["FAIL"] == 0, **counts.asDict()}
 
 
-def check_rules(spark: SparkSession, rules: str, root: str) -> dict[str, Any]:
+def check_rules(spark: SparkSession, rules: str, root: str) -> Summary:
     """Evaluate a table of rules on the written Silver and Gold tables, and record the results."""
     lake = Lake(root)
     results = evaluate_rules(read_parquet(spark, rules, QUALITY_RULES), read_published(spark, lake))

@@ -30,7 +30,7 @@ def _members_of_each(scope: str, values: Column) -> Column:
 
 def envelope_members(log: DataFrame) -> DataFrame:
     """Every member name and type found in the envelopes and their payloads, and whether it is expected."""
-    messages = with_evaluated(log, "value", json_value(F.try_validate_utf8(F.col("msg_value").cast("string"))))
+    messages = with_evaluated(log, value=json_value(F.try_validate_utf8(F.col("msg_value").cast("string"))))
     found = F.concat(
         _members("envelope", F.col("value")), _members("payload", F.try_variant_get("value", "$.payload", "variant"))
     )
@@ -66,7 +66,7 @@ def report_members(pages: DataFrame) -> DataFrame:
             for items in ("reaction", "drug")
         ),
     )
-    listed = with_evaluated(reports, "found", found)
+    listed = with_evaluated(reports, found=found)
     both_ways = F.create_map(F.lit("occurrences"), "found", F.lit("reports"), F.array_distinct("found"))
     tallies = listed.select("fetched_at", F.explode(both_ways).alias("tally", "members"))
     members = tallies.select("fetched_at", "tally", F.inline("members"))

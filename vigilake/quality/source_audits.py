@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.measures import total
 from vigilake.functions.parsing import is_blank, read_day, read_number, read_time, read_written_date
 from vigilake.operators.shaping import union_all
+from vigilake.reporting import Summary, job
 from vigilake.schemas import (
     COUNT_FIELDS,
     PAYLOAD_FIELDS,
@@ -22,7 +23,7 @@ from vigilake.sources.tables import publish
 from vigilake.sources.workspace import literal_table, materialize
 from vigilake.surveillance.envelopes import event_id
 
-Reader = Callable[[Column], Column]
+Reader = Callable[[str], Column]
 
 READERS = {
     "weekly_counts": {
@@ -42,7 +43,7 @@ def cast_failures(rows: DataFrame, table_name: str, readers: Mapping[str, Reader
 
     def judge(name: str, reader: Reader) -> Column:
         missing = is_blank(name)
-        bad_text = F.when(~missing & reader(F.col(name)).isNull(), F.col(name))
+        bad_text = F.when(~missing & reader(name).isNull(), F.col(name))
         return F.struct(F.lit(name).alias("column_name"), missing.alias("missing"), bad_text.alias("bad_text"))
 
     cells = rows.select(F.inline(F.array(*(judge(name, reader) for name, reader in readers.items()))))
@@ -61,8 +62,8 @@ def cast_failures(rows: DataFrame, table_name: str, readers: Mapping[str, Reader
 def restated_periods(records: DataFrame) -> DataFrame:
     """The periods published in several versions, with their new cases as first and as last stated."""
     versions = records.dropna(subset=PERIOD_FIELDS).select(*PAYLOAD_FIELDS).distinct()
-    instants = versions.groupBy(*PERIOD_FIELDS, read_time(F.col("date_updated")).alias("updated")).agg(
-        F.count("*").alias("versions"), F.max(read_number(F.col("new_cases"))).alias("new_cases")
+    instants = versions.groupBy(*PERIOD_FIELDS, read_time("date_updated").alias("updated")).agg(
+        F.count("*").alias("versions"), F.max(read_number("new_cases")).alias("new_cases")
     )
     dated = instants.where("updated IS NOT NULL")
     periods = dated.groupBy(*PERIOD_FIELDS).agg(
@@ -86,7 +87,7 @@ def delivery_status(records: DataFrame, accepted: DataFrame) -> DataFrame:
 def delivery_gaps(status: DataFrame) -> DataFrame:
     """Per state, how many source periods are delivered, and the span of those still pending."""
     pending = ~F.col("delivered")
-    pending_end = F.when(pending, read_written_date(F.col("end_date")))
+    pending_end = F.when(pending, read_written_date("end_date"))
     return status.groupBy("state").agg(
         F.count("*").alias("source_events"),
         F.count_if("delivered").alias("delivered"),
@@ -96,7 +97,8 @@ def delivery_gaps(status: DataFrame) -> DataFrame:
     )
 
 
-def publish_delivery_gaps(records: DataFrame, accepted: DataFrame, output: str) -> dict[str, int]:
+@job
+def publish_delivery_gaps(records: DataFrame, accepted: DataFrame, output: str) -> Summary:
     """Write the `pending` event ids, which are what the producer must send next, and the `gaps` per state."""
     status = materialize(delivery_status(records, accepted))
     tables = {"gaps": delivery_gaps(status), "pending": status.where("NOT delivered").drop("delivered")}

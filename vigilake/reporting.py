@@ -1,0 +1,23 @@
+"""Jobs return a summary of what they did; this also puts it in the log."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from functools import wraps
+from typing import Any, ParamSpec
+
+Summary = dict[str, Any]
+Arguments = ParamSpec("Arguments")
+
+
+def job(run: Callable[Arguments, Summary]) -> Callable[Arguments, Summary]:
+    """Log a job's summary under the name of its module."""
+
+    @wraps(run)
+    def logged(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Summary:
+        summary = run(*args, **kwargs)
+        logging.getLogger(run.__module__).info("%s: %s", run.__name__, summary)
+        return summary
+
+    return logged

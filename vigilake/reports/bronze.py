@@ -10,6 +10,7 @@ from vigilake.errors import EmptyInput
 from vigilake.functions.parsing import or_empty
 from vigilake.operators.dedup import keep_last
 from vigilake.operators.guards import require_unique, verify_written
+from vigilake.reporting import Summary, job
 from vigilake.reports.pages import open_pages, read_pages
 from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_FIELDS, REPORT_ID, text_schema
 from vigilake.sources.json_files import holds_parquet
@@ -91,7 +92,8 @@ def rejected_input(fetched: DataFrame) -> DataFrame:
     )
 
 
-def build_bronze(spark: SparkSession, pages: str, bronze: str, strict: bool = False) -> dict[str, int]:
+@job
+def build_bronze(spark: SparkSession, pages: str, bronze: str, strict: bool = False) -> Summary:
     """Replace the Bronze `reports` CSV from fetched pages, and list unusable input in `rejects`.
 
     A strict run fails on a missing or repeated report id and writes nothing.
@@ -128,7 +130,8 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.parquet(bronze) if holds_parquet(spark, bronze) else read_foreign_csv(spark, bronze)
 
 
-def export_csv(spark: SparkSession, bronze: str, output: str) -> dict[str, int]:
+@job
+def export_csv(spark: SparkSession, bronze: str, output: str) -> Summary:
     """Copy Bronze reports to CSV, publishing them only if they read back with the same rows and columns."""
     reports = read_bronze(spark, bronze)
     with commit(spark, output) as draft:

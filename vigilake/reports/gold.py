@@ -9,6 +9,7 @@ from vigilake.errors import EmptyInput
 from vigilake.functions.measures import percent
 from vigilake.functions.parsing import is_blank, read_day
 from vigilake.operators.guards import require_columns
+from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import Snapshot, commit, read_table
 
@@ -38,7 +39,7 @@ def daily_facts(events: DataFrame, unique_ids: bool = True) -> DataFrame:
     Silver holds each id once, so reports are counted without shuffling their ids. Pass `unique_ids=False`
     for rows that come without that guarantee.
     """
-    grouped = events.groupBy(reporter_country(), read_day(F.col("transmissiondate")).alias("transmission_date"))
+    grouped = events.groupBy(reporter_country(), read_day("transmissiondate").alias("transmission_date"))
     counts = grouped.agg(
         (F.count(REPORT_ID) if unique_ids else F.count_distinct(REPORT_ID)).alias(ALL_REPORTS),
         *(F.count_if(F.col(code) == 1).alias(f"{kind}_reports") for kind, code in KINDS.items()),
@@ -46,11 +47,12 @@ def daily_facts(events: DataFrame, unique_ids: bool = True) -> DataFrame:
     return counts.where("transmission_date IS NOT NULL").withColumns(shares())
 
 
-def build_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
+@job
+def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, sorted by date and country."""
     events = read_table(spark, silver, "events")
     require_columns(events, (REPORT_ID, "transmissiondate", "reportercountry", *KINDS.values()), "Silver events")
-    reports, dated = events.agg(F.count("*"), F.count(read_day(F.col("transmissiondate")))).first()
+    reports, dated = events.agg(F.count("*"), F.count(read_day("transmissiondate"))).first()
     if not reports:
         raise EmptyInput(f"The Silver events at {silver} are empty")
     silver_version = Snapshot(spark, silver).version

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero
+from vigilake.reporting import Summary, job
+from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.gold import ALL_REPORTS, COUNTS, GRAIN, build_gold, daily_facts, shares
+from vigilake.reports.pages import read_pages
 from vigilake.reports.silver import silver_tables
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import Snapshot, commit
@@ -19,7 +22,8 @@ def _change_counts(changes: DataFrame, *kinds: str) -> dict[str, int]:
     return changes.agg(*(F.count_if(F.col("row_change") == kind).alias(kind) for kind in kinds)).first().asDict()
 
 
-def upsert_into_silver(incoming: DataFrame, silver: str) -> dict[str, int]:
+@job
+def upsert_into_silver(incoming: DataFrame, silver: str) -> Summary:
     """Apply Bronze rows, one per id, to Silver. Each replaces its stored report and all its child rows.
 
     All tables change in one commit, and only in the files that hold a replaced report. The `changes` table
@@ -31,14 +35,20 @@ def upsert_into_silver(incoming: DataFrame, silver: str) -> dict[str, int]:
     with commit(spark, silver) as draft:
         known = draft.read("events").join(ids, REPORT_ID, "left_semi")
         marked = ids.join(known.select(REPORT_ID, F.lit("updated").alias("row_change")), REPORT_ID, "left")
+        tables = silver_tables(incoming, draft.tables)
         side_by_side(
             spark,
             lambda: draft.replace("changes", marked.fillna("inserted", "row_change")),
-            *(partial(draft.upsert, name, rows, ids) for name, rows in silver_tables(incoming).items()),
+            *(partial(draft.upsert, name, rows, ids) for name, rows in tables.items()),
         )
     return _change_counts(draft.read("changes"), "inserted", "updated")
 
 
+def upsert_pages(spark: SparkSession, pages: str, silver: str) -> Summary:
+    """Upsert the last version of each report in the fetched pages into the Silver tables."""
+    return upsert_into_silver(bronze_reports(read_pages(spark, pages)), silver)
+
+
 def _net_counts(gained: DataFrame, lost: DataFrame | None) -> DataFrame:
     """By how much each Gold count moves, for the pairs of country and date where any does."""
     moves = daily_facts(gained).select(*GRAIN, *COUNTS)
@@ -48,7 +58,8 @@ def _net_counts(gained: DataFrame, lost: DataFrame | None) -> DataFrame:
     return net.where(F.greatest(*(F.abs(f"net_{name}") for name in COUNTS)) > 0)
 
 
-def refresh_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
+@job
+def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Correct Gold by the Silver files that came and went since the last refresh.
 
     A replaced report is subtracted where it was counted and added where it now belongs. The `changes`

@@ -10,30 +10,38 @@ from vigilake.functions.clock import utc_date
 from vigilake.functions.measures import or_zero
 from vigilake.functions.strict_json import read_json
 from vigilake.operators.shaping import with_evaluated
+from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_PAGES, text_schema
-from vigilake.sources.extracts import read_parquet
+from vigilake.sources.extracts import read_parquet, spread
 from vigilake.sources.json_files import holds_parquet, scan_json_files
 from vigilake.sources.tables import commit
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
+
+# Within one JSON document, a line that ends an object is never followed by one that opens another.
+_BETWEEN_RESPONSES = r"(?<=\})[ \t\r]*\n\s*(?=\{)"
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet table of fetched pages, or a folder tree with one response per `.json` file.
+    """A Parquet table of fetched pages, or a folder tree of `.json` files with one or several responses each.
 
     For files, each folder is a run and the time of writing is the time of the fetch.
     """
     if holds_parquet(spark, location):
-        return read_parquet(spark, location, REPORT_PAGES)
-    path, content = F.col("_metadata.file_path"), F.col("value")
-    paging = F.from_json(_without_mark(content), "meta struct<results: struct<skip: int, limit: int>>")
-    return scan_json_files(spark, location).select(
-        F.xxhash64(path).alias("page_id"),
-        F.xxhash64(F.regexp_replace(path, "/[^/]*$", "")).alias("run_id"),
+        return spread(read_parquet(spark, location, REPORT_PAGES), location)
+    responses = scan_json_files(spark, location).select(
+        "_metadata.file_path",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.posexplode(F.split("value", _BETWEEN_RESPONSES)).alias("place", "page_json"),
+    )
+    paging = F.from_json(_without_mark(F.col("page_json")), "meta struct<results: struct<skip: int, limit: int>>")
+    return responses.select(
+        (F.shiftright(F.xxhash64("file_path"), 1) + F.col("place")).alias("page_id"),
+        F.xxhash64(F.regexp_replace("file_path", "/[^/]*$", "")).alias("run_id"),
+        "fetched_at",
         or_zero(paging["meta"]["results"]["skip"]).alias("page_skip"),
         or_zero(paging["meta"]["results"]["limit"]).alias("page_limit"),
-        content.alias("page_json"),
+        "page_json",
     )
 
 
@@ -48,20 +56,20 @@ def open_pages(pages: DataFrame, report_schema: DataType) -> DataFrame:
     """
     meta = StructType().add("results", text_schema(["total"]))
     schema = StructType().add("meta", meta).add("results", ArrayType(report_schema))
-    opened = with_evaluated(pages, "_page", read_json(_without_mark(F.col("page_json")), schema))
+    opened = with_evaluated(pages, _page=read_json(_without_mark(F.col("page_json")), schema))
     whole_total = F.regexp_extract("_page.meta.results.total", r"\A(-?\d+)(\.0*)?\z", 1).try_cast("bigint")
     results = F.col("_page.results")
     columns = {"results": results, "declared_total": F.when(results.isNotNull(), whole_total)}
     return opened.withColumns(columns).drop("_page")
 
 
-def keep_raw_pages(spark: SparkSession, pages: str, raw: str) -> dict[str, int]:
-    """Add fetched pages to the RAW `pages` table, with a folder per fetch date and ordered by run.
+@job
+def keep_raw_pages(spark: SparkSession, pages: str, raw: str) -> Summary:
+    """Add fetched pages to the RAW `pages` table, each under its run in the folder of its fetch date.
 
-    Pages are only ever added, so no run overwrites another. A run is a handful of pages; giving each its
-    own folder would bury the table in small files.
+    Pages are only ever added, so no run overwrites another. A run is a handful of pages; giving each a
+    folder of its own would bury the table in small files.
     """
     dated = read_pages(spark, pages).withColumn("fetch_date", utc_date("fetched_at"))
     with commit(spark, raw) as draft:
-        layout = ["fetch_date", "run_id", "page_id"]
-        return {"new_pages": draft.insert_new("pages", dated, ["run_id", "page_id", "fetched_at"], layout)}
+        return {"new_pages": draft.insert_new("pages", dated, ["run_id", "page_id", "fetched_at"], ["fetch_date"])}

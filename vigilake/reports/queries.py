@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.reports.bronze import bronze_reports, build_bronze, export_csv
 from vigilake.reports.gold import GRAIN, build_gold, daily_facts
 from vigilake.reports.incremental import refresh_gold, upsert_into_silver
-from vigilake.reports.silver import (
-    DRUGS,
-    REACTIONS,
-    ChildList,
-    build_child_table,
-    build_silver,
-    report_events,
-    with_child_counts,
-)
+from vigilake.reports.silver import TABLES, build_silver, report_events, with_child_counts
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.extracts import extract_location, read_extract
+from vigilake.sources.extracts import extract_location, read_documents, read_extract
 from vigilake.sources.lake import Lake, scratch_lake
 from vigilake.sources.tables import Snapshot, read_table
 
@@ -29,13 +23,13 @@ def archived_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetched_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows of the fetched pages, computed without writing them."""
-    return bronze_reports(read_extract(spark, data_dir, "report_pages"))
+    return bronze_reports(read_documents(spark, data_dir, "report_pages"))
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
+def lake_with_silver(spark: SparkSession, data_dir: str, tables: Collection[str] = TABLES) -> Lake:
     """A new lake that holds the Silver tables of the archived reports."""
     lake = scratch_lake(spark)
-    build_silver(spark, extract_location(data_dir, "report_archive"), lake.report_silver)
+    build_silver(spark, extract_location(data_dir, "report_archive"), lake.report_silver, tables=tables)
     return lake
 
 
@@ -58,25 +52,19 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, lake_with_silver(spark, data_dir).report_silver, "events")
 
 
-def _child_table(spark: SparkSession, data_dir: str, child: ChildList) -> DataFrame:
-    silver = scratch_lake(spark).report_silver
-    build_child_table(spark, extract_location(data_dir, "report_archive"), silver, child)
-    return read_table(spark, silver, child.table)
-
-
 def silver_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reaction listed in an archived report."""
-    return _child_table(spark, data_dir, REACTIONS)
+    return read_table(spark, lake_with_silver(spark, data_dir, ["reactions"]).report_silver, "reactions")
 
 
 def silver_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per drug listed in an archived report."""
-    return _child_table(spark, data_dir, DRUGS)
+    return read_table(spark, lake_with_silver(spark, data_dir, ["drugs"]).report_silver, "drugs")
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold facts per country and transmission date, built from the written Silver events."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = lake_with_silver(spark, data_dir, ["events"])
     build_gold(spark, lake.report_silver, lake.report_gold)
     return read_table(spark, lake.report_gold, "facts")
 
@@ -95,7 +83,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after an upsert and a refresh, together with the rows that the refresh deleted."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = lake_with_silver(spark, data_dir, ["events"])
     build_gold(spark, lake.report_silver, lake.report_gold)
     upsert_into_silver(fetched_bronze(spark, data_dir), lake.report_silver)
     refresh_gold(spark, lake.report_silver, lake.report_gold)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from vigilake.functions.parsing import or_empty, read_number
-from vigilake.functions.strict_json import read_json
-from vigilake.operators.guards import require_columns, require_none, require_rows, require_unique
+from vigilake.functions.strict_json import read_json, using
+from vigilake.operators.guards import require_columns, require_none, require_unique
 from vigilake.operators.shaping import union_all, with_evaluated
+from vigilake.reporting import Summary, job
 from vigilake.reports.bronze import read_bronze
 from vigilake.schemas import (
     DRUG_FIELDS,
@@ -23,7 +24,8 @@ from vigilake.schemas import (
     REPORT_NUMBER_FIELDS,
     text_schema,
 )
-from vigilake.sources.tables import publish
+from vigilake.sources.extracts import spread
+from vigilake.sources.tables import commit
 from vigilake.sources.workspace import side_by_side
 
 # Lineage recorded on every Silver event.
@@ -45,11 +47,12 @@ class ChildList:
 REACTIONS = ChildList("reactions", "reactions_json", "reaction_index", REACTION_FIELDS, "reactionmeddrapt")
 DRUGS = ChildList("drugs", "drugs_json", "drug_index", DRUG_FIELDS, "medicinalproduct")
 CHILD_LISTS = (REACTIONS, DRUGS)
+TABLES = ("events", REACTIONS.table, DRUGS.table)
 
 
 def _typed_fields() -> list[Column]:
     return [
-        (read_number(F.col(name)) if name in REPORT_NUMBER_FIELDS else or_empty(name)).alias(name)
+        (read_number(name) if name in REPORT_NUMBER_FIELDS else or_empty(name)).alias(name)
         for name in REPORT_FIELDS
     ]
 
@@ -60,39 +63,33 @@ def report_events(bronze: DataFrame) -> DataFrame:
     return bronze.select(*_typed_fields(), *lineage)
 
 
-def _with_items(bronze: DataFrame, child: ChildList, fields: Sequence[str]) -> DataFrame:
-    """Add the cell's objects under the name of the child table; null unless it is an array of objects."""
-    items = F.col(child.table)
-    parsed = with_evaluated(bronze, child.table, read_json(F.col(child.cell), ArrayType(text_schema(fields))))
-    return parsed.withColumn(child.table, F.when(F.forall(items, lambda item: item.isNotNull()), items))
+def _items(child: ChildList, fields: Sequence[str]) -> Column:
+    """The cell's objects with the given fields; null unless it is wholly an array of objects."""
+    parsed = read_json(child.cell, ArrayType(text_schema(fields)))
+    return using(parsed, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 
 def child_rows(bronze: DataFrame, child: ChildList) -> DataFrame:
     """One row per element of the list, numbered from 1. Blank and damaged cells give none."""
-    listed = _with_items(bronze, child, child.fields)
-    items = listed.select(REPORT_ID, F.posexplode(child.table).alias("position", "item"))
+    items = bronze.select(REPORT_ID, F.posexplode(_items(child, child.fields)).alias("position", "item"))
     return items.select(REPORT_ID, (F.col("position") + 1).alias(child.index), "item.*")
 
 
-def damaged_cells(bronze: DataFrame, children: Sequence[ChildList] = CHILD_LISTS) -> DataFrame:
+def damaged_cells(bronze: DataFrame, child: ChildList) -> DataFrame:
     """The cells that are neither blank nor an array of objects, with their report id."""
-    return union_all(
-        _with_items(bronze, child, [child.name_field])
-        .where(F.col(child.table).isNull() & F.col(child.cell).rlike(r"(?U)\S"))
-        .select(REPORT_ID, F.lit(child.cell).alias("column_name"), F.col(child.cell).alias("content"))
-        for child in children
-    )
+    cells = bronze.select(REPORT_ID, child.cell).where(F.col(child.cell).rlike(r"(?U)\S"))
+    return with_evaluated(cells, damaged=F.isnull(_items(child, []))).where("damaged").drop("damaged")
 
 
 def events_with_names(bronze: DataFrame) -> DataFrame:
     """Silver events with the arrays `reactions` and `drugs`, holding the name of each of their child rows.
 
-    Jobs that need a report together with its children read this instead of joining the three tables.
+    Jobs that need a report together with its children read this instead of joining the three tables. A list
+    that a job does not use is neither read nor parsed.
     """
-    for child in CHILD_LISTS:
-        bronze = _with_items(bronze, child, [child.name_field])
     names = (
-        F.coalesce(F.col(child.table)[child.name_field], F.array()).alias(child.table) for child in CHILD_LISTS
+        F.coalesce(_items(child, [child.name_field])[child.name_field], F.array()).alias(child.table)
+        for child in CHILD_LISTS
     )
     return bronze.select(*_typed_fields(), *names)
 
@@ -107,36 +104,34 @@ def with_child_counts(events: DataFrame, children: Mapping[str, DataFrame]) -> D
     return events.join(counts, REPORT_ID, "left").fillna(0, list(children))
 
 
-def silver_tables(bronze: DataFrame) -> dict[str, DataFrame]:
-    """All Silver tables of some Bronze reports, by name."""
-    children = {child.table: child_rows(bronze, child) for child in CHILD_LISTS}
-    return {"events": report_events(bronze), **children, "damaged_cells": damaged_cells(bronze)}
+def silver_tables(bronze: DataFrame, wanted: Collection[str] = TABLES) -> dict[str, DataFrame]:
+    """The wanted Silver tables of some Bronze reports by name, each child table with its damaged cells."""
+    tables = {"events": report_events(bronze)} if "events" in wanted else {}
+    for child in CHILD_LISTS:
+        if child.table in wanted:
+            tables[child.table] = child_rows(bronze, child)
+            tables[f"damaged_{child.table}"] = damaged_cells(bronze, child)
+    return tables
+
 
+@job
+def build_silver(
+    spark: SparkSession, bronze: str, silver: str, strict: bool = False, tables: Collection[str] = TABLES
+) -> Summary:
+    """Replace the Silver `events`, `reactions` and `drugs` together, and set aside damaged JSON cells.
 
-def read_checked_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    """The 17 Bronze columns as text. Fails on a missing column, no rows, or an empty or repeated id."""
+    Fails on a missing column, no rows, or an empty or repeated id. A strict run also fails on a damaged
+    cell, and writes nothing. A Silver that needs only some of the three tables names them in `tables`.
+    """
     reports = read_bronze(spark, bronze)
     require_columns(reports, REPORT_BRONZE.names, "Bronze")
     reports = reports.to(REPORT_BRONZE)
-    side_by_side(
-        spark, lambda: require_rows(reports, "Bronze"), lambda: require_unique(reports, REPORT_ID, "Bronze")
-    )
-    return reports
-
-
-def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = False) -> dict[str, int]:
-    """Replace the Silver `events`, `reactions` and `drugs` together, and list `damaged_cells`.
-
-    A strict run fails on a damaged cell and writes nothing.
-    """
-    tables = silver_tables(read_checked_bronze(spark, bronze))
-    if strict:
-        require_none(tables["damaged_cells"].count(), "JSON cells are no array of objects")
-    return publish(spark, silver, tables)
-
-
-def build_child_table(spark: SparkSession, bronze: str, output: str, child: ChildList) -> dict[str, int]:
-    """Replace one child table and its `damaged_cells`, for users who need just that list."""
-    reports = read_checked_bronze(spark, bronze)
-    tables = {child.table: child_rows(reports, child), "damaged_cells": damaged_cells(reports, [child])}
-    return publish(spark, output, tables)
+    with commit(spark, silver) as draft:
+        outputs = silver_tables(spread(reports, bronze), {*tables, *draft.tables})
+        if strict:
+            damaged = sum(rows.count() for name, rows in outputs.items() if name not in TABLES)
+            require_none(damaged, "JSON cells are no array of objects")
+        _, written = side_by_side(
+            spark, lambda: require_unique(reports, REPORT_ID, "Bronze"), lambda: draft.replace_all(outputs)
+        )
+    return written

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.clock import month_text
+from vigilake.reporting import Summary, job
 from vigilake.sources.tables import publish, read_table
 
 
@@ -40,7 +41,8 @@ def geography_dimensions(surveillance_facts: DataFrame, report_facts: DataFrame)
     }
 
 
-def build_dimensions(spark: SparkSession, surveillance_gold: str, report_gold: str, output: str) -> dict[str, int]:
+@job
+def build_dimensions(spark: SparkSession, surveillance_gold: str, report_gold: str, output: str) -> Summary:
     """Replace the `dates`, `states` and `countries` tables from the written Gold facts."""
     facts = read_table(spark, surveillance_gold, "facts"), read_table(spark, report_gold, "facts")
     return publish(spark, output, {"dates": date_dimension(*facts), **geography_dimensions(*facts)})

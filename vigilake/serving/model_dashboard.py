@@ -9,6 +9,7 @@ from vigilake.functions.measures import or_zero, percent
 from vigilake.ml.metrics import confusion_counts
 from vigilake.operators.ordered import top_per_group, with_row_number
 from vigilake.operators.shaping import union_all
+from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import publish
 
@@ -51,7 +52,8 @@ def review_queue(anomalies: DataFrame, features: DataFrame) -> DataFrame:
     return described.select(REPORT_ID, "review_rank", "anomaly_score", "anomaly_prediction", *REVIEW_FEATURES)
 
 
-def publish_review(anomalies: DataFrame, features: DataFrame, output: str) -> dict[str, int]:
+@job
+def publish_review(anomalies: DataFrame, features: DataFrame, output: str) -> Summary:
     """Write the `review_queue`, and the lowest-scoring reports as a `short_list`."""
     tables = {
         "review_queue": review_queue(anomalies, features),

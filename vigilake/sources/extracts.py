@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,7 @@ EXTRACTS = {
     "quality_rules": schemas.QUALITY_RULES,
     "feature_labels": schemas.FEATURE_LABELS,
 }
+MIN_BYTES_PER_TASK = 2**17
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -27,6 +30,17 @@ def read_parquet(spark: SparkSession, location: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
+def spread(rows: DataFrame, location: str) -> DataFrame:
+    """Deal out the rows of a lone Parquet file that has too few row groups to keep half the cores busy.
+
+    This pays before costly work on each row, such as parsing JSON. A table of many files is left as it is.
+    """
+    path, cores = StoragePath(rows.sparkSession, location), rows.sparkSession.sparkContext.defaultParallelism
+    is_lone_file = location.endswith(".parquet") and path.is_file()
+    tasks = min(cores, math.ceil(path.size() / MIN_BYTES_PER_TASK)) if is_lone_file else 0
+    return rows.repartition(tasks) if tasks > 2 and tasks > 2 * path.row_groups() else rows
+
+
 def extract_location(data_dir: str, name: str) -> str:
     """Where the named extract lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -35,3 +49,8 @@ def extract_location(data_dir: str, name: str) -> str:
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named extract of a data folder."""
     return read_parquet(spark, extract_location(data_dir, name), EXTRACTS[name])
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named extract, for a job that parses the JSON in it."""
+    return spread(read_extract(spark, data_dir, name), extract_location(data_dir, name))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.parsing import read_written_date
 from vigilake.schemas import JSON_FILES
-from vigilake.sources.extracts import read_parquet
+from vigilake.sources.extracts import read_parquet, spread
 from vigilake.sources.storage import StoragePath
 
 
@@ -29,10 +28,10 @@ def read_json_files(spark: SparkSession, location: str) -> DataFrame:
     The location is a folder tree, a wildcard path, or a Parquet table into which such files were packed.
     """
     if holds_parquet(spark, location):
-        return read_parquet(spark, location, JSON_FILES).where(F.col("file_path").endswith(".json"))
+        return spread(read_parquet(spark, location, JSON_FILES).where("endswith(file_path, '.json')"), location)
     return scan_json_files(spark, location).select("_metadata.file_path", F.col("value").alias("json_content"))
 
 
-def folder_date(file_path: Column | str) -> Column:
+def folder_date(file_path: str) -> Column:
     """The date of the path's `ingestion_date=yyyy-MM-dd` folder, null if there is no such date."""
-    return read_written_date(F.regexp_extract(file_path, r"(?:^|/)ingestion_date=(\d{4}-\d{2}-\d{2})/", 1))
+    return F.regexp_extract(file_path, r"(?<![^/])ingestion_date=((?!0000)\d{4}-\d{2}-\d{2})/", 1).try_cast("date")

@@ -1,28 +1,56 @@
-"""Parquet tables in `column=value` folders, for the landing layers that are written folder by folder."""
+"""Append-only Parquet tables in `column=value` folders, whose innermost folder is the batch that wrote it."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.sources.extracts import read_parquet
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.workspace import literal_table
 
-
-def write_partitions(rows: DataFrame, location: str, by: Sequence[str]) -> None:
-    """Write the folders that the rows fall into and leave all others alone, so a retry adds nothing.
-
-    Rebalancing gives each folder few files, yet splits a very large folder over several tasks.
-    """
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
-
-
-def read_partitions(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """All folders of a table; no rows if nothing has landed yet."""
-    if not StoragePath(spark, location).exists():
-        return literal_table(spark, [], schema)
-    return read_parquet(spark, location, schema)
+# Hadoop stages all writes to a folder under this number. Were it the same each time, a write would publish
+# the finished tasks of a crashed one along with its own.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
+
+@dataclass(frozen=True)
+class LandingTable:
+    """A table that any Parquet reader can open. `key` identifies a row within its batch."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    folders: Sequence[str]
+    key: Sequence[str]
+
+    def _batch_folders(self, batch: int | str) -> str:
+        return "/".join([self.location, *(f"{name}=*" for name in self.folders), f"batch={batch}"])
+
+    def has_batch(self, batch: int | str) -> bool:
+        """Whether any row of the batch has landed."""
+        return StoragePath(self.spark, self._batch_folders(batch)).exists()
+
+    def read(self, batch: int | str | None = None) -> DataFrame:
+        """All rows, or those of one batch; none if nothing has landed yet."""
+        folders = self.location if batch is None else self._batch_folders(batch)
+        if not StoragePath(self.spark, folders).exists():
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(folders).select(*self.schema.names)
+
+    def land(self, rows: DataFrame, batch: int | str) -> None:
+        """Add the rows of a batch. A retry adds only those that an earlier attempt did not get to write."""
+        if self.has_batch(batch):
+            rows = rows.join(self.read(batch).select(*self.key), list(self.key), "left_anti")
+        writer = rows.select(*self.schema.names, F.lit(str(batch)).alias("batch")).write
+        writer.option(_ATTEMPT_OPTION, secrets.randbelow(2**31))
+        writer.parquet(self.location, mode="append", partitionBy=[*self.folders, "batch"])
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows laid out so that each folder gets few files, yet a very large one several tasks."""
+        return rows.hint("rebalance", *self.folders)

@@ -25,20 +25,26 @@ class StoragePath:
         return StoragePath(self.spark, f"{self.location}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        """Whether the path, which may hold wildcards, names something."""
+        return bool(self._files.globStatus(self._path))
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
     def require(self) -> None:
-        """Fail unless the path, which may hold wildcards, names something."""
-        if not self._files.globStatus(self._path):
+        """Fail unless the path names something."""
+        if not self.exists():
             raise MissingInput(f"Nothing found at {self.location}")
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def fingerprint(self) -> str:
         """A digest that changes when files are added below the path or rewritten."""
         self.require()

@@ -4,7 +4,7 @@ Overwriting a Parquet folder leaves nothing to read if the job stops midway, and
 and its child tables in one step. So Spark always writes into new folders, and a small commit file, written
 last, lists the paths that make up each table:
 
-    <location>/<table>/<write id>/part-*.parquet
+    <location>/<table>/write=<id>/part-*.parquet
     <location>/_commits/0000000007.json
 
 Nothing is ever deleted here, and a location has one writer at a time.
@@ -12,7 +12,6 @@ Nothing is ever deleted here, and a location has one writer at a time.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,11 +19,12 @@ from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.errors import MissingInput
+from vigilake.operators.profiling import counting
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.text_csv import read_csv, write_csv
 from vigilake.sources.workspace import literal_table, side_by_side
@@ -34,8 +34,8 @@ def _commit_file(spark: SparkSession, location: str, version: int) -> StoragePat
     return StoragePath(spark, f"{location}/_commits/{version:010d}.json")
 
 
-def _relative_path(file_uri: str) -> str:
-    return re.fullmatch(r".*/(\w+/[0-9a-f]{32}/.+)", unquote(file_uri)).group(1)
+def _path_in_table(file_uri: str) -> str:
+    return "write=" + unquote(file_uri).rpartition("/write=")[2]
 
 
 class Snapshot:
@@ -51,10 +51,14 @@ class Snapshot:
         self.location = location
         self.version: int = content.get("version", 0)
         self.notes: dict[str, Any] = content.get("notes", {})
-        self._tables: dict[str, dict[str, Any]] = content.get("tables", {})
+        self.tables: dict[str, dict[str, Any]] = content.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self.tables
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the stream that writes here has committed this micro-batch already."""
+        return self.notes.get("batch_id", -1) >= batch_id
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
@@ -64,89 +68,90 @@ class Snapshot:
         """The rows of the files that a table gained after a version, and of those it lost, if any."""
         earlier = Snapshot(self.spark, self.location, since)
         now, before = self._paths(table), earlier._paths(table)
-        if not before <= now:
-            now, before = self._files(table), earlier._files(table)
-        lost = self._read_paths(table, before - now) if before - now else None
-        return self._read_paths(table, now - before), lost
+        gained, lost = now - before, before - now
+        if lost:
+            gained, lost = self._files(table, gained), self._files(table, lost)
+            gained, lost = gained - lost, lost - gained
+        return self._read_paths(table, gained), self._read_paths(table, lost) if lost else None
 
     def _paths(self, table: str) -> set[str]:
-        return set(self._tables[table]["paths"]) if table in self else set()
+        return set(self.tables[table]["paths"]) if table in self else set()
 
-    def _files(self, table: str) -> set[str]:
-        return {_relative_path(uri) for uri in self.read(table).inputFiles()}
+    def _files(self, table: str, paths: Iterable[str]) -> set[str]:
+        return {_path_in_table(uri) for uri in self._read_paths(table, paths).inputFiles()}
 
     def _read_paths(self, table: str, paths: Iterable[str]) -> DataFrame:
         if table not in self:
             raise MissingInput(f"No table {table} at {self.location}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        locations = [f"{self.location}/{path}" for path in sorted(paths)]
+        folder, schema = f"{self.location}/{table}", StructType.fromJson(self.tables[table]["schema"])
+        locations = [f"{folder}/{path}" for path in sorted(paths)]
         if not locations:
             return literal_table(self.spark, [], schema)
-        if self._tables[table]["format"] == "csv":
+        if self.tables[table]["format"] == "csv":
             return read_csv(self.spark, locations, schema.names)
-        return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*locations).select(*schema.names)
 
 
 class Draft(Snapshot):
     """The next snapshot of a location. Its writes can be read back through it, and by no one else yet.
 
-    Where a write takes a `layout`, the first of those columns gets a folder per value and the others order
-    the rows within each file.
+    `folders` names the columns that get a folder per value, and must be the same in all writes of a table.
     """
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> int:
         """Make the rows the whole table, and return how many they are."""
         return self._write(table, rows, set(), file_format=file_format)
 
-    def append(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> int:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables side by side, and return their row counts."""
+        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
+
+    def append(self, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> int:
         """Add the rows without touching a stored file, and return how many they are."""
-        return self._write(table, rows, self._paths(table), layout)
+        return self._write(table, rows, self._paths(table), folders)
 
-    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str], layout: Sequence[str] = ()) -> int:
-        """Add the rows whose key is not stored yet, and return how many they are."""
+    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str], folders: Sequence[str] = ()) -> int:
+        """Add the rows whose key is not stored yet, and return how many they are. The rows are read twice.
+
+        The stored keys are first narrowed to the incoming ones, so a small increment shuffles none of them.
+        """
         if self._paths(table):
-            rows = rows.join(self.read(table), list(key), "left_anti").select(*rows.columns)
-        return self.append(table, rows, layout)
+            known = self.read(table).select(*key).join(rows.select(*key), list(key), "left_semi")
+            rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
+        return self.append(table, rows, folders)
 
-    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, layout: Sequence[str] = ()) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, folders: Sequence[str] = ()) -> None:
         """Drop the stored rows that match a row of `keys`, then add `rows`.
 
         Only files that hold a dropped row are rewritten. Their names are collected, which are no more than
         the names that Spark lists to scan the table.
         """
         kept = self._paths(table)
-        if kept:
-            located = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-            matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-            touched = {_relative_path(match["_file"]) for match in matches.collect()}
-            if touched:
-                survivors = self._read_paths(table, touched).join(keys, keys.columns, "left_anti")
-                rows, kept = rows.unionByName(survivors), self._files(table) - touched
-        self._write(table, rows, kept, layout)
+        touched = self._files_with(table, keys) if kept else set()
+        if touched:
+            rows = rows.unionByName(self._read_paths(table, touched).join(keys, keys.columns, "left_anti"))
+            opened = kept & {path.partition("/")[0] for path in touched}
+            kept = ((kept - opened) | self._files(table, opened)) - touched
+        self._write(table, rows, kept, folders)
+
+    def _files_with(self, table: str, keys: DataFrame) -> set[str]:
+        located = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        return {_path_in_table(match["_file"]) for match in matches.collect()}
 
     def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        kept: set[str],
-        layout: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, table: str, rows: DataFrame, kept: set[str], folders: Sequence[str] = (), file_format: str = "parquet"
     ) -> int:
-        path, schema = f"{table}/{uuid.uuid4().hex}", rows.schema.toNullable()
-        if layout:
-            rows = rows.withColumn("folder", F.col(layout[0])).hint("rebalance", "folder")
-        written = Observation()
-        rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        path, schema = f"write={uuid.uuid4().hex}", rows.schema.toNullable()
+        rows, written = counting(rows.hint("rebalance", *folders) if folders else rows, row_count="true")
         if file_format == "csv":
-            write_csv(rows, f"{self.location}/{path}")
-        elif layout:
-            ordered = rows.sortWithinPartitions("folder", *layout[1:])
-            ordered.write.partitionBy("folder").parquet(f"{self.location}/{path}")
+            write_csv(rows, f"{self.location}/{table}/{path}")
         else:
-            rows.write.parquet(f"{self.location}/{path}")
-        row_count = written.get["rows"]
+            rows.write.partitionBy(*folders).parquet(f"{self.location}/{table}/{path}")
+        row_count = written.get["row_count"]
         paths = sorted({*kept, path} if row_count else kept)
-        self._tables[table] = {"format": file_format, "paths": paths, "schema": schema.jsonValue()}
+        self.tables[table] = {"format": file_format, "paths": paths, "schema": schema.jsonValue()}
         return row_count
 
 
@@ -158,15 +163,14 @@ def commit(spark: SparkSession, location: str, **notes: Any) -> Iterator[Draft]:
     """
     draft = Draft(spark, location)
     yield draft
-    content = {"version": draft.version + 1, "notes": {**draft.notes, **notes}, "tables": draft._tables}
+    content = {"version": draft.version + 1, "notes": {**draft.notes, **notes}, "tables": draft.tables}
     _commit_file(spark, location, content["version"]).create_json(content)
 
 
 def publish(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace the named tables together, and return their row counts."""
     with commit(spark, location) as draft:
-        counts = side_by_side(spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))
-    return dict(zip(tables, counts))
+        return draft.replace_all(tables)
 
 
 def write_table(rows: DataFrame, location: str, table: str) -> DataFrame:

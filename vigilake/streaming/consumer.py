@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.clock import clock_text
 from vigilake.functions.measures import total
-from vigilake.schemas import LOG_POSITION, typed_schema
-from vigilake.sources.tables import Snapshot, commit
+from vigilake.operators.shaping import union_all
+from vigilake.schemas import typed_schema
+from vigilake.sources.tables import Draft, Snapshot, commit
 from vigilake.sources.workspace import cached, literal_table, side_by_side
 from vigilake.streaming.feeds import ARRIVAL_ORDER, Feed
 from vigilake.streaming.first_deliveries import first_deliveries_of, messages_of, with_delivery_totals
-from vigilake.streaming.lateness import LATENESS_COLUMNS, flag_late
+from vigilake.streaming.lateness import flag_late
 from vigilake.streaming.layers import Layers
 from vigilake.streaming.logs import START_POSITIONS, Log
 from vigilake.streaming.runner import run_batches
@@ -23,8 +24,37 @@ from vigilake.streaming.runner import run_batches
 logger = logging.getLogger(__name__)
 
 COUNTERS = ("messages", "raw_count", "accepted_count", "duplicate_count", "quarantine_count", "late_count")
-
-_NO_COUNTS = typed_schema(ingestion_date="date", log_partition="integer", **dict.fromkeys(COUNTERS, "long"))
+RECOVERED_BATCH = "recovered"
+
+_COUNTS = typed_schema(
+    ingestion_date="date", log_partition="integer", **dict.fromkeys(COUNTERS, "long"), newest_event_time="timestamp"
+)
+
+
+def _stored_counts(ledger: Snapshot) -> DataFrame:
+    return ledger.read("counts") if "counts" in ledger else literal_table(ledger.spark, [], _COUNTS)
+
+
+def _updated_counts(stored: DataFrame, messages: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The counts per day and partition with one more batch. A valid message is a duplicate unless accepted."""
+    place = ("ingestion_date", "log_partition")
+    received = messages.selectExpr(
+        *place,
+        "1 AS messages",
+        "int(parsed) AS raw_count",
+        "int(reason IS NULL) AS duplicate_count",
+        "int(reason IS NOT NULL) AS quarantine_count",
+    )
+    accepted = arrivals.selectExpr(
+        *place,
+        "1 AS accepted_count",
+        "-1 AS duplicate_count",
+        "int(is_late) AS late_count",
+        "event_time AS newest_event_time",
+    )
+    entries = union_all([stored, received, accepted]).groupBy(*place)
+    newest = F.max("newest_event_time").alias("newest_event_time")
+    return entries.agg(*(total(name).alias(name) for name in COUNTERS), newest)
 
 
 class Consumer:
@@ -43,12 +73,13 @@ class Consumer:
         location: str,
         group: str = "default",
         start: str = "earliest",
-        on_accepted: Callable[[DataFrame, int], None] | None = None,
+        on_accepted: Callable[[DataFrame, int], None] = lambda accepted, batch_id: None,
     ) -> None:
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
         self.spark = spark
         self.log = log
+        self.feed = feed
         self.start = start
         self.on_accepted = on_accepted
         self.layers = Layers(spark, f"{location}/{group}", feed)
@@ -56,70 +87,58 @@ class Consumer:
 
     def run(self, every: str | None = None) -> None:
         """Consume what the log holds and stop; or keep consuming at an interval such as `1 minute`."""
-        feed, progress = self.layers.feed, f"{self.layers.location}/progress"
-        messages = feed.inspect(self.log.stream(self.spark, feed, self.start, progress))
+        progress = f"{self.layers.location}/progress"
+        messages = self.feed.inspect(self.log.stream(self.spark, self.feed, self.start, progress))
         run_batches(with_delivery_totals(messages), "update", self._consume, progress, every)
 
     def counters(self, *by: str) -> DataFrame:
         """The running counts, in total or by `ingestion_date`, `log_partition` or both."""
-        ledger = Snapshot(self.spark, self._ledger)
-        counts = ledger.read("counts") if "counts" in ledger else literal_table(self.spark, [], _NO_COUNTS)
+        counts = _stored_counts(Snapshot(self.spark, self._ledger))
         return counts.groupBy(*by).agg(*(total(name).alias(name) for name in COUNTERS))
 
+    def arrivals(self) -> DataFrame:
+        """Every accepted event with its log position and its lateness, as `flag_late` tells it."""
+        ledger = Snapshot(self.spark, self._ledger)
+        return ledger.read("arrivals") if "arrivals" in ledger else flag_late(self.layers.bronze.read().limit(0))
+
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        layers, messages = Layers(spark, self.layers.location, self.feed), messages_of(batch)
         with cached(batch):
-            # Reading the batch commits the state store, which a retry must do even if it writes nothing.
-            batch.count()
-            ledger = Snapshot(spark, self._ledger)
-            if ledger.notes.get("batch_id", -1) >= batch_id:
+            # Counting reads the batch and so commits the state store, which even a retry must do.
+            if not batch.count() or Snapshot(spark, self._ledger).has_batch(batch_id):
                 return
-            messages = messages_of(batch)
-            side_by_side(
-                spark,
-                lambda: self.layers.write_raw(messages, batch_id),
-                lambda: self.layers.write_quarantine(messages, batch_id),
-            )
-            with cached(self._accepted_positions(batch, ledger)) as positions:
-                positions.count()
-                marked = messages.join(positions, list(LOG_POSITION), "left")
-                accepted = marked.where("is_late IS NOT NULL").withColumn("processed_time", clock_text())
-                copies = marked.where("is_late IS NULL AND reason IS NULL")
+            # The ledger's commit comes after all writes, and marks the batch as done.
+            with commit(spark, self._ledger, batch_id=batch_id) as ledger:
+
+                def accept() -> None:
+                    layers.bronze.land(self._new_events(batch, layers), batch_id)
+                    accepted = layers.bronze.read(batch_id)
+                    side_by_side(
+                        spark,
+                        lambda: self.on_accepted(accepted, batch_id),
+                        lambda: self._record(ledger, messages, accepted),
+                    )
+
                 side_by_side(
                     spark,
-                    lambda: self.layers.write("bronze", accepted, batch_id),
-                    lambda: self.layers.write("duplicates", copies, batch_id),
-                    lambda: self.on_accepted and self.on_accepted(accepted, batch_id),
+                    accept,
+                    lambda: layers.land_raw(messages, batch_id),
+                    lambda: layers.land_quarantine(messages, batch_id),
                 )
-                self._count(marked, batch_id)
-        logger.info("Consumed batch %d into %s", batch_id, self.layers.location)
-
-    def _accepted_positions(self, batch: DataFrame, ledger: Snapshot) -> DataFrame:
-        """The log positions of the batch's first deliveries, each with its lateness."""
-        firsts = first_deliveries_of(batch, [*ARRIVAL_ORDER, "event_id", "event_time"])
-        recovered = Snapshot(batch.sparkSession, f"{self.layers.location}/recovered")
-        if "events" in recovered:
-            firsts = firsts.join(recovered.read("events"), "event_id", "left_anti")
-        newest = None
-        if "counts" in ledger:
-            per_partition = ledger.read("counts").groupBy("log_partition")
-            newest = per_partition.agg(F.max("newest_event_time").alias("newest_event_time"))
-        return flag_late(firsts, newest).select(*LOG_POSITION, *LATENESS_COLUMNS)
-
-    def _count(self, marked: DataFrame, batch_id: int) -> None:
-        """Add the batch to the ledger. This commit comes last and marks the batch as done."""
-        counts = marked.groupBy("ingestion_date", "log_partition").agg(
-            F.count("*").alias("messages"),
-            F.count_if("parsed").alias("raw_count"),
-            F.count("is_late").alias("accepted_count"),
-            F.count_if(F.isnull("is_late") & F.isnull("reason")).alias("duplicate_count"),
-            F.count("reason").alias("quarantine_count"),
-            F.count_if("is_late").alias("late_count"),
-            F.max("event_instant").alias("newest_event_time"),
-        )
-        with commit(marked.sparkSession, self._ledger, batch_id=batch_id) as draft:
-            if "counts" in draft:
-                both = counts.unionByName(draft.read("counts")).groupBy("ingestion_date", "log_partition")
-                newest = F.max("newest_event_time").alias("newest_event_time")
-                counts = both.agg(*(F.sum(name).alias(name) for name in COUNTERS), newest)
-            draft.replace("counts", counts)
+
+    def _new_events(self, batch: DataFrame, layers: Layers) -> DataFrame:
+        firsts = first_deliveries_of(batch, [*ARRIVAL_ORDER, "ingestion_date", *self.feed.body])
+        if layers.bronze.has_batch(RECOVERED_BATCH):
+            firsts = firsts.join(layers.bronze.read(RECOVERED_BATCH), "event_id", "left_anti")
+        return firsts.withColumn("processed_time", clock_text())
+
+    def _record(self, ledger: Draft, messages: DataFrame, accepted: DataFrame) -> None:
+        stored = _stored_counts(ledger)
+        newest = stored.groupBy("log_partition").agg(F.max("newest_event_time").alias("newest_event_time"))
+        ledger.append("arrivals", flag_late(accepted, newest))
+        arrivals, _ = ledger.changes("arrivals", ledger.version)
+        totals = Observation()
+        counts = _updated_counts(stored, messages, arrivals)
+        ledger.replace("counts", counts.observe(totals, *(F.sum(name).alias(name) for name in COUNTERS)))
+        logger.info("Consumed so far into %s: %s", self.layers.location, totals.get)

@@ -45,3 +45,11 @@ class Feed:
 
 WEEKLY_FEED = Feed("event_log", EVENT_LOG, "enqueued_at", check_envelopes, ("event_id", "event_time", "raw_payload"))
 CARE_FEED = Feed("care_events", CARE_EVENTS, "received_at", check_care_events, CARE_FIELDS)
+
+
+def feed_named(name: str) -> Feed:
+    """The feed `event_log` or `care_events`."""
+    for feed in (WEEKLY_FEED, CARE_FEED):
+        if feed.name == name:
+            return feed
+    raise ValueError(f"There is no feed named {name!r}")

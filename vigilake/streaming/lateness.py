@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.clock import MINUTE, SECOND, micros_between, whole_units
 from vigilake.functions.parsing import read_time
 from vigilake.operators.ordered import with_preceding
-
-LATENESS_COLUMNS = ("event_instant", "newest_before", "is_late", "seconds_late")
+from vigilake.streaming.feeds import ARRIVAL_ORDER
 
 
 def flag_late(accepted: DataFrame, newest: DataFrame | None = None) -> DataFrame:
@@ -19,16 +18,17 @@ def flag_late(accepted: DataFrame, newest: DataFrame | None = None) -> DataFrame
     compared as instants, and an unreadable one is neither late nor newest. A partition is worked through
     minute by minute of arrival in parallel, so a busy one is not left to a single task.
     """
+    timed = accepted.select(*ARRIVAL_ORDER, "ingestion_date", "event_id", read_time("event_time").alias("event_time"))
     flagged = with_preceding(
-        accepted.withColumn("event_instant", read_time(F.col("event_time"))),
+        timed,
         by=["log_partition"],
         order=["received_at", "log_offset"],
-        maxima={"newest_before": "event_instant"},
+        maxima={"newest_before": "event_time"},
         block=whole_units(F.unix_micros("received_at"), MINUTE),
     )
     if newest is not None:
         carried = F.greatest("newest_before", "newest_event_time")
         flagged = flagged.join(newest, "log_partition", "left").withColumn("newest_before", carried)
-    behind = F.greatest(micros_between("event_instant", "newest_before"), F.lit(0))
-    flagged = flagged.withColumns({"is_late": behind > 0, "seconds_late": whole_units(behind, SECOND)})
-    return flagged.select(*accepted.columns, *LATENESS_COLUMNS)
+    behind = F.greatest(micros_between("event_time", "newest_before"), F.lit(0))
+    lateness = (behind > 0).alias("is_late"), whole_units(behind, SECOND).alias("seconds_late")
+    return flagged.select(*timed.columns, "newest_before", *lateness)

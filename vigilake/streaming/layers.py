@@ -1,81 +1,55 @@
 """The tables in which log messages land.
 
     raw         every message that is JSON at all, by ingestion date and log partition
-    quarantine  every rejected message, with the reason and its original content
-    bronze      the first valid message of each event
-    duplicates  every later copy
-
-The innermost folder of each is the batch that wrote it, so a retried batch replaces only its own output.
+    quarantine  every rejected message, with the reason and its original content, by ingestion date
+    bronze      the first valid message of each event, by ingestion date; later copies stay in RAW only
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vigilake.operators.shaping import union_all
 from vigilake.schemas import LOG_POSITION, typed_schema
-from vigilake.sources.partitions import read_partitions, write_partitions
+from vigilake.sources.partitions import LandingTable
 from vigilake.streaming.feeds import Feed
 
-OUTCOMES = {"bronze": "accepted", "duplicates": "duplicate", "quarantine": "quarantined"}
-
 _PLACE = {"log_partition": "integer", "log_offset": "long", "received_at": "timestamp", "ingestion_date": "date"}
-_OWN_COLUMNS = {
-    "raw": {},
-    "duplicates": {},
-    "quarantine": {"reason": "string", "parsed": "boolean"},
-    "bronze": {
-        "processed_time": "string",
-        "event_instant": "timestamp",
-        "newest_before": "timestamp",
-        "is_late": "boolean",
-        "seconds_late": "long",
-    },
-}
 
 
-@dataclass(frozen=True)
 class Layers:
     """The landing tables of one feed below one location."""
 
-    spark: SparkSession
-    location: str
-    feed: Feed
+    def __init__(self, spark: SparkSession, location: str, feed: Feed) -> None:
+        def table(name: str, folders: list[str], **own_columns: str) -> LandingTable:
+            schema = typed_schema(**_PLACE, **dict.fromkeys(feed.body, "string"), **own_columns)
+            return LandingTable(spark, f"{location}/{name}", schema, folders, LOG_POSITION)
 
-    def _schema(self, layer: str) -> StructType:
-        return typed_schema(**_PLACE, **dict.fromkeys(self.feed.body, "string"), **_OWN_COLUMNS[layer])
+        self.location = location
+        self.raw = table("raw", ["ingestion_date", "log_partition"])
+        self.quarantine = table("quarantine", ["ingestion_date"], reason="string", parsed="boolean")
+        self.bronze = table("bronze", ["ingestion_date"], processed_time="string")
 
-    def write(self, layer: str, rows: DataFrame, batch: int | str = 0) -> None:
-        """Land one batch of rows in a layer."""
-        folders = ["ingestion_date", "log_partition", "batch"] if layer == "raw" else ["ingestion_date", "batch"]
-        rows = rows.select(*self._schema(layer).names, F.lit(str(batch)).alias("batch"))
-        write_partitions(rows, f"{self.location}/{layer}", folders)
-
-    def write_raw(self, messages: DataFrame, batch: int = 0) -> None:
+    def land_raw(self, messages: DataFrame, batch: int = 0) -> None:
         """Land the inspected messages that belong in RAW."""
-        self.write("raw", messages.where("parsed"), batch)
+        self.raw.land(self.raw.gathered(messages.where("parsed")), batch)
 
-    def write_quarantine(self, messages: DataFrame, batch: int = 0) -> None:
+    def land_quarantine(self, messages: DataFrame, batch: int = 0) -> None:
         """Land the inspected messages that belong in quarantine."""
-        self.write("quarantine", messages.where("reason IS NOT NULL"), batch)
-
-    def read(self, layer: str) -> DataFrame:
-        """Everything that a layer holds."""
-        return read_partitions(self.spark, f"{self.location}/{layer}", self._schema(layer))
+        self.quarantine.land(self.quarantine.gathered(messages.where("reason IS NOT NULL")), batch)
 
     def outcomes(self) -> DataFrame:
-        """One row per consumed message, with its `outcome` told by the layer in which it is found."""
-        landed = union_all(self.read(layer).withColumn("outcome", F.lit(name)) for layer, name in OUTCOMES.items())
-        return landed.select(*LOG_POSITION, "outcome", "reason", *self.feed.body)
+        """One row per consumed message, with its `outcome` told by the layers in which it is found."""
+        position, rejected = list(LOG_POSITION), self.quarantine.read().drop("parsed")
+        valid = self.raw.read().join(rejected.select(position), position, "left_anti")
+        accepted = self.bronze.read().select(*position, F.lit("accepted").alias("outcome"))
+        judged = valid.join(accepted, position, "left").fillna("duplicate", "outcome")
+        return judged.unionByName(rejected.withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True)
 
     def raw_folders(self) -> DataFrame:
         """What each RAW folder holds, and how many offsets within its range are not there."""
         first, last = F.min("log_offset"), F.max("log_offset")
-        folders = self.read("raw").groupBy("ingestion_date", "log_partition")
+        folders = self.raw.read().groupBy(*self.raw.folders)
         return folders.agg(
             F.count("*").alias("records"),
             first.alias("first_offset"),

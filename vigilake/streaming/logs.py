@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.schemas import EVENT_LOG, LOG_POSITION
+from vigilake.sources.extracts import spread
 from vigilake.sources.storage import StoragePath
 from vigilake.streaming.feeds import Feed
 
@@ -34,7 +36,7 @@ def stream_parquet(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a wildcard, so a single file is named by a wildcard of its own.
-    return reader.parquet(f"{location[:-1]}[{location[-1]}]" if path.is_file() else location)
+    return spread(reader.parquet(f"{location[:-1]}[{location[-1]}]" if path.is_file() else location), location)
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,22 @@ class KafkaLog:
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_url(cls, url: str) -> KafkaLog:
+        """The topic named by `kafka://servers/topic?option=value`."""
+        parts = urlsplit(url)
+        return cls(parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
+
+    def send(self, messages: DataFrame) -> None:
+        """Write rows of `msg_key` and `msg_value`. Delivery is at least once; consumers skip the copies."""
+        writer = messages.selectExpr("msg_key AS key", "msg_value AS value").write.format("kafka")
+        writer.option("kafka.bootstrap.servers", self.servers).options(topic=self.topic, **self.options).save()
+
     def stream(self, spark: SparkSession, feed: Feed, start: str, progress: str) -> DataFrame:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka(reader.options(subscribe=self.topic, startingOffsets=start, **self.options).load())
+
+
+def open_log(location: str) -> Log:
+    """The log at a `kafka://` address or in a folder."""
+    return KafkaLog.from_url(location) if location.startswith("kafka://") else FolderLog(location)

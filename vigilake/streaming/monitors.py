@@ -40,7 +40,7 @@ def summarise_care_events(spark: SparkSession, log: Log, output: str, every: str
 
     def add(batch: DataFrame, batch_id: int) -> None:
         stored = Snapshot(batch.sparkSession, output)
-        if stored.notes.get("batch_id", -1) >= batch_id:
+        if stored.has_batch(batch_id):
             # Reading the batch commits the state store, which a retry must do even if it writes nothing.
             batch.count()
             return

@@ -25,7 +25,7 @@ def _page_counts(fetched: DataFrame) -> DataFrame:
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("pages"),
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
         F.count_if(identified).alias("reports"),
-        F.max(F.when(identified, read_day(F.col("transmissiondate")))).alias("newest_transmission"),
+        F.max(F.when(identified, read_day("transmissiondate"))).alias("newest_transmission"),
     )
 
 
@@ -62,7 +62,7 @@ def load_pages(spark: SparkSession, pages: str, archive: str, output: str, every
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         stored = Snapshot(session, output)
-        if stored.notes.get("batch_id", -1) >= batch_id:
+        if stored.has_batch(batch_id):
             return
         history = read_bronze(session, archive).select(REPORT_ID, F.lit(None).cast("date").alias("fetch_date"))
         entries = []
@@ -77,7 +77,7 @@ def load_pages(spark: SparkSession, pages: str, archive: str, output: str, every
             draft.append("rejects", rejected_input(fetched))
             side_by_side(
                 session,
-                lambda: draft.append("fetched_reports", reports, layout=["fetch_date"]),
+                lambda: draft.append("fetched_reports", reports, folders=["fetch_date"]),
                 lambda: draft.replace("ledger", _add_up(entries)),
             )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vigilake.functions.clock import utc_date
 from vigilake.functions.strict_json import read_json
 from vigilake.operators.shaping import with_evaluated
-from vigilake.schemas import LOG_POSITION, REPORT_PAGES
-from vigilake.sources.extracts import extract_location, read_extract
+from vigilake.schemas import ENVELOPE, LOG_POSITION, REPORT_PAGES
+from vigilake.sources.extracts import extract_location, read_documents, read_extract
 from vigilake.sources.tables import read_table
 from vigilake.sources.workspace import scratch_location
 from vigilake.streaming.backlog import Backlog
@@ -21,7 +21,6 @@ from vigilake.streaming.logs import FolderLog
 from vigilake.streaming.monitors import monitor_quarantine, summarise_care_events
 from vigilake.streaming.page_loader import load_pages
 from vigilake.streaming.recovery import reprocess_quarantine
-from vigilake.surveillance.envelopes import ENVELOPE
 
 OUTCOME_COLUMNS = (*LOG_POSITION, "outcome", "reason", "event_id")
 
@@ -56,8 +55,8 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return Consumer(spark, FolderLog(backlog.location), WEEKLY_FEED, landing)
 
     backlog.drain(lambda: new_consumer().run())
-    bronze = new_consumer().layers.read("bronze")
-    return with_evaluated(bronze, "envelope", read_json(F.col("raw_payload"), ENVELOPE)).select(
+    bronze = new_consumer().layers.bronze.read()
+    return with_evaluated(bronze, envelope=read_json("raw_payload", ENVELOPE)).select(
         "event_id",
         *LOG_POSITION,
         "ingestion_date",
@@ -81,9 +80,7 @@ def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted event with the newest event time before it on its partition, and whether it is late."""
-    bronze = _consumed(spark, data_dir, WEEKLY_FEED).layers.read("bronze")
-    event_time = F.col("event_instant").alias("event_time")
-    return bronze.select(*LOG_POSITION, "event_id", event_time, "newest_before", "is_late", "seconds_late")
+    return _consumed(spark, data_dir, WEEKLY_FEED).arrivals().drop("received_at", "ingestion_date")
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +91,16 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_landing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the event log in RAW, and list what each folder holds."""
     layers = Layers(spark, scratch_location(spark, "landing"), WEEKLY_FEED)
-    layers.write_raw(WEEKLY_FEED.inspect(read_extract(spark, data_dir, "event_log")))
+    layers.land_raw(WEEKLY_FEED.inspect(read_documents(spark, data_dir, "event_log")))
     return layers.raw_folders()
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the event log: each rejected message with its reason and original content."""
     layers = Layers(spark, scratch_location(spark, "landing"), WEEKLY_FEED)
-    layers.write_quarantine(WEEKLY_FEED.inspect(read_extract(spark, data_dir, "event_log")))
+    layers.land_quarantine(WEEKLY_FEED.inspect(read_documents(spark, data_dir, "event_log")))
     columns = (*LOG_POSITION, "ingestion_date", "reason", "parsed", "event_id", "raw_payload")
-    return layers.read("quarantine").select(*columns)
+    return layers.quarantine.read().select(*columns)
 
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.clock import clock_text
-from vigilake.functions.parsing import read_time
 from vigilake.functions.strict_json import all_members, json_value
 from vigilake.operators.dedup import keep_first
 from vigilake.operators.shaping import with_evaluated
 from vigilake.schemas import LOG_POSITION
-from vigilake.sources.tables import commit
 from vigilake.sources.workspace import materialize
+from vigilake.streaming.consumer import RECOVERED_BATCH
 from vigilake.streaming.feeds import ARRIVAL_ORDER
 from vigilake.streaming.layers import Layers
 from vigilake.surveillance.validation import check_envelopes
@@ -20,8 +19,8 @@ from vigilake.surveillance.validation import check_envelopes
 
 def repaired_messages(quarantine: DataFrame) -> DataFrame:
     """The quarantined envelopes that pass every check once `event_time` is the payload's `date_updated`."""
-    opened = with_evaluated(quarantine.where("parsed"), "envelope", json_value(F.col("raw_payload")))
-    others = F.map_filter(all_members(F.col("envelope")), lambda name, _: name != "event_time")
+    opened = with_evaluated(quarantine.where("parsed"), envelope=json_value("raw_payload"))
+    others = F.map_filter(all_members("envelope"), lambda name, _: name != "event_time")
     updated = F.try_variant_get("envelope", "$.payload.date_updated", "variant")
     mended = F.to_json(F.map_concat(others, F.create_map(F.lit("event_time"), updated)))
     retried = opened.select(*ARRIVAL_ORDER, "ingestion_date", mended.cast("binary").alias("msg_value"))
@@ -31,31 +30,22 @@ def repaired_messages(quarantine: DataFrame) -> DataFrame:
 def reprocess_quarantine(layers: Layers) -> DataFrame:
     """Add repairable events to Bronze, and return the `resolution` of every quarantined message.
 
-    Run it while the group's consumer is stopped. Recovered events are recorded first, and Bronze gets that
-    record as a batch of its own: so a rerun adds nothing, and the consumer treats later copies as duplicates.
-    Quarantine itself is left as it is.
+    Run it while the group's consumer is stopped. Recovered events form a Bronze batch of their own: a rerun
+    finds them there and adds nothing, and the consumer treats later copies of them as duplicates. Quarantine
+    itself is left as it is.
     """
-    quarantine = layers.read("quarantine")
+    quarantine = layers.quarantine.read()
     repaired = materialize(repaired_messages(quarantine))
-    in_bronze = layers.read("bronze").join(repaired, "event_id", "left_semi").select("event_id")
+    in_bronze = layers.bronze.read().select("event_id").join(repaired.select("event_id"), "event_id", "left_semi")
     unseen = keep_first(repaired, ["event_id"], ARRIVAL_ORDER).join(in_bronze, "event_id", "left_anti")
-    stamps = {
-        "processed_time": clock_text(),
-        "event_instant": read_time(F.col("event_time")),
-        "newest_before": F.lit(None).cast("timestamp"),
-        "is_late": F.lit(False),
-        "seconds_late": F.lit(0).cast("long"),
-    }
-    with commit(layers.spark, f"{layers.location}/recovered") as draft:
-        draft.insert_new("events", unseen.withColumns(stamps), ["event_id"])
-    recovered = draft.read("events")
-    layers.write("bronze", recovered, "recovered")
+    layers.bronze.land(unseen.withColumn("processed_time", clock_text()), RECOVERED_BATCH)
 
     position = list(LOG_POSITION)
+    recovered = layers.bronze.read(RECOVERED_BATCH).select(*position, F.lit("recovered").alias("resolution"))
     resolved = (
         quarantine.select(*position, "reason")
-        .join(recovered.select(*position, F.lit("recovered").alias("resolution")), position, "left")
+        .join(recovered, position, "left")
         .join(repaired.select(*position, "event_id", "event_time"), position, "left")
     )
-    not_recovered = F.when(F.col("event_id").isNull(), "unrepairable").otherwise("duplicate")
+    not_recovered = F.when(F.isnull("event_id"), "unrepairable").otherwise("duplicate")
     return resolved.withColumn("resolution", F.coalesce("resolution", not_recovered))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vigilake.session import using_settings
+from vigilake.sources.workspace import is_local
 
 # State with a row per event id belongs on disk, and is saved as a log of changes rather than in full.
 LARGE_STATE = {
@@ -18,10 +19,20 @@ LARGE_STATE = {
 }
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A stream keeps this number for life, so on a cluster, which may yet grow, it starts generously."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, 200)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None = None) -> None:
-    """Process what is available and stop; or, given an interval such as `1 minute`, go on until stopped."""
+    """Process what is available and stop; or, given an interval such as `1 minute`, go on until stopped.
+
+    Settings that the session has made itself are respected.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unchosen = {name: value for name, value in LARGE_STATE.items() if spark.conf.get(name, None) is None}
+    defaults = {**LARGE_STATE, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    unchosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with using_settings(spark, unchosen):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{progress}/checkpoint").start()
     try:
@@ -44,4 +55,5 @@ def run_batches(
         with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(batch, batch_id)
 
-    run_stream(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(adaptively), progress, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(adaptively)
+    run_stream(stream.sparkSession, writer, progress, every)

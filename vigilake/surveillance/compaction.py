@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.strict_json import read_json
 from vigilake.operators.guards import require_equal
 from vigilake.operators.shaping import with_evaluated
+from vigilake.reporting import Summary, job
 from vigilake.schemas import text_schema
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.tables import commit
@@ -15,7 +16,7 @@ from vigilake.sources.tables import commit
 
 def indexed_files(files: DataFrame) -> DataFrame:
     """Every file, damaged ones too, with its date and event id beside its untouched content."""
-    opened = with_evaluated(files, "_envelope", read_json(F.col("json_content"), text_schema(["event_id"])))
+    opened = with_evaluated(files, _envelope=read_json("json_content", text_schema(["event_id"])))
     return opened.select(
         "file_path",
         folder_date("file_path").alias("ingestion_date"),
@@ -32,7 +33,8 @@ def _dates_that_differ(expected: DataFrame, stored: DataFrame) -> int:
     return balance.agg(F.sum("files").alias("files")).where("files != 0").count()
 
 
-def compact_bronze(spark: SparkSession, bronze: str, output: str) -> dict[str, int]:
+@job
+def compact_bronze(spark: SparkSession, bronze: str, output: str) -> Summary:
     """Pack Bronze files into the `files` table, with a folder and few files per ingestion date.
 
     A file that is packed again replaces its earlier row, and other dates are not touched. Nothing is
@@ -43,6 +45,6 @@ def compact_bronze(spark: SparkSession, bronze: str, output: str) -> dict[str, i
     with commit(spark, output) as draft:
         if "files" in draft:
             expected = paths.union(draft.read("files").select("file_path")).distinct()
-        draft.upsert("files", indexed_files(files), paths, layout=["ingestion_date"])
+        draft.upsert("files", indexed_files(files), paths, folders=["ingestion_date"])
         require_equal(_dates_that_differ(expected, draft.read("files")), 0, "Dates with a wrong file count")
     return {"stored_files": draft.read("files").count()}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.clock import clock_text
 from vigilake.functions.parsing import null_names
-from vigilake.schemas import ENVELOPE_TEXT_FIELDS, PAYLOAD_FIELDS, PERIOD_FIELDS, WEEKLY_COUNTS, text_schema
+from vigilake.reporting import Summary, job
+from vigilake.schemas import ENVELOPE, PAYLOAD_FIELDS, PERIOD_FIELDS, WEEKLY_COUNTS
 from vigilake.sources.extracts import read_parquet
 from vigilake.sources.tables import publish
 
@@ -17,8 +18,6 @@ from vigilake.sources.tables import publish
 SOURCE = "cdc_historical_replay"
 SOURCE_DATASET_ID = "pwn4-m3yp"
 
-ENVELOPE = text_schema(ENVELOPE_TEXT_FIELDS).add("payload", WEEKLY_COUNTS)
-
 
 def event_id(state: Column | str, start_date: Column | str, end_date: Column | str) -> Column:
     """SHA-256 of `state|start_date|end_date` as written, so a restated record keeps its id.
@@ -51,12 +50,13 @@ def to_messages(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(key.alias("msg_key"), message_value(*ENVELOPE.names).alias("msg_value"))
 
 
-def from_messages(messages: DataFrame) -> DataFrame:
+def from_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """The envelopes of messages that `to_messages` made."""
-    return messages.select(F.inline(F.array(F.from_json(F.col("msg_value").cast("string"), ENVELOPE))))
+    return messages.select(*keep, F.inline(F.array(F.from_json(F.col("msg_value").cast("string"), ENVELOPE))))
 
 
-def publish_events(spark: SparkSession, source: str, output: str) -> dict[str, int]:
+@job
+def publish_events(spark: SparkSession, source: str, output: str) -> Summary:
     """Write each weekly record as a JSON message, and set aside records without a state or period."""
     records = read_parquet(spark, source, WEEKLY_COUNTS)
     unkeyed = records.withColumn("null_fields", null_names(*PERIOD_FIELDS)).where("null_fields != ''")

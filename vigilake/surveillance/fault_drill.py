@@ -1,0 +1,39 @@
+"""A replay with known faults in it, to prove that a consumer handles late, repeated and broken messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vigilake.schemas import ENVELOPE
+from vigilake.surveillance.envelopes import message_value
+
+# The kinds of message in the order in which they are sent.
+WAVES = ["on_time", "late", "duplicate", "malformed"]
+FAULT_ONE_IN = 100
+
+
+def with_faults(envelopes: DataFrame, one_in: int = FAULT_ONE_IN) -> DataFrame:
+    """Every envelope as a log message, to be sent by `wave` and within a wave by `event_time`.
+
+    About one event in `one_in` is held back until the others are out, and is then sent twice. As many are
+    followed by a copy that lacks its event time and has an id of its own. The id alone decides which, so a
+    drill can be repeated.
+    """
+    lot = F.expr(f"bigint(conv(left(sha2(event_id, 256), 8), 16, 10)) % {one_in}")
+    kinds = (
+        F.when(lot == 0, F.lit(["late", "duplicate"]))
+        .when(lot == 1, F.lit(["on_time", "malformed"]))
+        .otherwise(F.lit(["on_time"]))
+    )
+    malformed = F.col("kind") == "malformed"
+    own_id = F.when(malformed, F.concat("event_id", F.lit("-malformed"))).otherwise(F.col("event_id"))
+    sends = envelopes.withColumn("kind", F.explode(kinds)).withColumn("event_id", own_id)
+    timeless = message_value(*(name for name in ENVELOPE.names if name != "event_time"))
+    return sends.select(
+        F.array_position(F.lit(WAVES), F.col("kind")).cast("int").alias("wave"),
+        "kind",
+        "event_time",
+        F.col("event_id").cast("binary").alias("msg_key"),
+        F.when(malformed, timeless).otherwise(message_value(*ENVELOPE.names)).alias("msg_value"),
+    )

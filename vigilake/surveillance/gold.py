@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import percent, total
-from vigilake.operators.guards import require_columns, require_rows
+from vigilake.operators.guards import require_any, require_columns
+from vigilake.reporting import Summary, job
 from vigilake.schemas import COUNT_FIELDS, PERIOD_FIELDS
 from vigilake.sources.tables import Snapshot, commit, read_table
 
@@ -40,12 +41,17 @@ def period_facts(events: DataFrame, unique_ids: bool = True) -> DataFrame:
     return _summarise(events.withColumnsRenamed(_GOLD_NAMES), event_count)
 
 
-def combine_facts(facts: DataFrame) -> DataFrame:
-    """Merge Gold rows that were made from different events of the same periods."""
-    return _summarise(facts, F.sum("source_event_count"))
+def fold_in(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The periods of `new`, which was made from other events than `stored`, with both added up.
+
+    `row_change` tells whether a period is `inserted` or `updated`.
+    """
+    both = new.unionByName(stored.join(new.select(GRAIN), GRAIN, "left_semi"))
+    row_change = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("row_change")
+    return _summarise(both, F.sum("source_event_count"), row_change)
 
 
-def _summarise(rows: DataFrame, event_count: Column) -> DataFrame:
+def _summarise(rows: DataFrame, event_count: Column, *more: Column) -> DataFrame:
     facts = rows.groupBy(GRAIN).agg(
         F.max("total_cases").alias("total_cases"),
         total("new_cases").alias("new_cases"),
@@ -54,6 +60,7 @@ def _summarise(rows: DataFrame, event_count: Column) -> DataFrame:
         total("historic_cases").alias("historic_cases"),
         total("historic_deaths").alias("historic_deaths"),
         event_count.alias("source_event_count"),
+        *more,
     )
     return facts.withColumn(RATIO, percent(F.col("total_deaths"), F.col("total_cases")))
 
@@ -67,13 +74,14 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
     return facts.where(F.datediff("end_date", "start_date") == 6).select("state", "end_date", "new_cases")
 
 
-def build_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
+@job
+def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, sorted by state and period."""
     events = read_table(spark, silver, "events")
     require_columns(events, ("event_id", *GRAIN, *COUNT_FIELDS), "Silver surveillance table")
-    require_rows(events, "Silver surveillance table")
     silver_version = Snapshot(spark, silver).version
     with commit(spark, gold, silver_version=silver_version) as draft:
         gold_rows = draft.replace("facts", period_facts(events, unique_ids=silver_version > 0).orderBy(GRAIN))
+        require_any(gold_rows, "Silver surveillance table")
     states, silver_rows = draft.read("facts").agg(F.count_distinct("state"), total("source_event_count")).first()
     return {"silver_rows": silver_rows, "gold_rows": gold_rows, "states": states}

@@ -9,10 +9,11 @@ from vigilake.functions.measures import total
 from vigilake.functions.parsing import null_names, read_time
 from vigilake.operators.dedup import keep_first
 from vigilake.operators.guards import require_equal
+from vigilake.reporting import Summary, job
 from vigilake.schemas import LOG_POSITION
 from vigilake.sources.tables import Snapshot, commit
-from vigilake.sources.workspace import cached, side_by_side
-from vigilake.surveillance.gold import GRAIN, build_gold, combine_facts, period_facts
+from vigilake.sources.workspace import cached, materialize, side_by_side
+from vigilake.surveillance.gold import GRAIN, build_gold, fold_in, period_facts
 from vigilake.surveillance.silver import REQUIRED_COLUMNS, complete_events, type_envelopes
 
 
@@ -20,7 +21,7 @@ def type_accepted(accepted: DataFrame) -> DataFrame:
     """Type the messages that the log consumer accepted; `processed_time` is the consumer's own stamp."""
     stamped = accepted.withColumnRenamed("processed_time", "accepted_at")
     typed = type_envelopes(stamped, "raw_payload", keep=[*LOG_POSITION, "accepted_at"])
-    return typed.withColumn("processed_time", read_time(F.col("accepted_at"))).drop("accepted_at")
+    return typed.withColumn("processed_time", read_time("accepted_at")).drop("accepted_at")
 
 
 def incomplete_events(typed: DataFrame) -> DataFrame:
@@ -36,13 +37,14 @@ def merged_events(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return keep_first(both, ["event_id"], ["_turn"]).drop("_turn")
 
 
-def merge_into_silver(accepted: DataFrame, silver: str) -> dict[str, int]:
+@job
+def merge_into_silver(accepted: DataFrame, silver: str) -> Summary:
     """Insert the accepted events whose id Silver lacks. The first delivery wins, so a rerun adds nothing."""
-    spark = accepted.sparkSession
-    with cached(type_accepted(accepted)) as typed, commit(spark, silver) as draft:
-        incoming = complete_events(typed).count()
-        inserted, rejected = side_by_side(
+    spark, typed = accepted.sparkSession, materialize(type_accepted(accepted))
+    with commit(spark, silver) as draft:
+        incoming, inserted, rejected = side_by_side(
             spark,
+            complete_events(typed).count,
             lambda: draft.insert_new("events", complete_events(typed), ["event_id"]),
             lambda: draft.insert_new("incomplete_events", incomplete_events(typed), ["event_id"]),
         )
@@ -55,17 +57,21 @@ def append_to_silver(accepted: DataFrame, silver: str, batch_id: int) -> None:
     The consumer passes each id once, so the stored ids need not be read.
     """
     spark = accepted.sparkSession
-    if Snapshot(spark, silver).notes.get("batch_id", -1) >= batch_id:
+    if Snapshot(spark, silver).has_batch(batch_id):
         return
     with cached(type_accepted(accepted)) as typed, commit(spark, silver, batch_id=batch_id) as draft:
-        draft.append("events", complete_events(typed))
-        draft.append("incomplete_events", incomplete_events(typed))
+        side_by_side(
+            spark,
+            lambda: draft.append("events", complete_events(typed)),
+            lambda: draft.append("incomplete_events", incomplete_events(typed)),
+        )
 
 
-def refresh_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
+@job
+def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Fold the events that Silver gained since the last refresh into their periods.
 
-    Gold notes the Silver version that it reflects, so no event counts twice. The `changes` table lists the
+    Gold notes the Silver version that it reflects, so no event counts twice. The `changes` table holds the
     periods of this refresh. If Silver was rebuilt meanwhile, so is Gold: a maximum cannot be taken back.
     """
     source, since = Snapshot(spark, silver), Snapshot(spark, gold).notes.get("silver_version", 0)
@@ -75,11 +81,13 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
     if lost is not None:
         return build_gold(spark, silver, gold)
 
-    with cached(period_facts(gained)) as new, commit(spark, gold, silver_version=source.version) as draft:
-        stored = draft.read("facts").join(new, GRAIN, "left_semi") if since else new.limit(0)
-        marked = new.join(stored.select(*GRAIN, F.lit("updated").alias("row_change")), GRAIN, "left")
-        changed = draft.replace("changes", marked.select(*GRAIN, "row_change").fillna("inserted", "row_change"))
-        draft.upsert("facts", combine_facts(stored.unionByName(new)), new.select(GRAIN))
+    with commit(spark, gold, silver_version=source.version) as draft:
+        if since:
+            changed = draft.replace("changes", fold_in(draft.read("facts"), materialize(period_facts(gained))))
+            changes = draft.read("changes")
+            draft.upsert("facts", changes.drop("row_change"), changes.select(GRAIN))
+        else:
+            changed = draft.replace("facts", period_facts(gained))
         counted, silver_rows = side_by_side(
             spark,
             lambda: draft.read("facts").agg(total("source_event_count")).first()[0],

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.errors import EmptyInput
 from vigilake.functions.parsing import null_names, read_number, read_time, read_written_date
 from vigilake.functions.strict_json import read_json
 from vigilake.operators.dedup import keep_first
-from vigilake.operators.guards import require_none
+from vigilake.operators.guards import require_any, require_none
+from vigilake.operators.profiling import counting
 from vigilake.operators.shaping import with_evaluated
+from vigilake.reporting import Summary, job
 from vigilake.schemas import COUNT_FIELDS, ENVELOPE_TEXT_FIELDS, PERIOD_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
-from vigilake.sources.tables import publish
+from vigilake.sources.tables import commit
 from vigilake.sources.workspace import cached, materialize
 
 BRONZE_ENVELOPE = text_schema((*ENVELOPE_TEXT_FIELDS, "processed_time")).add(
@@ -31,17 +32,16 @@ def type_envelopes(rows: DataFrame, content: str, keep: Sequence[str] = ()) -> D
 
     Absent and unreadable values become null, never 0.
     """
-    envelope, payload = F.col("_envelope"), F.col("_envelope.payload")
-    return with_evaluated(rows, "_envelope", read_json(F.col(content), BRONZE_ENVELOPE)).select(
+    return with_evaluated(rows, _envelope=read_json(content, BRONZE_ENVELOPE)).select(
         *keep,
-        envelope.isNotNull().alias("readable"),
+        F.isnotnull("_envelope").alias("readable"),
         "_envelope.event_id",
-        *(read_time(envelope[name]).alias(name) for name in TIME_COLUMNS),
+        *(read_time(f"_envelope.{name}").alias(name) for name in TIME_COLUMNS),
         "_envelope.source",
         "_envelope.source_dataset_id",
         "_envelope.payload.state",
-        *(read_written_date(payload[name]).alias(name) for name in ("start_date", "end_date")),
-        *(read_number(payload[name]).alias(name) for name in COUNT_FIELDS),
+        *(read_written_date(f"_envelope.payload.{name}").alias(name) for name in ("start_date", "end_date")),
+        *(read_number(f"_envelope.payload.{name}").alias(name) for name in COUNT_FIELDS),
     )
 
 
@@ -80,23 +80,24 @@ def rejected_files(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select("file_path", "event_id", "reason", "null_fields")
 
 
-def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = False) -> dict[str, int]:
+@job
+def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = False) -> Summary:
     """Replace the Silver `events` table from Bronze files, and list the other files in `rejects`.
 
     A strict run fails on an unreadable or incomplete file and writes nothing. Duplicates are expected of
     at-least-once delivery and never fail it.
     """
-    with cached(judge_files(read_json_files(spark, bronze))) as judged:
-        counts = judged.agg(
-            F.count("*").alias("input_files"),
-            F.count_if(F.col("reason") == "duplicate").alias("duplicates"),
-            F.count_if(F.col("reason") != "duplicate").alias("rejected"),
-            F.count_if(F.col("reason").isNull()).alias("silver_rows"),
-        ).first()
-        if not counts.input_files:
-            raise EmptyInput(f"No Bronze files at {bronze}")
+    with cached(judge_files(read_json_files(spark, bronze))) as judged, commit(spark, silver) as draft:
         if strict:
-            require_none(counts.rejected, "Bronze files are unreadable or lack a required value")
+            damaged = judged.where("reason != 'duplicate'").count()
+            require_none(damaged, "Bronze files are unreadable or lack a required value")
+        rejects, kinds = counting(rejected_files(judged), duplicates="reason = 'duplicate'")
         events = judged.where("reason IS NULL").select(*SILVER_COLUMNS)
-        publish(spark, silver, {"events": events, "rejects": rejected_files(judged)})
-    return counts.asDict()
+        written = draft.replace_all({"events": events, "rejects": rejects})
+        require_any(sum(written.values()), f"Bronze at {bronze}")
+    return {
+        "input_files": sum(written.values()),
+        "duplicates": kinds.get["duplicates"],
+        "rejected": written["rejects"] - kinds.get["duplicates"],
+        "silver_rows": written["events"],
+    }

@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.parsing import is_blank, names_where
-from vigilake.functions.strict_json import json_value, named_members, string_value
+from vigilake.functions.parsing import is_blank, null_names
+from vigilake.functions.strict_json import fitting_json, json_value, named_members, string_value
 from vigilake.operators.shaping import with_evaluated
-from vigilake.schemas import ENVELOPE_FIELDS, PAYLOAD_FIELDS
+from vigilake.schemas import ENVELOPE, ENVELOPE_FIELDS, ENVELOPE_TEXT_FIELDS, PAYLOAD_FIELDS
+
+# Text that no JSON number, boolean, object or array can have been read as, and that is not empty.
+_SURELY_A_STRING = r"\A(?!(?:-?[\d.]++(?:[eE][+-]?\d++)?|true|false)\z)[^\[{\x22]"
+
+_IS_ORDINARY = " AND ".join(
+    [
+        *(f"_texts.{name} IS NOT NULL" for name in ENVELOPE_TEXT_FIELDS),
+        *(f"_texts.payload.{name} IS NOT NULL" for name in PAYLOAD_FIELDS),
+        *(f"_texts.{name} RLIKE r'{_SURELY_A_STRING}'" for name in ("event_id", "event_time")),
+    ]
+)
+
 
+def _opened(messages: DataFrame) -> DataFrame:
+    """Read each message as text fields, which proves an ordinary one valid at half the cost.
 
-def _absent(members: Column, names: Sequence[str]) -> Column:
-    return names_where({name: members[name].isNull() for name in names})
+    That reading cannot tell null from absent, or a number from a string. So the other messages, and only
+    they, are parsed again with their types.
+    """
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    rows = with_evaluated(messages, _texts=fitting_json(text, ENVELOPE)).withColumn("_ordinary", F.expr(_IS_ORDINARY))
+    rows = with_evaluated(rows, _value=F.when(~F.col("_ordinary"), json_value(text)))
+    return with_evaluated(
+        rows,
+        _envelope=named_members("_value", ENVELOPE_FIELDS),
+        _payload=named_members(F.try_variant_get("_value", "$.payload", "variant"), PAYLOAD_FIELDS),
+    )
 
 
 def check_envelopes(messages: DataFrame) -> DataFrame:
@@ -24,28 +45,29 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
     `event_time` where those are strings, and its whole text as `raw_payload`. A member that holds null
     counts as present; it is Silver that asks for values.
     """
-    text = F.col("msg_value").cast("string")
-    envelope, payload = F.col("_envelope"), F.col("_payload")
-    opened = with_evaluated(messages, "_value", json_value(F.try_validate_utf8(text)))
-    opened = with_evaluated(opened, "_envelope", named_members(F.col("_value"), ENVELOPE_FIELDS))
-    opened = with_evaluated(opened, "_payload", named_members(envelope["payload"], PAYLOAD_FIELDS))
-    opened = opened.withColumns(
-        {
-            "parsed": F.col("_value").isNotNull(),
-            "event_id": string_value(envelope["event_id"]),
-            "event_time": string_value(envelope["event_time"]),
-            "raw_payload": F.make_valid_utf8(text),
-        }
-    )
-    absent_in_envelope, absent_in_payload = _absent(envelope, ENVELOPE_FIELDS), _absent(payload, PAYLOAD_FIELDS)
+    text, ordinary = F.col("msg_value").cast("string"), F.col("_ordinary")
+    strings = {
+        name: F.when(ordinary, F.col(f"_texts.{name}")).otherwise(string_value(f"_envelope.{name}"))
+        for name in ("event_id", "event_time")
+    }
+    absent_in_envelope = null_names(*(f"_envelope.{name}" for name in ENVELOPE_FIELDS))
+    absent_in_payload = null_names(*(f"_payload.{name}" for name in PAYLOAD_FIELDS))
     reason = (
-        F.when(~F.col("parsed") & ~F.is_valid_utf8(text), "Invalid UTF-8")
-        .when(~F.col("parsed"), "Invalid JSON")
-        .when(envelope.isNull(), "event is not an object")
+        F.when(ordinary, None)
+        .when(~F.is_valid_utf8(text), "Invalid UTF-8")
+        .when(F.isnull("_value"), "Invalid JSON")
+        .when(F.isnull("_envelope"), "event is not an object")
         .when(absent_in_envelope != "", F.concat(F.lit("Missing event fields: "), absent_in_envelope))
         .when(is_blank("event_id"), "event_id is empty")
         .when(is_blank("event_time"), "event_time is empty")
-        .when(payload.isNull(), "payload is not an object")
+        .when(F.isnull("_payload"), "payload is not an object")
         .when(absent_in_payload != "", F.concat(F.lit("Missing payload fields: "), absent_in_payload))
     )
-    return opened.withColumn("reason", reason).drop("msg_key", "msg_value", "_value", "_envelope", "_payload")
+    opened = _opened(messages).withColumns(strings)
+    return opened.select(
+        *(name for name in messages.columns if name not in ("msg_key", "msg_value")),
+        *strings,
+        F.make_valid_utf8(text).alias("raw_payload"),
+        (ordinary | F.isnotnull("_value")).alias("parsed"),
+        reason.alias("reason"),
+    )
