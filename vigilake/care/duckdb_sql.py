@@ -1,6 +1,6 @@
 """The results of the care jobs, stated as SQL for DuckDB."""
 
-from vigilake.functions.duckdb_sql import each, json_of, time_of
+from vigilake.functions.duckdb_sql import each, json_of, time_of, utc
 from vigilake.schemas import CARE_FIELDS
 
 CARE_MESSAGES = f"""
@@ -17,6 +17,12 @@ SELECT *, CASE WHEN reason IS NOT NULL THEN 'quarantined'
 FROM judged WINDOW deliveries AS (PARTITION BY reason, event_id ORDER BY received_at, log_partition, log_offset)
 """
 
+DELIVERY_LAGS = f"""
+SELECT {utc("received_at")}::DATE AS received_date, region,
+    (epoch_us(received_at) - epoch_us({time_of("event_time")})) / 1e6 AS seconds
+FROM ({CARE_MESSAGES}) WHERE outcome = 'accepted' AND seconds IS NOT NULL
+"""
+
 RAW_FILES = f"SELECT file_path, {json_of('json_content')} AS doc FROM care_raw_files WHERE file_path LIKE '%.json'"
 
 _SCALAR = "CASE WHEN json_type(doc, '{0}') NOT IN ('OBJECT', 'ARRAY') THEN doc ->> '{0}' END AS @"

@@ -13,7 +13,7 @@ from vigilake.operators.shaping import with_evaluated
 from vigilake.reporting import Summary, job
 from vigilake.schemas import CARE_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
-from vigilake.sources.tables import commit
+from vigilake.sources.tables import publish
 from vigilake.sources.workspace import cached
 
 RECEIPT_FIELDS = ("event_hub_partition", "event_hub_offset", "received_at")
@@ -74,9 +74,6 @@ def first_valid_events(checked: DataFrame) -> DataFrame:
 @job
 def replay_raw(spark: SparkSession, raw: str, bronze: str) -> Summary:
     """Rebuild the Bronze care `events` from RAW files, and put the invalid files in `quarantine`."""
-    with cached(check_raw_files(read_json_files(spark, raw))) as checked, commit(spark, bronze) as draft:
+    with cached(check_raw_files(read_json_files(spark, raw))) as checked:
         rejected = checked.where("reason IS NOT NULL").select("file_path", "reason", "json_content")
-        return {
-            "events": draft.replace("events", first_valid_events(checked)),
-            "quarantined": draft.replace("quarantine", rejected),
-        }
+        return publish(spark, bronze, {"events": first_valid_events(checked), "quarantine": rejected})

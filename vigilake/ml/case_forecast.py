@@ -57,7 +57,7 @@ def forecast_examples(weekly: DataFrame) -> DataFrame:
     limits = (MAX_WEEKLY_MOVE * weeks for weeks in range(1, HISTORY_WEEKS + 1))
     moves = (F.expr(f"greatest(least({name} - level, {limit}D), -{limit}D)") for name, limit in zip(lags, limits))
     described = filled.withColumn("level", level).withColumn("history", F.array(F.lit(1.0), *moves))
-    ahead = described.select("*", F.posexplode("later_cases").alias("step", "actual_cases"))
+    ahead = materialize(described.drop(*lags)).select("*", F.posexplode("later_cases").alias("step", "actual_cases"))
     horizon = F.get(F.lit(HORIZONS), "step")
     return ahead.withColumns(
         {
@@ -65,7 +65,7 @@ def forecast_examples(weekly: DataFrame) -> DataFrame:
             "forecast_end_date": F.date_add("end_date", 7 * horizon),
             "outcome": F.log1p("actual_cases") - F.col("level"),
         }
-    ).drop(*lags, "later_cases")
+    )
 
 
 def _divide_in_time(examples: DataFrame, later_share: float) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +129,7 @@ class CaseForecaster:
 
 def pooled_forecast(weekly: DataFrame) -> DataFrame:
     """Each state's expected cases, with ranges, for the four weeks after the last that it reported."""
-    examples = materialize(forecast_examples(weekly))
+    examples = forecast_examples(weekly)
     forecast = CaseForecaster.fit(examples).predict(examples.where("is_latest"))
     return forecast.select("state", "horizon", "forecast_end_date", "forecast_cases", *BOUNDS)
 
@@ -139,7 +139,7 @@ def pooled_backtest(weekly: DataFrame) -> DataFrame:
 
     Its error stands beside that of repeating the last known week, with the share of outcomes in each range.
     """
-    earlier, later = _divide_in_time(materialize(forecast_examples(weekly)), BACKTEST_SHARE)
+    earlier, later = _divide_in_time(forecast_examples(weekly), BACKTEST_SHARE)
     tested = CaseForecaster.fit(earlier).predict(later).groupBy("horizon")
     return tested.agg(
         F.count("*").alias("tested_weeks"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigilake.schemas import JSON_FILES
 from vigilake.sources.extracts import read_parquet, spread
 from vigilake.sources.storage import StoragePath
+from vigilake.sources.tables import Snapshot
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
@@ -27,6 +28,9 @@ def read_json_files(spark: SparkSession, location: str) -> DataFrame:
 
     The location is a folder tree, a wildcard path, or a Parquet table into which such files were packed.
     """
+    compacted = Snapshot(spark, location)
+    if "files" in compacted:
+        return compacted.read("files").select(*JSON_FILES.names)
     if holds_parquet(spark, location):
         return spread(read_parquet(spark, location, JSON_FILES).where("endswith(file_path, '.json')"), location)
     return scan_json_files(spark, location).select("_metadata.file_path", F.col("value").alias("json_content"))

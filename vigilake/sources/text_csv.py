@@ -16,6 +16,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -34,6 +35,6 @@ def read_csv(spark: SparkSession, locations: Sequence[str], columns: Sequence[st
 
 
 def read_foreign_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV from another writer: its header names the columns, and lines may end in CR LF."""
+    """Read CSV from another writer: its header names the columns, and CR LF line ends are read as LF."""
     dialect = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
     return spark.read.options(**dialect, multiLine="true", enforceSchema="false").csv(location).fillna("")

@@ -41,6 +41,19 @@ SELECT log_partition, log_offset, outcome, reason, CASE WHEN reason IS NULL THEN
 FROM ({LOG_MESSAGES})
 """
 
+ACCEPTED_EVENTS = f"""
+SELECT event_id, log_partition, log_offset, arrived::DATE AS ingestion_date,
+    {each("doc ->> '$.@' AS @", ("event_time", "ingestion_time", "source", "source_dataset_id"))},
+    {each("doc ->> '$.payload.@' AS @", ("state", "new_cases"))}
+FROM ({LOG_MESSAGES}) WHERE outcome = 'accepted'
+"""
+
+REJECTED_MESSAGES = f"""
+SELECT log_partition, log_offset, arrived::DATE AS ingestion_date, reason, doc IS NOT NULL AS parsed, event_id,
+    msg_value
+FROM ({LOG_MESSAGES}) WHERE outcome = 'quarantined'
+"""
+
 LAST_DAY_OUTCOMES = f"""
 WITH last_day AS (SELECT * FROM event_log QUALIFY {utc("enqueued_at")}::DATE = max({utc("enqueued_at")}::DATE) OVER ())
 SELECT * FROM (WITH event_log AS (FROM last_day) {MESSAGE_OUTCOMES})
@@ -110,6 +123,12 @@ CARE_SUMMARY = f"""
 SELECT event_type, region, count(*) AS event_count FROM ({CARE_MESSAGES}) WHERE outcome = 'accepted' GROUP BY ALL
 """
 
+CARE_DELIVERIES = f"""
+SELECT event_id, count(*) AS deliveries,
+    (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000000 AS span_seconds
+FROM ({CARE_MESSAGES}) WHERE reason IS NULL GROUP BY event_id
+"""
+
 PAGE_LEDGER = f"""
 WITH reports AS (
     SELECT fetched::DATE AS fetch_date, id, {day_of("(report ->> '$.transmissiondate')")} AS sent,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.measures import total
 from vigilake.functions.parsing import null_names, read_time
-from vigilake.operators.dedup import keep_first
 from vigilake.operators.guards import require_equal
 from vigilake.reporting import Summary, job
 from vigilake.schemas import LOG_POSITION
@@ -18,10 +17,11 @@ from vigilake.surveillance.silver import REQUIRED_COLUMNS, complete_events, type
 
 
 def type_accepted(accepted: DataFrame) -> DataFrame:
-    """Type the messages that the log consumer accepted; `processed_time` is the consumer's own stamp."""
-    stamped = accepted.withColumnRenamed("processed_time", "accepted_at")
-    typed = type_envelopes(stamped, "raw_payload", keep=[*LOG_POSITION, "accepted_at"])
-    return typed.withColumn("processed_time", read_time("accepted_at")).drop("accepted_at")
+    """Type the messages that the log consumer accepted. Their id and `processed_time` are the consumer's own."""
+    own = {"event_id": "accepted_id", "processed_time": "accepted_at"}
+    typed = type_envelopes(accepted.withColumnsRenamed(own), "raw_payload", keep=[*LOG_POSITION, *own.values()])
+    stamps = {"event_id": F.col("accepted_id"), "processed_time": read_time("accepted_at")}
+    return typed.withColumns(stamps).drop(*own.values())
 
 
 def incomplete_events(typed: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def incomplete_events(typed: DataFrame) -> DataFrame:
 
 def merged_events(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The rows that Silver holds after `merge_into_silver`, computed without writing anything."""
-    incoming = complete_events(type_accepted(accepted))
-    both = stored.withColumn("_turn", F.lit(0)).unionByName(incoming.withColumn("_turn", F.lit(1)))
-    return keep_first(both, ["event_id"], ["_turn"]).drop("_turn")
+    incoming, row = complete_events(type_accepted(accepted)), F.struct(*stored.columns)
+    old, new = stored.select("event_id", row.alias("old")), incoming.select("event_id", row.alias("new"))
+    return old.join(new, "event_id", "full").select(F.coalesce("old", "new").alias("kept")).select("kept.*")
 
 
 @job
