@@ -1,12 +1,14 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from tests.builders import bronze_report, drugs, frame
 from tests.support import assert_rows, rows_of
 from vigilake.ml import queries
-from vigilake.ml.anomalies import ForestSettings, expected_depth, fit_forest, screen
+from vigilake.ml.anomalies import ForestSettings, expected_depth, fit_forest, screen, tree_samples
 from vigilake.ml.features import features_from_bronze
 from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import Holdout, split_holdout
@@ -36,21 +38,32 @@ def holdout(spark):
     return split_holdout(features_of(spark, reports))
 
 
+@pytest.mark.parametrize("row_count", [3, 700, 40_000])
+def test_every_tree_gets_its_own_sample_of_different_rows(spark, row_count):
+    rows = spark.range(row_count).selectExpr("string(id) AS safetyreportid", "id AS inputs")
+    samples = defaultdict(list)
+    for tree, row in rows_of(tree_samples(rows, row_count, SMALL), "tree", "inputs"):
+        samples[tree].append(row)
+    size = min(row_count, SMALL.sample_size)
+    assert [(len(sample), len(set(sample))) for sample in samples.values()] == [(size, size)] * SMALL.trees
+    assert len({frozenset(sample) for sample in samples.values()}) == (SMALL.trees if size < row_count else 1)
+
+
 def test_scores_equal_walking_each_tree_row_by_row(holdout):
     preprocessing = Preprocessing.fit(holdout.train)
-    forest = fit_forest(holdout.train, preprocessing, SMALL)
-    assert forest.size[forest.roots].tolist() == [SMALL.sample_size] * SMALL.trees
+    forest = fit_forest(holdout, preprocessing, SMALL)
 
-    def depth(node, inputs):
+    def depth(node, features):
         left, right = forest.children[node]
         if left == node:
-            return expected_depth(forest.size[node])
-        return 1 + depth(right if forest.low[node] < inputs[forest.column[node]] <= forest.high[node] else left, inputs)
+            return forest.value[node]
+        return depth(right if features[forest.feature[node]] > forest.threshold[node] else left, features)
 
-    def scores(features):
+    def scores(rows):
+        vectors = preprocessing.with_vectors(rows).select("safetyreportid", vector_to_array("features"))
         return {
-            name: 2 ** (-np.mean([depth(root, inputs) for root in forest.roots]) / expected_depth(SMALL.sample_size))
-            for name, inputs in rows_of(preprocessing.with_inputs(features), "safetyreportid", "inputs")
+            name: 2 ** (-np.mean([depth(root, features) for root in forest.roots]) / expected_depth(SMALL.sample_size))
+            for name, features in rows_of(vectors)
         }
 
     threshold = np.quantile(list(scores(holdout.train).values()), 0.95)

@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.ml.forest import Forest, on_inputs, send_with_tasks
+from vigilake.ml.forest import Forest, on_features, one_hot, send_with_tasks
 from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import SEED, Holdout, split_holdout
 from vigilake.operators.guards import require_equal, verify_written
+from vigilake.operators.ordered import top_per_group
 from vigilake.operators.quantiles import exact_quantile
 from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
@@ -26,7 +26,7 @@ from vigilake.sources.workspace import materialize, side_by_side
 
 send_with_tasks(__name__)
 
-_NODES = "tree int, node int, left int, right int, feature int, threshold double, value double, size int"
+_NODES = "tree int, node int, left int, right int, feature int, threshold double, value double"
 _NODE_FIELDS = [field.split()[0] for field in _NODES.split(", ")]
 
 
@@ -50,9 +50,8 @@ def expected_depth(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow_tree(tree: int, matrix: np.ndarray, random: np.random.Generator) -> pd.DataFrame:
+def _grow_tree(tree: int, matrix: np.ndarray, max_depth: int, random: np.random.Generator) -> pd.DataFrame:
     """Split the sample at random until its rows are alone, all equal, or deeper than a typical row."""
-    max_depth = math.ceil(math.log2(max(len(matrix), 2)))
     nodes, waiting = [], [(matrix, 0)]
     for node, (rows, depth) in enumerate(waiting):
         low, high = rows.min(axis=0), rows.max(axis=0)
@@ -65,56 +64,55 @@ def _grow_tree(tree: int, matrix: np.ndarray, random: np.random.Generator) -> pd
             goes_right = rows[:, feature] > threshold
             split = (len(waiting), len(waiting) + 1, feature, threshold)
             waiting += [(rows[~goes_right], depth + 1), (rows[goes_right], depth + 1)]
-        nodes.append((tree, node, *split, depth + expected_depth(len(rows)), len(rows)))
+        nodes.append((tree, node, *split, depth + expected_depth(len(rows))))
     return pd.DataFrame(nodes, columns=_NODE_FIELDS)
 
 
-def _tree_samples(train: DataFrame, settings: ForestSettings) -> DataFrame:
-    """For each tree, its own random rows, drawn from a random pool just large enough for all trees.
+def tree_samples(train: DataFrame, row_count: int, settings: ForestSettings) -> DataFrame:
+    """For each `tree`, the `inputs` of its own random rows.
 
-    Only the pool, `trees * sample_size` rows at most, leaves the tasks that scan the training rows.
+    Each row decides by its id alone to which trees, if any, it offers itself. The odds give a tree a little
+    over twice the rows it needs, so no more than that leave the scan however many rows there are.
     """
-    lot = [F.xxhash64(REPORT_ID, F.lit(settings.seed)), F.col(REPORT_ID)]
-    pool_size = min(settings.trees * settings.sample_size, train.count())
-    pool = train.select(REPORT_ID, "inputs").orderBy(*lot).limit(pool_size)
-    seats = pool.withColumn("seat", F.row_number().over(Window.orderBy(*lot)) - 1)
-
-    random, sample_size = np.random.default_rng(settings.seed), min(settings.sample_size, pool_size)
-    drawn = np.concatenate([random.choice(pool_size, sample_size, replace=False) for _ in range(settings.trees)])
-    draws = pa.table({"tree": np.arange(settings.trees).repeat(sample_size), "seat": drawn})
-    return seats.join(F.broadcast(train.sparkSession.createDataFrame(draws)), "seat").select("tree", "inputs")
-
-
-def fit_forest(train: DataFrame, preprocessing: Preprocessing, settings: ForestSettings = STANDARD_FOREST) -> Forest:
-    """Grow the trees in parallel over the one-hot features. Each has fewer than `2 * sample_size` nodes."""
-    column, code = np.array(preprocessing.feature_sources).T
+    offers_per_row = settings.trees * (2 * settings.sample_size + 100) / row_count
+    if offers_per_row > settings.trees / 2:
+        trees = F.sequence(F.lit(0), F.lit(settings.trees - 1))
+    else:
+        draws = math.ceil(offers_per_row)
+        slots = int(settings.trees * draws / offers_per_row)
+        slot = f"int(least(pmod(xxhash64({REPORT_ID}, {settings.seed}, -draw), {slots}), {settings.trees}))"
+        trees = F.expr(f"array_distinct(transform(sequence(1, {draws}), draw -> {slot}))")
+    offers = train.select(REPORT_ID, "inputs", F.explode(trees).alias("tree")).where(F.col("tree") < settings.trees)
+    dealt = offers.repartition(min(settings.trees, train.sparkSession.sparkContext.defaultParallelism), "tree")
+    lot = [F.xxhash64(REPORT_ID, F.lit(settings.seed), "tree"), REPORT_ID]
+    return top_per_group(dealt, ["tree"], lot, settings.sample_size, "seat").select("tree", "inputs")
+
+
+def fit_forest(holdout: Holdout, preprocessing: Preprocessing, settings: ForestSettings = STANDARD_FOREST) -> Forest:
+    """Grow the trees in parallel on training rows. Each has fewer than `2 * sample_size` nodes to collect."""
+    sources, row_count = preprocessing.feature_sources, holdout.sizes["train_rows"]
+    max_depth = math.ceil(math.log2(min(settings.sample_size, row_count)))
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree, values = int(sample["tree"].iat[0]), np.stack(sample["inputs"])[:, column]
-        one_hot = np.where(code < 0, values, values == code)
-        return _grow_tree(tree, one_hot, np.random.default_rng([settings.seed, tree]))
-
-    tasks = min(settings.trees, train.sparkSession.sparkContext.defaultParallelism)
-    samples = _tree_samples(preprocessing.with_inputs(train), settings).repartition(tasks, "tree")
-    nodes = samples.groupBy("tree").applyInPandas(grow, _NODES)
-    return Forest.from_nodes(nodes.toArrow().to_pandas(), preprocessing.feature_sources)
-
+        tree, features = int(sample["tree"].iat[0]), one_hot(np.stack(sample["inputs"]), sources)
+        return _grow_tree(tree, features, max_depth, np.random.default_rng([settings.seed, tree]))
 
-def isolation_score(forest: Forest) -> Column:
-    """The score of a row's `inputs`, from 0 to 1; the sooner the trees isolate the row, the higher it is."""
-    typical_depth = expected_depth(int(forest.size[forest.roots[0]])) or 1.0
-
-    def score(inputs: np.ndarray) -> np.ndarray:
-        depth = forest.value.take(forest.leaves(inputs)).mean(axis=1, keepdims=True)
-        return 2.0 ** (-depth / typical_depth)
-
-    return on_inputs(score)[0]
+    samples = tree_samples(preprocessing.with_inputs(holdout.train), row_count, settings)
+    return Forest.from_nodes(samples.groupBy("tree").applyInPandas(grow, _NODES).toArrow().to_pandas(), max_depth)
 
 
 def screen(holdout: Holdout, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Score the test reports against a threshold set on the training rows; below 0 is flagged."""
     preprocessing = Preprocessing.fit(holdout.train)
-    isolation = isolation_score(fit_forest(holdout.train, preprocessing, settings)).alias("isolation")
+    forest = fit_forest(holdout, preprocessing, settings)
+    typical_depth = expected_depth(min(settings.sample_size, holdout.sizes["train_rows"])) or 1.0
+
+    def isolation_score(features: np.ndarray) -> np.ndarray:
+        """From 0 to 1; the sooner the trees isolate a row, the higher it is."""
+        *_, leaves = forest.levels(features)
+        return 2.0 ** (-forest.value.take(leaves).mean(axis=1, keepdims=True) / typical_depth)
+
+    isolation = on_features(isolation_score, preprocessing.feature_sources)[0].alias("isolation")
     scores = preprocessing.with_inputs(holdout.rows).select(REPORT_ID, "split_name", isolation)
     scored = Holdout(materialize(scores), holdout.sizes)
     margin = exact_quantile(scored.train, "isolation", 1 - settings.contamination) - F.col("isolation")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.ml.classifier import SeriousnessModel
-from vigilake.ml.forest import Forest, on_inputs, send_with_tasks
+from vigilake.ml.forest import Forest, on_features, send_with_tasks
 from vigilake.schemas import REPORT_ID
 
 send_with_tasks(__name__)
@@ -26,28 +27,28 @@ def boosted_forest(model: SeriousnessModel) -> Forest:
         F.col("split.featureIndex").alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         (2 * F.col("prediction") * F.lit(model.trees.treeWeights)[F.col("treeID")]).alias("value"),
-        F.col("impurityStats")[0].alias("size"),
     )
-    return Forest.from_nodes(nodes.toArrow().to_pandas(), model.preprocessing.feature_sources)
+    return Forest.from_nodes(nodes.toArrow().to_pandas(), model.settings.max_depth)
 
 
-def _credit_paths(forest: Forest, feature_count: int, inputs: np.ndarray) -> np.ndarray:
+def _credit_paths(forest: Forest, features: np.ndarray) -> np.ndarray:
     """Credit each split on a row's path with the change in expected value that it brings (Saabas, 2014)."""
-    row_start = np.arange(len(inputs))[:, None] * feature_count
-    credit = np.zeros(len(inputs) * feature_count)
-    for here, there in forest.steps(inputs):
+    row_start = np.arange(len(features))[:, None] * features.shape[1]
+    credit = np.zeros(features.size)
+    for here, there in pairwise(forest.levels(features)):
         moved = forest.value.take(there) - forest.value.take(here)
-        credit += np.bincount((row_start + forest.feature.take(here)).ravel(), moved.ravel(), len(credit))
-    return credit.reshape(len(inputs), feature_count)
+        credit += np.bincount((row_start + forest.feature.take(here)).ravel(), moved.ravel(), features.size)
+    return credit.reshape(features.shape)
 
 
 def contributions(model: SeriousnessModel, features: DataFrame) -> DataFrame:
     """One row per report and model feature, with its signed contribution in log-odds."""
     forest, names = boosted_forest(model), model.preprocessing.feature_names
+    credit = on_features(partial(_credit_paths, forest), model.preprocessing.feature_sources)
     explained = model.predict(features, "inputs").select(
         REPORT_ID,
         "predicted_probability",
-        F.posexplode(on_inputs(partial(_credit_paths, forest, len(names)))).alias("index", "contribution"),
+        F.posexplode(credit).alias("index", "contribution"),
     )
     return explained.select(
         REPORT_ID,

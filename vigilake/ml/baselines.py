@@ -11,6 +11,7 @@ from vigilake.ml.features import TARGET
 from vigilake.ml.metrics import as_predictions, summary_metrics
 from vigilake.ml.split import Holdout
 from vigilake.operators.shaping import attach, union_all
+from vigilake.sources.workspace import materialize
 
 RATE_GROUP = ["reportercountry", "reporterqualification", "number_of_reactions"]
 
@@ -28,7 +29,7 @@ def majority_predictions(holdout: Holdout) -> DataFrame:
 def group_rate_predictions(holdout: Holdout) -> DataFrame:
     """Predict the serious share of like training reports, or of all of them where there is none alike."""
     rates = holdout.train.groupBy(RATE_GROUP).agg(F.avg(TARGET).alias("rate"))
-    rated = attach(holdout.test, rates, RATE_GROUP)
+    rated = attach(holdout.test, materialize(rates), RATE_GROUP)
     return as_predictions(rated, F.coalesce("rate", _serious_share(holdout)))
 
 

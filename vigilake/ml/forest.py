@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROWS_PER_WALK = 256
+ROWS_PER_WALK = 64
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -24,75 +24,64 @@ def send_with_tasks(module_name: str) -> None:
 send_with_tasks(__name__)
 
 
+def one_hot(inputs: np.ndarray, feature_sources: np.ndarray) -> np.ndarray:
+    """Rows of `inputs` as rows of model features. Rows travel in the short form and are widened only here."""
+    place, code = feature_sources.T
+    values = inputs.take(place, axis=1)
+    return np.where(code < 0, values, values == code)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """One entry per node. A row goes right when `low < inputs[column] <= high`; a leaf leads to itself.
+    """One entry per node. A row goes right if its `feature` exceeds the `threshold`; a leaf leads to itself.
 
-    That one test covers both a threshold on a number and a split on a one-hot feature, which asks whether a
-    categorical input has one code. The size is fixed by the number and depth of the trees, not by the data.
+    The size is fixed by the number and depth of the trees, not by the data.
     """
 
+    depth: int
     roots: np.ndarray
     children: np.ndarray
     feature: np.ndarray
-    column: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    threshold: np.ndarray
     value: np.ndarray
-    size: np.ndarray
 
     @classmethod
-    def from_nodes(cls, nodes: pd.DataFrame, feature_sources: list[tuple[int, int]]) -> Forest:
-        """Build it from rows of tree, node, left, right, feature, threshold, value and size.
+    def from_nodes(cls, nodes: pd.DataFrame, depth: int) -> Forest:
+        """Build it from rows of tree, node, left, right, feature, threshold and value.
 
         Nodes are numbered from 0 within their tree, and a leaf has a negative feature.
         """
         nodes = nodes.sort_values(["tree", "node"])
         own = np.arange(len(nodes))
         root, is_leaf = own - nodes["node"].to_numpy(), nodes["feature"].to_numpy() < 0
-        feature = np.where(is_leaf, 0, nodes["feature"])
-        column, code = np.array(feature_sources)[feature].T
         return cls(
+            depth=depth,
             roots=own[own == root],
             children=np.column_stack([np.where(is_leaf, own, root + nodes[side]) for side in ("left", "right")]),
-            feature=feature,
-            column=column.copy(),
-            low=np.where(code < 0, nodes["threshold"], code - 0.5),
-            high=np.where(code < 0, np.inf, code + 0.5),
+            feature=np.where(is_leaf, 0, nodes["feature"]).astype(np.intp),
+            threshold=nodes["threshold"].to_numpy(),
             value=nodes["value"].to_numpy(),
-            size=nodes["size"].to_numpy(),
         )
 
-    def goes_right(self, values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Whether each value takes the right branch of its node."""
-        return (values > self.low.take(nodes)) & (values <= self.high.take(nodes))
-
-    def steps(self, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the node that each row leaves and the one it reaches in each tree."""
-        here = np.tile(self.roots, (len(inputs), 1))
-        row_start = np.arange(len(inputs))[:, None] * inputs.shape[1]
-        while True:
-            values = inputs.take(row_start + self.column.take(here))
-            there = self.children.take(2 * here + self.goes_right(values, here))
-            yield here, there
-            if np.array_equal(here, there):
-                return
-            here = there
-
-    def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree."""
-        *_, (_, reached) = self.steps(inputs)
-        return reached
+    def levels(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """From the roots to the leaves, the node at which each row stands in each tree."""
+        here = np.tile(self.roots, (len(features), 1))
+        row_start = np.arange(len(features))[:, None] * features.shape[1]
+        yield here
+        for _ in range(self.depth):
+            goes_right = features.take(row_start + self.feature.take(here)) > self.threshold.take(here)
+            here = self.children.take(2 * here + goes_right)
+            yield here
 
 
-def on_inputs(function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply a function from a matrix of `inputs` to a matrix of results; each row gets its results as an array."""
+def on_features(function: Callable[[np.ndarray], np.ndarray], feature_sources: np.ndarray) -> Column:
+    """Apply a function from a matrix of features to a matrix of results to the `inputs` of each row."""
 
     @F.arrow_udf("array<double>")
     def apply(inputs: pa.Array) -> pa.Array:
         matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
-        walks = range(0, len(matrix), ROWS_PER_WALK)
-        results = np.concatenate([function(matrix[start : start + ROWS_PER_WALK]) for start in walks])
+        walks = np.split(matrix, range(ROWS_PER_WALK, len(matrix), ROWS_PER_WALK))
+        results = np.concatenate([function(one_hot(rows, feature_sources)) for rows in walks])
         offsets = np.arange(0, results.size + 1, results.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, results.ravel())
 

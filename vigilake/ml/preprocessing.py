@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,12 +123,12 @@ class Preprocessing:
         return [*(f"numeric__{name}" for name in NUMERIC_INPUTS), *one_hot]
 
     @property
-    def feature_sources(self) -> list[tuple[int, int]]:
+    def feature_sources(self) -> np.ndarray:
         """For each feature, its place in `inputs` and the category code that it stands for, or -1."""
         sources = [(place, -1) for place in range(len(NUMERIC_INPUTS))]
         for name in CATEGORICAL_INPUTS:
             sources += [(INPUTS.index(name), code) for code in range(len(self.categories[name]))]
-        return sources
+        return np.array(sources)
 
     def with_inputs(self, features: DataFrame) -> DataFrame:
         """Add `inputs`: the nine numbers with their gaps filled, then a code for each categorical input.

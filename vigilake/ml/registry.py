@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake import __version__
 from vigilake.errors import MissingInput
-from vigilake.ml.classifier import STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
+from vigilake.ml.classifier import DESCRIPTION_FILE, STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
 from vigilake.ml.features import FEATURE_COLUMNS
-from vigilake.sources.tables import Snapshot, commit
-
-_CURRENT = "current"
+from vigilake.sources.storage import StoragePath
 
 
 def _training_key(train: DataFrame, settings: BoostingSettings) -> str:
@@ -27,7 +25,7 @@ def _training_key(train: DataFrame, settings: BoostingSettings) -> str:
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A folder of saved models, each with its preprocessing and settings."""
+    """A folder with one folder per model, named by the time of training and by what it was trained on."""
 
     spark: SparkSession
     location: str
@@ -42,20 +40,19 @@ class ModelRegistry:
         Jobs that explain or evaluate the classifier use this, so that all of them speak of the same trees.
         """
         key = _training_key(train, settings)
-        saved = Snapshot(self.spark, self.location).notes.get(key)
-        return self._load(saved) if saved else self._fit(train, settings, key)
+        return self._latest(f"*-{key}") or self._fit(train, settings, key)
 
     def current(self) -> SeriousnessModel:
         """The model that was trained last."""
-        saved = Snapshot(self.spark, self.location).notes.get(_CURRENT)
-        if not saved:
+        model = self._latest("*")
+        if not model:
             raise MissingInput(f"No model has been saved at {self.location}")
-        return self._load(saved)
+        return model
 
-    def _load(self, folder: str) -> SeriousnessModel:
-        return SeriousnessModel.load(self.spark, f"{self.location}/{folder}")
+    def _latest(self, pattern: str) -> SeriousnessModel | None:
+        description = StoragePath(self.spark, f"{self.location}/{pattern}/{DESCRIPTION_FILE}").last_match()
+        return description and SeriousnessModel.load(self.spark, description.location.rpartition("/")[0])
 
     def _fit(self, train: DataFrame, settings: BoostingSettings, key: str) -> SeriousnessModel:
-        folder = uuid.uuid4().hex
-        with commit(self.spark, self.location, **{key: folder, _CURRENT: folder}):
-            return SeriousnessModel.fit(train, f"{self.location}/{folder}", settings)
+        folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{key}"
+        return SeriousnessModel.fit(train, f"{self.location}/{folder}", settings)

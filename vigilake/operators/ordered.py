@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero
-from vigilake.operators.shaping import attach
+from vigilake.operators.shaping import attach, union_all
 from vigilake.sources.workspace import materialize
 
 
@@ -31,21 +31,24 @@ def with_preceding(
     because their sampled bounds would differ if computed again. A caller that knows an expression which
     never falls along `order` and cuts small blocks can pass it as `block` and save that write.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sources = {**(sums or {}), **(maxima or {})}
+    folds = {name: F.sum if name in (sums or {}) else F.max for name in sources}
     if block is None:
         blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
     else:
         blocks = rows.withColumn("_block", block)
+    blocks = blocks.withColumns({**{name: F.col(source) for name, source in sources.items()}, "_is_row": F.lit(True)})
 
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.groupBy(*by, "_block").agg(
-        *(F.sum(F.sum(column)).over(earlier_blocks).alias(name) for name, column in sums.items()),
-        *(F.max(F.max(column)).over(earlier_blocks).alias(name) for name, column in maxima.items()),
+        *(fold(fold(name)).over(earlier_blocks).alias(name) for name, fold in folds.items())
     )
-    earlier_rows = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: or_zero(name) + or_zero(F.sum(column).over(earlier_rows)) for name, column in sums.items()}
-    running |= {name: F.greatest(name, F.max(column).over(earlier_rows)) for name, column in maxima.items()}
-    return attach(blocks, carried, [*by, "_block"]).withColumns(running).drop("_block")
+    # What is carried over stands first in its block, so the window picks it up without a join.
+    earlier_rows = Window.partitionBy(*by, "_block").orderBy("_is_row", *order)
+    earlier_rows = earlier_rows.rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: fold(name).over(earlier_rows) for name, fold in folds.items()}
+    accumulated = union_all([blocks, carried]).withColumns(running).where("_is_row").drop("_block", "_is_row")
+    return accumulated.withColumns({name: or_zero(name) for name in sums or ()})
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.operators.shaping import attach
+from vigilake.sources.workspace import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -26,7 +27,7 @@ def exact_quantiles(
     """
     values = rows.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
     brackets = values.groupBy(*by).agg(_bracket(fraction, accuracy).alias("_bracket"))
-    return _pick(attach(values, brackets, by), by, fraction)
+    return _pick(attach(values, materialize(brackets), by), by, fraction)
 
 
 def exact_quantile(rows: DataFrame, value: str, fraction: float, accuracy: int = SKETCH_ACCURACY) -> float | None:

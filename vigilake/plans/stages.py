@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.reporting import Summary
 from vigilake.sources.storage import StoragePath
@@ -28,8 +29,13 @@ class Stage:
 
 
 def _state(spark: SparkSession, location: str) -> str:
-    """What a location holds now: its commit, or a digest of its files if no job of ours wrote it."""
-    return f"{location}@{Snapshot(spark, location).version or StoragePath(spark, location).fingerprint()}"
+    """What a location holds now: its commit or, if no job of ours wrote it, a digest of its file listing."""
+    version = Snapshot(spark, location).version
+    if version:
+        return f"{location}@{version}"
+    StoragePath(spark, location).require()
+    listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    return f"{location}#{listing.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
 
 
 def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> dict[str, Summary]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -14,27 +16,27 @@ from vigilake.schemas import ENVELOPE_TEXT_FIELDS, PAYLOAD_FIELDS
 MEMBER = ("scope", "member_name", "json_type")
 
 
-def _members(scope: str, value: Column) -> Column:
-    """An array that describes each member of a VARIANT; empty if that is no object."""
+def _objects_at(document: str, path: str) -> Column:
+    return F.try_variant_get(document, path, "array<variant>")
 
-    def describe(entry: Column) -> Column:
-        parts = (F.lit(scope), entry["key"], json_type(entry["value"]))
-        return F.struct(*(part.alias(name) for part, name in zip(parts, MEMBER)))
 
-    return F.coalesce(F.transform(F.map_entries(all_members(value)), describe), F.array())
+def _object_at(document: str, path: str) -> Column:
+    return F.try_variant_get(document, path, "variant")
 
 
-def _members_of_each(scope: str, values: Column) -> Column:
-    return F.coalesce(F.flatten(F.transform(values, lambda value: _members(scope, value))), F.array())
+def _by_scope(parts: Mapping[str, Column]) -> Column:
+    return F.explode(F.map_from_arrays(F.lit(list(parts)), F.array(*parts.values()))).alias("scope", "part")
 
 
 def envelope_members(log: DataFrame) -> DataFrame:
     """Every member name and type found in the envelopes and their payloads, and whether it is expected."""
-    messages = with_evaluated(log, value=json_value(F.try_validate_utf8(F.col("msg_value").cast("string"))))
-    found = F.concat(
-        _members("envelope", F.col("value")), _members("payload", F.try_variant_get("value", "$.payload", "variant"))
+    messages = with_evaluated(log, envelope=json_value(F.try_validate_utf8(F.col("msg_value").cast("string"))))
+    parts = _by_scope({"envelope": F.col("envelope"), "payload": _object_at("envelope", "$.payload")})
+    members = (
+        messages.select("enqueued_at", parts)
+        .select("enqueued_at", "scope", F.explode(all_members("part")).alias("member_name", "value"))
+        .withColumn("json_type", json_type("value"))
     )
-    members = messages.select("enqueued_at", F.inline(found))
     inventory = members.groupBy(*MEMBER).agg(
         F.count("*").alias("messages"),
         F.min("enqueued_at").alias("first_seen"),
@@ -55,23 +57,25 @@ def report_members(pages: DataFrame) -> DataFrame:
     A report's members are made distinct within its row, so counting reports needs no shuffle of its own.
     """
     reports = open_pages(pages, VariantType()).select("fetched_at", F.explode("results").alias("report"))
-    found = F.concat(
-        _members("report", F.col("report")),
-        *(
-            _members(part, F.try_variant_get("report", f"$.{part}", "variant"))
-            for part in ("primarysource", "sender", "patient")
-        ),
-        *(
-            _members_of_each(items, F.try_variant_get("report", f"$.patient.{items}", "array<variant>"))
-            for items in ("reaction", "drug")
-        ),
-    )
-    listed = with_evaluated(reports, found=found)
-    both_ways = F.create_map(F.lit("occurrences"), "found", F.lit("reports"), F.array_distinct("found"))
-    tallies = listed.select("fetched_at", F.explode(both_ways).alias("tally", "members"))
-    members = tallies.select("fetched_at", "tally", F.inline("members"))
-    return members.groupBy(*MEMBER).agg(
-        *(F.count_if(F.col("tally") == tally).alias(tally) for tally in ("occurrences", "reports")),
+    paths = {"report": "$", **{name: f"$.{name}" for name in ("primarysource", "sender", "patient")}}
+    parts = {scope: F.array(_object_at("report", path)) for scope, path in paths.items()}
+    parts |= {scope: _objects_at("report", f"$.patient.{scope}") for scope in ("reaction", "drug")}
+
+    def typed_names(value: Column) -> Column:
+        described = F.transform_values(all_members(value), lambda name, held: F.concat_ws(":", json_type(held), name))
+        return F.coalesce(F.map_values(described), F.array())
+
+    scoped = reports.select("fetched_at", _by_scope(parts))
+    listed = with_evaluated(scoped, found=F.flatten(F.transform("part", typed_names)))
+    # Each name is listed once per object that has it, and after that once more for the report.
+    both_ways = F.posexplode(F.concat("found", F.array_distinct("found"))).alias("place", "typed_name")
+    members = listed.withColumn("listed", F.size("found")).select("fetched_at", "scope", "listed", both_ways)
+    inventory = members.groupBy("scope", "typed_name").agg(
+        F.expr("count_if(place < listed) AS occurrences"),
+        F.expr("count_if(place >= listed) AS reports"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
+    kind_and_name = F.split("typed_name", ":", 2)
+    named = inventory.withColumns({"json_type": kind_and_name[0], "member_name": kind_and_name[1]})
+    return named.select(*MEMBER, "occurrences", "reports", "first_seen", "last_seen")

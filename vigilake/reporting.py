@@ -12,12 +12,13 @@ Arguments = ParamSpec("Arguments")
 
 
 def job(run: Callable[Arguments, Summary]) -> Callable[Arguments, Summary]:
-    """Log a job's summary under the name of its module."""
+    """Log a job's summary under the name of its module, as a warning if it has not `passed`."""
 
     @wraps(run)
     def logged(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Summary:
         summary = run(*args, **kwargs)
-        logging.getLogger(run.__module__).info("%s: %s", run.__name__, summary)
+        level = logging.INFO if summary.get("passed", True) else logging.WARNING
+        logging.getLogger(run.__module__).log(level, "%s: %s", run.__name__, summary)
         return summary
 
     return logged

@@ -14,8 +14,9 @@ from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_PAGES, text_schema
 from vigilake.sources.extracts import read_parquet, spread
 from vigilake.sources.json_files import holds_parquet, scan_json_files
-from vigilake.sources.tables import commit
+from vigilake.sources.tables import Layout, commit
 
+RAW_LAYOUT = Layout(folders=["fetch_date"], order=["run_id", "page_id"])
 BYTE_ORDER_MARK = "\ufeff"
 
 # Within one JSON document, a line that ends an object is never followed by one that opens another.
@@ -65,11 +66,11 @@ def open_pages(pages: DataFrame, report_schema: DataType) -> DataFrame:
 
 @job
 def keep_raw_pages(spark: SparkSession, pages: str, raw: str) -> Summary:
-    """Add fetched pages to the RAW `pages` table, each under its run in the folder of its fetch date.
+    """Add fetched pages to the RAW `pages` table, with a folder per fetch date in which they lie by run.
 
     Pages are only ever added, so no run overwrites another. A run is a handful of pages; giving each a
     folder of its own would bury the table in small files.
     """
     dated = read_pages(spark, pages).withColumn("fetch_date", utc_date("fetched_at"))
     with commit(spark, raw) as draft:
-        return {"new_pages": draft.insert_new("pages", dated, ["run_id", "page_id", "fetched_at"], ["fetch_date"])}
+        return {"new_pages": draft.insert_new("pages", dated, ["run_id", "page_id", "fetched_at"], RAW_LAYOUT)}

@@ -77,8 +77,8 @@ def child_rows(bronze: DataFrame, child: ChildList) -> DataFrame:
 
 def damaged_cells(bronze: DataFrame, child: ChildList) -> DataFrame:
     """The cells that are neither blank nor an array of objects, with their report id."""
-    cells = bronze.select(REPORT_ID, child.cell).where(F.col(child.cell).rlike(r"(?U)\S"))
-    return with_evaluated(cells, damaged=F.isnull(_items(child, []))).where("damaged").drop("damaged")
+    cells = with_evaluated(bronze.select(REPORT_ID, child.cell), no_list=F.isnull(_items(child, [])))
+    return cells.where(F.when(F.col("no_list"), F.col(child.cell)).rlike(r"(?U)\S")).drop("no_list")
 
 
 def events_with_names(bronze: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether a location holds Parquet rather than JSON or CSV files. Fails if it is missing."""
     path = StoragePath(spark, location)
     path.require()
-    return path.first_suffix((".parquet", ".json", ".csv")) == ".parquet"
+    return location.endswith(".parquet") or path.first_suffix((".parquet", ".json", ".csv")) == ".parquet"
 
 
 def scan_json_files(spark: SparkSession, location: str) -> DataFrame:

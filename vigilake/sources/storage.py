@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from typing import Any
@@ -45,15 +44,6 @@ class StoragePath:
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
 
-    def fingerprint(self) -> str:
-        """A digest that changes when files are added below the path or rewritten."""
-        self.require()
-        listing, entries = self._files.listFiles(self._path, True), []
-        while listing.hasNext():
-            status = listing.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
-
     def first_suffix(self, suffixes: tuple[str, ...]) -> str | None:
         """Which of the suffixes is met first among the files at or below the path."""
         for match in self._files.globStatus(self._path) or ():
@@ -64,10 +54,10 @@ class StoragePath:
                     return next(suffix for suffix in suffixes if name.endswith(suffix))
         return None
 
-    def last_child(self, pattern: str) -> StoragePath | None:
-        """The child with the greatest name among those that match a wildcard pattern."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+    def last_match(self) -> StoragePath | None:
+        """The greatest of the paths that this one's wildcards match."""
+        matches = self._files.globStatus(self._path)
+        return StoragePath(self.spark, matches[len(matches) - 1].getPath().toString()) if matches else None
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -38,12 +39,28 @@ def _path_in_table(file_uri: str) -> str:
     return "write=" + unquote(file_uri).rpartition("/write=")[2]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns that get a folder per value, and those that order the rows in each file."""
+
+    folders: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each folder few files, yet split a very large one over several tasks."""
+        gathered = rows.hint("rebalance", *self.folders) if self.folders else rows
+        return gathered.sortWithinPartitions(*self.folders, *self.order) if self.order else gathered
+
+
+FLAT = Layout()
+
+
 class Snapshot:
     """The tables at a location as of one commit, by default the latest. Version 0 has no tables."""
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         if version is None:
-            commit_file = StoragePath(spark, f"{location}/_commits").last_child("*.json")
+            commit_file = StoragePath(spark, f"{location}/_commits/*.json").last_match()
         else:
             commit_file = _commit_file(spark, location, version) if version else None
         content = commit_file.read_json() if commit_file else {}
@@ -95,7 +112,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next snapshot of a location. Its writes can be read back through it, and by no one else yet.
 
-    `folders` names the columns that get a folder per value, and must be the same in all writes of a table.
+    All writes to one table must use the same layout.
     """
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> int:
@@ -107,11 +124,11 @@ class Draft(Snapshot):
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
-    def append(self, table: str, rows: DataFrame, folders: Sequence[str] = ()) -> int:
+    def append(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> int:
         """Add the rows without touching a stored file, and return how many they are."""
-        return self._write(table, rows, self._paths(table), folders)
+        return self._write(table, rows, self._paths(table), layout)
 
-    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str], folders: Sequence[str] = ()) -> int:
+    def insert_new(self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT) -> int:
         """Add the rows whose key is not stored yet, and return how many they are. The rows are read twice.
 
         The stored keys are first narrowed to the incoming ones, so a small increment shuffles none of them.
@@ -119,9 +136,9 @@ class Draft(Snapshot):
         if self._paths(table):
             known = self.read(table).select(*key).join(rows.select(*key), list(key), "left_semi")
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
-        return self.append(table, rows, folders)
+        return self.append(table, rows, layout)
 
-    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, folders: Sequence[str] = ()) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, layout: Layout = FLAT) -> None:
         """Drop the stored rows that match a row of `keys`, then add `rows`.
 
         Only files that hold a dropped row are rewritten. Their names are collected, which are no more than
@@ -133,7 +150,7 @@ class Draft(Snapshot):
             rows = rows.unionByName(self._read_paths(table, touched).join(keys, keys.columns, "left_anti"))
             opened = kept & {path.partition("/")[0] for path in touched}
             kept = ((kept - opened) | self._files(table, opened)) - touched
-        self._write(table, rows, kept, folders)
+        self._write(table, rows, kept, layout)
 
     def _files_with(self, table: str, keys: DataFrame) -> set[str]:
         located = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
@@ -141,14 +158,14 @@ class Draft(Snapshot):
         return {_path_in_table(match["_file"]) for match in matches.collect()}
 
     def _write(
-        self, table: str, rows: DataFrame, kept: set[str], folders: Sequence[str] = (), file_format: str = "parquet"
+        self, table: str, rows: DataFrame, kept: set[str], layout: Layout = FLAT, file_format: str = "parquet"
     ) -> int:
         path, schema = f"write={uuid.uuid4().hex}", rows.schema.toNullable()
-        rows, written = counting(rows.hint("rebalance", *folders) if folders else rows, row_count="true")
+        rows, written = counting(layout.arrange(rows), row_count="true")
         if file_format == "csv":
             write_csv(rows, f"{self.location}/{table}/{path}")
         else:
-            rows.write.partitionBy(*folders).parquet(f"{self.location}/{table}/{path}")
+            rows.write.partitionBy(*layout.folders).parquet(f"{self.location}/{table}/{path}")
         row_count = written.get["row_count"]
         paths = sorted({*kept, path} if row_count else kept)
         self.tables[table] = {"format": file_format, "paths": paths, "schema": schema.jsonValue()}

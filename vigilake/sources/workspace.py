@@ -65,9 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a job writes several outputs from them."""
+    """Compute rows once, and keep them on the executors while a job writes several outputs from them."""
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

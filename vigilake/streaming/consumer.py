@@ -104,34 +104,31 @@ class Consumer:
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         layers, messages = Layers(spark, self.layers.location, self.feed), messages_of(batch)
+        # Caching reads the batch and so commits the state store, which even a needless retry must do.
         with cached(batch):
-            # Counting reads the batch and so commits the state store, which even a retry must do.
-            if not batch.count() or Snapshot(spark, self._ledger).has_batch(batch_id):
+            if Snapshot(spark, self._ledger).has_batch(batch_id) or batch.isEmpty():
+                self.on_accepted(layers.bronze.read(batch_id), batch_id)
                 return
             # The ledger's commit comes after all writes, and marks the batch as done.
             with commit(spark, self._ledger, batch_id=batch_id) as ledger:
-
-                def accept() -> None:
-                    layers.bronze.land(self._new_events(batch, layers), batch_id)
-                    accepted = layers.bronze.read(batch_id)
-                    side_by_side(
-                        spark,
-                        lambda: self.on_accepted(accepted, batch_id),
-                        lambda: self._record(ledger, messages, accepted),
-                    )
-
                 side_by_side(
                     spark,
-                    accept,
+                    lambda: self._accept(batch, batch_id, layers, ledger),
                     lambda: layers.land_raw(messages, batch_id),
                     lambda: layers.land_quarantine(messages, batch_id),
                 )
 
-    def _new_events(self, batch: DataFrame, layers: Layers) -> DataFrame:
+    def _accept(self, batch: DataFrame, batch_id: int, layers: Layers, ledger: Draft) -> None:
         firsts = first_deliveries_of(batch, [*ARRIVAL_ORDER, "ingestion_date", *self.feed.body])
         if layers.bronze.has_batch(RECOVERED_BATCH):
             firsts = firsts.join(layers.bronze.read(RECOVERED_BATCH), "event_id", "left_anti")
-        return firsts.withColumn("processed_time", clock_text())
+        layers.bronze.land(firsts.withColumn("processed_time", clock_text()), batch_id)
+        accepted = layers.bronze.read(batch_id)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.on_accepted(accepted, batch_id),
+            lambda: self._record(ledger, messages_of(batch), accepted),
+        )
 
     def _record(self, ledger: Draft, messages: DataFrame, accepted: DataFrame) -> None:
         stored = _stored_counts(ledger)

@@ -11,7 +11,7 @@ from vigilake.functions.parsing import read_day
 from vigilake.operators.shaping import union_all
 from vigilake.reports.bronze import FETCH_ORDER, fetched_reports, read_bronze, rejected_input
 from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_ID, REPORT_PAGES
-from vigilake.sources.tables import Snapshot, commit
+from vigilake.sources.tables import Layout, Snapshot, commit
 from vigilake.sources.workspace import cached, side_by_side
 from vigilake.streaming.logs import stream_parquet
 from vigilake.streaming.runner import run_batches
@@ -74,10 +74,10 @@ def load_pages(spark: SparkSession, pages: str, archive: str, output: str, every
         with cached(dated) as fetched, commit(session, output, batch_id=batch_id) as draft:
             reports = fetched.where(F.col(REPORT_ID) != "").select("fetch_date", *FETCH_ORDER, *REPORT_BRONZE_FIELDS)
             entries += [_page_counts(fetched), _id_counts(reports.select(REPORT_ID, "fetch_date"), history)]
-            draft.append("rejects", rejected_input(fetched))
             side_by_side(
                 session,
-                lambda: draft.append("fetched_reports", reports, folders=["fetch_date"]),
+                lambda: draft.append("rejects", rejected_input(fetched)),
+                lambda: draft.append("fetched_reports", reports, Layout(["fetch_date"])),
                 lambda: draft.replace("ledger", _add_up(entries)),
             )
 

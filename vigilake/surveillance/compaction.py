@@ -11,7 +11,7 @@ from vigilake.operators.shaping import with_evaluated
 from vigilake.reporting import Summary, job
 from vigilake.schemas import text_schema
 from vigilake.sources.json_files import folder_date, read_json_files
-from vigilake.sources.tables import commit
+from vigilake.sources.tables import Layout, commit
 
 
 def indexed_files(files: DataFrame) -> DataFrame:
@@ -45,6 +45,6 @@ def compact_bronze(spark: SparkSession, bronze: str, output: str) -> Summary:
     with commit(spark, output) as draft:
         if "files" in draft:
             expected = paths.union(draft.read("files").select("file_path")).distinct()
-        draft.upsert("files", indexed_files(files), paths, folders=["ingestion_date"])
+        draft.upsert("files", indexed_files(files), paths, Layout(["ingestion_date"]))
         require_equal(_dates_that_differ(expected, draft.read("files")), 0, "Dates with a wrong file count")
     return {"stored_files": draft.read("files").count()}
