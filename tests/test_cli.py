@@ -62,8 +62,14 @@ def test_log_commands(run, lake, tmp_path):
     messages = [message(0, envelope("a")), message(1, envelope("b")), message(2, envelope("b"))]
     log = write_parquet(tmp_path / "log.parquet", messages, EVENT_LOG)
     assert run("consume", log, "event_log", tmp_path / "landing", "--group", "audit")[1]["duplicate_count"] == 1
-    assert run("stream-to-gold", log, tmp_path / "live")[1]["accepted_count"] == 2
-    assert run("surveillance-merge", log, lake.surveillance_silver) == (0, {"inserted": 1, "skipped": 1, "rejected": 0})
+    merged = run("surveillance-merge", tmp_path / "landing", lake.surveillance_silver, "--group", "audit")
+    assert merged == (0, {"inserted": 1, "skipped": 1, "rejected": 0})
+
+
+def test_stream_adds_to_a_silver_that_was_built_in_batch(run, spark, lake, tmp_path):
+    log = write_parquet(tmp_path / "log.parquet", [message(0, envelope("a")), message(1, envelope("b"))], EVENT_LOG)
+    assert run("stream-to-gold", log, lake.root)[1]["accepted_count"] == 2
+    assert rows_of(read_table(spark, lake.surveillance_gold, "facts"), "source_event_count") == [(2,)]
 
 
 def test_query_writes_its_result(run, spark, data_dir, tmp_path):

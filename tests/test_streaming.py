@@ -1,4 +1,6 @@
 import json
+import random
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
@@ -26,6 +28,7 @@ from vigilake.schemas import CARE_EVENTS, EVENT_LOG, REPORT_BRONZE, REPORT_PAGES
 from vigilake.sources.extracts import read_extract
 from vigilake.sources.lake import Lake
 from vigilake.sources.tables import Snapshot, read_table
+from vigilake.sources.workspace import cached
 from vigilake.streaming import duckdb_sql, queries
 from vigilake.streaming.bounded_dedup import pass_unique_events
 from vigilake.streaming.consumer import Consumer
@@ -80,6 +83,15 @@ def test_first_broken_rule_gives_the_reason(spark):
     assert_rows(WEEKLY_FEED.inspect(log).select("log_offset", "reason"), enumerate(reason for _, reason in REASONS))
 
 
+def test_bytes_are_decoded_as_by_a_standard_decoder(spark):
+    chance, pieces = random.Random(8), b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf1\xf4\xf5\xff"
+    values = [bytes(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(3000)]
+    log = frame(spark, (message(*numbered) for numbered in enumerate(values)), EVENT_LOG)
+    texts = (value.decode(errors="replace") for value in values)
+    expected = ((offset, text, "\ufffd" in text) for offset, text in enumerate(texts))
+    assert_rows(WEEKLY_FEED.inspect(log).selectExpr("log_offset", "raw_payload", "reason = 'Invalid UTF-8'"), expected)
+
+
 def test_batch_boundaries_and_restarts_do_not_matter(spark, data_dir, tmp_path):
     backlog, lake = queries.backlog_of(spark, data_dir, WEEKLY_FEED, min_slices=3), Lake(str(tmp_path))
     backlog.drain(lambda: gold_consumer(spark, FolderLog(backlog.location), lake).run())
@@ -116,6 +128,23 @@ def test_batch_that_fails_after_its_writes_is_not_landed_twice(spark, tmp_path):
     assert rows_of(consumer.counters()) == [(4, 3, 2, 1, 1, 1)]
 
 
+def test_batch_whose_cached_blocks_are_lost_is_not_counted_twice(spark, tmp_path, monkeypatch):
+    @contextmanager
+    def cached_and_lost(rows):
+        with cached(rows):
+            for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+                spark._jsc.sc().env().blockManager().master().removeRdd(held.id(), True)
+            yield rows
+
+    monkeypatch.setattr("vigilake.streaming.consumer.cached", cached_and_lost)
+    source = GrowingLog(tmp_path)
+    consumer = Consumer(spark, source.log, WEEKLY_FEED, str(tmp_path))
+    for first, names in ((0, "aba"), (3, "bc")):
+        source.add(*(message(offset, envelope(name)) for offset, name in enumerate(names, first)))
+        consumer.run()
+    assert outcomes(consumer) == ["accepted", "accepted", "duplicate", "duplicate", "accepted"]
+
+
 def test_groups_start_where_told_and_then_follow_their_progress(spark, tmp_path):
     source = GrowingLog(tmp_path)
     source.add(message(0, envelope("a")))
@@ -133,7 +162,7 @@ def test_groups_start_where_told_and_then_follow_their_progress(spark, tmp_path)
 
 def test_drill_faults_show_in_the_counters(spark, tmp_path):
     records = frame(spark, (weekly_record(week) for week in range(60)), WEEKLY_COUNTS)
-    sends = sorted(rows_of(with_faults(wrap_envelopes(records), 7), "wave", "event_time", "kind", "msg_value"))
+    sends = sorted(rows_of(with_faults(wrap_envelopes(records), 0.15), "wave", "event_time", "kind", "msg_value"))
     held_back = [event_time for _, event_time, kind, _ in sends if kind == "late"]
     newest_on_time = max(event_time for _, event_time, kind, _ in sends if kind == "on_time")
     malformed = sum(kind == "malformed" for _, _, kind, _ in sends)

@@ -21,7 +21,7 @@ from vigilake.ml.features import build_features
 from vigilake.ml.jobs import record_training, score_reports, train_classifier
 from vigilake.plans.daily_reports import load_reports
 from vigilake.plans.lakehouse import build_lake
-from vigilake.plans.live_surveillance import merge_log, stream_to_gold
+from vigilake.plans.live_surveillance import merge_bronze, stream_to_gold
 from vigilake.quality.published import validate_lake
 from vigilake.quality.rules import check_rules
 from vigilake.reporting import Summary
@@ -67,7 +67,7 @@ COMMANDS: dict[str, Callable[..., Summary | None]] = {
     "compact-bronze": compact_bronze,
     "surveillance-silver": surveillance_silver.build_silver,
     "surveillance-gold": surveillance_gold.build_gold,
-    "surveillance-merge": merge_log,
+    "surveillance-merge": merge_bronze,
     "surveillance-refresh": surveillance_incremental.refresh_gold,
     "care-replay": replay_raw,
     "care-summary": summarise_care_events,

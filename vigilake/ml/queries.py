@@ -169,7 +169,8 @@ def anomaly_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test reports scored by the serious share of training reports like them."""
-    return baselines.group_rate_predictions(archived_holdout(spark, data_dir))
+    features = archived_features(spark, data_dir).select(REPORT_ID, TARGET, *baselines.RATE_GROUP)
+    return baselines.group_rate_predictions(split_holdout(materialize(features)))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

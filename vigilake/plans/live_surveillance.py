@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.reporting import Summary, job
-from vigilake.sources.extracts import read_parquet
 from vigilake.sources.lake import Lake
 from vigilake.streaming.consumer import Consumer
 from vigilake.streaming.feeds import WEEKLY_FEED
+from vigilake.streaming.layers import Layers
 from vigilake.streaming.logs import Log
 from vigilake.surveillance.incremental import append_to_silver, merge_into_silver, refresh_gold
 
@@ -34,6 +34,6 @@ def stream_to_gold(spark: SparkSession, log: Log, root: str, every: str | None =
     return consumer.counters().first().asDict()
 
 
-def merge_log(spark: SparkSession, stored_log: str, silver: str) -> Summary:
-    """Merge the accepted events of a log that is stored as Parquet into the Silver table."""
-    return merge_into_silver(WEEKLY_FEED.accepted(read_parquet(spark, stored_log, WEEKLY_FEED.schema)), silver)
+def merge_bronze(spark: SparkSession, landing: str, silver: str, group: str = "default") -> Summary:
+    """Merge the Bronze events of a consumer group, recovered ones included, into the Silver table."""
+    return merge_into_silver(Layers(spark, f"{landing}/{group}", WEEKLY_FEED).bronze.read(), silver)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.ml.features import build_features
-from vigilake.plans.lakehouse import build_tables
+from vigilake.plans.lakehouse import report_stages, surveillance_stages
+from vigilake.plans.stages import run_branches
 from vigilake.quality import ingestion, page_audits, report_audits, schema_drift, source_audits
 from vigilake.quality.published import validate_lake
 from vigilake.quality.rules import check_rules
 from vigilake.reports.queries import lake_with_silver
-from vigilake.reports.silver import CHILD_LISTS, events_with_names
+from vigilake.reports.silver import CHILD_LISTS, TABLES, events_with_names
 from vigilake.sources.extracts import extract_location, read_documents, read_extract
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.lake import Lake, scratch_lake
@@ -24,10 +27,11 @@ from vigilake.surveillance.queries import accepted_messages, all_events, archive
 from vigilake.surveillance.silver import judge_files, silver_events
 
 
-def _published_lake(spark: SparkSession, data_dir: str) -> Lake:
+def _published_lake(spark: SparkSession, data_dir: str, report_tables: Collection[str] = TABLES) -> Lake:
     lake = scratch_lake(spark)
-    archives = extract_location(data_dir, "event_archive"), extract_location(data_dir, "report_archive")
-    build_tables(spark, *archives, lake.root)
+    surveillance = surveillance_stages(extract_location(data_dir, "event_archive"), lake)
+    reports = report_stages(extract_location(data_dir, "report_archive"), lake, report_tables)
+    run_branches(spark, [surveillance, reports], lake.progress)
     return lake
 
 
@@ -40,7 +44,7 @@ def silver_gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver and Gold of both domains, then evaluate the data owners' rules on them."""
-    lake = _published_lake(spark, data_dir)
+    lake = _published_lake(spark, data_dir, ["events"])
     check_rules(spark, extract_location(data_dir, "quality_rules"), lake.root)
     return read_table(spark, lake.quality, "rule_results").drop("run_id", "checked_at")
 

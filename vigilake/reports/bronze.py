@@ -13,6 +13,7 @@ from vigilake.operators.guards import require_unique, verify_written
 from vigilake.reporting import Summary, job
 from vigilake.reports.pages import open_pages, read_pages
 from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_FIELDS, REPORT_ID, text_schema
+from vigilake.sources.extracts import spread
 from vigilake.sources.json_files import holds_parquet
 from vigilake.sources.tables import Snapshot, commit
 from vigilake.sources.text_csv import read_foreign_csv
@@ -135,6 +136,6 @@ def export_csv(spark: SparkSession, bronze: str, output: str) -> Summary:
     """Copy Bronze reports to CSV, publishing them only if they read back with the same rows and columns."""
     reports = read_bronze(spark, bronze)
     with commit(spark, output) as draft:
-        rows = draft.replace("reports", reports, "csv")
+        rows = draft.replace("reports", spread(reports, bronze), "csv")
         verify_written(draft.read("reports"), reports.columns, rows, "the Bronze CSV")
     return {"rows": rows}

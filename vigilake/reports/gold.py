@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.errors import EmptyInput
 from vigilake.functions.measures import percent
 from vigilake.functions.parsing import is_blank, read_day
-from vigilake.operators.guards import require_columns
+from vigilake.operators.guards import require_any, require_columns
 from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import Snapshot, commit, read_table
+from vigilake.sources.workspace import side_by_side
 
 GRAIN = ["reporter_country", "transmission_date"]
 ALL_REPORTS = "adverse_event_reports"
@@ -52,11 +52,10 @@ def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, sorted by date and country."""
     events = read_table(spark, silver, "events")
     require_columns(events, (REPORT_ID, "transmissiondate", "reportercountry", *KINDS.values()), "Silver events")
-    reports, dated = events.agg(F.count("*"), F.count(read_day("transmissiondate"))).first()
-    if not reports:
-        raise EmptyInput(f"The Silver events at {silver} are empty")
     silver_version = Snapshot(spark, silver).version
-    facts = daily_facts(events, unique_ids=silver_version > 0)
+    facts = daily_facts(events, unique_ids=silver_version > 0).orderBy("transmission_date", "reporter_country")
+    sizes = events.agg(F.count("*"), F.count(read_day("transmissiondate")))
     with commit(spark, gold, silver_version=silver_version) as draft:
-        gold_rows = draft.replace("facts", facts.orderBy("transmission_date", "reporter_country"))
+        gold_rows, (reports, dated) = side_by_side(spark, lambda: draft.replace("facts", facts), sizes.first)
+        require_any(reports, "Silver events table")
     return {"silver_rows": reports, "undated_reports": reports - dated, "gold_rows": gold_rows}

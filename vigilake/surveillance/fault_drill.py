@@ -10,20 +10,20 @@ from vigilake.surveillance.envelopes import message_value
 
 # The kinds of message in the order in which they are sent.
 WAVES = ["on_time", "late", "duplicate", "malformed"]
-FAULT_ONE_IN = 100
+FAULT_SHARE = 0.01
 
 
-def with_faults(envelopes: DataFrame, one_in: int = FAULT_ONE_IN) -> DataFrame:
+def with_faults(envelopes: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
     """Every envelope as a log message, to be sent by `wave` and within a wave by `event_time`.
 
-    About one event in `one_in` is held back until the others are out, and is then sent twice. As many are
+    The given share of the events is held back until the others are out, and then sent twice. As many are
     followed by a copy that lacks its event time and has an id of its own. The id alone decides which, so a
     drill can be repeated.
     """
-    lot = F.expr(f"bigint(conv(left(sha2(event_id, 256), 8), 16, 10)) % {one_in}")
+    lot = F.expr("double(conv(left(sha2(event_id, 256), 8), 16, 10)) / pow(16, 8)")
     kinds = (
-        F.when(lot == 0, F.lit(["late", "duplicate"]))
-        .when(lot == 1, F.lit(["on_time", "malformed"]))
+        F.when(lot < share, F.lit(["late", "duplicate"]))
+        .when(lot < 2 * share, F.lit(["on_time", "malformed"]))
         .otherwise(F.lit(["on_time"]))
     )
     malformed = F.col("kind") == "malformed"

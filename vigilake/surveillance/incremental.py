@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +56,20 @@ def merge_into_silver(accepted: DataFrame, silver: str) -> Summary:
 def append_to_silver(accepted: DataFrame, silver: str, batch_id: int) -> None:
     """Append one micro-batch of the consumer, unless that batch is in already.
 
-    The consumer passes each id once, so the stored ids need not be read.
+    The consumer passes each id once, so the stored ids are read only if another job has written some.
     """
     spark = accepted.sparkSession
-    if Snapshot(spark, silver).has_batch(batch_id):
+    stored = Snapshot(spark, silver)
+    if stored.has_batch(batch_id):
         return
-    with cached(type_accepted(accepted)) as typed, commit(spark, silver, batch_id=batch_id) as draft:
+    own_commits = stored.notes.get("stream_commits", 0)
+    notes = {"batch_id": batch_id, "stream_commits": own_commits + 1}
+    with cached(type_accepted(accepted)) as typed, commit(spark, silver, **notes) as draft:
+        add = draft.append if own_commits == stored.version else partial(draft.insert_new, key=["event_id"])
         side_by_side(
             spark,
-            lambda: draft.append("events", complete_events(typed)),
-            lambda: draft.append("incomplete_events", incomplete_events(typed)),
+            lambda: add("events", complete_events(typed)),
+            lambda: add("incomplete_events", incomplete_events(typed)),
         )
 
 
@@ -83,7 +89,8 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
 
     with commit(spark, gold, silver_version=source.version) as draft:
         if since:
-            changed = draft.replace("changes", fold_in(draft.read("facts"), materialize(period_facts(gained))))
+            with cached(period_facts(gained)) as new:
+                changed = draft.replace("changes", fold_in(draft.read("facts"), new))
             changes = draft.read("changes")
             draft.upsert("facts", changes.drop("row_change"), changes.select(GRAIN))
         else:

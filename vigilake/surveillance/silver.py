@@ -56,23 +56,24 @@ def silver_events(files: DataFrame) -> DataFrame:
     return complete_events(keep_first(typed, ["event_id"], ["file_path"]))
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """Every Bronze file with its typed values and the `reason` why it gives no Silver row, if any.
+def judge_files(files: DataFrame, columns: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Every Bronze file with the wanted Silver columns and the `reason` why it gives no Silver row, if any.
 
     The reasons are `unreadable`, `duplicate` and `required`; `null_fields` explains the last. First copies
     are matched by their path, which is unique, so an id with very many copies makes no hot join key.
     """
-    typed = materialize(type_envelopes(files, "json_content", keep=["file_path"]))
+    typed = type_envelopes(files, "json_content", keep=["file_path"])
+    null_fields = null_names(*REQUIRED_COLUMNS).alias("null_fields")
+    typed = materialize(typed.select("file_path", "readable", null_fields, *columns))
     first_copies = typed.groupBy("event_id").agg(F.min("file_path").alias("file_path"))
-    marked = typed.join(first_copies.select("file_path", F.lit(True).alias("is_first")), "file_path", "left")
-    null_fields = null_names(*REQUIRED_COLUMNS)
-    reason = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.col("event_id").isNotNull() & F.col("is_first").isNull(), "duplicate")
-        .when(null_fields != "", "required")
-    )
-    judged = marked.withColumn("reason", reason).drop("readable", "is_first")
-    return judged.withColumn("null_fields", F.when(F.col("reason") == "required", null_fields))
+    marked = typed.join(first_copies.selectExpr("file_path", "true AS is_first"), "file_path", "left")
+    reason = """CASE
+        WHEN NOT readable THEN 'unreadable'
+        WHEN event_id IS NOT NULL AND is_first IS NULL THEN 'duplicate'
+        WHEN null_fields != '' THEN 'required'
+    END"""
+    judged = marked.withColumn("reason", F.expr(reason))
+    return judged.selectExpr("file_path", *columns, "reason", "IF(reason = 'required', null_fields, NULL) null_fields")
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = F
     A strict run fails on an unreadable or incomplete file and writes nothing. Duplicates are expected of
     at-least-once delivery and never fail it.
     """
-    with cached(judge_files(read_json_files(spark, bronze))) as judged, commit(spark, silver) as draft:
+    files = read_json_files(spark, bronze)
+    with cached(judge_files(files, SILVER_COLUMNS)) as judged, commit(spark, silver) as draft:
         if strict:
             damaged = judged.where("reason != 'duplicate'").count()
             require_none(damaged, "Bronze files are unreadable or lack a required value")
