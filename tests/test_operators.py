@@ -11,6 +11,7 @@ from vigilake.operators.guards import require_columns, require_unique, verify_wr
 from vigilake.operators.ordered import top_per_group, with_preceding, with_ranks, with_row_number
 from vigilake.operators.profiling import measure, null_count, repeated_rows
 from vigilake.operators.quantiles import exact_quantile, exact_quantiles
+from vigilake.session import using_settings
 
 _chance = random.Random(11)
 ROWS = [
@@ -22,7 +23,9 @@ GROUPS = {group: [row for row in ROWS if row[0] == group] for group, _, _ in ROW
 
 @pytest.fixture
 def rows(spark):
-    return spark.createDataFrame(ROWS, "grp string, place long, value long").repartition(5)
+    """Rows in several partitions, which Spark is kept from merging, so that groups really span blocks."""
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark.createDataFrame(ROWS, "grp string, place long, value long").repartition(5)
 
 
 def values_of(some_rows):
@@ -34,14 +37,13 @@ def test_first_and_last_row_follow_the_stated_order(rows):
     assert_rows(keep_last(rows, ["grp"], ["place"]), (members[-1] for members in GROUPS.values()))
 
 
-@pytest.mark.parametrize("block", [None, "place div 7"])
-def test_running_values_equal_a_plain_loop(rows, block):
+def test_running_values_equal_a_plain_loop(rows):
     expected = [
         (*row, sum(values_of(members[:count])), max(values_of(members[:count]), default=None))
         for members in GROUPS.values()
         for count, row in enumerate(members)
     ]
-    running = with_preceding(rows, ["grp"], ["place"], {"sum": "value"}, {"max": "value"}, block and F.expr(block))
+    running = with_preceding(rows, ["grp"], ["place"], sums={"sum": "value"}, maxima={"max": "value"})
     assert_rows(running, expected)
 
 

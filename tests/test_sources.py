@@ -16,9 +16,10 @@ from vigilake.reports.pages import read_pages
 from vigilake.schemas import typed_schema
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.partitions import LandingTable
-from vigilake.sources.tables import Snapshot, commit, publish, read_table
+from vigilake.sources.storage import StoragePath
+from vigilake.sources.tables import Layout, Snapshot, commit, publish, read_table
 from vigilake.sources.text_csv import read_csv, read_foreign_csv, write_csv
-from vigilake.sources.workspace import materialize, shared_folder
+from vigilake.sources.workspace import materialize, scratch_scope, shared_folder, side_by_side
 
 CELLS = st.text(st.sampled_from(',"\\\r\n\t #é\0\ufeff') | st.characters(codec="utf-8"), max_size=8)
 
@@ -52,11 +53,11 @@ def test_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     location, schema = str(tmp_path / "a folder"), "id int, day string, value string"
     with commit(spark, location) as draft:
         stored = [(1, "mon", "old"), (2, "mon", "old"), (3, "tue", "old"), (4, None, "old")]
-        draft.append("rows", spark.createDataFrame(stored, schema), ["day"])
+        draft.append("rows", spark.createDataFrame(stored, schema), Layout(["day"]))
     before = set(draft.read("rows").inputFiles())
     with commit(spark, location) as draft:
         incoming = spark.createDataFrame([(2, "wed", "new")], schema)
-        draft.upsert("rows", incoming, incoming.select("id"), ["day"])
+        draft.upsert("rows", incoming, incoming.select("id"), Layout(["day"]))
 
     assert_rows(draft.read("rows"), [stored[0], (2, "wed", "new"), *stored[2:]])
     assert len(before & set(draft.read("rows").inputFiles())) == 2
@@ -131,6 +132,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = side_by_side(spark, lambda: materialize(spark.range(2)))
+        assert inside.count() == 2
+    assert not any(StoragePath(spark, name).exists() for name in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

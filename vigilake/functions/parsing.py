@@ -46,14 +46,14 @@ def read_number(text: str) -> Column:
     return F.expr(f"IF({_fits(text, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def or_empty(text: Column | str) -> Column:
+def or_empty(text: str) -> Column:
     """The text, with null turned into empty text."""
-    return F.coalesce(text, F.lit(""))
+    return F.expr(f"coalesce({text}, '')")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """True for null and for empty text. White space is a value."""
-    return or_empty(text) == ""
+    return F.expr(f"coalesce({text}, '') = ''")
 
 
 def null_names(*fields: str) -> Column:

@@ -61,7 +61,7 @@ def fill_values(train: DataFrame) -> DataFrame:
     is_numeric = F.col("column_name").isin(*NUMERIC_INPUTS)
     return facts.groupBy("column_name").agg(
         F.when(is_numeric, or_zero(F.max("quantile"))).alias("fill_number"),
-        F.when(~is_numeric, or_empty(F.max("commonest"))).alias("fill_text"),
+        F.when(~is_numeric, F.max(or_empty("commonest"))).alias("fill_text"),
         total("nulls").alias("train_nulls"),
     )
 

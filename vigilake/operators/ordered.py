@@ -22,22 +22,18 @@ def with_preceding(
     order: Sequence[Column | str],
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    block: Column | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows that precede each row in its group; `order` must have no ties.
 
     `sums` and `maxima` map a new column to the column that it accumulates. Over no rows a sum is 0 and a
-    maximum null. Blocks are ranges of about equal size, whatever the distribution; they are written down,
-    because their sampled bounds would differ if computed again. A caller that knows an expression which
-    never falls along `order` and cuts small blocks can pass it as `block` and save that write.
+    maximum null. Blocks are ranges of about equal size, whatever the distribution. They are kept in the
+    shared folder, because their sampled bounds would differ if they were computed again.
     """
-    sources = {**(sums or {}), **(maxima or {})}
-    folds = {name: F.sum if name in (sums or {}) else F.max for name in sources}
-    if block is None:
-        blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
-    else:
-        blocks = rows.withColumn("_block", block)
-    blocks = blocks.withColumns({**{name: F.col(source) for name, source in sources.items()}, "_is_row": F.lit(True)})
+    sums, maxima = sums or {}, maxima or {}
+    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    own_values = {name: F.col(source) for name, source in {**sums, **maxima}.items()}
+    blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
+    blocks = blocks.withColumns({**own_values, "_is_row": F.lit(True)})
 
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.groupBy(*by, "_block").agg(
@@ -48,7 +44,7 @@ def with_preceding(
     earlier_rows = earlier_rows.rowsBetween(Window.unboundedPreceding, -1)
     running = {name: fold(name).over(earlier_rows) for name, fold in folds.items()}
     accumulated = union_all([blocks, carried]).withColumns(running).where("_is_row").drop("_block", "_is_row")
-    return accumulated.withColumns({name: or_zero(name) for name in sums or ()})
+    return accumulated.withColumns({name: or_zero(name) for name in sums})
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

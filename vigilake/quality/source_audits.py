@@ -42,11 +42,11 @@ def cast_failures(rows: DataFrame, table_name: str, readers: Mapping[str, Reader
     """Per column, how many values are missing, readable and unreadable, and the commonest unreadable one."""
 
     def judge(name: str, reader: Reader) -> Column:
-        missing = is_blank(name)
-        bad_text = F.when(~missing & reader(name).isNull(), F.col(name))
-        return F.struct(F.lit(name).alias("column_name"), missing.alias("missing"), bad_text.alias("bad_text"))
+        bad_text = F.when(F.isnull(reader(name)), F.nullif(name, F.lit("")))
+        return F.struct(F.lit(name), is_blank(name), bad_text)
 
-    cells = rows.select(F.inline(F.array(*(judge(name, reader) for name, reader in readers.items()))))
+    judged = F.array(*(judge(name, reader) for name, reader in readers.items()))
+    cells = rows.select(F.inline(judged).alias("column_name", "missing", "bad_text"))
     every_column = literal_table(rows.sparkSession, ([name] for name in readers), text_schema(["column_name"]))
     counts = union_all([cells.groupBy(cells.columns).count(), every_column])
 

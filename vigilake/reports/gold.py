@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import percent
-from vigilake.functions.parsing import is_blank, read_day
+from vigilake.functions.parsing import read_day
 from vigilake.operators.guards import require_any, require_columns
 from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
@@ -24,8 +24,7 @@ SHARES = tuple(f"{kind}_report_pct" for kind in KINDS)
 
 def reporter_country() -> Column:
     """The country of a Silver event as written, or `UNKNOWN` if it names none."""
-    country = F.col("reportercountry")
-    return F.when(is_blank(country), "UNKNOWN").otherwise(country).alias("reporter_country")
+    return F.expr("coalesce(nullif(reportercountry, ''), 'UNKNOWN') AS reporter_country")
 
 
 def shares() -> dict[str, Column]:

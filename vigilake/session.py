@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A fetched page is one cell of megabytes; the default of 4,096 rows at a time can exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.ui.enabled": "false",
 }
 

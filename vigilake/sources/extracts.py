@@ -27,7 +27,7 @@ MIN_BYTES_PER_TASK = 2**17
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder with a declared schema. Fails if it is missing."""
     StoragePath(spark, location).require()
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
+    return spark.read.schema(schema).parquet(location).selectExpr(*schema.names)
 
 
 def spread(rows: DataFrame, location: str) -> DataFrame:
@@ -35,10 +35,11 @@ def spread(rows: DataFrame, location: str) -> DataFrame:
 
     This pays before costly work on each row, such as parsing JSON. A table of many files is left as it is.
     """
-    path, cores = StoragePath(rows.sparkSession, location), rows.sparkSession.sparkContext.defaultParallelism
-    is_lone_file = location.endswith(".parquet") and path.is_file()
-    tasks = min(cores, math.ceil(path.size() / MIN_BYTES_PER_TASK)) if is_lone_file else 0
-    return rows.repartition(tasks) if tasks > 2 and tasks > 2 * path.row_groups() else rows
+    path = StoragePath(rows.sparkSession, location)
+    if not (location.endswith(".parquet") and path.is_file()):
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(path.size() / MIN_BYTES_PER_TASK))
+    return rows.repartition(tasks) if tasks > 2 * max(path.row_groups(), 1) else rows
 
 
 def extract_location(data_dir: str, name: str) -> str:

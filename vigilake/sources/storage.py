@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,13 +64,26 @@ class StoragePath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_child(self, label: str) -> StoragePath:
-        """Make a new, uniquely named folder in this one. It goes away when the application ends."""
+    def _new_child(self, label: str) -> StoragePath:
         child = self / f"{label}-{uuid.uuid4().hex}"
         child.make_folder()
+        return child
+
+    def child_until_exit(self, label: str) -> StoragePath:
+        """Make a new, uniquely named folder in this one. It goes away when the application ends."""
+        child = self._new_child(label)
         self._files.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def child_for_a_while(self, label: str) -> Iterator[StoragePath]:
+        """Make a new, uniquely named folder in this one. It goes away when the block ends."""
+        child = self._new_child(label)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from vigilake.sources.storage import StoragePath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,13 +45,24 @@ def application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = StoragePath(spark, shared).make_temporary_child("vigilake").location
+        _application_folders[key] = StoragePath(spark, shared).child_until_exit("vigilake").location
     return _application_folders[key]
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A location in the application's folder that nothing has used yet."""
-    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A location that nothing has used yet, in the current `scratch_scope` or else the application's folder."""
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results when it ends, so that an endless stream does not pile them up."""
+    with StoragePath(spark, application_folder(spark)).child_for_a_while("scope") as folder:
+        outer = _scope.set(folder.location)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,7 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

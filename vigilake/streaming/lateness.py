@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.clock import MINUTE, SECOND, micros_between, whole_units
+from vigilake.functions.clock import SECOND, micros_between, whole_units
 from vigilake.functions.parsing import read_time
 from vigilake.operators.ordered import with_preceding
 from vigilake.streaming.feeds import ARRIVAL_ORDER
@@ -15,17 +15,11 @@ def flag_late(accepted: DataFrame, newest: DataFrame | None = None) -> DataFrame
     """Compare each accepted event with the newest one before it on its partition. Late events are kept.
 
     `newest` holds the `newest_event_time` that each `log_partition` reached in earlier batches. Times are
-    compared as instants, and an unreadable one is neither late nor newest. A partition is worked through
-    minute by minute of arrival in parallel, so a busy one is not left to a single task.
+    compared as instants, and an unreadable one is neither late nor newest. A partition is worked through in
+    parallel blocks, so a busy one is not left to a single task.
     """
     timed = accepted.select(*ARRIVAL_ORDER, "ingestion_date", "event_id", read_time("event_time").alias("event_time"))
-    flagged = with_preceding(
-        timed,
-        by=["log_partition"],
-        order=["received_at", "log_offset"],
-        maxima={"newest_before": "event_time"},
-        block=whole_units(F.unix_micros("received_at"), MINUTE),
-    )
+    flagged = with_preceding(timed, ["log_partition"], ARRIVAL_ORDER, maxima={"newest_before": "event_time"})
     if newest is not None:
         carried = F.greatest("newest_before", "newest_event_time")
         flagged = flagged.join(newest, "log_partition", "left").withColumn("newest_before", carried)

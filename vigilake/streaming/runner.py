@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vigilake.session import using_settings
-from vigilake.sources.workspace import is_local
+from vigilake.sources.workspace import is_local, scratch_scope
 
 # State with a row per event id belongs on disk, and is saved as a log of changes rather than in full.
 LARGE_STATE = {
@@ -51,8 +51,9 @@ def run_batches(
     """Pass each micro-batch to `handle`. Progress is saved only after it returns, so it must bear a retry."""
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         # Spark turns adaptive execution off for the stream; the batch work after it needs skew handling.
-        with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with using_settings(spark, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(spark):
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(adaptively)
