@@ -13,9 +13,9 @@ from vigilake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, so that any dependence on the zone shows."""
+    """A local session that retries a failed task, in a time zone far from UTC so that any dependence on it shows."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -56,6 +56,11 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def log_loss(scored: Sequence[tuple[int, float]]) -> float:
+    """The mean negative log probability of the true class, from pairs of class and probability of class 1."""
+    return -sum(math.log(probability if actual else 1 - probability) for actual, probability in scored) / len(scored)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the source tables of a data folder as views."""
     connection = duckdb.connect()

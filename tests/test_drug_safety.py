@@ -4,8 +4,10 @@ from collections import Counter
 import pytest
 
 from tests.builders import bronze_report, drugs, frame, reactions
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sql_rows
 from vigilake.analytics.drug_safety import most_reported, reactions_per_drug
+from vigilake.quality.duckdb_sql import EXACT_VARIETY
+from vigilake.quality.queries import report_cardinality_estimates
 from vigilake.quality.report_audits import variety_estimates
 from vigilake.reports.silver import events_with_names
 from vigilake.schemas import REPORT_BRONZE
@@ -48,3 +50,9 @@ def test_variety_estimates_are_close_and_count_shared_values_once(spark):
         ("total", "ALL", 401, pytest.approx(30_000, rel=0.03), 1, 0),
     ]
     assert rows_of(variety_estimates(reports_of(spark, []))) == [("total", "ALL", 0, 0, 0, 0)]
+
+
+def test_variety_estimates_of_the_sample_are_close_to_the_exact_counts(spark, data_dir):
+    exact = sorted(sql_rows(EXACT_VARIETY, data_dir))
+    allowed = [(*row[:3], *(pytest.approx(count, rel=0.05) for count in row[3:])) for row in exact]
+    assert rows_of(report_cardinality_estimates(spark, data_dir)) == allowed

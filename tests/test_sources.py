@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import nested_report, page
@@ -42,6 +43,17 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     assert [read_table(spark, location, name).count() for name in ("parent", "child")] == [2, 3]
 
 
+def test_task_that_is_lost_midway_leaves_and_counts_no_row_twice(spark, tmp_path):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(lost_on_first_attempt, "id long")
+    assert publish(spark, str(tmp_path), {"rows": rows}) == {"rows": 100}
+    assert rows_of(read_table(spark, str(tmp_path), "rows")) == rows_of(spark.range(100))
+
+
 def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), commit(spark, str(tmp_path)) as slower:
         slower.replace("rows", spark.range(5))

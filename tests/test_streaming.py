@@ -99,7 +99,8 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, data_dir, tmp_path):
     consumer.run()
 
     assert_matches_sql(consumer.counters("ingestion_date"), duckdb_sql.DAILY_COUNTERS, data_dir)
-    assert_matches_sql(consumer.arrivals().drop("received_at", "ingestion_date"), duckdb_sql.LATE_EVENTS, data_dir)
+    arrivals = consumer.layers.arrivals.read().drop("received_at", "ingestion_date")
+    assert_matches_sql(arrivals, duckdb_sql.LATE_EVENTS, data_dir)
     assert_matches_sql(read_table(spark, lake.surveillance_gold, "facts"), STREAMED_FACTS, data_dir)
     log, silver = read_extract(spark, data_dir, "event_log"), Snapshot(spark, lake.surveillance_silver)
     assert_matches_sql(reconcile_layers(log, consumer, silver), LAYER_COUNTS, data_dir)

@@ -19,7 +19,7 @@ from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import Draft, Snapshot, commit, read_table
-from vigilake.sources.workspace import cached
+from vigilake.sources.workspace import materialize
 
 
 def write_importance(model: SeriousnessModel, draft: Draft) -> None:
@@ -77,7 +77,7 @@ def score_reports(spark: SparkSession, pages: str, models: str, output: str) ->
 @job
 def write_scores(model: SeriousnessModel, pages: DataFrame, output: str) -> Summary:
     """Upsert the model's prediction for each report in the pages, labelled or not, into `scores`."""
-    with cached(model.predict(features_from_bronze(bronze_reports(pages)))) as scores:
-        with commit(pages.sparkSession, output, model=model.location) as draft:
-            draft.upsert("scores", scores, scores.select(REPORT_ID))
-        return {"model": model.location, "scored": scores.count()}
+    scores = materialize(model.predict(features_from_bronze(bronze_reports(pages))))
+    with commit(pages.sparkSession, output, model=model.location) as draft:
+        draft.upsert("scores", scores, scores.select(REPORT_ID))
+    return {"model": model.location, "scored": scores.count()}

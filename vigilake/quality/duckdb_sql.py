@@ -283,3 +283,18 @@ FROM ({BRONZE_AS_TEXT}) WHERE receivedate <> '' AND (reactions_json LIKE '%{{%'
 GROUP BY receivedate, reportercountry, patientonsetage, patientonsetageunit, patientsex, reactions_json, drugs_json
 HAVING reports > 1
 """
+
+EXACT_VARIETY = f"""
+WITH named(safetyreportid, kind, name) AS (
+    SELECT safetyreportid, 'senders', senderorganization FROM report_archive
+    UNION ALL SELECT safetyreportid, 'drugs', medicinalproduct FROM ({DRUG_ROWS})
+    UNION ALL SELECT safetyreportid, 'reactions', reactionmeddrapt FROM ({REACTION_ROWS})
+), countries AS (
+    SELECT safetyreportid, coalesce(nullif(reportercountry, ''), 'UNKNOWN') AS country FROM report_archive
+)
+SELECT if(country IS NULL, 'total', 'country') AS grain, coalesce(country, 'ALL') AS reporter_country,
+    count(DISTINCT safetyreportid) AS reports,
+    {each("count(DISTINCT name) FILTER (kind = '@' AND name <> '') AS distinct_@", ("drugs", "reactions", "senders"))}
+FROM named JOIN countries USING (safetyreportid)
+GROUP BY ROLLUP (country)
+"""

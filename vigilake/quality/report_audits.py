@@ -116,21 +116,14 @@ def variety_estimates(reports: DataFrame) -> DataFrame:
     by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
     kinds = reports.select(reporter_country(), F.explode(by_kind).alias("kind", "names"))
     names = kinds.select("reporter_country", "kind", F.explode("names").alias("name"))
-    sketches = names.groupBy("reporter_country", "kind").agg(
-        F.count("*").alias("listed"),
-        F.hll_sketch_agg(F.nullif("name", F.lit("")), SKETCH_BITS).alias("sketch"),
+    values = {kind: F.expr(f"IF(kind = '{kind}', nullif(name, ''), NULL)") for kind in lists}
+    sketches = names.groupBy("reporter_country").agg(
+        F.expr("count_if(kind = 'senders') AS reports"),
+        *(F.hll_sketch_agg(value, SKETCH_BITS).alias(kind) for kind, value in values.items()),
     )
     grain = ["grain", "reporter_country"]
     both_grains = F.create_map(F.lit("country"), "reporter_country", F.lit("total"), F.lit("ALL"))
-    spread = sketches.select(F.explode(both_grains).alias(*grain), "kind", "listed", "sketch")
+    at_both_grains = sketches.select(F.explode(both_grains).alias(*grain), "reports", *lists)
     always_a_total = literal_table(reports.sparkSession, [("total", "ALL")], text_schema(grain))
-
-    def of(kind: str, column: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col(column))
-
-    estimates = {kind: F.hll_sketch_estimate(F.hll_union_agg(of(kind, "sketch"), True)) for kind in lists}
-    grouped = union_all([spread, always_a_total]).groupBy(grain)
-    return grouped.agg(
-        total(of("senders", "listed")).alias("reports"),
-        *(estimate.alias(f"distinct_{kind}") for kind, estimate in estimates.items()),
-    )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(kind, True)).alias(f"distinct_{kind}") for kind in lists)
+    return union_all([at_both_grains, always_a_total]).groupBy(grain).agg(total("reports").alias("reports"), *estimates)

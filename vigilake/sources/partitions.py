@@ -31,9 +31,12 @@ class LandingTable:
     def _batch_folders(self, batch: int | str) -> str:
         return "/".join([self.location, *(f"{name}=*" for name in self.folders), f"batch={batch}"])
 
+    def _begun_marker(self, batch: int | str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location}/_begun/{batch}")
+
     def has_batch(self, batch: int | str) -> bool:
-        """Whether any row of the batch has landed."""
-        return StoragePath(self.spark, self._batch_folders(batch)).exists()
+        """Whether a write of the batch was ever begun. A marker tells that without searching all folders."""
+        return self._begun_marker(batch).exists()
 
     def read(self, batch: int | str | None = None) -> DataFrame:
         """All rows, or those of one batch; none if nothing has landed yet."""
@@ -47,6 +50,7 @@ class LandingTable:
         """Add the rows of a batch. A retry adds only those that an earlier attempt did not get to write."""
         if self.has_batch(batch):
             rows = rows.join(self.read(batch).select(*self.key), list(self.key), "left_anti")
+        self._begun_marker(batch).make_folder()
         writer = rows.select(*self.schema.names, F.lit(str(batch)).alias("batch")).write
         writer.option(_ATTEMPT_OPTION, secrets.randbelow(2**31))
         writer.parquet(self.location, mode="append", partitionBy=[*self.folders, "batch"])

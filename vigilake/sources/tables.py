@@ -35,6 +35,12 @@ def _commit_file(spark: SparkSession, location: str, version: int) -> StoragePat
     return StoragePath(spark, f"{location}/_commits/{version:010d}.json")
 
 
+def _latest_commit_file(spark: SparkSession, location: str) -> StoragePath | None:
+    if StoragePath(spark, location).is_file():
+        return None
+    return StoragePath(spark, f"{location}/_commits/*.json").last_match()
+
+
 def _path_in_table(file_uri: str) -> str:
     return "write=" + unquote(file_uri).rpartition("/write=")[2]
 
@@ -60,7 +66,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         if version is None:
-            commit_file = StoragePath(spark, f"{location}/_commits/*.json").last_match()
+            commit_file = _latest_commit_file(spark, location)
         else:
             commit_file = _commit_file(spark, location, version) if version else None
         content = commit_file.read_json() if commit_file else {}

@@ -18,7 +18,8 @@ from vigilake.sources.extracts import read_parquet
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.workspace import scratch_location
 
-BYTES_PER_BATCH = 256 * 2**30
+# A batch is held on the executors while it is written out, so its size follows that of the cluster.
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 class Backlog:
@@ -34,7 +35,8 @@ class Backlog:
     ) -> Backlog:
         """The table in equal spans of its `arrival` column: as many as its size calls for, or `min_slices`."""
         rows = read_parquet(spark, location, schema)
-        count = max(min_slices, math.ceil(StoragePath(spark, location).size() / BYTES_PER_BATCH))
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        count = max(min_slices, math.ceil(StoragePath(spark, location).size() / batch_bytes))
         if count == 1:
             return cls(location)
         micros = F.unix_micros(arrival)

@@ -57,6 +57,16 @@ def _updated_counts(stored: DataFrame, messages: DataFrame, arrivals: DataFrame)
     return entries.agg(*(total(name).alias(name) for name in COUNTERS), newest)
 
 
+def _record(messages: DataFrame, accepted: DataFrame, batch_id: int, layers: Layers, ledger: Draft) -> None:
+    """Flag the batch's late events against the newest times in the ledger, then add the batch to the ledger."""
+    stored = _stored_counts(ledger)
+    newest = stored.groupBy("log_partition").agg(F.max("newest_event_time").alias("newest_event_time"))
+    layers.arrivals.land(flag_late(accepted, newest), batch_id)
+    counts, totals = _updated_counts(stored, messages, layers.arrivals.read(batch_id)), Observation()
+    ledger.replace("counts", counts.observe(totals, *(F.sum(name).alias(name) for name in COUNTERS)))
+    logger.info("Consumed so far into %s: %s", layers.location, totals.get)
+
+
 class Consumer:
     """Consumes a log into the landing layers below `<location>/<group>`.
 
@@ -96,11 +106,6 @@ class Consumer:
         counts = _stored_counts(Snapshot(self.spark, self._ledger))
         return counts.groupBy(*by).agg(*(total(name).alias(name) for name in COUNTERS))
 
-    def arrivals(self) -> DataFrame:
-        """Every accepted event with its log position and its lateness, as `flag_late` tells it."""
-        ledger = Snapshot(self.spark, self._ledger)
-        return ledger.read("arrivals") if "arrivals" in ledger else flag_late(self.layers.bronze.read().limit(0))
-
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         layers, messages = Layers(spark, self.layers.location, self.feed), messages_of(batch)
@@ -127,15 +132,5 @@ class Consumer:
         side_by_side(
             batch.sparkSession,
             lambda: self.on_accepted(accepted, batch_id),
-            lambda: self._record(ledger, messages_of(batch), accepted),
+            lambda: _record(messages_of(batch), accepted, batch_id, layers, ledger),
         )
-
-    def _record(self, ledger: Draft, messages: DataFrame, accepted: DataFrame) -> None:
-        stored = _stored_counts(ledger)
-        newest = stored.groupBy("log_partition").agg(F.max("newest_event_time").alias("newest_event_time"))
-        ledger.append("arrivals", flag_late(accepted, newest))
-        arrivals, _ = ledger.changes("arrivals", ledger.version)
-        totals = Observation()
-        counts = _updated_counts(stored, messages, arrivals)
-        ledger.replace("counts", counts.observe(totals, *(F.sum(name).alias(name) for name in COUNTERS)))
-        logger.info("Consumed so far into %s: %s", self.layers.location, totals.get)

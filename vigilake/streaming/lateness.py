@@ -11,7 +11,7 @@ from vigilake.operators.ordered import with_preceding
 from vigilake.streaming.feeds import ARRIVAL_ORDER
 
 
-def flag_late(accepted: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+def flag_late(accepted: DataFrame, newest: DataFrame) -> DataFrame:
     """Compare each accepted event with the newest one before it on its partition. Late events are kept.
 
     `newest` holds the `newest_event_time` that each `log_partition` reached in earlier batches. Times are
@@ -20,9 +20,8 @@ def flag_late(accepted: DataFrame, newest: DataFrame | None = None) -> DataFrame
     """
     timed = accepted.select(*ARRIVAL_ORDER, "ingestion_date", "event_id", read_time("event_time").alias("event_time"))
     flagged = with_preceding(timed, ["log_partition"], ARRIVAL_ORDER, maxima={"newest_before": "event_time"})
-    if newest is not None:
-        carried = F.greatest("newest_before", "newest_event_time")
-        flagged = flagged.join(newest, "log_partition", "left").withColumn("newest_before", carried)
+    carried = F.greatest("newest_before", "newest_event_time")
+    flagged = flagged.join(newest, "log_partition", "left").withColumn("newest_before", carried)
     behind = F.greatest(micros_between("event_time", "newest_before"), F.lit(0))
     lateness = (behind > 0).alias("is_late"), whole_units(behind, SECOND).alias("seconds_late")
     return flagged.select(*timed.columns, "newest_before", *lateness)

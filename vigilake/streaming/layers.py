@@ -3,6 +3,7 @@
     raw         every message that is JSON at all, by ingestion date and log partition
     quarantine  every rejected message, with the reason and its original content, by ingestion date
     bronze      the first valid message of each event, by ingestion date; later copies stay in RAW only
+    arrivals    for each of those first messages, whether and by how much its event is late
 """
 
 from __future__ import annotations
@@ -15,20 +16,28 @@ from vigilake.sources.partitions import LandingTable
 from vigilake.streaming.feeds import Feed
 
 _PLACE = {"log_partition": "integer", "log_offset": "long", "received_at": "timestamp", "ingestion_date": "date"}
+_LATENESS = {
+    "event_id": "string",
+    "event_time": "timestamp",
+    "newest_before": "timestamp",
+    "is_late": "boolean",
+    "seconds_late": "long",
+}
 
 
 class Layers:
     """The landing tables of one feed below one location."""
 
     def __init__(self, spark: SparkSession, location: str, feed: Feed) -> None:
-        def table(name: str, folders: list[str], **own_columns: str) -> LandingTable:
-            schema = typed_schema(**_PLACE, **dict.fromkeys(feed.body, "string"), **own_columns)
-            return LandingTable(spark, f"{location}/{name}", schema, folders, LOG_POSITION)
+        def table(name: str, folders: list[str], **columns: str) -> LandingTable:
+            return LandingTable(spark, f"{location}/{name}", typed_schema(**_PLACE, **columns), folders, LOG_POSITION)
 
+        body = dict.fromkeys(feed.body, "string")
         self.location = location
-        self.raw = table("raw", ["ingestion_date", "log_partition"])
-        self.quarantine = table("quarantine", ["ingestion_date"], reason="string", parsed="boolean")
-        self.bronze = table("bronze", ["ingestion_date"], processed_time="string")
+        self.raw = table("raw", ["ingestion_date", "log_partition"], **body)
+        self.quarantine = table("quarantine", ["ingestion_date"], **body, reason="string", parsed="boolean")
+        self.bronze = table("bronze", ["ingestion_date"], **body, processed_time="string")
+        self.arrivals = table("arrivals", ["ingestion_date"], **_LATENESS)
 
     def land_raw(self, messages: DataFrame, batch: int = 0) -> None:
         """Land the inspected messages that belong in RAW."""

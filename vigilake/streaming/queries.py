@@ -80,7 +80,7 @@ def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted event with the newest event time before it on its partition, and whether it is late."""
-    return _consumed(spark, data_dir, WEEKLY_FEED).arrivals().drop("received_at", "ingestion_date")
+    return _consumed(spark, data_dir, WEEKLY_FEED).layers.arrivals.read().drop("received_at", "ingestion_date")
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:

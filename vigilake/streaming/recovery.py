@@ -36,8 +36,9 @@ def reprocess_quarantine(layers: Layers) -> DataFrame:
     """
     quarantine = layers.quarantine.read()
     repaired = materialize(repaired_messages(quarantine))
-    in_bronze = layers.bronze.read().select("event_id").join(repaired.select("event_id"), "event_id", "left_semi")
-    unseen = keep_first(repaired, ["event_id"], ARRIVAL_ORDER).join(in_bronze, "event_id", "left_anti")
+    firsts = keep_first(repaired, ["event_id"], ARRIVAL_ORDER)
+    in_bronze = layers.bronze.read().select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
+    unseen = firsts.join(in_bronze, "event_id", "left_anti")
     layers.bronze.land(unseen.withColumn("processed_time", clock_text()), RECOVERED_BATCH)
 
     position = list(LOG_POSITION)

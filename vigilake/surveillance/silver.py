@@ -17,7 +17,7 @@ from vigilake.reporting import Summary, job
 from vigilake.schemas import COUNT_FIELDS, ENVELOPE_TEXT_FIELDS, PERIOD_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.tables import commit
-from vigilake.sources.workspace import cached, materialize
+from vigilake.sources.workspace import materialize
 
 BRONZE_ENVELOPE = text_schema((*ENVELOPE_TEXT_FIELDS, "processed_time")).add(
     "payload", text_schema((*PERIOD_FIELDS, *COUNT_FIELDS))
@@ -56,15 +56,15 @@ def silver_events(files: DataFrame) -> DataFrame:
     return complete_events(keep_first(typed, ["event_id"], ["file_path"]))
 
 
-def judge_files(files: DataFrame, columns: Sequence[str] = ("event_id",)) -> DataFrame:
-    """Every Bronze file with the wanted Silver columns and the `reason` why it gives no Silver row, if any.
-
-    The reasons are `unreadable`, `duplicate` and `required`; `null_fields` explains the last. First copies
-    are matched by their path, which is unique, so an id with very many copies makes no hot join key.
-    """
+def _typed_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The wanted Silver columns of each file and what it lacks, parsed once for the steps that follow."""
     typed = type_envelopes(files, "json_content", keep=["file_path"])
     null_fields = null_names(*REQUIRED_COLUMNS).alias("null_fields")
-    typed = materialize(typed.select("file_path", "readable", null_fields, *columns))
+    return materialize(typed.select("file_path", "readable", null_fields, *columns))
+
+
+def _judge(typed: DataFrame) -> DataFrame:
+    """First copies are matched by their path, which is unique, so an id with many copies makes no hot join key."""
     first_copies = typed.groupBy("event_id").agg(F.min("file_path").alias("file_path"))
     marked = typed.join(first_copies.selectExpr("file_path", "true AS is_first"), "file_path", "left")
     reason = """CASE
@@ -72,13 +72,21 @@ def judge_files(files: DataFrame, columns: Sequence[str] = ("event_id",)) -> Dat
         WHEN event_id IS NOT NULL AND is_first IS NULL THEN 'duplicate'
         WHEN null_fields != '' THEN 'required'
     END"""
-    judged = marked.withColumn("reason", F.expr(reason))
-    return judged.selectExpr("file_path", *columns, "reason", "IF(reason = 'required', null_fields, NULL) null_fields")
+    explanation = "IF(reason = 'required', null_fields, NULL) AS null_fields"
+    return marked.withColumn("reason", F.expr(reason)).selectExpr("file_path", "event_id", "reason", explanation)
+
+
+def judge_files(files: DataFrame) -> DataFrame:
+    """Every Bronze file with the `reason` why it gives no Silver row, if any.
+
+    The reasons are `unreadable`, `duplicate` and `required`; `null_fields` explains the last.
+    """
+    return _judge(_typed_files(files, ["event_id"]))
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:
     """The judged files that give no Silver row."""
-    return judged.where("reason IS NOT NULL").select("file_path", "event_id", "reason", "null_fields")
+    return judged.where("reason IS NOT NULL")
 
 
 @job
@@ -88,18 +96,20 @@ def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = F
     A strict run fails on an unreadable or incomplete file and writes nothing. Duplicates are expected of
     at-least-once delivery and never fail it.
     """
-    files = read_json_files(spark, bronze)
-    with cached(judge_files(files, SILVER_COLUMNS)) as judged, commit(spark, silver) as draft:
-        if strict:
-            damaged = judged.where("reason != 'duplicate'").count()
-            require_none(damaged, "Bronze files are unreadable or lack a required value")
-        rejects, kinds = counting(rejected_files(judged), duplicates="reason = 'duplicate'")
-        events = judged.where("reason IS NULL").select(*SILVER_COLUMNS)
-        written = draft.replace_all({"events": events, "rejects": rejects})
-        require_any(sum(written.values()), f"Bronze at {bronze}")
+    typed = _typed_files(read_json_files(spark, bronze), SILVER_COLUMNS)
+    rejects = rejected_files(_judge(typed))
+    if strict:
+        damaged = rejects.where("reason != 'duplicate'").count()
+        require_none(damaged, "Bronze files are unreadable or lack a required value")
+    rejects, kinds = counting(rejects, duplicates="reason = 'duplicate'")
+    with commit(spark, silver) as draft:
+        set_aside = draft.replace("rejects", rejects)
+        events = typed.join(draft.read("rejects"), "file_path", "left_anti").select(*SILVER_COLUMNS)
+        silver_rows = draft.replace("events", events)
+        require_any(silver_rows + set_aside, f"Bronze at {bronze}")
     return {
-        "input_files": sum(written.values()),
+        "input_files": silver_rows + set_aside,
         "duplicates": kinds.get["duplicates"],
-        "rejected": written["rejects"] - kinds.get["duplicates"],
-        "silver_rows": written["events"],
+        "rejected": set_aside - kinds.get["duplicates"],
+        "silver_rows": silver_rows,
     }
