@@ -9,6 +9,7 @@ from vigilake.care.raw_files import RAW_VIEW, register_raw_view, replay_raw
 from vigilake.schemas import JSON_FILES
 from vigilake.sources.tables import read_table
 
+# Made up, and partly damaged on purpose.
 FILES = [
     care_file(1, care_event("a", status=None)),
     care_file(2, care_event("a")),

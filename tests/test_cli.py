@@ -75,3 +75,11 @@ def test_stream_adds_to_a_silver_that_was_built_in_batch(run, spark, lake, tmp_p
 def test_query_writes_its_result(run, spark, data_dir, tmp_path):
     assert run("query", "quality.report_cardinality_estimates", data_dir, "--output", tmp_path / "result") == (0, {})
     assert spark.read.parquet(str(tmp_path / "result")).where("grain = 'total'").count() == 1
+
+
+def test_queries_are_listed_and_unknown_ones_refused(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "analytics.region_forecast" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "reports.lake_with_silver", "data"])

@@ -72,7 +72,7 @@ def test_readers_take_only_their_own_form(spark, reader, expected):
     assert applied(spark, expected, reader("text")) == expected
 
 
-def test_json_is_judged_as_by_a_strict_parser(spark, documents):
+def test_json_is_classified_as_by_a_strict_parser(spark, documents):
     expected = {text: type_by_python(text) for text in documents}
     assert applied(spark, documents, json_type(json_value("text"))) == expected
 

@@ -23,6 +23,7 @@ PAGES = [
     page(2, [nested_report("2", "ZB"), nested_report("3", transmissiondate="")], day=1, run_id=2),
     page(3, {"error": "made up for the test"}, day=1, run_id=2),
 ]
+# Made up; the second report is damaged on purpose.
 STORED = [
     bronze_report("1", drugs_json=drugs("A", "B", "A")),
     bronze_report("2", reportercountry="ZB", reactions_json="[{"),

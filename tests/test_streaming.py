@@ -84,6 +84,7 @@ def test_first_broken_rule_gives_the_reason(spark):
 
 
 def test_bytes_are_decoded_as_by_a_standard_decoder(spark):
+    # Made-up bytes from the edges of UTF-8's ranges.
     chance, pieces = random.Random(8), b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf1\xf4\xf5\xff"
     values = [bytes(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(3000)]
     log = frame(spark, (message(*numbered) for numbered in enumerate(values)), EVENT_LOG)

@@ -4,7 +4,7 @@ from vigilake.functions.duckdb_sql import each, json_of, time_of, utc
 from vigilake.schemas import CARE_FIELDS
 
 CARE_MESSAGES = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT *, concat_ws(', ', {each("CASE WHEN @ IS NULL THEN '@' END", CARE_FIELDS)}) AS absent,
         CASE WHEN absent <> '' THEN 'Missing event fields: ' || absent
              WHEN event_id = '' THEN 'event_id is empty'
@@ -14,7 +14,7 @@ WITH judged AS (
 SELECT *, CASE WHEN reason IS NOT NULL THEN 'quarantined'
                WHEN row_number() OVER deliveries > 1 THEN 'duplicate'
                ELSE 'accepted' END AS outcome
-FROM judged WINDOW deliveries AS (PARTITION BY reason, event_id ORDER BY received_at, log_partition, log_offset)
+FROM classified WINDOW deliveries AS (PARTITION BY reason, event_id ORDER BY received_at, log_partition, log_offset)
 """
 
 DELIVERY_LAGS = f"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vigilake.care.events import check_care_events
 from vigilake.functions.parsing import read_time
 from vigilake.functions.strict_json import json_value, read_json, string_value
+from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_first
 from vigilake.operators.shaping import with_evaluated
-from vigilake.reporting import Summary, job
 from vigilake.schemas import CARE_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.tables import publish

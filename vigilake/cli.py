@@ -10,12 +10,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import SparkSession
 
 from vigilake.care.raw_files import replay_raw
+from vigilake.catalog import Query, all_queries, query_named
 from vigilake.errors import DataError
+from vigilake.jobs import Summary
 from vigilake.ml.anomalies import screen_anomalies
 from vigilake.ml.features import build_features
 from vigilake.ml.jobs import record_training, score_reports, train_classifier
@@ -24,7 +25,6 @@ from vigilake.plans.lakehouse import build_lake
 from vigilake.plans.live_surveillance import merge_bronze, stream_to_gold
 from vigilake.quality.published import validate_lake
 from vigilake.quality.rules import check_rules
-from vigilake.reporting import Summary
 from vigilake.reports import bronze as report_bronze
 from vigilake.reports import gold as report_gold
 from vigilake.reports import incremental as report_incremental
@@ -46,10 +46,9 @@ from vigilake.surveillance.envelopes import publish_events
 logger = logging.getLogger(__name__)
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a query such as `analytics.region_forecast` on a data folder; show it, or write it to a new folder."""
-    package, _, function = name.partition(".")
-    result = getattr(import_module(f"vigilake.{package}.queries"), function)(spark, data_dir)
+def run_query(spark: SparkSession, query: Query, data_dir: str, output: str | None = None) -> None:
+    """Run one query on a data folder, and show its result or write it to a new folder."""
+    result = query(spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -92,7 +91,7 @@ COMMANDS: dict[str, Callable[..., Summary | None]] = {
 }
 
 # How an argument is read, by the annotation of the job's parameter. Parameters of other types keep their defaults.
-_READERS = {"str": str, "str | None": str, "Log": open_log, "Feed": feed_named}
+_READERS = {"str": str, "str | None": str, "Log": open_log, "Feed": feed_named, "Query": query_named}
 
 
 def _add_arguments(command: argparse.ArgumentParser, run: Callable[..., Summary | None]) -> None:
@@ -106,13 +105,20 @@ def _add_arguments(command: argparse.ArgumentParser, run: Callable[..., Summary
             command.add_argument(option, type=reader, default=parameter.default, help="default: %(default)s")
 
 
+def _headline(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands, with each job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="vigilake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in COMMANDS.items():
-        description = inspect.getdoc(run)
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), run)
+        command = commands.add_parser(name, help=_headline(run), description=inspect.getdoc(run))
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        _add_arguments(command, run)
+    listing = (f"  {name}\n      {_headline(query)}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"(?!0000)\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?"
+_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_TIME = rf"(?!0000)\d\d\d\d-\d\d-\d\d(?:{_CLOCK}(?:{_OFFSET})?)?"
 _DAY = r"(?!0000)\d{8}"
 _NUMBER = r" *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+"
 
@@ -31,7 +33,7 @@ def read_time(text: str) -> Column:
 
 def read_written_date(text: str) -> Column:
     """The date written in an ISO time; an offset does not move it to another day."""
-    return F.when(F.isnotnull(read_time(text)), F.expr(f"try_cast(left({text}, 10) AS DATE)"))
+    return F.expr(f"IF({_fits(text, _TIME)}, try_cast(left({text}, 10) AS DATE), NULL)")
 
 
 def read_day(text: str) -> Column:

@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.jobs import Summary, job
 from vigilake.ml.forest import Forest, on_features, one_hot, send_with_tasks
 from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import SEED, Holdout, split_holdout
 from vigilake.operators.guards import require_equal, verify_written
 from vigilake.operators.ordered import top_per_group
 from vigilake.operators.quantiles import exact_quantile
-from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import commit, read_table
 from vigilake.sources.workspace import materialize, side_by_side

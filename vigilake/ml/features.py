@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vigilake.errors import CheckFailed
 from vigilake.functions.measures import ratio
 from vigilake.functions.parsing import read_day
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_none
-from vigilake.reporting import Summary, job
 from vigilake.reports.silver import CHILD_LISTS, events_with_names, with_child_counts
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import publish, read_table

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilake.jobs import Summary, job
 from vigilake.ml.classifier import IMPORTANCE, STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
 from vigilake.ml.experiments import RUN_NAME, log_run
 from vigilake.ml.features import features_from_bronze
@@ -14,7 +15,6 @@ from vigilake.ml.metrics import confusion_table, per_class_report
 from vigilake.ml.registry import ModelRegistry
 from vigilake.ml.split import split_holdout
 from vigilake.operators.guards import verify_written
-from vigilake.reporting import Summary, job
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import REPORT_ID

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from vigilake.functions.measures import total
+from vigilake.jobs import Summary
 from vigilake.operators.guards import require_equal
 from vigilake.plans.stages import Stage, run_stages
-from vigilake.reporting import Summary
 from vigilake.reports.bronze import build_bronze
 from vigilake.reports.gold import ALL_REPORTS, build_gold
 from vigilake.reports.pages import keep_raw_pages

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.reporting import Summary, job
+from vigilake.jobs import Summary, job
 from vigilake.sources.lake import Lake
 from vigilake.streaming.consumer import Consumer
 from vigilake.streaming.feeds import WEEKLY_FEED

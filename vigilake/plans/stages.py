@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.reporting import Summary
+from vigilake.jobs import Summary
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.tables import Snapshot, commit
 from vigilake.sources.workspace import side_by_side

@@ -25,7 +25,7 @@ from vigilake.schemas import (
 from vigilake.streaming.duckdb_sql import LOG_MESSAGES
 from vigilake.surveillance.duckdb_sql import (
     BRONZE_FILES,
-    JUDGED_FILES,
+    CLASSIFIED_FILES,
     MERGED_EVENTS,
     PERIOD_FACTS,
     SILVER_EVENTS,
@@ -160,7 +160,7 @@ FROM (
     SELECT ingestion_date, count(*) AS files, count(*) FILTER (reason = 'unreadable') AS unreadable,
         count(*) FILTER (reason = 'duplicate') AS duplicates, count(*) FILTER (reason = 'required') AS missing_required,
         count(*) - count(reason) AS silver_rows, 100 * (unreadable + missing_required) / files AS reject_pct
-    FROM ({JUDGED_FILES}) WHERE ingestion_date IS NOT NULL GROUP BY 1
+    FROM ({CLASSIFIED_FILES}) WHERE ingestion_date IS NOT NULL GROUP BY 1
 )
 """
 

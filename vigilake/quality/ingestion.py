@@ -72,10 +72,10 @@ def repeated_files(care_raw_files: DataFrame, bronze_files: DataFrame) -> DataFr
     ).where("copies > 1")
 
 
-def reject_trend(judged_files: DataFrame) -> DataFrame:
+def reject_trend(classified_files: DataFrame) -> DataFrame:
     """Duplicate and reject counts of the Bronze files per ingestion date. The window holds a row per date."""
     reason = F.col("reason")
-    days = judged_files.groupBy(folder_date("file_path").alias("ingestion_date")).agg(
+    days = classified_files.groupBy(folder_date("file_path").alias("ingestion_date")).agg(
         F.count("*").alias("files"),
         F.count_if(reason == "unreadable").alias("unreadable"),
         F.count_if(reason == "duplicate").alias("duplicates"),

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import total
+from vigilake.jobs import Summary, job
 from vigilake.operators.profiling import measure, null_count, repeated_rows
 from vigilake.operators.shaping import union_all
-from vigilake.reporting import Summary, job
 from vigilake.reports import gold as report_gold
 from vigilake.reports.silver import CHILD_LISTS
 from vigilake.schemas import REPORT_ID

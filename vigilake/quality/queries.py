@@ -24,7 +24,7 @@ from vigilake.streaming.logs import FolderLog
 from vigilake.streaming.queries import backlog_of
 from vigilake.surveillance.incremental import append_to_silver
 from vigilake.surveillance.queries import accepted_messages, all_events, archived_files
-from vigilake.surveillance.silver import judge_files, silver_events
+from vigilake.surveillance.silver import classify_files, silver_events
 
 
 def _published_lake(spark: SparkSession, data_dir: str, report_tables: Collection[str] = TABLES) -> Lake:
@@ -95,7 +95,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate and reject rates of the Bronze files from one ingestion date to the next."""
-    return ingestion.reject_trend(judge_files(archived_files(spark, data_dir)))
+    return ingestion.reject_trend(classify_files(archived_files(spark, data_dir)))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero, percent
+from vigilake.jobs import Summary, job
 from vigilake.operators.profiling import measure, null_count
 from vigilake.operators.shaping import union_all
 from vigilake.quality.published import read_published
-from vigilake.reporting import Summary, job
 from vigilake.schemas import QUALITY_RULES, typed_schema
 from vigilake.sources.extracts import read_parquet
 from vigilake.sources.lake import Lake

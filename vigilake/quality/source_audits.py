@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.measures import total
 from vigilake.functions.parsing import is_blank, read_day, read_number, read_time, read_written_date
+from vigilake.jobs import Summary, job
 from vigilake.operators.shaping import union_all
-from vigilake.reporting import Summary, job
 from vigilake.schemas import (
     COUNT_FIELDS,
     PAYLOAD_FIELDS,
@@ -41,12 +41,12 @@ REPORTING_PERIOD_DAYS = 7
 def cast_failures(rows: DataFrame, table_name: str, readers: Mapping[str, Reader]) -> DataFrame:
     """Per column, how many values are missing, readable and unreadable, and the commonest unreadable one."""
 
-    def judge(name: str, reader: Reader) -> Column:
+    def classify(name: str, reader: Reader) -> Column:
         bad_text = F.when(F.isnull(reader(name)), F.nullif(name, F.lit("")))
         return F.struct(F.lit(name), is_blank(name), bad_text)
 
-    judged = F.array(*(judge(name, reader) for name, reader in readers.items()))
-    cells = rows.select(F.inline(judged).alias("column_name", "missing", "bad_text"))
+    classified = F.array(*(classify(name, reader) for name, reader in readers.items()))
+    cells = rows.select(F.inline(classified).alias("column_name", "missing", "bad_text"))
     every_column = literal_table(rows.sparkSession, ([name] for name in readers), text_schema(["column_name"]))
     counts = union_all([cells.groupBy(cells.columns).count(), every_column])
 

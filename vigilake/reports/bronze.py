@@ -8,9 +8,9 @@ from pyspark.sql.types import VariantType
 
 from vigilake.errors import EmptyInput
 from vigilake.functions.parsing import or_empty
+from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_last
 from vigilake.operators.guards import require_unique, verify_written
-from vigilake.reporting import Summary, job
 from vigilake.reports.pages import open_pages, read_pages
 from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_FIELDS, REPORT_ID, text_schema
 from vigilake.sources.extracts import spread

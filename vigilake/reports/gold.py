@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.measures import percent
 from vigilake.functions.parsing import read_day
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
-from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import Snapshot, commit, read_table
 from vigilake.sources.workspace import side_by_side

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero
-from vigilake.reporting import Summary, job
+from vigilake.jobs import Summary, job
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.gold import ALL_REPORTS, COUNTS, GRAIN, build_gold, daily_facts, shares
 from vigilake.reports.pages import read_pages

@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from vigilake.functions.clock import utc_date
 from vigilake.functions.measures import or_zero
 from vigilake.functions.strict_json import read_json
+from vigilake.jobs import Summary, job
 from vigilake.operators.shaping import with_evaluated
-from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_PAGES, text_schema
 from vigilake.sources.extracts import read_parquet, spread
 from vigilake.sources.json_files import holds_parquet, scan_json_files

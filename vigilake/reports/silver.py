@@ -11,9 +11,9 @@ from pyspark.sql.types import ArrayType
 
 from vigilake.functions.parsing import or_empty, read_number
 from vigilake.functions.strict_json import read_json, using
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_columns, require_none, require_unique
 from vigilake.operators.shaping import union_all, with_evaluated
-from vigilake.reporting import Summary, job
 from vigilake.reports.bronze import read_bronze
 from vigilake.schemas import (
     DRUG_FIELDS,

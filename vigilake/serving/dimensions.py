@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.clock import month_text
-from vigilake.reporting import Summary, job
+from vigilake.jobs import Summary, job
 from vigilake.sources.tables import publish, read_table
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero, percent
+from vigilake.jobs import Summary, job
 from vigilake.ml.metrics import confusion_counts
 from vigilake.operators.ordered import top_per_group, with_row_number
 from vigilake.operators.shaping import union_all
-from vigilake.reporting import Summary, job
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.tables import publish
 

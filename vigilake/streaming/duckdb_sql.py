@@ -23,7 +23,7 @@ WITH decoded AS (
     FROM event_log
 ), opened AS MATERIALIZED (
     SELECT *, {json_of("content")} AS doc FROM decoded
-), judged AS (
+), classified AS (
     SELECT *, {json_string("doc", "$.event_id")} AS event_id,
         CASE WHEN msg_value IS NOT NULL AND content IS NULL THEN 'Invalid UTF-8'
              WHEN doc IS NULL THEN 'Invalid JSON'
@@ -33,7 +33,7 @@ WITH decoded AS (
 SELECT *, CASE WHEN reason IS NOT NULL THEN 'quarantined'
                WHEN row_number() OVER (PARTITION BY reason, event_id ORDER BY {_ARRIVAL}) > 1 THEN 'duplicate'
                ELSE 'accepted' END AS outcome
-FROM judged
+FROM classified
 """
 
 MESSAGE_OUTCOMES = f"""

@@ -32,7 +32,7 @@ class Feed:
     body: Sequence[str]
 
     def inspect(self, log: DataFrame) -> DataFrame:
-        """Judge each message of a stream or table on its own, without regard to other messages."""
+        """Classify each message of a stream or table on its own, without regard to other messages."""
         checked = self.check(log).withColumnRenamed(self.arrival, "received_at")
         ingestion_date = utc_date("received_at").alias("ingestion_date")
         return checked.select(*ARRIVAL_ORDER, ingestion_date, "reason", "parsed", *self.body)

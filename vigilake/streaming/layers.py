@@ -52,8 +52,8 @@ class Layers:
         position, rejected = list(LOG_POSITION), self.quarantine.read().drop("parsed")
         valid = self.raw.read().join(rejected.select(position), position, "left_anti")
         accepted = self.bronze.read().select(*position, F.lit("accepted").alias("outcome"))
-        judged = valid.join(accepted, position, "left").fillna("duplicate", "outcome")
-        return judged.unionByName(rejected.withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True)
+        classified = valid.join(accepted, position, "left").fillna("duplicate", "outcome")
+        return classified.unionByName(rejected.withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True)
 
     def raw_folders(self) -> DataFrame:
         """What each RAW folder holds, and how many offsets within its range are not there."""

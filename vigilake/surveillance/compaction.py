@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.strict_json import read_json
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_equal
 from vigilake.operators.shaping import with_evaluated
-from vigilake.reporting import Summary, job
 from vigilake.schemas import text_schema
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.tables import Layout, commit

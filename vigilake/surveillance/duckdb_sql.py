@@ -39,7 +39,7 @@ SELECT file_path, json_content, {json_of("json_content")} AS doc,
 FROM event_archive WHERE file_path LIKE '%.json'
 """
 
-JUDGED_FILES = f"""
+CLASSIFIED_FILES = f"""
 WITH typed AS MATERIALIZED (SELECT file_path, ingestion_date, readable, {_TYPED_ENVELOPE} FROM ({BRONZE_FILES}))
 SELECT *, concat_ws(', ', {_NULL_FIELDS}) AS null_fields,
     CASE WHEN NOT readable THEN 'unreadable'
@@ -49,12 +49,12 @@ FROM typed
 """
 
 SILVER_EVENTS = f"""
-SELECT * EXCLUDE (file_path, ingestion_date, readable, null_fields, reason) FROM ({JUDGED_FILES}) WHERE reason IS NULL
+SELECT * EXCLUDE (file_path, ingestion_date, readable, null_fields, reason) FROM ({CLASSIFIED_FILES}) WHERE reason IS NULL
 """
 
 REJECTED_FILES = f"""
 SELECT file_path, event_id, reason, CASE WHEN reason = 'required' THEN null_fields END AS null_fields
-FROM ({JUDGED_FILES}) WHERE reason IS NOT NULL
+FROM ({CLASSIFIED_FILES}) WHERE reason IS NOT NULL
 """
 
 PERIOD_FACTS = f"SELECT {FACT_COLUMNS} FROM ({SILVER_EVENTS}) GROUP BY 1, 2, 3"

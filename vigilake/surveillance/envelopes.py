@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.clock import clock_text
 from vigilake.functions.parsing import null_names
-from vigilake.reporting import Summary, job
+from vigilake.jobs import Summary, job
 from vigilake.schemas import ENVELOPE, PAYLOAD_FIELDS, PERIOD_FIELDS, WEEKLY_COUNTS
 from vigilake.sources.extracts import read_parquet
 from vigilake.sources.tables import publish

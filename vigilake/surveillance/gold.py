@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import percent, total
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
-from vigilake.reporting import Summary, job
 from vigilake.schemas import COUNT_FIELDS, PERIOD_FIELDS
 from vigilake.sources.tables import Snapshot, commit, read_table
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.measures import total
 from vigilake.functions.parsing import null_names, read_time
+from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_equal
-from vigilake.reporting import Summary, job
 from vigilake.schemas import LOG_POSITION
 from vigilake.sources.tables import Snapshot, commit
 from vigilake.sources.workspace import cached, materialize, side_by_side

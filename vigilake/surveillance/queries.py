@@ -17,7 +17,7 @@ from vigilake.surveillance.envelopes import from_messages, publish_events, wrap_
 from vigilake.surveillance.fault_drill import with_faults
 from vigilake.surveillance.gold import GRAIN, build_gold, period_facts
 from vigilake.surveillance.incremental import merge_into_silver, merged_events, refresh_gold
-from vigilake.surveillance.silver import build_silver, judge_files, rejected_files, silver_events
+from vigilake.surveillance.silver import build_silver, classify_files, rejected_files, silver_events
 
 
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived Bronze file that gives no Silver row, with the reason."""
-    rejects = rejected_files(judge_files(archived_files(spark, data_dir)))
+    rejects = rejected_files(classify_files(archived_files(spark, data_dir)))
     return write_table(rejects, scratch_lake(spark).surveillance_silver, "rejects")
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.parsing import null_names, read_number, read_time, read_written_date
 from vigilake.functions.strict_json import read_json
+from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_first
 from vigilake.operators.guards import require_any, require_none
 from vigilake.operators.profiling import counting
 from vigilake.operators.shaping import with_evaluated
-from vigilake.reporting import Summary, job
 from vigilake.schemas import COUNT_FIELDS, ENVELOPE_TEXT_FIELDS, PERIOD_FIELDS, text_schema
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.tables import commit
@@ -63,7 +63,7 @@ def _typed_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(typed.select("file_path", "readable", null_fields, *columns))
 
 
-def _judge(typed: DataFrame) -> DataFrame:
+def _classify(typed: DataFrame) -> DataFrame:
     """First copies are matched by their path, which is unique, so an id with many copies makes no hot join key."""
     first_copies = typed.groupBy("event_id").agg(F.min("file_path").alias("file_path"))
     marked = typed.join(first_copies.selectExpr("file_path", "true AS is_first"), "file_path", "left")
@@ -76,17 +76,17 @@ def _judge(typed: DataFrame) -> DataFrame:
     return marked.withColumn("reason", F.expr(reason)).selectExpr("file_path", "event_id", "reason", explanation)
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def classify_files(files: DataFrame) -> DataFrame:
     """Every Bronze file with the `reason` why it gives no Silver row, if any.
 
     The reasons are `unreadable`, `duplicate` and `required`; `null_fields` explains the last.
     """
-    return _judge(_typed_files(files, ["event_id"]))
+    return _classify(_typed_files(files, ["event_id"]))
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
-    """The judged files that give no Silver row."""
-    return judged.where("reason IS NOT NULL")
+def rejected_files(classified: DataFrame) -> DataFrame:
+    """The classified files that give no Silver row."""
+    return classified.where("reason IS NOT NULL")
 
 
 @job
@@ -97,7 +97,7 @@ def build_silver(spark: SparkSession, bronze: str, silver: str, strict: bool = F
     at-least-once delivery and never fail it.
     """
     typed = _typed_files(read_json_files(spark, bronze), SILVER_COLUMNS)
-    rejects = rejected_files(_judge(typed))
+    rejects = rejected_files(_classify(typed))
     if strict:
         damaged = rejects.where("reason != 'duplicate'").count()
         require_none(damaged, "Bronze files are unreadable or lack a required value")

@@ -39,7 +39,7 @@ def _opened(messages: DataFrame) -> DataFrame:
 
 
 def check_envelopes(messages: DataFrame) -> DataFrame:
-    """Judge the `msg_value` of each row by the first rule that it breaks.
+    """Classify the `msg_value` of each row by the first rule that it breaks.
 
     Adds `reason` (null for a valid message), `parsed` (whether it is JSON at all), its `event_id` and
     `event_time` where those are strings, and its whole text as `raw_payload`. A member that holds null
