@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze_file, bronze_report, envelope, frame, week_end, weekly_record
 from tests.support import rows_of
@@ -69,3 +70,10 @@ def test_labels_change_the_wording_and_nothing_else(spark):
 def test_views_need_their_tables(spark, tmp_path):
     with pytest.raises(MissingInput):
         register_views(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("typo", [1e15, 1e300])
+def test_corrected_typo_leaves_no_trace_in_later_totals(periods, typo):
+    mistyped = (periods.state == "A") & (periods.end_date == week_end(0))
+    facts = periods.withColumn("total_cases", F.when(mistyped, typo).otherwise(periods.total_cases + 0.1))
+    assert rows_of(surveillance_dashboard.trend(facts), "end_date", "total_cases")[-1] == (week_end(2), 98.2)

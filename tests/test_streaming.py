@@ -1,7 +1,7 @@
 import json
 import random
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -223,6 +223,13 @@ def test_bounded_memory_suppresses_for_a_day_and_then_forgets(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "events")), "event_id") == [("a",), ("a",), ("b",)]
 
 
+def test_bounded_memory_passes_messages_from_a_broker_without_a_clock(spark, tmp_path):
+    source = GrowingLog(tmp_path, CARE_EVENTS)
+    source.add(care_message(0, "a") | {"received_at": datetime(1970, 1, 1, tzinfo=timezone.utc)})
+    pass_unique_events(spark, source.log, CARE_FEED, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "events")), "event_id") == [("a",)]
+
+
 def test_bounded_memory_loses_no_event(spark, data_dir):
     audit = queries.care_dedup_bounded(spark, data_dir)
     assert_matches_sql(audit.drop("passed"), duckdb_sql.CARE_DELIVERIES, data_dir)

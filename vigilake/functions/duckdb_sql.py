@@ -38,9 +38,9 @@ def day_of(text: str) -> str:
 
 
 def number_of(text: str) -> str:
-    """A finite decimal number, else null."""
+    """A finite decimal number, else null. Adding 0 makes a negative zero plain zero."""
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({number}) THEN {number} END"
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({number}) THEN {number} + 0e0 END"
 
 
 def json_of(text: str) -> str:

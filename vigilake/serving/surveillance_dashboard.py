@@ -37,6 +37,15 @@ def headline_figures(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame
     )
 
 
+def _cancellable_parts(name: str) -> dict[str, Column]:
+    """A total as a decimal or, if too large for that, as an excess. Taking it back then leaves no rounding error."""
+    exact = f"try_cast({name} AS DECIMAL(27, 9))"
+    return {
+        f"{name}_exact": F.expr(f"IF({name} IS NOT NULL, coalesce({exact}, 0), NULL)"),
+        f"{name}_excess": F.expr(f"IF({exact} IS NULL, {name}, 0)"),
+    }
+
+
 def trend(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
     """New counts and totals per period end. A silent state keeps its last total, also from before the range.
 
@@ -45,12 +54,18 @@ def trend(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
     """
     reports = slicer.by_region(facts, "state").groupBy("state", "end_date").agg(*_state_measures())
     earlier = Window.partitionBy("state").orderBy("end_date").rowsBetween(Window.unboundedPreceding, -1)
-    steps = {name: F.col(name) - or_zero(F.last(name, ignorenulls=True).over(earlier)) for name in TOTALS}
-    stepped = reports.withColumns(steps)
-    days = stepped.groupBy("end_date").agg(
+    parts = {name: _cancellable_parts(name) for name in TOTALS}
+    steps = {
+        part: value - or_zero(F.last(value, ignorenulls=True).over(earlier))
+        for name in TOTALS
+        for part, value in parts[name].items()
+    }
+    running = {part: F.sum(total(part)).over(Window.orderBy("end_date")).cast("double") for part in steps}
+    per_day = reports.withColumns(steps).groupBy("end_date")
+    days = per_day.agg(
         F.count("*").alias("states_reporting"),
         *(total(name).alias(name) for name in NEW_COUNTS),
-        *(F.sum(total(name)).over(Window.orderBy("end_date")).alias(name) for name in TOTALS),
+        *(sum(running[part] for part in parts[name]).alias(name) for name in TOTALS),
     )
     return slicer.by_date(days, "end_date")
 

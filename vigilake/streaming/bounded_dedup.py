@@ -26,10 +26,12 @@ def pass_unique_events(
     valid = feed.inspect(log.stream(spark, feed, "earliest", progress)).where("reason IS NULL")
     passed = (
         valid.select(*ARRIVAL_ORDER, *feed.body, F.pmod(F.hash(*LOG_POSITION), F.lit(SALTS)).alias("salt"))
-        .withWatermark("received_at", memory)
+        # A watermark starts at 1970 and would drop anything stamped no later than that.
+        .withColumn("clock", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("clock", memory)
         .dropDuplicatesWithinWatermark(["event_id", "salt"])
         .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("salt")
+        .drop("salt", "clock")
     )
     run_stream(spark, passed.writeStream.format("parquet").option("path", f"{output}/events"), progress, every)
 

@@ -49,7 +49,8 @@ FROM typed
 """
 
 SILVER_EVENTS = f"""
-SELECT * EXCLUDE (file_path, ingestion_date, readable, null_fields, reason) FROM ({CLASSIFIED_FILES}) WHERE reason IS NULL
+SELECT * EXCLUDE (file_path, ingestion_date, readable, null_fields, reason)
+FROM ({CLASSIFIED_FILES}) WHERE reason IS NULL
 """
 
 REJECTED_FILES = f"""
