@@ -133,10 +133,11 @@ def test_page_files_hold_one_response_or_several(spark, tmp_path):
     lines = [page(0, [nested_report("3", country)])["page_json"] for country in ("first", "last")]
     write_text(tmp_path / "run=1/page.json", indented)
     write_text(tmp_path / "run=2/pages.json", "\r\n".join(lines) + "\r\n")
+    write_text(tmp_path / "run=2/array.json", json.dumps([{"results": []}, {"results": [nested_report("4")]}]))
     pages = read_pages(spark, str(tmp_path))
-    assert sorted(count for _, count in rows_of(pages.groupBy("run_id").count())) == [1, 2]
+    assert sorted(count for _, count in rows_of(pages.groupBy("run_id").count())) == [1, 4]
     reports = rows_of(bronze_reports(pages), "safetyreportid", "reportercountry")
-    assert reports == [("1", "ZA"), ("2", "ZA"), ("3", "last")]
+    assert reports == [("1", "ZA"), ("2", "ZA"), ("3", "last"), ("4", "ZA")]
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

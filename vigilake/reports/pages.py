@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from vigilake.functions.clock import utc_date
 from vigilake.functions.measures import or_zero
-from vigilake.functions.strict_json import read_json
+from vigilake.functions.strict_json import fitting_json, read_json
 from vigilake.jobs import Summary, job
 from vigilake.operators.shaping import with_evaluated
 from vigilake.schemas import REPORT_PAGES, text_schema
@@ -24,18 +24,21 @@ _BETWEEN_RESPONSES = r"(?<=\})[ \t\r]*\n\s*(?=\{)"
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet table of fetched pages, or a folder tree of `.json` files with one or several responses each.
+    """A Parquet table of fetched pages, or a folder tree of `.json` files.
 
-    For files, each folder is a run and the time of writing is the time of the fetch.
+    A file holds one response, several on lines of their own, or an array of them. Each folder is a run, and
+    the time of writing is the time of the fetch.
     """
     if holds_parquet(spark, location):
         return spread(read_parquet(spark, location, REPORT_PAGES), location)
+    content = _without_mark(F.col("value"))
+    in_array = F.when(content.startswith("["), fitting_json(content, ArrayType(StringType())))
     responses = scan_json_files(spark, location).select(
         "_metadata.file_path",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.posexplode(F.split("value", _BETWEEN_RESPONSES)).alias("place", "page_json"),
+        F.posexplode(F.coalesce(in_array, F.split(content, _BETWEEN_RESPONSES))).alias("place", "page_json"),
     )
-    paging = F.from_json(_without_mark(F.col("page_json")), "meta struct<results: struct<skip: int, limit: int>>")
+    paging = F.from_json("page_json", "meta struct<results: struct<skip: int, limit: int>>")
     return responses.select(
         (F.shiftright(F.xxhash64("file_path"), 1) + F.col("place")).alias("page_id"),
         F.xxhash64(F.regexp_replace("file_path", "/[^/]*$", "")).alias("run_id"),

@@ -19,7 +19,7 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
 
 
 def scan_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per `.json` file in a folder tree, with its whole content as `value`."""
+    """One row per `.json` file in a folder tree, with its whole content as `value`. Spark skips empty files."""
     return spark.read.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
 
 
