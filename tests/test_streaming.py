@@ -1,5 +1,7 @@
 import json
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
@@ -147,6 +149,24 @@ def test_batch_whose_cached_blocks_are_lost_is_not_counted_twice(spark, tmp_path
     assert outcomes(consumer) == ["accepted", "accepted", "duplicate", "duplicate", "accepted"]
 
 
+def test_running_consumer_picks_up_new_segments_and_keeps_its_state_on_disk(spark, tmp_path):
+    source, batch_seen = GrowingLog(tmp_path), threading.Event()
+    source.add(message(0, envelope("a")))
+    consumer = Consumer(spark, source.log, WEEKLY_FEED, str(tmp_path), on_accepted=lambda *_: batch_seen.set())
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(consumer.run, every="1 second")
+        try:
+            assert batch_seen.wait(120)
+            source.add(message(1, envelope("a")), message(2, envelope("b")))
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert outcomes(consumer) == ["accepted", "duplicate", "accepted"]
+    assert any(tmp_path.rglob("state/**/*.changelog"))
+
+
 def test_groups_start_where_told_and_then_follow_their_progress(spark, tmp_path):
     source = GrowingLog(tmp_path)
     source.add(message(0, envelope("a")))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.jobs import Summary, job
@@ -26,6 +26,7 @@ from vigilake.sources.workspace import materialize, side_by_side
 
 send_with_tasks(__name__)
 
+_SPARE_OFFERS = 100
 _NODES = "tree int, node int, left int, right int, feature int, threshold double, value double"
 _NODE_FIELDS = [field.split()[0] for field in _NODES.split(", ")]
 
@@ -68,21 +69,23 @@ def _grow_tree(tree: int, matrix: np.ndarray, max_depth: int, random: np.random.
     return pd.DataFrame(nodes, columns=_NODE_FIELDS)
 
 
-def tree_samples(train: DataFrame, row_count: int, settings: ForestSettings) -> DataFrame:
-    """For each `tree`, the `inputs` of its own random rows.
+def _trees_offered_to(row_count: int, settings: ForestSettings) -> Column:
+    """The trees to which a row offers itself, by its id alone. Each gets a good twice the rows that it needs.
 
-    Each row decides by its id alone to which trees, if any, it offers itself. The odds give a tree a little
-    over twice the rows it needs, so no more than that leave the scan however many rows there are.
+    A row draws some slots at random. The first slots are the trees and all others are blanks.
     """
-    offers_per_row = settings.trees * (2 * settings.sample_size + 100) / row_count
+    offers_per_row = settings.trees * (2 * settings.sample_size + _SPARE_OFFERS) / row_count
     if offers_per_row > settings.trees / 2:
-        trees = F.sequence(F.lit(0), F.lit(settings.trees - 1))
-    else:
-        draws = math.ceil(offers_per_row)
-        slots = int(settings.trees * draws / offers_per_row)
-        slot = f"int(least(pmod(xxhash64({REPORT_ID}, {settings.seed}, -draw), {slots}), {settings.trees}))"
-        trees = F.expr(f"array_distinct(transform(sequence(1, {draws}), draw -> {slot}))")
-    offers = train.select(REPORT_ID, "inputs", F.explode(trees).alias("tree")).where(F.col("tree") < settings.trees)
+        return F.sequence(F.lit(0), F.lit(settings.trees - 1))
+    draws = math.ceil(offers_per_row)
+    slot = f"pmod(xxhash64({REPORT_ID}, {settings.seed}, -draw), {int(settings.trees * draws / offers_per_row)})"
+    drawn = F.array_distinct(F.expr(f"transform(sequence(1, {draws}), draw -> {slot})"))
+    return F.filter(drawn, lambda number: number < settings.trees).cast("array<int>")
+
+
+def tree_samples(train: DataFrame, row_count: int, settings: ForestSettings) -> DataFrame:
+    """For each `tree`, the `inputs` of its own random rows. Only the offers are shuffled, never all rows."""
+    offers = train.select(REPORT_ID, "inputs", F.explode(_trees_offered_to(row_count, settings)).alias("tree"))
     dealt = offers.repartition(min(settings.trees, train.sparkSession.sparkContext.defaultParallelism), "tree")
     lot = [F.xxhash64(REPORT_ID, F.lit(settings.seed), "tree"), REPORT_ID]
     return top_per_group(dealt, ["tree"], lot, settings.sample_size, "seat").select("tree", "inputs")

@@ -51,10 +51,7 @@ TABLES = ("events", REACTIONS.table, DRUGS.table)
 
 
 def _typed_fields() -> list[Column]:
-    return [
-        (read_number(name) if name in REPORT_NUMBER_FIELDS else or_empty(name)).alias(name)
-        for name in REPORT_FIELDS
-    ]
+    return [(read_number if name in REPORT_NUMBER_FIELDS else or_empty)(name).alias(name) for name in REPORT_FIELDS]
 
 
 def report_events(bronze: DataFrame) -> DataFrame:
@@ -121,7 +118,8 @@ def build_silver(
     """Replace the Silver `events`, `reactions` and `drugs` together, and set aside damaged JSON cells.
 
     Fails on a missing column, no rows, or an empty or repeated id. A strict run also fails on a damaged
-    cell, and writes nothing. A Silver that needs only some of the three tables names them in `tables`.
+    cell, and writes nothing. A Silver that needs only some of the three tables names them in `tables`;
+    those that are stored already are always rebuilt too, so that they stay consistent.
     """
     reports = read_bronze(spark, bronze)
     require_columns(reports, REPORT_BRONZE.names, "Bronze")

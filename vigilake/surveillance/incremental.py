@@ -34,9 +34,9 @@ def incomplete_events(typed: DataFrame) -> DataFrame:
 
 def merged_events(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The rows that Silver holds after `merge_into_silver`, computed without writing anything."""
-    incoming, row = complete_events(type_accepted(accepted)), F.struct(*stored.columns)
-    old, new = stored.select("event_id", row.alias("old")), incoming.select("event_id", row.alias("new"))
-    return old.join(new, "event_id", "full").select(F.coalesce("old", "new").alias("kept")).select("kept.*")
+    incoming = complete_events(type_accepted(accepted))
+    both = stored.alias("old").join(incoming.alias("new"), F.expr("old.event_id = new.event_id"), "full")
+    return both.selectExpr(*(f"nvl2(old.event_id, old.{name}, new.{name}) AS {name}" for name in stored.columns))
 
 
 @job
