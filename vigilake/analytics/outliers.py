@@ -45,7 +45,9 @@ def unusual_months(report_facts: DataFrame) -> DataFrame:
     after_the_end = reported.agg(F.add_months(F.max("reported_month"), 1)).scalar()
     next_reported = F.lead("reported_month").over(Window.partitionBy("reporter_country").orderBy("reported_month"))
     months_to_next = F.months_between(F.coalesce(next_reported, after_the_end), "reported_month").cast("int")
-    spans = reported.withColumn("silent_months", months_to_next - 1)
+    # A few reported months can stand for very many silent ones, so their size must not decide the task count.
+    by_country = reported.repartition(reported.sparkSession.sparkContext.defaultParallelism, "reporter_country")
+    spans = by_country.withColumn("silent_months", months_to_next - 1)
     series = spans.withColumn("step", F.explode(F.sequence(F.lit(0), "silent_months"))).select(
         "reporter_country",
         F.add_months("reported_month", "step").alias("month_start"),
