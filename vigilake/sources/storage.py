@@ -25,6 +25,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the path, which may hold wildcards, names something."""
         return bool(self._files.globStatus(self._path))
