@@ -72,8 +72,7 @@ def _statistics_of(text: bytes) -> tuple[int, ...]:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    kind = pa.struct([(name, pa.int64()) for name in STATISTICS])
-    return pa.array([_statistics_of(text.as_py()) for text in texts], kind)
+    return pa.array([_statistics_of(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
 
 def line_fault(line: Column, rules: QualityRules) -> Column:
@@ -95,7 +94,7 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
 
 def _judged(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[str, Column]]:
     """The packed rows with their lines judged, and the results as expressions over them."""
-    statistics = F.arrow_udf(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
+    statistics = F.arrow_udf(_statistics, "array<long>")
     rows = packed(docs, or_empty("text").alias("text"), statistics(utf8("text")).alias("statistics"))
     lines = F.transform(
         F.split("text", "\n"), lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))
@@ -106,7 +105,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[str,
     def lines_with(fault: str) -> Column:
         return F.size(F.filter("lines", lambda line: line.fault == fault))
 
-    counts = {name: F.col("statistics")[name] for name in STATISTICS}
+    counts = {name: F.col("statistics")[place] for place, name in enumerate(STATISTICS)}
     repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
     base_failed = (counts["n_words"] < rules.min_words) | repetitive
     lost_share = (F.length("text") - F.length("clean")) / F.greatest(F.length("text"), F.lit(1))
