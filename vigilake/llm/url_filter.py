@@ -81,7 +81,9 @@ def _log_probability(orders: Column, name: str) -> Column:
 
 def score_shapes(shapes: DataFrame, model: UrlModel) -> DataFrame:
     """Add `score`, the mean log-likelihood ratio of accepted to rejected, to a written table of distinct `shape`s."""
-    positions = shapes.withColumn("window", _windows("shape"))
+    # A digest stands for the shape at each of its characters, or the cost would be the square of its length.
+    keyed = shapes.withColumn("digest", F.unhex(F.md5("shape")))
+    positions = keyed.select("digest", _windows("shape").alias("window"))
     steps = _with_each_order(positions.select("window").distinct()).select("*", _context())
     steps = model_lookup(steps, model.grams, "gram", spread_by="window")
     steps = model_lookup(steps, model.contexts, "context", spread_by="window")
@@ -89,8 +91,8 @@ def score_shapes(shapes: DataFrame, model: UrlModel) -> DataFrame:
     windows = steps.groupBy("window").agg(F.sort_array(F.collect_list(counts)).alias("orders"))
     accepted, rejected = (_log_probability(F.col("orders"), name) for name in CLASSES)
     ratios = materialize(windows.select("window", (accepted - rejected).alias("ratio")))
-    rated = model_lookup(positions, ratios, "window", spread_by="shape")
-    return rated.groupBy(*shapes.columns).agg(F.avg("ratio").alias("score"))
+    rated = model_lookup(positions, ratios, "window", spread_by="digest")
+    return keyed.join(rated.groupBy("digest").agg(F.avg("ratio").alias("score")), "digest").drop("digest")
 
 
 def fit_calibration(histogram: Sequence[tuple[float, int, int]], steps: int = 25) -> tuple[float, float]:
