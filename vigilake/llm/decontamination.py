@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm.columns import let
+from vigilake.llm.columns import BETWEEN_WORDS, let
 from vigilake.llm.joins import broadcast_if_small
 from vigilake.operators.shaping import attach, with_evaluated
 from vigilake.sources.workspace import materialize
@@ -24,7 +24,6 @@ from vigilake.sources.workspace import materialize
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 PARTITION_GROWTH = 1.5
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def shingle_hashes(text: Column | str, width: int) -> Column:

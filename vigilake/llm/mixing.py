@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm.columns import WHITE_SPACE, packed, uniform, unpacked
+from vigilake.llm.columns import BETWEEN_WORDS, packed, uniform, unpacked
 from vigilake.sources.workspace import materialize
 
 WORD_BUCKETS = 2**17
@@ -36,8 +36,9 @@ class DomainClassifier:
 
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     """One row per word with its hash `bucket`. A text without words keeps a row, whose bucket is null."""
-    words = rows.select(key, F.explode_outer(F.split("text", WHITE_SPACE)).alias("word"))
-    return words.select(key, F.when(F.col("word") != "", F.xxhash64("word").bitwiseAND(WORD_BUCKETS - 1)).alias("bucket"))
+    words = rows.select(key, F.explode_outer(F.split(F.lower("text"), BETWEEN_WORDS)).alias("word"))
+    bucket = F.when(F.col("word") != "", F.xxhash64("word").bitwiseAND(WORD_BUCKETS - 1))
+    return words.select(key, bucket.alias("bucket"))
 
 
 def train_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> DomainClassifier:
@@ -54,7 +55,7 @@ def train_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Doma
 
     shares = [F.col("counts")[n] / max(totals[n], 1) for n in places]
     average = sum(shares) / len(domains)
-    weights = [F.log((1 - SMOOTHING) * share / average + SMOOTHING).alias(f"weight_{n}") for n, share in enumerate(shares)]
+    weights = [F.log((1 - SMOOTHING) * shares[n] / average + SMOOTHING).alias(f"weight_{n}") for n in places]
     priors = [total / sum(totals) if any(totals) else 1 / len(domains) for total in totals]
     return DomainClassifier(tuple(domains), priors, counts.select("bucket", *weights))
 
@@ -130,9 +131,9 @@ def plan_mixture(
 ) -> DataFrame:
     """Per `doc_id`: `n_tokens`, likeliest `domain`, `posterior` (a map), `rate`, and the `copies` drawn at that rate.
 
-    Tokens are words, counted over whole texts. A null or wordless text has no tokens and the prior as posterior. Of
-    tied domains the first in `targets` is the likeliest. Rows that share an id, null included, are planned as one
-    document. Other columns are ignored, and an empty table gives an empty plan.
+    Tokens are words (runs of letters and digits), counted over whole texts. A null or wordless text has no tokens
+    and the prior as posterior. Of tied domains the first in `targets` is the likeliest. Rows that share an id, null
+    included, are planned as one document. Other columns are ignored, and an empty table gives an empty plan.
     """
     classifier = train_domain_classifier(labelled, list(targets))
     rated = fit_rates(domain_posteriors(docs, classifier), list(targets.values()), budget_share, max_rate)
