@@ -24,15 +24,6 @@ SELECT sha256(state || '|' || start_date || '|' || end_date) AS event_id, date_u
 FROM weekly_counts WHERE event_id IS NOT NULL
 """
 
-DRILL_MESSAGES = f"""
-WITH drawn AS (SELECT *, ('0x' || left(sha256(event_id), 8))::BIGINT / 16 ^ 8 AS lot FROM ({ENVELOPES}))
-SELECT 1 AS wave, 'on_time' AS kind, * EXCLUDE (lot) FROM drawn WHERE lot >= 0.01
-UNION ALL SELECT 2, 'late', * EXCLUDE (lot) FROM drawn WHERE lot < 0.01
-UNION ALL SELECT 3, 'duplicate', * EXCLUDE (lot) FROM drawn WHERE lot < 0.01
-UNION ALL SELECT 4, 'malformed', * EXCLUDE (lot) REPLACE (event_id || '-malformed' AS event_id, NULL AS event_time)
-    FROM drawn WHERE lot >= 0.01 AND lot < 0.02
-"""
-
 BRONZE_FILES = f"""
 SELECT file_path, json_content, {json_of("json_content")} AS doc,
     coalesce(json_type(doc) = 'OBJECT', false) AS readable, {written_date_of(_FOLDER)} AS ingestion_date

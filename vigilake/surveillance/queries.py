@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.schemas import ENVELOPE_TEXT_FIELDS
-from vigilake.sources.extracts import extract_location, read_documents, read_extract
+from vigilake.sources.extracts import extract_location, read_documents
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.lake import Lake, scratch_lake
 from vigilake.sources.tables import Snapshot, read_table, write_table
 from vigilake.sources.workspace import scratch_location
 from vigilake.streaming.feeds import WEEKLY_FEED
 from vigilake.surveillance.compaction import compact_bronze
-from vigilake.surveillance.envelopes import from_messages, publish_events, wrap_envelopes
-from vigilake.surveillance.fault_drill import with_faults
+from vigilake.surveillance.envelopes import from_messages, publish_events
 from vigilake.surveillance.gold import GRAIN, build_gold, period_facts
 from vigilake.surveillance.incremental import merge_into_silver, merged_events, refresh_gold
 from vigilake.surveillance.silver import build_silver, classify_files, rejected_files, silver_events
@@ -53,13 +52,6 @@ def published_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_messages(read_table(spark, outbox, "messages")).select(*ENVELOPE_TEXT_FIELDS, "payload.*")
 
 
-def fault_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all weekly records as messages with drill faults among them, and return what each one says."""
-    messages = with_faults(wrap_envelopes(read_extract(spark, data_dir, "weekly_counts")))
-    written = write_table(messages, scratch_location(spark, "outbox"), "messages")
-    return from_messages(written, "wave", "kind").select("wave", "kind", "event_id", "event_time", "payload.*")
-
-
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed Silver events of the archived Bronze files, one per event id."""
     return read_table(spark, _lake_with_silver(spark, data_dir).surveillance_silver, "events")
