@@ -127,6 +127,19 @@ def test_compacting_a_date_again_leaves_the_others_alone(spark, tmp_path):
     assert "ingestion_date=2025-02-17" in untouched
 
 
+def test_empty_and_hidden_files_of_a_real_folder_are_accounted_for(spark, tmp_path, lake):
+    folder = tmp_path / "bronze files" / "ingestion_date=2025-02-17"
+    folder.mkdir(parents=True)
+    contents = {"a b%20.json": json.dumps(envelope("a")), "_b.json": json.dumps(envelope("_b")), ".c.json": "{", "d.json": ""}
+    for name, content in contents.items():
+        (folder / name).write_text(content)
+    summary = build_silver(spark, str(folder.parent), lake.surveillance_silver)
+    assert summary == {"input_files": 4, "duplicates": 0, "rejected": 2, "silver_rows": 2}
+    compact_bronze(spark, f"{folder.parent}/ingestion_date={{2024,2025}}-0[1-3]-??/*.json", str(tmp_path / "packed"))
+    stored = rows_of(read_table(spark, str(tmp_path / "packed"), "files"), "file_path", "json_content")
+    assert stored == sorted((f"file:{folder}/{name}", content) for name, content in contents.items())
+
+
 def test_silver_reads_compacted_bronze(spark, tmp_path, lake):
     compact_bronze(spark, bronze_of(tmp_path, FILES), str(tmp_path / "packed"))
     compact_bronze(spark, bronze_of(tmp_path, FILES), str(tmp_path / "packed"))

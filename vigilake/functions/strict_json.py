@@ -20,12 +20,26 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A member's number that a parser would spell anew: one with a fraction or exponent, a very long one, or minus zero.
+_WHOLE = r"-?(?:0|[1-9]\d*+)"
+_RESPELLED = rf"(?:{_WHOLE}(?:\.\d++)?[eE][+-]?\d++|{_WHOLE}\.\d++|-?[1-9]\d{{18,}}+|-0)(?=\s*+[,}}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_RESPELLED = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+
+# Unicode noncharacters, which are set aside for a program's internal use.
+NUMBER_MARK = "\ufdd0\ufde1\ufdd5"
+
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` refers to it."""
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some writers put first in a file."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def json_value(text: Column | str) -> Column:
     """The text as a VARIANT, or null if it is not JSON. JSON's own `null` is a value."""
     seal = F.xxhash64(text)
@@ -50,12 +64,31 @@ def fitting_json(text: Column | str, schema: DataType) -> Column:
     return using(F.from_json(sealed, wrapper, _STRICT), unwrap)
 
 
-def read_json(text: Column | str, schema: DataType) -> Column:
+def quote_numbers(text: Column | str, mark: str = "") -> Column:
+    """JSON text in which the members' numbers that a parser would respell are strings, each after the `mark`.
+
+    A quick search rules out most documents; only the others are walked, skipping their strings.
+    """
+    walked = F.regexp_replace(text, _UP_TO_RESPELLED, f'$1"{mark}$2"')
+    return F.when(F.rlike(text, F.lit(rf":\s*+{_RESPELLED}")), walked).otherwise(F.concat(text))
+
+
+def unquote_numbers(text: Column | str) -> Column:
+    """JSON text with the numbers that were quoted after NUMBER_MARK as numbers again, spelled as at first."""
+    return F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
+def read_json(text: Column | str, schema: DataType, number_mark: str | None = "") -> Column:
     """The text as a value of the declared schema, or null if it is not JSON of that kind.
 
-    A member or element of the wrong kind becomes null on its own, and a number counts as text where
-    text is declared. Documents that fit the schema are parsed once; only the others are parsed again.
+    A member or element of the wrong kind becomes null on its own. Documents that fit the schema are parsed
+    once; only the others are parsed again.
+
+    Where text is declared, a number gives its text as written, for which it is first quoted. A schema with
+    VARIANTs passes NUMBER_MARK to find those numbers again, or None to leave all numbers as they are.
     """
+    if number_mark is not None:
+        text = quote_numbers(text, number_mark)
     return F.coalesce(fitting_json(text, schema), F.try_variant_get(json_value(text), "$", schema.simpleString()))
 
 

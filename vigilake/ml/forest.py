@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROWS_PER_WALK = 64
-
-
-def send_with_tasks(module_name: str) -> None:
-    """Have a module's functions travel inside the tasks, so executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
+from vigilake.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+ROWS_PER_WALK = 64
+
 
 def one_hot(inputs: np.ndarray, feature_sources: np.ndarray) -> np.ndarray:
     """Rows of `inputs` as rows of model features. Rows travel in the short form and are widened only here."""

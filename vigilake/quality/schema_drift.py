@@ -56,7 +56,8 @@ def report_members(pages: DataFrame) -> DataFrame:
 
     A report's members are made distinct within its row, so counting reports needs no shuffle of its own.
     """
-    reports = open_pages(pages, VariantType()).select("fetched_at", F.explode("results").alias("report"))
+    opened = open_pages(pages, VariantType(), number_mark=None)
+    reports = opened.select("fetched_at", F.explode("results").alias("report"))
     paths = {"report": "$", **{name: f"$.{name}" for name in ("primarysource", "sender", "patient")}}
     parts = {scope: F.array(_object_at("report", path)) for scope, path in paths.items()}
     parts |= {scope: _objects_at("report", f"$.patient.{scope}") for scope in ("reaction", "drug")}

@@ -8,6 +8,7 @@ from pyspark.sql.types import VariantType
 
 from vigilake.errors import EmptyInput
 from vigilake.functions.parsing import or_empty
+from vigilake.functions.strict_json import NUMBER_MARK, unquote_numbers
 from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_last
 from vigilake.operators.guards import require_unique, verify_written
@@ -46,7 +47,7 @@ FETCH_ORDER = ("fetched_at", "page_id", "position")
 
 
 def _list_json(value: Column) -> Column:
-    return F.when(value.isNull() | F.is_variant_null(value), "[]").otherwise(F.to_json(value))
+    return F.when(value.isNull() | F.is_variant_null(value), "[]").otherwise(unquote_numbers(F.to_json(value)))
 
 
 def fetched_reports(pages: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def fetched_reports(pages: DataFrame) -> DataFrame:
     holds its content as `damaged_page`.
     """
     readable = F.col("results").isNotNull()
-    opened = open_pages(pages, REPORT).select(
+    opened = open_pages(pages, REPORT, NUMBER_MARK).select(
         "page_id",
         "fetched_at",
         readable.alias("readable"),
@@ -64,7 +65,8 @@ def fetched_reports(pages: DataFrame) -> DataFrame:
         "results",
     )
     reports = opened.select("*", F.posexplode_outer("results").alias("position", "report")).drop("results")
-    columns = {name: or_empty(f"report.{NESTED_FIELDS.get(name, name)}") for name in REPORT_FIELDS}
+    paths = {name: f"report.{NESTED_FIELDS.get(name, name)}" for name in REPORT_FIELDS}
+    columns = {name: F.replace(or_empty(path), F.lit(NUMBER_MARK)) for name, path in paths.items()}
     columns["reactions_json"] = _list_json(F.col("report.patient.reaction"))
     columns["drugs_json"] = _list_json(F.col("report.patient.drug"))
     return reports.withColumns(columns).drop("report")

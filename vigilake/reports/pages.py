@@ -8,16 +8,24 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from vigilake.functions.clock import utc_date
 from vigilake.functions.measures import or_zero
-from vigilake.functions.strict_json import fitting_json, read_json
+from vigilake.functions.parsing import read_number
+from vigilake.functions.strict_json import (
+    NUMBER_MARK,
+    fitting_json,
+    quote_numbers,
+    read_json,
+    unquote_numbers,
+    without_byte_order_mark,
+)
 from vigilake.jobs import Summary, job
 from vigilake.operators.shaping import with_evaluated
 from vigilake.schemas import REPORT_PAGES, text_schema
 from vigilake.sources.extracts import read_parquet, spread
-from vigilake.sources.json_files import holds_parquet, scan_json_files
+from vigilake.sources.file_listing import read_whole_files
+from vigilake.sources.json_files import holds_parquet
 from vigilake.sources.tables import Layout, commit
 
 RAW_LAYOUT = Layout(folders=["fetch_date"], order=["run_id", "page_id"])
-BYTE_ORDER_MARK = "\ufeff"
 
 # Within one JSON document, a line that ends an object is never followed by one that opens another.
 _BETWEEN_RESPONSES = r"(?<=\})[ \t\r]*\n\s*(?=\{)"
@@ -31,11 +39,12 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     """
     if holds_parquet(spark, location):
         return spread(read_parquet(spark, location, REPORT_PAGES), location)
-    content = _without_mark(F.col("value"))
-    in_array = F.when(content.startswith("["), fitting_json(content, ArrayType(StringType())))
-    responses = scan_json_files(spark, location).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    content = without_byte_order_mark(F.col("content"))
+    elements = fitting_json(quote_numbers(content, NUMBER_MARK), ArrayType(StringType()))
+    in_array = F.when(content.startswith("["), F.transform(elements, unquote_numbers))
+    responses = read_whole_files(spark, location, ".json").select(
+        "file_path",
+        F.col("modified_at").alias("fetched_at"),
         F.posexplode(F.coalesce(in_array, F.split(content, _BETWEEN_RESPONSES))).alias("place", "page_json"),
     )
     paging = F.from_json("page_json", "meta struct<results: struct<skip: int, limit: int>>")
@@ -49,19 +58,18 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def open_pages(pages: DataFrame, report_schema: DataType) -> DataFrame:
+def open_pages(pages: DataFrame, report_schema: DataType, number_mark: str | None = "") -> DataFrame:
     """Add `results`, the page's reports in the given schema, and the `declared_total` of its run.
 
     Both are null for a page that is not readable, that is, no JSON object with a `results` array.
+    `number_mark` is that of `read_json`.
     """
     meta = StructType().add("results", text_schema(["total"]))
     schema = StructType().add("meta", meta).add("results", ArrayType(report_schema))
-    opened = with_evaluated(pages, _page=read_json(_without_mark(F.col("page_json")), schema))
-    whole_total = F.regexp_extract("_page.meta.results.total", r"\A(-?\d+)(\.0*)?\z", 1).try_cast("bigint")
+    opened = with_evaluated(pages, _page=read_json(without_byte_order_mark(F.col("page_json")), schema, number_mark))
+    stated = "_page.meta.results.total"
+    exact = F.when(read_number(stated).isNotNull(), F.col(stated).try_cast("decimal(38, 19)"))
+    whole_total = F.when(exact % 1 == 0, exact.try_cast("bigint"))
     results = F.col("_page.results")
     columns = {"results": results, "declared_total": F.when(results.isNotNull(), whole_total)}
     return opened.withColumns(columns).drop("_page")

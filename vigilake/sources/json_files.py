@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilake.schemas import JSON_FILES
 from vigilake.sources.extracts import read_parquet, spread
+from vigilake.sources.file_listing import read_whole_files
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.tables import Snapshot
 
@@ -18,13 +19,8 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     return location.endswith(".parquet") or path.first_suffix((".parquet", ".json", ".csv")) == ".parquet"
 
 
-def scan_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per `.json` file in a folder tree, with its whole content as `value`. Spark skips empty files."""
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-
-
 def read_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """Every `.json` file below a location, read whole. Half-written `.json.tmp` files are left out.
+    """Every `.json` file below a location, read whole, empty ones too. Half-written `.json.tmp` files are left out.
 
     The location is a folder tree, a wildcard path, or a Parquet table into which such files were packed.
     """
@@ -33,7 +29,7 @@ def read_json_files(spark: SparkSession, location: str) -> DataFrame:
         return compacted.read("files").select(*JSON_FILES.names)
     if holds_parquet(spark, location):
         return spread(read_parquet(spark, location, JSON_FILES).where("endswith(file_path, '.json')"), location)
-    return scan_json_files(spark, location).select("_metadata.file_path", F.col("value").alias("json_content"))
+    return read_whole_files(spark, location, ".json").select("file_path", F.col("content").alias("json_content"))
 
 
 def folder_date(file_path: str) -> Column:
