@@ -20,6 +20,7 @@ from tests.builders import (
     weekly_record,
     write_parquet,
 )
+from tests.fault_drill import with_faults
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
 from vigilake.errors import CheckFailed
 from vigilake.plans.duckdb_sql import STREAMED_FACTS
@@ -40,7 +41,6 @@ from vigilake.streaming.logs import FolderLog, KafkaLog, from_kafka, open_log
 from vigilake.streaming.monitors import monitor_quarantine, summarise_care_events
 from vigilake.streaming.page_loader import load_pages
 from vigilake.surveillance.envelopes import wrap_envelopes
-from vigilake.surveillance.fault_drill import with_faults
 
 # Made-up messages, most of them damaged on purpose, with the reason that each must get.
 REASONS = [
@@ -182,6 +182,25 @@ def test_groups_start_where_told_and_then_follow_their_progress(spark, tmp_path)
         Consumer(spark, source.log, WEEKLY_FEED, str(tmp_path), start="middle")
 
 
+def test_latest_start_takes_new_messages_whatever_their_stamp_or_partition(spark, tmp_path):
+    source = GrowingLog(tmp_path)
+    source.add(message(5, envelope("a"), partition=0, minute=9), message(2**40, envelope("b"), partition=1, minute=9))
+    consumer = Consumer(spark, source.log, WEEKLY_FEED, str(tmp_path), start="latest")
+    consumer.run()
+    source.add(message(6, envelope("tied"), 0, 9), message(7, envelope("early"), 0, 1), message(1, envelope("new"), 2, 1))
+    consumer.run()
+    assert rows_of(consumer.layers.outcomes(), "event_id") == [("early",), ("new",), ("tied",)]
+
+
+def test_a_stored_log_is_sliced_evenly_despite_ties_and_a_stray_stamp(spark, tmp_path):
+    stray = message(0, "") | {"enqueued_at": datetime(1970, 1, 1, tzinfo=timezone.utc)}
+    write_parquet(tmp_path / "event_log.parquet", [*(message(n, "", minute=0) for n in range(1, 900)), stray], EVENT_LOG)
+    backlog, delivered = queries.backlog_of(spark, str(tmp_path), WEEKLY_FEED, min_slices=3), []
+    backlog.drain(lambda: delivered.append(rows_of(spark.read.parquet(f"{backlog.location}/*"), "log_offset")))
+    assert [len(offsets) for offsets in delivered] == pytest.approx([300, 600, 900], abs=50)
+    assert all(max(offsets) == (len(offsets) - 1,) for offsets in delivered)
+
+
 def test_drill_faults_show_in_the_counters(spark, tmp_path):
     records = frame(spark, (weekly_record(week) for week in range(60)), WEEKLY_COUNTS)
     sends = sorted(rows_of(with_faults(wrap_envelopes(records), 0.15), "wave", "event_time", "kind", "msg_value"))

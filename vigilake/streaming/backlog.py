@@ -1,8 +1,7 @@
 """Feeding a stored table to a streaming job in arrival order.
 
-The files of a table are in no particular order, so a stream may only take all of them as one batch. That is
-done in place when the table is of a size for it. A larger table is cut into consecutive spans of arrival
-time, which are put into a log folder one after the other.
+The files of a table are in no particular order, so a stream cannot take them a few at a time. The table is cut at
+quantiles of its arrival order into slices of about equal size, which are put into a log folder one after the other.
 """
 
 from __future__ import annotations
@@ -25,33 +24,23 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 class Backlog:
     """A log `location`, and the slices of stored rows that have yet to appear there."""
 
-    def __init__(self, location: str, slices: Sequence[StoragePath] = ()) -> None:
-        self.location = location
-        self._waiting = list(enumerate(slices))
+    def __init__(self, rows: DataFrame, slice_number: Column, count: int) -> None:
+        """Hold the rows back in slices numbered from 0 to `count - 1`."""
+        folder = StoragePath(rows.sparkSession, scratch_location(rows.sparkSession, "backlog"))
+        log, staged = folder / "log", folder / "staged"
+        log.make_folder()
+        rows.withColumn("slice", slice_number).write.partitionBy("slice").parquet(staged.location)
+        self.location = log.location
+        self._waiting = [(number, staged / f"slice={number}") for number in range(count)]
 
     @classmethod
     def of_table(
-        cls, spark: SparkSession, location: str, schema: StructType, arrival: str, min_slices: int = 1
+        cls, spark: SparkSession, location: str, schema: StructType, order: Sequence[str], min_slices: int = 1
     ) -> Backlog:
-        """The table in equal spans of its `arrival` column: as many as its size calls for, or `min_slices`."""
-        rows = read_parquet(spark, location, schema)
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        count = max(min_slices, math.ceil(StoragePath(spark, location).size() / batch_bytes))
-        if count == 1:
-            return cls(location)
-        micros = F.unix_micros(arrival)
-        first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
-        return cls.sliced(rows, F.floor((micros - first) / (last - first + 1) * count), count)
-
-    @classmethod
-    def sliced(cls, rows: DataFrame, slice_number: Column, count: int) -> Backlog:
-        """The rows in slices numbered from 0 to `count - 1`."""
-        folder = StoragePath(rows.sparkSession, scratch_location(rows.sparkSession, "backlog"))
-        log, staged = folder / "log", folder / "staged"
-        log.make_folder()
-        numbered = rows.withColumn("slice", slice_number).hint("rebalance", "slice")
-        numbered.write.partitionBy("slice").parquet(staged.location)
-        return cls(log.location, [staged / f"slice={number}" for number in range(count)])
+        """The table in slices along `order`: as many as its size calls for, and at least `min_slices`."""
+        rows, cores = read_parquet(spark, location, schema), spark.sparkContext.defaultParallelism
+        count = max(min_slices, math.ceil(StoragePath(spark, location).size() / (BATCH_BYTES_PER_CORE * cores)))
+        return cls(rows.repartitionByRange(count * cores, *order), F.floor(F.spark_partition_id() / cores), count)
 
     def deliver(self) -> None:
         """Let the next slice appear in the log, all its files at once."""
@@ -61,8 +50,6 @@ class Backlog:
 
     def drain(self, consume: Callable[[], None]) -> None:
         """Have `consume` work through all that is left, one slice at a time."""
-        if not self._waiting:
-            consume()
         while self._waiting:
             self.deliver()
             consume()

@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.schemas import EVENT_LOG, LOG_POSITION
+from vigilake.schemas import EVENT_LOG
 from vigilake.sources.extracts import spread
 from vigilake.sources.storage import StoragePath
 from vigilake.streaming.feeds import Feed
@@ -48,16 +48,24 @@ class FolderLog:
 
     def stream(self, spark: SparkSession, feed: Feed, start: str, progress: str) -> DataFrame:
         messages = stream_parquet(spark, self.location, feed.schema, self.files_per_batch)
-        place = F.array(F.unix_micros(feed.arrival), *LOG_POSITION)
         saved = StoragePath(spark, f"{progress}/start.json")
         if not saved.exists():
-            stored = spark.read.schema(feed.schema).parquet(self.location, recursiveFileLookup=True)
-            saved.create_json({"after": stored.agg(F.max(place)).first()[0] if start == "latest" else None})
-        after = saved.read_json()["after"]
-        if after is None:
+            saved.create_json(self._ends(spark, feed) if start == "latest" else [])
+        ends = saved.read_json()
+        if not ends:
             return messages
-        # The first condition is implied by the second, but lets Parquet skip the older row groups.
-        return messages.where((F.col(feed.arrival) >= F.timestamp_micros(F.lit(after[0]))) & (place > F.lit(after)))
+        partitions, offsets, arrivals = (F.lit(list(values)) for values in zip(*ends))
+        offset, arrival = (F.map_from_arrays(partitions, last)[F.col("log_partition")] for last in (offsets, arrivals))
+        return messages.where(offset.isNull() | (F.col("log_offset") > offset) | (_place(feed) > arrival))
+
+    def _ends(self, spark: SparkSession, feed: Feed) -> list[Row]:
+        """Each partition of the log with its greatest offset and the place of its last arrival."""
+        stored = spark.read.schema(feed.schema).parquet(self.location, recursiveFileLookup=True)
+        return stored.groupBy("log_partition").agg(F.max("log_offset"), F.max(_place(feed))).collect()
+
+
+def _place(feed: Feed) -> Column:
+    return F.array(F.unix_micros(feed.arrival), "log_offset")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

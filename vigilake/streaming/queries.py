@@ -27,7 +27,8 @@ OUTCOME_COLUMNS = (*LOG_POSITION, "outcome", "reason", "event_id")
 
 def backlog_of(spark: SparkSession, data_dir: str, feed: Feed, min_slices: int = 1) -> Backlog:
     """The stored log of a feed, ready to be streamed in arrival order."""
-    return Backlog.of_table(spark, extract_location(data_dir, feed.name), feed.schema, feed.arrival, min_slices)
+    order = (feed.arrival, *LOG_POSITION)
+    return Backlog.of_table(spark, extract_location(data_dir, feed.name), feed.schema, order, min_slices)
 
 
 def _consumed(spark: SparkSession, data_dir: str, feed: Feed) -> Consumer:
@@ -69,9 +70,9 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a consumer group that joins at the end of the log just before its last day."""
-    log = read_extract(spark, data_dir, "event_log")
+    log = read_documents(spark, data_dir, "event_log")
     last_day = log.agg(utc_date(F.max("enqueued_at"))).scalar()
-    backlog = Backlog.sliced(log, (utc_date("enqueued_at") == last_day).cast("int"), 2)
+    backlog = Backlog(log, (utc_date("enqueued_at") == last_day).cast("int"), 2)
     landing = scratch_location(spark, "landing")
     consumer = Consumer(spark, FolderLog(backlog.location), WEEKLY_FEED, landing, group="newcomer", start="latest")
     backlog.drain(consumer.run)
@@ -138,7 +139,8 @@ def care_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the report pages as a stream, and return the ledger of what each day brought."""
-    backlog = Backlog.of_table(spark, extract_location(data_dir, "report_pages"), REPORT_PAGES, "fetched_at")
+    pages = extract_location(data_dir, "report_pages")
+    backlog = Backlog.of_table(spark, pages, REPORT_PAGES, ["fetched_at", "page_id"])
     archive, output = extract_location(data_dir, "report_archive"), scratch_location(spark, "pages")
     backlog.drain(lambda: load_pages(spark, backlog.location, archive, output))
     return read_table(spark, output, "ledger")
