@@ -39,10 +39,18 @@ def test_pooled_model_learns_growth_that_states_of_all_sizes_share(spark):
 
 def test_pooled_model_without_history_repeats_the_level_and_gives_no_range(spark):
     forecast = pooled_forecast(weekly(spark, {"ZA": {0: 12}, "corrected": {0: -5}}))
-    assert_rows(forecast.select(*RANGE), [(None, None, 12.0, None, None)] * 4)
+    assert_rows(forecast.select(*RANGE), [(None, None, 12.0, None, None), (None, None, 0.0, None, None)] * 4)
     assert pooled_forecast(weekly(spark, {})).count() == 0
 
 
+def test_pooled_model_learns_from_few_examples_and_starts_after_a_correction(spark):
+    series = {"rising": {week: 1000 * 1.2**week for week in range(16)}, "corrected": {0: 50, 1: 50, 2: -400}}
+    forecast = pooled_forecast(weekly(spark, series)).where("horizon = 1")
+    corrected, rising = rows_of(forecast, "state", "forecast_end_date", "forecast_cases")
+    assert corrected[1] == week_end(3) and 20 < corrected[2] < 90
+    assert rising[2] == pytest.approx(1000 * 1.2**16, rel=0.1)
+
+
 def test_pooled_ranges_are_ordered(spark, data_dir):
     ranges = rows_of(queries.case_forecast(spark, data_dir), *RANGE)
     assert ranges and all([0, *values] == sorted([0, *values]) for values in ranges)

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +19,15 @@ from vigilake.sources.workspace import materialize
 
 HISTORY_WEEKS = 8
 TERMS = HISTORY_WEEKS + 1
-RIDGE = 1e-3
-MIN_TRAINING_EXAMPLES = 100
+RIDGE = 1.0
+REWEIGHTINGS = 3
 CALIBRATION_SHARE = 0.25
 BACKTEST_SHARE = 0.1
 
-# On the log scale: a move beyond these is a reporting artefact, such as a backlog, and no trend to learn from.
-MAX_WEEKLY_MOVE = 0.5
-MAX_OUTCOME = 2.0
+# On the log scale: moves and errors well beyond these are mostly reporting artefacts, such as a backlog. They are
+# damped smoothly, so every week counts and none dominates.
+USUAL_WEEKLY_MOVE = 0.7
+USUAL_ERROR = 0.7
 
 # Squared relative noise of a large state. A small state has counting noise on top of it.
 RELATIVE_VARIANCE = 0.1
@@ -36,13 +36,17 @@ RELATIVE_VARIANCE = 0.1
 BOUNDS = {"lower_95": 0.025, "lower_80": 0.1, "upper_80": 0.9, "upper_95": 0.975}
 
 
+def _signed_log(cases: str) -> Column:
+    return F.signum(cases) * F.log1p(F.abs(cases))
+
+
 def forecast_examples(weekly: DataFrame) -> DataFrame:
     """One row per reported week and horizon: the `history` up to that week and, if known, the `outcome`.
 
-    The level is the median of the last three weeks, so one spike does not move it. A week that is missing,
-    or is a negative correction, takes the value of the week after it.
+    The level is the median of the last three weeks, so one spike or negative correction does not move it. A week
+    that is missing takes the value of the week after it.
     """
-    reported = weekly.where("new_cases >= 0").withColumn("logged", F.log1p("new_cases"))
+    reported = weekly.withColumn("logged", _signed_log("new_cases"))
     lags = [f"lag_{weeks}" for weeks in range(HISTORY_WEEKS)]
     origins = reported.select(
         "state",
@@ -54,8 +58,8 @@ def forecast_examples(weekly: DataFrame) -> DataFrame:
     )
     filled = origins.withColumns({name: F.coalesce(*lags[weeks::-1]) for weeks, name in enumerate(lags)})
     level = F.sort_array(F.array(*lags[:3]))[1]
-    limits = (MAX_WEEKLY_MOVE * weeks for weeks in range(1, HISTORY_WEEKS + 1))
-    moves = (F.expr(f"greatest(least({name} - level, {limit}D), -{limit}D)") for name, limit in zip(lags, limits))
+    scales = (USUAL_WEEKLY_MOVE * weeks for weeks in range(1, HISTORY_WEEKS + 1))
+    moves = (scale * F.tanh((F.col(name) - F.col("level")) / scale) for name, scale in zip(lags, scales))
     described = filled.withColumn("level", level).withColumn("history", F.array(F.lit(1.0), *moves))
     ahead = materialize(described.drop(*lags)).select("*", F.posexplode("later_cases").alias("step", "actual_cases"))
     horizon = F.get(F.lit(HORIZONS), "step")
@@ -63,7 +67,7 @@ def forecast_examples(weekly: DataFrame) -> DataFrame:
         {
             "horizon": horizon,
             "forecast_end_date": F.date_add("end_date", 7 * horizon),
-            "outcome": F.log1p("actual_cases") - F.col("level"),
+            "outcome": _signed_log("actual_cases") - F.col("level"),
         }
     )
 
@@ -80,21 +84,29 @@ def _divide_in_time(examples: DataFrame, later_share: float) -> tuple[DataFrame,
 
 
 def _fit_weights(examples: DataFrame) -> list[list[float]]:
-    """The weights of the history for each horizon. With too few examples they are 0: the level persists."""
-    usable = examples.where(F.abs("outcome") < MAX_OUTCOME)
-    if usable.limit(MIN_TRAINING_EXAMPLES).count() < MIN_TRAINING_EXAMPLES:
-        return [[0.0] * TERMS for _ in HORIZONS]
-    blocks = (F.expr(f"IF(horizon = {weeks}, history, array_repeat(0D, {TERMS}))") for weeks in HORIZONS)
-    learner = LinearRegression(labelCol="outcome", fitIntercept=False, regParam=RIDGE, solver="normal")
-    model = learner.fit(usable.select("outcome", array_to_vector(F.concat(*blocks)).alias("features")))
-    return model.coefficients.toArray().reshape(len(HORIZONS), TERMS).tolist()
+    """The weights of the history for each horizon: ridge regression with a Cauchy loss, by reweighting.
+
+    Each pass collects only the normal equations. Few examples leave the weights near 0, where the level persists.
+    """
+    weights = np.zeros((len(HORIZONS), TERMS))
+    trusted = F.col("move") / (1 + (F.col("error") / USUAL_ERROR) ** 2)
+    factors = [*(F.col("history")[term] for term in range(TERMS)), F.col("outcome")]
+    for _ in range(REWEIGHTINGS):
+        terms = _with_estimate(examples, weights.tolist()).select("*", F.posexplode("history").alias("term", "move"))
+        products = terms.groupBy("step", "term").agg(*(F.sum(trusted * factor) for factor in factors))
+        equations = np.zeros((len(HORIZONS), TERMS, TERMS + 1))
+        for step, term, *sums in products.collect():
+            equations[step, term] = sums
+        weights = np.linalg.solve(equations[..., :TERMS] + RIDGE * np.eye(TERMS), equations[..., TERMS:])[..., 0]
+    return weights.tolist()
 
 
 def _with_estimate(examples: DataFrame, weights: list[list[float]]) -> DataFrame:
-    """Add the `estimate` of the cases on the log scale, and the `noise` by which its error is scaled."""
+    """Add the `estimate` of the cases on the log scale, its `error` if known, and the `noise` that scales that."""
     terms = F.zip_with("history", F.get(F.lit(weights), "step"), lambda move, weight: move * weight)
     estimated = examples.withColumn("estimate", F.aggregate(terms, F.col("level"), lambda total, term: total + term))
-    return estimated.withColumn("noise", F.sqrt(RELATIVE_VARIANCE + F.exp(-F.col("estimate"))))
+    noise = F.sqrt(RELATIVE_VARIANCE + F.exp(-F.abs("estimate")))
+    return estimated.withColumns({"noise": noise, "error": F.expr("level + outcome - estimate")})
 
 
 @dataclass(frozen=True)
@@ -109,7 +121,7 @@ class CaseForecaster:
         """Learn the weights from the earlier examples and the errors from the later ones."""
         training, calibration = _divide_in_time(examples, CALIBRATION_SHARE)
         weights = _fit_weights(training)
-        quantiles = F.percentile_approx(F.expr("(log1p(actual_cases) - estimate) / noise"), list(BOUNDS.values()))
+        quantiles = F.percentile_approx(F.col("error") / F.col("noise"), list(BOUNDS.values()))
         per_horizon = dict(_with_estimate(calibration, weights).groupBy("horizon").agg(quantiles).collect())
         return cls(weights, [per_horizon.get(weeks) for weeks in HORIZONS])
 
