@@ -97,3 +97,11 @@ def test_guards_say_what_is_wrong(spark):
         require_unique(rows.limit(0), "id", "Input")
     with pytest.raises(CheckFailed, match="expected 4, found 5"):
         verify_written(rows, ["id"], 4, "Output")
+
+
+def test_ranks_of_a_column_that_is_mostly_null_or_tied(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 2 THEN id * 9 WHEN id < 1000 THEN 5 END AS value")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = with_ranks(rows, [], {"rank": "value"})
+        assert_rows(ranked.groupBy("value", "rank").count(), [(9, 1, 1), (5, 2, 998), (0, 1000, 1), (None, None, 2000)])
+        assert max(count for _, count in ranked.groupBy(F.spark_partition_id()).count().collect()) < 700

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.measures import percent
 from vigilake.operators.ordered import top_per_group, with_ranks
-from vigilake.sources.workspace import materialize
 
 TREND_WEEKS = 8
 HORIZONS = [1, 2, 3, 4]
@@ -24,7 +23,7 @@ def acceleration(weekly: DataFrame) -> DataFrame:
     previous = weeks_away("new_cases", -1)
     growth = F.col("new_cases") - previous
     grown = weekly.withColumns({"growth": growth, "growth_pct": percent(growth, previous)})
-    accelerated = materialize(grown.withColumn("acceleration", F.col("growth") - weeks_away("growth", -1)))
+    accelerated = grown.withColumn("acceleration", F.col("growth") - weeks_away("growth", -1))
     return with_ranks(accelerated, ["end_date"], {"acceleration_rank": "acceleration"})
 
 

@@ -15,6 +15,8 @@ from vigilake.functions.measures import or_zero
 from vigilake.operators.shaping import attach, union_all
 from vigilake.sources.workspace import materialize
 
+RANK_SALTS = 256
+
 
 def with_preceding(
     rows: DataFrame,
@@ -57,14 +59,17 @@ def with_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) ->
     """Add ranks: 1 plus the number of rows in the group with a greater value, null where the value is null.
 
     `ranks` maps a new column to the column that it ranks. Ties are counted up first, so a value that most
-    rows share is ranked once.
+    rows share is ranked once. Its rank is copied for each salt that its rows have, which deals them, and the
+    nulls, over many tasks of the join.
     """
-    ranked = rows
+    ranked = salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(RANK_SALTS))))
     for name, value in ranks.items():
-        ties = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_ties"))
+        known = salted.where(F.col(value).isNotNull()).groupBy(*by, value)
+        ties = known.agg(F.count("*").alias("_ties"), F.collect_set("_salt").alias("_salts"))
         above = with_preceding(ties, by, [F.desc(value)], sums={"_above": "_ties"})
-        ranked = attach(ranked, above.select(*by, value, (F.col("_above") + 1).alias(name)), [*by, value])
-    return ranked
+        copies = above.select(*by, value, F.explode("_salts").alias("_salt"), (F.col("_above") + 1).alias(name))
+        ranked = attach(ranked, copies, [*by, value, "_salt"])
+    return ranked.drop("_salt")
 
 
 def top_per_group(

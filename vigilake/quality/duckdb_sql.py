@@ -277,11 +277,12 @@ FROM cells GROUP BY 1, 2
 """
 
 REFILED_CASES = f"""
-SELECT min(safetyreportid) AS first_id, max(safetyreportid) AS last_id, count(*) AS reports,
+SELECT min(safetyreportid) OVER same_case AS case_id, safetyreportid, count(*) OVER same_case AS reports,
     receivedate, reportercountry
 FROM ({BRONZE_AS_TEXT}) WHERE receivedate <> '' AND (reactions_json LIKE '%{{%' OR drugs_json LIKE '%{{%')
-GROUP BY receivedate, reportercountry, patientonsetage, patientonsetageunit, patientsex, reactions_json, drugs_json
-HAVING reports > 1
+WINDOW same_case AS (PARTITION BY
+    receivedate, reportercountry, patientonsetage, patientonsetageunit, patientsex, reactions_json, drugs_json)
+QUALIFY reports > 1
 """
 
 EXACT_VARIETY = f"""

@@ -15,7 +15,7 @@ from vigilake.operators.shaping import union_all
 from vigilake.reports.bronze import read_bronze
 from vigilake.reports.gold import reporter_country
 from vigilake.schemas import REPORT_FIELDS, REPORT_ID, text_schema
-from vigilake.sources.workspace import literal_table
+from vigilake.sources.workspace import literal_table, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,17 +72,18 @@ def value_distribution(bronze: DataFrame) -> DataFrame:
 
 
 def refiled_cases(bronze: DataFrame) -> DataFrame:
-    """Cases that seem to be filed under several ids, and so would count more than once in every measure.
+    """Each report of a case that seems to be filed under several ids, and so counts more than once in every measure.
 
     Reports are one case if they agree in the day of receipt, the country, the patient and both whole lists.
-    A report without a day of receipt or without any listed item says too little to be matched. Only a digest
-    of the case is shuffled.
+    A report without a day of receipt or without any listed item says too little to be matched. A case goes by the
+    least of its ids, `case_id`. Only a digest of the case is shuffled.
     """
     described = bronze.fillna("").where("receivedate != '' AND contains(reactions_json || drugs_json, '{')")
-    cases = described.groupBy(F.sha2(F.to_json(F.array(*CASE_FIELDS)), 256), "receivedate", "reportercountry").agg(
-        F.min(REPORT_ID).alias("first_id"), F.max(REPORT_ID).alias("last_id"), F.count("*").alias("reports")
-    )
-    return cases.where("reports > 1").select("first_id", "last_id", "reports", "receivedate", "reportercountry")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CASE_FIELDS)), 256)).alias("digest")
+    reports = materialize(described.select(digest, REPORT_ID, "receivedate", "reportercountry"))
+    cases = reports.groupBy("digest").agg(F.min(REPORT_ID).alias("case_id"), F.count("*").alias("reports"))
+    refiled = reports.join(cases.where("reports > 1"), "digest")
+    return refiled.select("case_id", REPORT_ID, "reports", "receivedate", "reportercountry")
 
 
 def link_integrity(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,6 @@ from vigilake.functions.clock import year_text
 from vigilake.functions.measures import or_zero, percent, total
 from vigilake.operators.ordered import with_ranks
 from vigilake.serving.slicer import EVERYTHING, Slicer, with_date_ranges
-from vigilake.sources.workspace import materialize
 
 NEW_COUNTS = ("new_cases", "new_deaths")
 TOTALS = ("total_cases", "total_deaths")
@@ -73,6 +72,6 @@ def trend(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
 def state_comparison(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
     """Each state's counts and latest totals, ranked by cases and by deaths."""
     chosen = slicer.by_date(slicer.by_region(facts, "state"), "end_date")
-    states = materialize(chosen.groupBy("state").agg(F.count("*").alias("periods"), *_state_measures()))
+    states = chosen.groupBy("state").agg(F.count("*").alias("periods"), *_state_measures())
     states = states.withColumn("death_case_ratio_pct", percent(F.col("total_deaths"), F.col("total_cases")))
     return with_ranks(states, [], {"case_rank": "total_cases", "death_rank": "total_deaths"})
