@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -56,6 +58,19 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def unreadable(folder: str, pattern: str) -> Iterator[None]:
+    """Spoil the matching files for the length of the block, to prove that a job neither reads nor replaces them."""
+    contents = {path: path.read_bytes() for path in Path(folder).glob(pattern)}
+    assert contents
+    for path in contents:
+        path.write_text("spoilt for the test")
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def log_loss(scored: Sequence[tuple[int, float]]) -> float:
     """The mean negative log probability of the true class, from pairs of class and probability of class 1."""
     return -sum(math.log(probability if actual else 1 - probability) for actual, probability in scored) / len(scored)

@@ -8,7 +8,9 @@ from vigilake.analytics import queries as analytics
 from vigilake.ml import queries as ml
 from vigilake.quality import queries as quality
 from vigilake.reports import queries as reports
+from vigilake.reports.silver import parse_once, parsed_reports, silver_tables
 from vigilake.serving import queries as serving
+from vigilake.sources.extracts import read_extract
 from vigilake.surveillance import queries as surveillance
 
 
@@ -39,6 +41,14 @@ def test_features_parse_each_list_once_without_a_shuffle(plan_of):
     assert "Exchange" not in operators(plan)
 
 
+def test_silver_reads_bronze_once_and_parses_each_list_once(plan_of):
+    plan = plan_of(lambda spark, data_dir: parse_once(read_extract(spark, data_dir, "report_archive")))
+    assert (plan.count("from_json"), operators(plan).count("Scan")) == (2, 1)
+    for table in ("events", "reactions", "damaged_drugs"):
+        plan = plan_of(lambda *source: silver_tables(parsed_reports(read_extract(*source, "report_archive")))[table])
+        assert "from_json" not in plan and "report_archive" not in plan
+
+
 def test_copies_of_an_event_are_combined_before_the_shuffle(plan_of):
     plan = plan_of(surveillance.archived_facts)
     assert plan.count("from_json") == 1

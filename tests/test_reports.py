@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.builders import bronze_report, drugs, frame, nested_report, page, reactions, write_parquet
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, sql_rows, unreadable
 from vigilake.errors import EmptyInput, MissingColumns, RejectedRows
 from vigilake.plans import daily_reports
+from vigilake.plans.stages import run_stages
 from vigilake.reports import queries
 from vigilake.reports.bronze import build_bronze
 from vigilake.reports.duckdb_sql import FETCHED_BRONZE
@@ -127,10 +128,10 @@ def test_upsert_replaces_children_and_gold_follows(spark, lake, stored_silver):
 def test_upsert_that_stops_midway_changes_no_table(spark, stored_silver, monkeypatch):
     before, upsert = contents(spark, stored_silver), Draft.upsert
 
-    def failing(draft, table, *arguments):
+    def failing(draft, table, *arguments, **named):
         if table == "drugs":
             raise OSError("lost the cluster")
-        upsert(draft, table, *arguments)
+        upsert(draft, table, *arguments, **named)
 
     monkeypatch.setattr(Draft, "upsert", failing)
     with pytest.raises(OSError):
@@ -159,3 +160,33 @@ def test_daily_load_resumes_and_then_takes_only_new_pages(spark, tmp_path, lake,
     assert daily_reports.load_reports(spark, inbox, lake.root)["report_raw"] == {"new_pages": 1}
     facts = read_table(spark, lake.report_gold, "facts")
     assert rows_of(facts, "reporter_country", "adverse_event_reports") == [("ZB", 2)]
+
+
+def test_a_second_daily_load_touches_only_its_months_and_equals_a_rebuild(spark, tmp_path, lake):
+    def report(number, month, **changes):
+        dates = {"receivedate": f"2024{month:02d}01", "transmissiondate": f"2024{month:02d}15"}
+        return nested_report(str(number), **dates | changes)
+
+    inbox, rebuilt = str(tmp_path / "inbox"), Lake(str(tmp_path / "rebuilt"))
+    first = [page(1, [report(month, month) for month in range(1, 10)], day=5)]
+    write_parquet(tmp_path / "inbox/first.parquet", first, REPORT_PAGES)
+    daily_reports.load_reports(spark, inbox, lake.root)
+    moved_undated_and_new = [report(1, 2, patient={}), report(2, 2, transmissiondate=""), report(10, 12)]
+    second = [page(2, moved_undated_and_new, day=6), page(3, [report(5, 5, serious="2")], day=1)]
+    write_parquet(tmp_path / "inbox/second.parquet", second, REPORT_PAGES)
+    with unreadable(lake.root, "**/month=2024-0[3-9]/part-*"):
+        assert run_stages(spark, daily_reports.report_load_stages(inbox, lake), lake.progress) == {
+            "report_raw": {"new_pages": 2},
+            "report_bronze": {"changed_reports": 3, "rejected": 0, "stored_reports": 10},
+            "report_silver": {"inserted": 1, "updated": 2},
+            "report_gold": {"inserted": 1, "updated": 0, "deleted": 1},
+        }
+    daily_reports.load_reports(spark, inbox, lake.root)
+
+    build_bronze(spark, inbox, rebuilt.report_bronze)
+    build_silver(spark, rebuilt.report_bronze, rebuilt.report_silver)
+    build_gold(spark, rebuilt.report_silver, rebuilt.report_gold)
+    assert contents(spark, lake.report_silver) == contents(spark, rebuilt.report_silver)
+    for layer, table in (("report_bronze", "reports"), ("report_gold", "facts")):
+        found, expected = (rows_of(read_table(spark, getattr(own, layer), table)) for own in (lake, rebuilt))
+        assert found == expected

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import nested_report, page
 from tests.support import assert_rows, rows_of
-from vigilake.errors import MissingInput
+from vigilake.errors import DataError, MissingInput
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import typed_schema
@@ -61,22 +61,41 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "rows").count() == 1
 
 
-def test_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+def test_upsert_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
     location, schema = str(tmp_path / "a folder"), "id int, day string, value string"
+    stored = [(1, "mon", "old"), (2, "mon", "old"), (3, "tue", "old"), (4, None, "old"), (5, "fri", "old")]
     with commit(spark, location) as draft:
-        stored = [(1, "mon", "old"), (2, "mon", "old"), (3, "tue", "old"), (4, None, "old")]
-        draft.append("rows", spark.createDataFrame(stored, schema), Layout(["day"]))
-    before = set(draft.read("rows").inputFiles())
+        draft.replace("rows", spark.createDataFrame(stored, schema).coalesce(1), by="day")
+    before, expected = set(draft.read("rows").inputFiles()), [stored[0], (2, "wed", "new"), *stored[2:4]]
     with commit(spark, location) as draft:
-        incoming = spark.createDataFrame([(2, "wed", "new")], schema)
-        draft.upsert("rows", incoming, incoming.select("id"), Layout(["day"]))
-
-    assert_rows(draft.read("rows"), [stored[0], (2, "wed", "new"), *stored[2:]])
+        incoming, keys = spark.createDataFrame([(2, "wed", "new")], schema), spark.range(2, 6, 3)
+        draft.upsert("rows", incoming, keys, {"mon", "wed", "fri"}, Layout(["day"]))
+        assert_rows(draft.read_folders("rows"), expected)
+    assert_rows(spark.read.parquet(f"{location}/rows").select("id", "day", "value"), expected)
     assert len(before & set(draft.read("rows").inputFiles())) == 2
-    gained, lost = Snapshot(spark, location).changes("rows", since=1)
-    assert_rows(gained, [stored[0], (2, "wed", "new")])
-    assert_rows(lost, stored[:2])
-    assert_rows(Snapshot(spark, location, version=1).read("rows"), stored)
+
+
+def test_a_plain_reader_sees_each_row_once_after_a_rerun(spark, tmp_path):
+    for _ in range(2):
+        publish(spark, str(tmp_path), {"rows": spark.range(3)})
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "id") == [(0,), (1,), (2,)]
+    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == {"rows", "_superseded"}
+
+
+@pytest.mark.parametrize("moves_made", range(7))
+def test_a_job_that_dies_between_any_two_moves_leaves_consistent_tables(spark, tmp_path, monkeypatch, moves_made):
+    location, move, allowed = str(tmp_path), StoragePath.move_to, iter(range(moves_made))
+    publish(spark, location, {"parent": spark.range(1), "child": spark.range(1)})
+
+    def dying(source, target):
+        if next(allowed, None) is None:
+            raise OSError("lost the cluster")
+        move(source, target)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(StoragePath, "move_to", dying)
+        publish(spark, location, {"parent": spark.range(2), "child": spark.range(2)})
+    assert {read_table(spark, location, name).count() for name in ("parent", "child")} == {2 if moves_made else 1}
 
 
 def test_empty_plain_and_missing_tables(spark, tmp_path):
@@ -86,6 +105,8 @@ def test_empty_plain_and_missing_tables(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "plain").count() == 4
     with pytest.raises(MissingInput):
         read_table(spark, str(tmp_path), "other")
+    with pytest.raises(DataError, match="rebuild"), commit(spark, str(tmp_path)) as draft:
+        draft.append("plain", spark.range(1))
 
 
 def test_retried_batch_completes_its_folders(spark, tmp_path):

@@ -21,7 +21,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.fault_drill import with_faults
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, unreadable
 from vigilake.errors import CheckFailed
 from vigilake.plans.duckdb_sql import STREAMED_FACTS
 from vigilake.plans.live_surveillance import gold_consumer
@@ -30,7 +30,7 @@ from vigilake.quality.ingestion import reconcile_layers, require_balanced
 from vigilake.schemas import CARE_EVENTS, EVENT_LOG, REPORT_BRONZE, REPORT_PAGES, WEEKLY_COUNTS
 from vigilake.sources.extracts import read_extract
 from vigilake.sources.lake import Lake
-from vigilake.sources.tables import Snapshot, read_table
+from vigilake.sources.tables import Snapshot, publish, read_table
 from vigilake.sources.workspace import cached
 from vigilake.streaming import duckdb_sql, queries
 from vigilake.streaming.bounded_dedup import pass_unique_events
@@ -107,8 +107,9 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, data_dir, tmp_path):
     assert_matches_sql(read_table(spark, lake.surveillance_gold, "facts"), STREAMED_FACTS, data_dir)
     log, silver = read_extract(spark, data_dir, "event_log"), Snapshot(spark, lake.surveillance_silver)
     assert_matches_sql(reconcile_layers(log, consumer, silver), LAYER_COUNTS, data_dir)
+    publish(spark, str(tmp_path / "behind"), {name: silver.added_since(name, 1) for name in silver.tables})
     with pytest.raises(CheckFailed):
-        require_balanced(reconcile_layers(log, consumer, Snapshot(spark, lake.surveillance_silver, version=1)))
+        require_balanced(reconcile_layers(log, consumer, Snapshot(spark, str(tmp_path / "behind"))))
 
 
 def test_bronze_after_a_restart_holds_each_accepted_event_once(spark, data_dir):
@@ -283,9 +284,12 @@ def test_ledger_counts_an_id_as_new_once_across_batches(spark, tmp_path):
         [page(2, [nested_report("a"), nested_report("b")]), page(3, None, day=1)],
         [page(4, [nested_report("b", transmissiondate="20200101"), nested_report(None)], day=2)],
     ]
-    for batch in batches:
-        source.add(*batch)
-        load_pages(spark, source.log.location, archive, output)
+    source.add(*batches[0])
+    load_pages(spark, source.log.location, archive, output)
+    with unreadable(str(tmp_path), "archive.parquet"), unreadable(output, "[af]*/**/*.parquet"):
+        for batch in batches[1:]:
+            source.add(*batch)
+            load_pages(spark, source.log.location, archive, output)
     assert rows_of(read_table(spark, output, "ledger")) == [
         (date(2025, 3, 3), 2, 0, 4, 2, 1, date(2024, 3, 1)),
         (date(2025, 3, 4), 1, 1, 0, 0, 0, date(2024, 3, 1)),

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.builders import bronze_file, envelope, frame, message, weekly_record, write_parquet
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, unreadable
 from vigilake.errors import EmptyInput, MissingColumns, MissingInput, RejectedRows
 from vigilake.schemas import EVENT_LOG, JSON_FILES, WEEKLY_COUNTS
 from vigilake.sources.lake import Lake
@@ -116,13 +116,32 @@ def test_merge_and_refresh_count_nothing_twice(spark, tmp_path, lake):
     assert refresh_gold(spark, silver, gold)["gold_rows"] == 1
 
 
+def test_a_merge_keeps_the_rows_of_another_tools_table(spark, tmp_path, lake):
+    build_silver(spark, bronze_of(tmp_path, FILES), lake.surveillance_silver)
+    foreign = str(tmp_path / "foreign")
+    read_table(spark, lake.surveillance_silver, "events").write.parquet(f"{foreign}/events.parquet")
+    assert merge_into_silver(accepted(spark, envelope("a"), envelope("d")), foreign)["inserted"] == 1
+    assert rows_of(read_table(spark, foreign, "events"), "event_id") == [("a",), ("b",), ("c",), ("d",)]
+
+
+def test_a_refresh_reads_neither_old_events_nor_other_months(spark, tmp_path, lake):
+    silver, gold = lake.surveillance_silver, lake.surveillance_gold
+    build_silver(spark, bronze_of(tmp_path, [bronze_file(f"w{n}", envelope(f"w{n}", n)) for n in range(30)]), silver)
+    build_gold(spark, silver, gold)
+    merge_into_silver(accepted(spark, envelope("late", 4)), silver)
+    with unreadable(silver, "events/load=1/*.parquet"), unreadable(gold, "facts/month=2021-0[!2]/*.parquet"):
+        assert refresh_gold(spark, silver, gold) == {"changed_periods": 1, "silver_rows": 31}
+    assert rows_of(read_table(spark, gold, "facts")) == rows_of(period_facts(read_table(spark, silver, "events")))
+
+
 def test_compacting_a_date_again_leaves_the_others_alone(spark, tmp_path):
     packed = str(tmp_path / "packed")
     compact_bronze(spark, bronze_of(tmp_path, FILES + DAMAGED_FILES), packed)
     before = read_table(spark, packed, "files")
+    rows_before = rows_of(before)
     assert compact_bronze(spark, bronze_of(tmp_path, FILES[1:2], "one_day"), packed) == {"stored_files": 6}
     after = read_table(spark, packed, "files")
-    assert rows_of(after) == rows_of(before)
+    assert rows_of(after) == rows_before
     [untouched] = set(before.inputFiles()) & set(after.inputFiles())
     assert "ingestion_date=2025-02-17" in untouched
 

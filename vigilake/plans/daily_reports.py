@@ -8,21 +8,31 @@ from vigilake.functions.measures import total
 from vigilake.jobs import Summary
 from vigilake.operators.guards import require_equal
 from vigilake.plans.stages import Stage, run_stages
-from vigilake.reports.bronze import build_bronze
-from vigilake.reports.gold import ALL_REPORTS, build_gold
+from vigilake.reports.bronze import latest_versions
+from vigilake.reports.gold import ALL_REPORTS
+from vigilake.reports.incremental import extend_bronze, refresh_gold, upsert_into_silver
 from vigilake.reports.pages import keep_raw_pages
 from vigilake.reports.silver import build_silver
 from vigilake.sources.lake import Lake
-from vigilake.sources.tables import read_table
+from vigilake.sources.tables import Snapshot
+
+
+def follow_bronze(spark: SparkSession, bronze: str, silver: str) -> Summary:
+    """Upsert into Silver the reports that have changed in Bronze; build it if Bronze is new to it."""
+    source, since = Snapshot(spark, bronze), Snapshot(spark, silver).notes.get("bronze_version", 0)
+    if source.replaced_since("reports", since):
+        return build_silver(spark, bronze, silver)
+    changed = latest_versions(source.added_since("changes", since))
+    return upsert_into_silver(changed, silver, bronze_version=source.version)
 
 
 def report_load_stages(pages: str, lake: Lake) -> list[Stage]:
-    """The stages of the load, in order."""
+    """The stages of the load, in order. Each works only on what the one before it has added."""
     return [
         Stage("report_raw", keep_raw_pages, [pages], lake.report_raw),
-        Stage("report_bronze", build_bronze, [lake.report_raw], lake.report_bronze),
-        Stage("report_silver", build_silver, [lake.report_bronze], lake.report_silver),
-        Stage("report_gold", build_gold, [lake.report_silver], lake.report_gold),
+        Stage("report_bronze", extend_bronze, [lake.report_raw], lake.report_bronze),
+        Stage("report_silver", follow_bronze, [lake.report_bronze], lake.report_silver),
+        Stage("report_gold", refresh_gold, [lake.report_silver], lake.report_gold),
     ]
 
 
@@ -30,8 +40,8 @@ def load_reports(spark: SparkSession, pages: str, root: str) -> Summary:
     """Run or resume the report load, and fail if a report went missing between the layers."""
     lake = Lake(root)
     summaries = run_stages(spark, report_load_stages(pages, lake), lake.progress)
-    in_silver = summaries["report_silver"]["events"]
-    in_gold = read_table(spark, lake.report_gold, "facts").agg(total(ALL_REPORTS)).first()[0]
-    require_equal(in_silver, summaries["report_bronze"]["output_rows"], "Reports in Silver")
-    require_equal(in_gold, in_silver - summaries["report_gold"]["undated_reports"], "Reports in Gold")
+    in_silver, gold = Snapshot(spark, lake.report_silver).read("events").count(), Snapshot(spark, lake.report_gold)
+    in_gold = gold.read("facts").agg(total(ALL_REPORTS)).first()[0]
+    require_equal(in_silver, summaries["report_bronze"]["stored_reports"], "Reports in Silver")
+    require_equal(in_gold, in_silver - gold.notes["undated_reports"], "Reports in Gold")
     return summaries

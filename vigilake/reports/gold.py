@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.clock import month_text
 from vigilake.functions.measures import percent
 from vigilake.functions.parsing import read_day
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.tables import Snapshot, commit, read_table
+from vigilake.sources.tables import MONTH, Snapshot, commit, read_table
 from vigilake.sources.workspace import side_by_side
 
 GRAIN = ["reporter_country", "transmission_date"]
@@ -18,6 +19,7 @@ ALL_REPORTS = "adverse_event_reports"
 
 # The kinds of report that Gold counts, and the Silver code that is 1 for each.
 KINDS = {"serious": "serious", "death": "seriousnessdeath", "expedited": "fulfillexpeditecriteria"}
+COUNTED_FIELDS = (REPORT_ID, "transmissiondate", "reportercountry", *KINDS.values())
 COUNTS = (ALL_REPORTS, *(f"{kind}_reports" for kind in KINDS))
 SHARES = tuple(f"{kind}_report_pct" for kind in KINDS)
 
@@ -46,15 +48,21 @@ def daily_facts(events: DataFrame, unique_ids: bool = True) -> DataFrame:
     return counts.where("transmission_date IS NOT NULL").withColumns(shares())
 
 
+def with_month(facts: DataFrame) -> DataFrame:
+    """Add the folder in which each fact is stored: the month of its date."""
+    return facts.withColumn(MONTH, month_text("transmission_date"))
+
+
 @job
 def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, sorted by date and country."""
     events = read_table(spark, silver, "events")
-    require_columns(events, (REPORT_ID, "transmissiondate", "reportercountry", *KINDS.values()), "Silver events")
+    require_columns(events, COUNTED_FIELDS, "Silver events")
     silver_version = Snapshot(spark, silver).version
-    facts = daily_facts(events, unique_ids=silver_version > 0).orderBy("transmission_date", "reporter_country")
+    facts = with_month(daily_facts(events, unique_ids=silver_version > 0)).orderBy(MONTH, *GRAIN[::-1])
     sizes = events.agg(F.count("*"), F.count(read_day("transmissiondate")))
     with commit(spark, gold, silver_version=silver_version) as draft:
-        gold_rows, (reports, dated) = side_by_side(spark, lambda: draft.replace("facts", facts), sizes.first)
+        gold_rows, (reports, dated) = side_by_side(spark, lambda: draft.replace("facts", facts, by=MONTH), sizes.first)
         require_any(reports, "Silver events table")
+        draft.notes["undated_reports"] = reports - dated
     return {"silver_rows": reports, "undated_reports": reports - dated, "gold_rows": gold_rows}

@@ -1,47 +1,93 @@
-"""Applying newly fetched reports to the stored Silver and Gold tables without rebuilding them."""
+"""Applying newly fetched reports to the stored Bronze, Silver and Gold tables without rebuilding them.
+
+Reports lie in folders by the month of their first receipt, which a new version normally keeps, and facts by the month
+of transmission. A load looks up its ids in one narrow column, and reads and rewrites only the months that it touches.
+Each layer appends what it changed to a table `changes`, from which the next layer works.
+"""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.measures import or_zero
+from vigilake.functions.parsing import read_day
 from vigilake.jobs import Summary, job
-from vigilake.reports.bronze import bronze_reports
-from vigilake.reports.gold import ALL_REPORTS, COUNTS, GRAIN, build_gold, daily_facts, shares
+from vigilake.operators.dedup import keep_last
+from vigilake.operators.guards import require_any
+from vigilake.reports.bronze import FETCH_ORDER, bronze_reports, fetched_reports, rejected_input
+from vigilake.reports.gold import ALL_REPORTS, COUNTED_FIELDS, COUNTS, GRAIN, build_gold, daily_facts, shares, with_month
 from vigilake.reports.pages import read_pages
-from vigilake.reports.silver import silver_tables
-from vigilake.schemas import REPORT_ID
-from vigilake.sources.tables import Snapshot, commit
-from vigilake.sources.workspace import materialize, side_by_side
+from vigilake.reports.silver import parsed_reports, receipt_month, silver_tables
+from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_ID
+from vigilake.sources.tables import MONTH, Layout, Snapshot, commit, folders_of
+from vigilake.sources.workspace import cached, materialize, side_by_side
+
+BY_MONTH = Layout([MONTH])
 
 
 def _change_counts(changes: DataFrame, *kinds: str) -> dict[str, int]:
     return changes.agg(*(F.count_if(F.col("row_change") == kind).alias(kind) for kind in kinds)).first().asDict()
 
 
+def _newer_versions(fetched: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The last fetched version of each report, unless one fetched later is stored, with the month of the stored one."""
+    identified = fetched.where(F.col(REPORT_ID) != "").select(*REPORT_BRONZE_FIELDS, *FETCH_ORDER, receipt_month())
+    earlier = identified.limit(0) if earlier is None else earlier.join(identified.select(REPORT_ID), REPORT_ID, "semi")
+    order = F.struct(*FETCH_ORDER)
+    stored = earlier.groupBy(REPORT_ID).agg(F.max(order).alias("stored"), F.max_by(MONTH, order).alias("stored_month"))
+    newest = keep_last(identified, [REPORT_ID], FETCH_ORDER).join(stored, REPORT_ID, "left")
+    return newest.where(F.col("stored").isNull() | (order > F.col("stored"))).drop("stored")
+
+
 @job
-def upsert_into_silver(incoming: DataFrame, silver: str) -> Summary:
+def extend_bronze(spark: SparkSession, raw: str, bronze: str) -> Summary:
+    """Bring the Bronze CSV up to date with the RAW pages that it has not seen. No other page is parsed again."""
+    source, stored = Snapshot(spark, raw), Snapshot(spark, bronze)
+    since = stored.notes.get("raw_version", 0)
+    new_pages = fetched_reports(source.added_since("pages", since))
+    with cached(new_pages) as fetched, commit(spark, bronze, raw_version=source.version) as draft:
+        add = draft.append if since else draft.replace
+        changed, rejected = side_by_side(
+            spark,
+            lambda: add("changes", _newer_versions(fetched, stored.read("changes") if since else None)),
+            lambda: add("rejects", rejected_input(fetched)),
+        )
+        changes = draft.added_since("changes", stored.version)
+        reports, replaced = changes.select(*REPORT_BRONZE_FIELDS, MONTH), changes.where("stored_month IS NOT NULL")
+        if since:
+            months = folders_of(changes) | folders_of(replaced, "stored_month")
+            draft.upsert("reports", reports, replaced.select(REPORT_ID), months, BY_MONTH)
+            draft.notes["reports"] += changed - replaced.count()
+        else:
+            draft.notes["reports"] = draft.replace("reports", BY_MONTH.arrange(reports), "csv", MONTH)
+        require_any(draft.notes["reports"], f"The set of reports in the pages at {raw}")
+    return {"changed_reports": changed, "rejected": rejected, "stored_reports": draft.notes["reports"]}
+
+
+@job
+def upsert_into_silver(incoming: DataFrame, silver: str, **notes: Any) -> Summary:
     """Apply Bronze rows, one per id, to Silver. Each replaces its stored report and all its child rows.
 
-    All tables change in one commit, and only in the files that hold a replaced report. The `changes` table
-    lists the ids of this upsert.
+    All tables change in one commit. `changes` gains each id with the values that Gold counts, `before` and `after`.
     """
     spark = incoming.sparkSession
-    incoming = materialize(incoming)
-    ids = incoming.select(REPORT_ID)
-    with commit(spark, silver) as draft:
-        known = draft.read("events").join(ids, REPORT_ID, "left_semi")
-        marked = ids.join(known.select(REPORT_ID, F.lit("updated").alias("row_change")), REPORT_ID, "left")
-        tables = silver_tables(incoming, draft.tables)
-        side_by_side(
-            spark,
-            lambda: draft.replace("changes", marked.fillna("inserted", "row_change")),
-            *(partial(draft.upsert, name, rows, ids) for name, rows in tables.items()),
-        )
-    return _change_counts(draft.read("changes"), "inserted", "updated")
+    with commit(spark, silver, **notes) as draft:
+        stored = draft.read_folders("events")
+        parsed = parsed_reports(incoming, draft.tables)
+        ids, counted = parsed.select(REPORT_ID), F.struct(*COUNTED_FIELDS)
+        old_months = folders_of(stored.join(ids, REPORT_ID, "left_semi"))
+        replaced = draft.read_folders("events", old_months).join(ids, REPORT_ID, "left_semi")
+        changes = parsed.select(REPORT_ID, counted.alias("after"))
+        changes = changes.join(replaced.select(REPORT_ID, counted.alias("before")), REPORT_ID, "left")
+        changes = changes.withColumn("row_change", F.expr("IF(before IS NULL, 'inserted', 'updated')"))
+        upsert = partial(draft.upsert, keys=ids, folders=old_months | folders_of(parsed), layout=BY_MONTH)
+        writes = (partial(upsert, name, rows) for name, rows in silver_tables(parsed).items())
+        side_by_side(spark, lambda: draft.append("changes", changes), *writes)
+    return _change_counts(draft.added_since("changes", draft.version - 1), "inserted", "updated")
 
 
 def upsert_pages(spark: SparkSession, pages: str, silver: str) -> Summary:
@@ -49,37 +95,42 @@ def upsert_pages(spark: SparkSession, pages: str, silver: str) -> Summary:
     return upsert_into_silver(bronze_reports(read_pages(spark, pages)), silver)
 
 
-def _net_counts(gained: DataFrame, lost: DataFrame | None) -> DataFrame:
+def _net_counts(gained: DataFrame, lost: DataFrame) -> DataFrame:
     """By how much each Gold count moves, for the pairs of country and date where any does."""
     moves = daily_facts(gained).select(*GRAIN, *COUNTS)
-    if lost is not None:
-        moves = moves.union(daily_facts(lost).select(*GRAIN, *(-F.col(name) for name in COUNTS)))
+    moves = moves.union(daily_facts(lost).select(*GRAIN, *(-F.col(name) for name in COUNTS)))
     net = moves.groupBy(GRAIN).agg(*(F.sum(name).alias(f"net_{name}") for name in COUNTS))
     return net.where(F.greatest(*(F.abs(f"net_{name}") for name in COUNTS)) > 0)
 
 
 @job
 def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
-    """Correct Gold by the Silver files that came and went since the last refresh.
+    """Correct Gold by the changes that Silver has recorded since the last refresh; rebuild it if Silver was rebuilt.
 
     A replaced report is subtracted where it was counted and added where it now belongs. The `changes`
     table holds the inserted, updated and deleted rows of this refresh.
     """
     source, since = Snapshot(spark, silver), Snapshot(spark, gold).notes.get("silver_version", 0)
-    if not since:
+    if not since or source.replaced_since("events", since):
         return build_gold(spark, silver, gold)
     if since == source.version:
         return {"inserted": 0, "updated": 0, "deleted": 0}
 
+    recorded = source.added_since("changes", since)
+    gained, lost = recorded.select("after.*"), recorded.where("before IS NOT NULL").select("before.*")
+    net = materialize(with_month(_net_counts(gained, lost)))
+    months = folders_of(net)
     after = {name: or_zero(name) + F.col(f"net_{name}") for name in COUNTS}
     row_change = (
         F.when(F.col(ALL_REPORTS).isNull(), "inserted").when(after[ALL_REPORTS] == 0, "deleted").otherwise("updated")
     )
     with commit(spark, gold, silver_version=source.version) as draft:
-        stored = draft.read("facts")
-        moved = _net_counts(*source.changes("events", since)).join(stored, GRAIN, "left")
-        corrected = moved.withColumns({**after, "row_change": row_change}).withColumns(shares())
-        draft.replace("changes", corrected.select(*stored.columns, "row_change"))
+        stored = draft.read_folders("facts", months).drop(MONTH)
+        corrected = net.join(stored, GRAIN, "left").withColumns({**after, "row_change": row_change})
+        draft.replace("changes", corrected.withColumns(shares()).select(*stored.columns, "row_change"))
         changes = draft.read("changes")
-        draft.upsert("facts", changes.where("row_change != 'deleted'").drop("row_change"), changes.select(GRAIN))
-    return _change_counts(changes, "inserted", "updated", "deleted")
+        remaining = with_month(changes.where("row_change != 'deleted'").drop("row_change"))
+        draft.upsert("facts", remaining, changes.select(GRAIN), months, Layout([MONTH], GRAIN[::-1]))
+        undated = read_day("transmissiondate").isNull()
+        draft.notes["undated_reports"] += gained.where(undated).count() - lost.where(undated).count()
+    return _change_counts(draft.read("changes"), "inserted", "updated", "deleted")

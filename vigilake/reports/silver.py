@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vigilake.functions.parsing import or_empty, read_number
+from vigilake.functions.clock import month_text
+from vigilake.functions.parsing import or_empty, read_day, read_number
 from vigilake.functions.strict_json import read_json, using
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_columns, require_none, require_unique
@@ -24,9 +25,8 @@ from vigilake.schemas import (
     REPORT_NUMBER_FIELDS,
     text_schema,
 )
-from vigilake.sources.extracts import spread
-from vigilake.sources.tables import commit
-from vigilake.sources.workspace import side_by_side
+from vigilake.sources.tables import MONTH, Layout, Snapshot, commit
+from vigilake.sources.workspace import materialize, side_by_side
 
 # Lineage recorded on every Silver event.
 SOURCE = "openFDA"
@@ -54,10 +54,18 @@ def _typed_fields() -> list[Column]:
     return [(read_number if name in REPORT_NUMBER_FIELDS else or_empty)(name).alias(name) for name in REPORT_FIELDS]
 
 
+def _lineage() -> list[Column]:
+    return [F.lit(SOURCE).alias("source"), F.lit(SOURCE_DATASET).alias("source_dataset")]
+
+
+def receipt_month() -> Column:
+    """The folder in which a report and its child rows are stored: the month in which it was first received."""
+    return F.coalesce(month_text(read_day("receivedate")), F.lit("unknown")).alias(MONTH)
+
+
 def report_events(bronze: DataFrame) -> DataFrame:
     """One row per report. Codes and ages become numbers; dates stay text, as the source wrote them."""
-    lineage = (F.lit(SOURCE).alias("source"), F.lit(SOURCE_DATASET).alias("source_dataset"))
-    return bronze.select(*_typed_fields(), *lineage)
+    return bronze.select(*_typed_fields(), *_lineage())
 
 
 def _items(child: ChildList, fields: Sequence[str]) -> Column:
@@ -66,16 +74,14 @@ def _items(child: ChildList, fields: Sequence[str]) -> Column:
     return using(parsed, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 
-def child_rows(bronze: DataFrame, child: ChildList) -> DataFrame:
-    """One row per element of the list, numbered from 1. Blank and damaged cells give none."""
-    items = bronze.select(REPORT_ID, F.posexplode(_items(child, child.fields)).alias("position", "item"))
-    return items.select(REPORT_ID, (F.col("position") + 1).alias(child.index), "item.*")
+def _numbered(reports: DataFrame, items: Column | str, child: ChildList, *keep: str) -> DataFrame:
+    rows = reports.select(REPORT_ID, F.posexplode(items).alias("position", "item"), *keep)
+    return rows.select(REPORT_ID, (F.col("position") + 1).alias(child.index), "item.*", *keep)
 
 
-def damaged_cells(bronze: DataFrame, child: ChildList) -> DataFrame:
-    """The cells that are neither blank nor an array of objects, with their report id."""
-    cells = with_evaluated(bronze.select(REPORT_ID, child.cell), no_list=F.isnull(_items(child, [])))
-    return cells.where(F.when(F.col("no_list"), F.col(child.cell)).rlike(r"(?U)\S")).drop("no_list")
+def child_rows(bronze: DataFrame, child: ChildList) -> DataFrame:
+    """One row per element of the list, numbered from 1. Blank and damaged cells give none."""
+    return _numbered(bronze, _items(child, child.fields), child)
 
 
 def events_with_names(bronze: DataFrame) -> DataFrame:
@@ -101,13 +107,34 @@ def with_child_counts(events: DataFrame, children: Mapping[str, DataFrame]) -> D
     return events.join(counts, REPORT_ID, "left").fillna(0, list(children))
 
 
-def silver_tables(bronze: DataFrame, wanted: Collection[str] = TABLES) -> dict[str, DataFrame]:
-    """The wanted Silver tables of some Bronze reports by name, each child table with its damaged cells."""
-    tables = {"events": report_events(bronze)} if "events" in wanted else {}
+def parse_once(bronze: DataFrame, wanted: Collection[str] = TABLES) -> DataFrame:
+    """All that the wanted Silver tables need of each report, gathered by month.
+
+    Each list is parsed once, into a typed array. Beside it stands its cell if that is neither blank nor a list.
+    """
+    rows = Layout([MONTH]).arrange(bronze.select("*", receipt_month()))
+    columns = [*_typed_fields(), *_lineage()] if "events" in wanted else [F.col(REPORT_ID)]
     for child in CHILD_LISTS:
         if child.table in wanted:
-            tables[child.table] = child_rows(bronze, child)
-            tables[f"damaged_{child.table}"] = damaged_cells(bronze, child)
+            rows = with_evaluated(rows, **{child.table: _items(child, child.fields)})
+            is_damaged = F.col(child.table).isNull() & F.col(child.cell).rlike(r"(?U)\S")
+            columns += [F.col(child.table), F.when(is_damaged, F.col(child.cell)).alias(child.cell)]
+    return rows.select(*columns, MONTH)
+
+
+def parsed_reports(bronze: DataFrame, wanted: Collection[str] = TABLES) -> DataFrame:
+    """`parse_once` as a written table, so that Bronze is read once however many tables are made from it."""
+    return materialize(parse_once(bronze, wanted))
+
+
+def silver_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The Silver tables in parsed reports by name, with their `month`; each child table with its damaged cells."""
+    lists = [name for child in CHILD_LISTS for name in (child.table, child.cell)]
+    tables = {"events": parsed.drop(*lists)} if "source" in parsed.columns else {}
+    for child in CHILD_LISTS:
+        if child.table in parsed.columns:
+            tables[child.table] = _numbered(parsed, child.table, child, MONTH)
+            tables[f"damaged_{child.table}"] = parsed.select(REPORT_ID, child.cell, MONTH).dropna(subset=child.cell)
     return tables
 
 
@@ -123,13 +150,13 @@ def build_silver(
     """
     reports = read_bronze(spark, bronze)
     require_columns(reports, REPORT_BRONZE.names, "Bronze")
-    reports = reports.to(REPORT_BRONZE)
-    with commit(spark, silver) as draft:
-        outputs = silver_tables(spread(reports, bronze), {*tables, *draft.tables})
+    with commit(spark, silver, bronze_version=Snapshot(spark, bronze).version) as draft:
+        parsed = parsed_reports(reports.to(REPORT_BRONZE), {*tables, *draft.tables})
+        outputs = silver_tables(parsed)
         if strict:
             damaged = sum(rows.count() for name, rows in outputs.items() if name not in TABLES)
             require_none(damaged, "JSON cells are no array of objects")
         _, written = side_by_side(
-            spark, lambda: require_unique(reports, REPORT_ID, "Bronze"), lambda: draft.replace_all(outputs)
+            spark, lambda: require_unique(parsed, REPORT_ID, "Bronze"), lambda: draft.replace_all(outputs, MONTH)
         )
     return written

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,11 +20,15 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/{name}")
+        child = copy.copy(self)
+        child.location = f"{self.location}/{name}"
+        child._path = self._path_type(child.location)
+        return child
 
     def qualified(self) -> str:
         """The absolute location with its scheme, which means the same on every machine."""
@@ -80,13 +85,14 @@ class StoragePath:
         return child
 
     @contextmanager
-    def child_for_a_while(self, label: str) -> Iterator[StoragePath]:
-        """Make a new, uniquely named folder in this one. It goes away when the block ends."""
+    def child_for_a_while(self, label: str, keep_if: Callable[[], bool] = lambda: False) -> Iterator[StoragePath]:
+        """Make a new, uniquely named folder in this one. It goes away when the block ends, unless `keep_if` holds."""
         child = self._new_child(label)
         try:
             yield child
         finally:
-            self._files.delete(child._path, True)
+            if not keep_if():
+                self._files.delete(child._path, True)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename to a path that must not exist yet."""

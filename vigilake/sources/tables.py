@@ -1,48 +1,42 @@
-"""The output folder of a job: named tables that change together, or not at all.
+"""The output folder of a job: plain Parquet or CSV tables that change together, or not at all.
 
-Overwriting a Parquet folder leaves nothing to read if the job stops midway, and cannot change a parent
-and its child tables in one step. So Spark always writes into new folders, and a small commit file, written
-last, lists the paths that make up each table:
+    <location>/<table>/load=7/...           a table that is replaced or added to, by the version that wrote it
+    <location>/<table>/month=2024-03/...    a table of which single folders are replaced
 
-    <location>/<table>/write=<id>/part-*.parquet
-    <location>/_commits/0000000007.json
-
-Nothing is ever deleted here, and a location has one writer at a time.
+A table's folder holds its current rows and nothing else, so any tool can read it. Spark writes into a staging folder,
+and `publishing` moves the results into place. A location has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.errors import MissingInput
-from vigilake.operators.profiling import counting
+from vigilake.errors import DataError, MissingInput
+from vigilake.operators.guards import require_columns, require_equal
+from vigilake.operators.profiling import counting, repeated_rows
+from vigilake.sources.publishing import current_state, is_unfinished, swap_in
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.text_csv import read_csv, write_csv
 from vigilake.sources.workspace import literal_table, side_by_side
 
-
-def _commit_file(spark: SparkSession, location: str, version: int) -> StoragePath:
-    return StoragePath(spark, f"{location}/_commits/{version:010d}.json")
+LOAD, MONTH = "load", "month"
 
 
-def _latest_commit_file(spark: SparkSession, location: str) -> StoragePath | None:
-    if StoragePath(spark, location).is_file():
-        return None
-    return StoragePath(spark, f"{location}/_commits/*.json").last_match()
+def _folder_name(column: str, value: Any) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def _path_in_table(file_uri: str) -> str:
-    return "write=" + unquote(file_uri).rpartition("/write=")[2]
+def folders_of(rows: DataFrame, column: str = MONTH) -> set[Any]:
+    """The values of a folder column. These are months or dates, so the calendar bounds their number."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -62,19 +56,16 @@ FLAT = Layout()
 
 
 class Snapshot:
-    """The tables at a location as of one commit, by default the latest. Version 0 has no tables."""
+    """The tables at a location, with the notes of the jobs that wrote them. Version 0 has no tables."""
 
-    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
-        if version is None:
-            commit_file = _latest_commit_file(spark, location)
-        else:
-            commit_file = _commit_file(spark, location, version) if version else None
-        content = commit_file.read_json() if commit_file else {}
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.version: int = content.get("version", 0)
-        self.notes: dict[str, Any] = content.get("notes", {})
-        self.tables: dict[str, dict[str, Any]] = content.get("tables", {})
+        self._root = StoragePath(spark, location)
+        state = current_state(self._root)
+        self.version: int = state.get("version", 0)
+        self.notes: dict[str, Any] = state.get("notes", {})
+        self.tables: dict[str, dict[str, Any]] = state.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -83,111 +74,174 @@ class Snapshot:
         """Whether the stream that writes here has committed this micro-batch already."""
         return self.notes.get("batch_id", -1) >= batch_id
 
+    def has_foreign(self, table: str) -> bool:
+        """Whether another tool has put the table here, as `<table>.parquet`."""
+        return (self._root / f"{table}.parquet").exists()
+
+    def path(self, table: str) -> str:
+        """Where a plain reader finds the table. Fails if there is none."""
+        path = self._root / (table if table in self else f"{table}.parquet")
+        if not path.exists():
+            raise MissingInput(f"No table {table} at {self.location}")
+        return path.qualified()
+
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        return self._read_paths(table, self._paths(table))
-
-    def changes(self, table: str, since: int) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the files that a table gained after a version, and of those it lost, if any."""
-        earlier = Snapshot(self.spark, self.location, since)
-        now, before = self._paths(table), earlier._paths(table)
-        gained, lost = now - before, before - now
-        if lost:
-            gained, lost = self._files(table, gained), self._files(table, lost)
-            gained, lost = gained - lost, lost - gained
-        return self._read_paths(table, gained), self._read_paths(table, lost) if lost else None
-
-    def _paths(self, table: str) -> set[str]:
-        return set(self.tables[table]["paths"]) if table in self else set()
-
-    def _files(self, table: str, paths: Iterable[str]) -> set[str]:
-        return {_path_in_table(uri) for uri in self._read_paths(table, paths).inputFiles()}
-
-    def _read_paths(self, table: str, paths: Iterable[str]) -> DataFrame:
+        """All rows of a table. Fails if there is none."""
         if table not in self:
-            raise MissingInput(f"No table {table} at {self.location}")
-        folder, schema = f"{self.location}/{table}", StructType.fromJson(self.tables[table]["schema"])
-        locations = [f"{folder}/{path}" for path in sorted(paths)]
-        if not locations:
-            return literal_table(self.spark, [], schema)
-        if self.tables[table]["format"] == "csv":
-            return read_csv(self.spark, locations, schema.names)
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*locations).select(*schema.names)
+            return self.spark.read.parquet(self.path(table))
+        return self.read_folders(table).drop(self.tables[table]["by"])
 
+    def read_folders(self, table: str, folders: Iterable[Any] | None = None) -> DataFrame:
+        """The rows with the column that names their folder. If `folders` are given, no others are even listed."""
+        return self._read_below(self._root, table, folders)
 
-class Draft(Snapshot):
-    """The next snapshot of a location. Its writes can be read back through it, and by no one else yet.
+    def added_since(self, table: str, version: int) -> DataFrame:
+        """The rows that were appended after a version."""
+        return self.read_folders(table, range(version + 1, self.version + 1)).drop(LOAD)
 
-    All writes to one table must use the same layout.
-    """
+    def replaced_since(self, table: str, version: int) -> bool:
+        """Whether the table was begun or replaced as a whole after a version."""
+        return self._entry(table)["begun"] > version
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self:
+            raise MissingInput(f"No job has published a table {table} at {self.location}")
+        return self.tables[table]
+
+    def _read_below(self, root: StoragePath, table: str, folders: Iterable[Any] | None) -> DataFrame:
+        entry, base = self._entry(table), root / table
+        schema = StructType.fromJson(entry["schema"])
+        base.require()
+        paths = [base] if folders is None else [base / _folder_name(entry["by"], value) for value in folders]
+        locations = [path.location for path in paths if path.exists()]
+        if not locations:
+            return literal_table(self.spark, [], schema)
+        if entry["format"] == "csv":
+            return read_csv(self.spark, locations, schema.names, basePath=base.location)
+        return self.spark.read.schema(schema).option("basePath", base.location).parquet(*locations).select(schema.names)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> int:
-        """Make the rows the whole table, and return how many they are."""
-        return self._write(table, rows, set(), file_format=file_format)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+class Draft(Snapshot):
+    """The next version of a location. Each table can be written once, and read back before it is published."""
+
+    def __init__(self, spark: SparkSession, location: str, staging: StoragePath) -> None:
+        super().__init__(spark, location)
+        self.version += 1
+        self._staging = staging
+        # Per written table, the values of the folders that are staged, or None for all.
+        self._staged: dict[str, set[Any] | None] = {}
+
+    def read_folders(self, table: str, folders: Iterable[Any] | None = None) -> DataFrame:
+        if table not in self._staged:
+            return super().read_folders(table, folders)
+        staged, changed = self._read_below(self._staging, table, folders), self._staged[table]
+        if changed is None:
+            return staged
+        folder = F.col(self.tables[table]["by"])
+        is_changed = F.coalesce(folder.isin([value for value in changed if value is not None]), F.lit(None in changed))
+        return super().read_folders(table, folders).where(~is_changed).union(staged)
+
+    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet", by: str = LOAD) -> int:
+        """Make the rows the whole table, and return how many they are. A column `by` gives them their folders."""
+        return self._write(table, rows, None, by, file_format)
+
+    def replace_all(self, tables: Mapping[str, DataFrame], by: str = LOAD) -> dict[str, int]:
         """Replace several tables side by side, and return their row counts."""
-        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
+        writes = (partial(self.replace, name, rows, by=by) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
     def append(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> int:
         """Add the rows without touching a stored file, and return how many they are."""
-        return self._write(table, rows, self._paths(table), layout)
+        self._require_extensible(table, LOAD)
+        return self._write(table, layout.arrange(rows), {self.version}, LOAD, inner=layout.folders)
 
     def insert_new(self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT) -> int:
         """Add the rows whose key is not stored yet, and return how many they are. The rows are read twice.
 
-        The stored keys are first narrowed to the incoming ones, so a small increment shuffles none of them.
+        The stored keys are first narrowed to the incoming ones, so a small increment shuffles none of them. A table
+        from another tool is adopted: its rows are copied in, and its own files are left as they are.
         """
-        if self._paths(table):
-            known = self.read(table).select(*key).join(rows.select(*key), list(key), "left_semi")
-            rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
-        return self.append(table, rows, layout)
-
-    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, layout: Layout = FLAT) -> None:
-        """Drop the stored rows that match a row of `keys`, then add `rows`.
-
-        Only files that hold a dropped row are rewritten. Their names are collected, which are no more than
-        the names that Spark lists to scan the table.
+        if table not in self and not self.has_foreign(table):
+            return self.append(table, rows, layout)
+        stored = self.read(table)
+        require_columns(stored, rows.columns, f"The stored table {table}")
+        known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+        new = rows.join(known, list(key), "left_anti").select(*rows.columns)
+        if table in self:
+            return self.append(table, new, layout)
+        adopted, repeats = stored.agg(F.count("*"), repeated_rows(key)).first()
+        require_equal(repeats, 0, f"Repeated keys in the stored table {table}")
+        both = new.unionByName(stored.to(new.schema.toNullable()))
+        return self._write(table, layout.arrange(both), None, LOAD, inner=layout.folders) - adopted
+
+    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, folders: set[Any], layout: Layout) -> None:
+        """Within `folders`, drop the stored rows that match a row of `keys`, and add `rows`, which must belong there.
+
+        The layout's one folder column names the folders. No other folder is read or written.
         """
-        kept = self._paths(table)
-        touched = self._files_with(table, keys) if kept else set()
-        if touched:
-            rows = rows.unionByName(self._read_paths(table, touched).join(keys, keys.columns, "left_anti"))
-            opened = kept & {path.partition("/")[0] for path in touched}
-            kept = ((kept - opened) | self._files(table, opened)) - touched
-        self._write(table, rows, kept, layout)
-
-    def _files_with(self, table: str, keys: DataFrame) -> set[str]:
-        located = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        return {_path_in_table(match["_file"]) for match in matches.collect()}
+        [by] = layout.folders
+        self._require_extensible(table, by)
+        if table in self:
+            rows = rows.unionByName(self.read_folders(table, folders).join(keys, keys.columns, "left_anti"))
+        self._write(table, layout.arrange(rows), folders, by, self.tables.get(table, {}).get("format", "parquet"))
+
+    def _require_extensible(self, table: str, by: str) -> None:
+        if self.tables[table]["by"] != by if table in self else self.has_foreign(table):
+            raise DataError(f"The table {table} at {self.location} has no folders by {by}; rebuild it first")
 
     def _write(
-        self, table: str, rows: DataFrame, kept: set[str], layout: Layout = FLAT, file_format: str = "parquet"
+        self,
+        table: str,
+        rows: DataFrame,
+        folders: set[Any] | None,
+        by: str,
+        file_format: str = "parquet",
+        inner: Sequence[str] = (),
     ) -> int:
-        path, schema = f"write={uuid.uuid4().hex}", rows.schema.toNullable()
-        rows, written = counting(layout.arrange(rows), row_count="true")
+        target, schema = f"{self._staging.location}/{table}", rows.schema.toNullable()
+        if by == LOAD:
+            target, schema = f"{target}/{_folder_name(LOAD, self.version)}", schema.add(LOAD, "long")
+        columns = list(inner) if by == LOAD else [by]
+        counted, written = counting(rows, row_count="true")
         if file_format == "csv":
-            write_csv(rows, f"{self.location}/{table}/{path}")
+            write_csv(counted, target, columns)
         else:
-            rows.write.partitionBy(*layout.folders).parquet(f"{self.location}/{table}/{path}")
+            counted.write.partitionBy(columns).parquet(target)
         row_count = written.get["row_count"]
-        paths = sorted({*kept, path} if row_count else kept)
-        self.tables[table] = {"format": file_format, "paths": paths, "schema": schema.jsonValue()}
+
+        if folders is None or table not in self:
+            folders = None
+            entry = {"format": file_format, "schema": schema.jsonValue(), "by": by, "begun": self.version, "written": 0}
+            self.tables[table] = entry
+            if by != LOAD and not row_count and file_format == "parquet":
+                # A plain reader takes the columns from a file, so even an empty table has one.
+                rows.drop(by).limit(0).write.parquet(f"{target}/{_folder_name(by, None)}")
+        self.tables[table]["written"] += row_count
+        self._staged[table] = set() if by == LOAD and folders and not row_count else folders
         return row_count
 
+    def _publish(self) -> None:
+        names = []
+        for table, folders in self._staged.items():
+            column = self.tables[table]["by"]
+            names += [table] if folders is None else [f"{table}/{_folder_name(column, value)}" for value in folders]
+        state = {"version": self.version, "notes": self.notes, "tables": self.tables}
+        swap_in(self._root, self._staging.location.rpartition("/")[2], names, state)
+        self._staged.clear()
+
 
 @contextmanager
 def commit(spark: SparkSession, location: str, **notes: Any) -> Iterator[Draft]:
     """Publish all writes of the block in one step, with notes on what they were made from.
 
-    If the block fails, readers keep seeing the previous snapshot.
+    If the block fails, the tables stay as they were. Rows that were read inside the block must be read anew after it.
     """
-    draft = Draft(spark, location)
-    yield draft
-    content = {"version": draft.version + 1, "notes": {**draft.notes, **notes}, "tables": draft.tables}
-    _commit_file(spark, location, content["version"]).create_json(content)
+    root = StoragePath(spark, location)
+    with root.child_for_a_while("_staging", keep_if=lambda: is_unfinished(root)) as staging:
+        draft = Draft(spark, location, staging)
+        draft.notes |= notes
+        yield draft
+        draft._publish()
 
 
 def publish(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -204,11 +258,5 @@ def write_table(rows: DataFrame, location: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The current rows of a published table. Fails if there is none.
-
-    Plain Parquet from another writer is accepted too, at `<location>/<table>.parquet`.
-    """
-    snapshot = Snapshot(spark, location)
-    if table not in snapshot and StoragePath(spark, f"{location}/{table}.parquet").exists():
-        return spark.read.parquet(f"{location}/{table}.parquet")
-    return snapshot.read(table)
+    """The current rows of a table, which may also be another tool's `<table>.parquet`. Fails if there is none."""
+    return Snapshot(spark, location).read(table)

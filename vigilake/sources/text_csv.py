@@ -23,14 +23,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
+def write_csv(rows: DataFrame, location: str, folders: Sequence[str] = ()) -> None:
     """Write new CSV files with a header, every cell quoted and quotes doubled inside cells."""
-    rows.fillna("").write.options(**_DIALECT, quoteAll="true").csv(location)
+    rows.fillna("").write.partitionBy(*folders).options(**_DIALECT, quoteAll="true").csv(location)
 
 
-def read_csv(spark: SparkSession, locations: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, locations: Sequence[str], columns: Sequence[str], **options: str) -> DataFrame:
     """Read files that `write_csv` wrote. A header that differs from `columns` is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
+    reader = spark.read.options(**_DIALECT, **options, multiLine="true", enforceSchema="false")
     return reader.schema(text_schema(columns)).csv(list(locations)).fillna("")
 
 

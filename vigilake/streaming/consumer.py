@@ -127,7 +127,7 @@ class Consumer:
         firsts = first_deliveries_of(batch, [*ARRIVAL_ORDER, "ingestion_date", *self.feed.body])
         if layers.bronze.has_batch(RECOVERED_BATCH):
             firsts = firsts.join(layers.bronze.read(RECOVERED_BATCH), "event_id", "left_anti")
-        layers.bronze.land(firsts.withColumn("processed_time", clock_text()), batch_id)
+        layers.bronze.land(layers.bronze.gathered(firsts).withColumn("processed_time", clock_text()), batch_id)
         accepted = layers.bronze.read(batch_id)
         side_by_side(
             batch.sparkSession,

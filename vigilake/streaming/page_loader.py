@@ -10,12 +10,14 @@ from vigilake.functions.measures import total
 from vigilake.functions.parsing import read_day
 from vigilake.operators.shaping import union_all
 from vigilake.reports.bronze import FETCH_ORDER, fetched_reports, read_bronze, rejected_input
-from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_ID, REPORT_PAGES
-from vigilake.sources.tables import Layout, Snapshot, commit
+from vigilake.reports.pages import open_pages
+from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_ID, REPORT_PAGES, text_schema
+from vigilake.sources.tables import Layout, Snapshot, commit, publish
 from vigilake.sources.workspace import cached, side_by_side
 from vigilake.streaming.logs import stream_parquet
 from vigilake.streaming.runner import run_batches
 
+ID_ONLY = text_schema([REPORT_ID])
 LEDGER_COUNTS = ("pages", "unreadable_pages", "reports", "new_ids", "known_ids")
 
 
@@ -29,20 +31,28 @@ def _page_counts(fetched: DataFrame) -> DataFrame:
     )
 
 
-def _id_counts(arrived: DataFrame, history: DataFrame) -> DataFrame:
-    """New and known ids per day, for the sightings that no earlier batch has counted.
+def _sighting_totals(pages: DataFrame, archived: DataFrame) -> DataFrame:
+    """Running `sightings` of each id per `fetch_date`, and under a null date on all days and in the archive."""
+    both_dates = F.explode(F.array(utc_date("fetched_at"), F.lit(None)))
+    opened = open_pages(pages, ID_ONLY).withColumn("fetch_date", both_dates)
+    seen = opened.select("fetch_date", F.explode(f"results.{REPORT_ID}").alias(REPORT_ID))
+    identified = union_all([seen, archived]).where(F.col(REPORT_ID) != "")
+    return identified.groupBy(REPORT_ID, "fetch_date").agg(F.count("*").alias("sightings"))
 
-    `history` has a row per earlier sighting of an id, with a null date for the archive. An id has one row
-    per day in the window, however often it was fetched.
+
+def _id_counts(batch: DataFrame) -> DataFrame:
+    """New and known ids per day, for the ids that no earlier batch has seen on that day.
+
+    An id is unseen, on a day or at all, exactly when all its sightings so far are in this batch. It has one row per
+    day in the window, however often it was fetched.
     """
-    earlier = history.join(arrived.select(REPORT_ID).distinct(), REPORT_ID, "left_semi")
-    sightings = union_all([arrived.withColumn("counted", F.lit(False)), earlier.withColumn("counted", F.lit(True))])
-    days = sightings.groupBy(REPORT_ID, "fetch_date").agg(F.max("counted").alias("counted"))
-    is_first = F.row_number().over(Window.partitionBy(REPORT_ID).orderBy(F.desc("counted"), "fetch_date")) == 1
-    uncounted = days.withColumn("is_new", is_first).where(~F.col("counted"))
-    return uncounted.groupBy("fetch_date").agg(
-        F.count_if("is_new").alias("new_ids"), F.count_if(~F.col("is_new")).alias("known_ids")
-    )
+    days = batch.where(F.col(REPORT_ID) != "").groupBy(REPORT_ID, "fetch_date")
+    days = days.agg(F.count("position").alias("in_batch"), F.max("sightings").alias("sightings"))
+    of_id = Window.partitionBy(REPORT_ID)
+    unseen = F.sum("in_batch").over(of_id) == F.max("sightings").over(of_id)
+    marked = days.withColumn("is_new", unseen & (F.col("fetch_date") == F.min("fetch_date").over(of_id)))
+    uncounted = marked.where("in_batch = sightings").groupBy("fetch_date")
+    return uncounted.agg(F.count_if("is_new").alias("new_ids"), F.count_if(~F.col("is_new")).alias("known_ids"))
 
 
 def _add_up(entries: list[DataFrame]) -> DataFrame:
@@ -55,30 +65,32 @@ def _add_up(entries: list[DataFrame]) -> DataFrame:
 def load_pages(spark: SparkSession, pages: str, archive: str, output: str, every: str | None = None) -> None:
     """Append arriving reports to `fetched_reports` by fetch date, and keep the `ledger` table current.
 
-    An id is new on the first day on which it is fetched, unless the Bronze `archive` holds it. A batch's
-    reports, rejects and ledger entries are one commit, so a restart neither loses nor repeats any.
+    An id is new on the first day on which it is fetched, unless the Bronze `archive` held it when the stream began.
+    Seen ids are kept in the state store, which the first batch seeds from the archive, so no batch reads what
+    earlier ones wrote. A batch's reports, rejects and ledger entries are one commit, so a restart neither loses nor
+    repeats any.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        stored = Snapshot(session, output)
-        if stored.has_batch(batch_id):
-            return
-        history = read_bronze(session, archive).select(REPORT_ID, F.lit(None).cast("date").alias("fetch_date"))
-        entries = []
-        if "ledger" in stored:
-            history = history.union(stored.read("fetched_reports").select(REPORT_ID, "fetch_date"))
-            entries.append(stored.read("ledger"))
-
-        dated = fetched_reports(batch).withColumn("fetch_date", utc_date("fetched_at"))
-        with cached(dated) as fetched, commit(session, output, batch_id=batch_id) as draft:
+        # Caching reads the batch and so commits the state store, which even a needless retry must do.
+        with cached(batch):
+            if Snapshot(session, output).has_batch(batch_id):
+                return
+            fetched = batch.where("sightings IS NULL")
             reports = fetched.where(F.col(REPORT_ID) != "").select("fetch_date", *FETCH_ORDER, *REPORT_BRONZE_FIELDS)
-            entries += [_page_counts(fetched), _id_counts(reports.select(REPORT_ID, "fetch_date"), history)]
-            side_by_side(
-                session,
-                lambda: draft.append("rejects", rejected_input(fetched)),
-                lambda: draft.append("fetched_reports", reports, Layout(["fetch_date"])),
-                lambda: draft.replace("ledger", _add_up(entries)),
-            )
-
-    run_batches(stream_parquet(spark, pages, REPORT_PAGES), "append", load, f"{output}/progress", every)
+            with commit(session, output, batch_id=batch_id) as draft:
+                earlier = [draft.read("ledger")] if "ledger" in draft else []
+                side_by_side(
+                    session,
+                    lambda: draft.append("rejects", rejected_input(fetched)),
+                    lambda: draft.append("fetched_reports", reports, Layout(["fetch_date"])),
+                    lambda: draft.replace("ledger", _add_up([*earlier, _page_counts(fetched), _id_counts(batch)])),
+                )
+
+    seed = f"{output}/archive"
+    if "ids" not in Snapshot(spark, seed):
+        publish(spark, seed, {"ids": read_bronze(spark, archive).select(REPORT_ID)})
+    arriving, archived = stream_parquet(spark, pages, REPORT_PAGES), stream_parquet(spark, f"{seed}/ids", ID_ONLY)
+    dated = fetched_reports(arriving).withColumn("fetch_date", utc_date("fetched_at"))
+    run_batches(union_all([dated, _sighting_totals(arriving, archived)]), "update", load, f"{output}/progress", every)

@@ -11,7 +11,7 @@ from vigilake.operators.guards import require_equal
 from vigilake.operators.shaping import with_evaluated
 from vigilake.schemas import text_schema
 from vigilake.sources.json_files import folder_date, read_json_files
-from vigilake.sources.tables import Layout, commit
+from vigilake.sources.tables import Layout, commit, folders_of
 
 
 def indexed_files(files: DataFrame) -> DataFrame:
@@ -42,9 +42,11 @@ def compact_bronze(spark: SparkSession, bronze: str, output: str) -> Summary:
     """
     files = read_json_files(spark, bronze)
     paths = expected = files.select("file_path")
+    dates = folders_of(paths.withColumn("ingestion_date", folder_date("file_path")), "ingestion_date")
     with commit(spark, output) as draft:
         if "files" in draft:
-            expected = paths.union(draft.read("files").select("file_path")).distinct()
-        draft.upsert("files", indexed_files(files), paths, Layout(["ingestion_date"]))
-        require_equal(_dates_that_differ(expected, draft.read("files")), 0, "Dates with a wrong file count")
+            expected = paths.union(draft.read_folders("files", dates).select("file_path")).distinct()
+        draft.upsert("files", indexed_files(files), paths, dates, Layout(["ingestion_date"]))
+        wrong_dates = _dates_that_differ(expected, draft.read_folders("files", dates))
+        require_equal(wrong_dates, 0, "Dates with a wrong file count")
     return {"stored_files": draft.read("files").count()}

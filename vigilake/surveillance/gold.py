@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.clock import month_text
 from vigilake.functions.measures import percent, total
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
 from vigilake.schemas import COUNT_FIELDS, PERIOD_FIELDS
-from vigilake.sources.tables import Snapshot, commit, read_table
+from vigilake.sources.tables import MONTH, Snapshot, commit, read_table
 
 GRAIN = list(PERIOD_FIELDS)
 MEASURES = (
@@ -65,6 +66,11 @@ def _summarise(rows: DataFrame, event_count: Column, *more: Column) -> DataFrame
     return facts.withColumn(RATIO, percent(F.col("total_deaths"), F.col("total_cases")))
 
 
+def with_month(facts: DataFrame) -> DataFrame:
+    """Add the folder in which each fact is stored: the month in which its period ends."""
+    return facts.withColumn(MONTH, month_text("end_date"))
+
+
 def weekly_cases(facts: DataFrame) -> DataFrame:
     """New cases of the periods that are exactly one week long.
 
@@ -76,12 +82,14 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
 
 @job
 def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
-    """Replace the Gold `facts` table from the Silver events, sorted by state and period."""
+    """Replace the Gold `facts` table from the Silver events, each month sorted by state and period."""
     events = read_table(spark, silver, "events")
     require_columns(events, ("event_id", *GRAIN, *COUNT_FIELDS), "Silver surveillance table")
     silver_version = Snapshot(spark, silver).version
+    facts = with_month(period_facts(events, unique_ids=silver_version > 0)).orderBy(MONTH, *GRAIN)
     with commit(spark, gold, silver_version=silver_version) as draft:
-        gold_rows = draft.replace("facts", period_facts(events, unique_ids=silver_version > 0).orderBy(GRAIN))
+        gold_rows = draft.replace("facts", facts, by=MONTH)
         require_any(gold_rows, "Silver surveillance table")
-    states, silver_rows = draft.read("facts").agg(F.count_distinct("state"), total("source_event_count")).first()
+        states, silver_rows = draft.read("facts").agg(F.count_distinct("state"), total("source_event_count")).first()
+        draft.notes["counted_events"] = silver_rows
     return {"silver_rows": silver_rows, "gold_rows": gold_rows, "states": states}

@@ -12,9 +12,9 @@ from vigilake.functions.parsing import null_names, read_time
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_equal
 from vigilake.schemas import LOG_POSITION
-from vigilake.sources.tables import Snapshot, commit
+from vigilake.sources.tables import MONTH, Layout, Snapshot, commit, folders_of
 from vigilake.sources.workspace import cached, materialize, side_by_side
-from vigilake.surveillance.gold import GRAIN, build_gold, fold_in, period_facts
+from vigilake.surveillance.gold import GRAIN, build_gold, fold_in, period_facts, with_month
 from vigilake.surveillance.silver import REQUIRED_COLUMNS, complete_events, type_envelopes
 
 
@@ -64,8 +64,9 @@ def append_to_silver(accepted: DataFrame, silver: str, batch_id: int) -> None:
         return
     own_commits = stored.notes.get("stream_commits", 0)
     notes = {"batch_id": batch_id, "stream_commits": own_commits + 1}
+    only_writer = own_commits == stored.version and not stored.has_foreign("events")
     with cached(type_accepted(accepted)) as typed, commit(spark, silver, **notes) as draft:
-        add = draft.append if own_commits == stored.version else partial(draft.insert_new, key=["event_id"])
+        add = draft.append if only_writer else partial(draft.insert_new, key=["event_id"])
         side_by_side(
             spark,
             lambda: add("events", complete_events(typed)),
@@ -73,31 +74,32 @@ def append_to_silver(accepted: DataFrame, silver: str, batch_id: int) -> None:
         )
 
 
+def _counted_events(facts: DataFrame) -> int:
+    return facts.agg(total("source_event_count")).first()[0]
+
+
 @job
 def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Fold the events that Silver gained since the last refresh into their periods.
 
-    Gold notes the Silver version that it reflects, so no event counts twice. The `changes` table holds the
+    Only the months of those periods are read and rewritten. Gold notes the Silver version that it reflects, so no
+    event counts twice, and a running count of its events, which must equal Silver's. The `changes` table holds the
     periods of this refresh. If Silver was rebuilt meanwhile, so is Gold: a maximum cannot be taken back.
     """
-    source, since = Snapshot(spark, silver), Snapshot(spark, gold).notes.get("silver_version", 0)
-    gained, lost = source.changes("events", since)
+    source, stored = Snapshot(spark, silver), Snapshot(spark, gold)
+    since = stored.notes.get("silver_version", 0)
+    if source.replaced_since("events", since) and ("facts" in stored or stored.has_foreign("facts")):
+        return build_gold(spark, silver, gold)
     if since == source.version:
         return {"changed_periods": 0}
-    if lost is not None:
-        return build_gold(spark, silver, gold)
 
-    with commit(spark, gold, silver_version=source.version) as draft:
-        if since:
-            changed = draft.replace("changes", fold_in(draft.read("facts"), materialize(period_facts(gained))))
-            changes = draft.read("changes")
-            draft.upsert("facts", changes.drop("row_change"), changes.select(GRAIN))
-        else:
-            changed = draft.replace("facts", period_facts(gained))
-        counted, silver_rows = side_by_side(
-            spark,
-            lambda: draft.read("facts").agg(total("source_event_count")).first()[0],
-            source.read("events").count,
-        )
-        require_equal(counted, silver_rows, "Events counted in Gold")
+    new = materialize(period_facts(source.added_since("events", since)))
+    months, silver_rows = folders_of(with_month(new)), source.tables["events"]["written"]
+    before = stored.read_folders("facts", months).drop(MONTH) if since else new.limit(0)
+    with commit(spark, gold, silver_version=source.version, counted_events=silver_rows) as draft:
+        changed = draft.replace("changes", fold_in(before, new))
+        facts = with_month(draft.read("changes").drop("row_change"))
+        draft.upsert("facts", facts, facts.select(GRAIN), months, Layout([MONTH], GRAIN))
+        gained = _counted_events(draft.read_folders("facts", months)) - _counted_events(before)
+        require_equal(stored.notes.get("counted_events", 0) + gained, silver_rows, "Events counted in Gold")
     return {"changed_periods": changed, "silver_rows": silver_rows}

@@ -9,7 +9,7 @@ from vigilake.schemas import ENVELOPE_TEXT_FIELDS
 from vigilake.sources.extracts import extract_location, read_documents
 from vigilake.sources.json_files import read_json_files
 from vigilake.sources.lake import Lake, scratch_lake
-from vigilake.sources.tables import Snapshot, read_table, write_table
+from vigilake.sources.tables import LOAD, Snapshot, read_table, write_table
 from vigilake.sources.workspace import scratch_location
 from vigilake.streaming.feeds import WEEKLY_FEED
 from vigilake.surveillance.compaction import compact_bronze
@@ -73,11 +73,10 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the log's accepted events were merged in; `origin` tells stored rows from inserted ones."""
     silver = _lake_with_silver(spark, data_dir).surveillance_silver
-    before = Snapshot(spark, silver)
+    before = Snapshot(spark, silver).version
     merge_into_silver(accepted_messages(spark, data_dir), silver)
-    inserted, _ = Snapshot(spark, silver).changes("events", before.version)
-    stored = before.read("events").withColumn("origin", F.lit("stored"))
-    return stored.unionByName(inserted.withColumn("origin", F.lit("inserted"))).drop("processed_time")
+    origin = F.when(F.col(LOAD) > before, "inserted").otherwise("stored")
+    return Snapshot(spark, silver).read_folders("events").withColumn("origin", origin).drop("processed_time", LOAD)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +94,5 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files after packing them into Parquet, each with the digest of its stored content."""
     packed = scratch_location(spark, "packed")
     compact_bronze(spark, extract_location(data_dir, "event_archive"), packed)
-    files = read_table(spark, packed, "files")
+    files = Snapshot(spark, packed).read_folders("files")
     return files.withColumn("content_sha256", F.sha2("json_content", 256)).drop("json_content")
