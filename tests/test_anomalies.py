@@ -9,7 +9,7 @@ from tests.builders import bronze_report, drugs, frame
 from tests.support import assert_rows, rows_of
 from vigilake.ml import queries
 from vigilake.ml.anomalies import ForestSettings, expected_depth, fit_forest, screen, tree_samples
-from vigilake.ml.features import features_from_bronze
+from vigilake.ml.features import NUMERIC_INPUTS, features_from_bronze
 from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import Holdout, split_holdout
 from vigilake.schemas import REPORT_BRONZE
@@ -57,10 +57,12 @@ def test_scores_equal_walking_each_tree_row_by_row(holdout):
         left, right = forest.children[node]
         if left == node:
             return forest.value[node]
-        return depth(right if features[forest.feature[node]] > forest.threshold[node] else left, features)
+        threshold = forest.above[node] if forest.feature[node] < len(NUMERIC_INPUTS) else 0.5
+        return depth(right if features[forest.feature[node]] > threshold else left, features)
 
     def scores(rows):
-        vectors = preprocessing.with_vectors(rows).select("safetyreportid", vector_to_array("features"))
+        one_hot = preprocessing.with_vectors(rows, preprocessing.feature_list().count())
+        vectors = one_hot.select("safetyreportid", vector_to_array("features"))
         return {
             name: 2 ** (-np.mean([depth(root, features) for root in forest.roots]) / expected_depth(SMALL.sample_size))
             for name, features in rows_of(vectors)

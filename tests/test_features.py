@@ -67,9 +67,10 @@ def test_split_equals_sorting_each_class(spark, monkeypatch, class_sizes, coarse
 
 def test_preprocessing_knows_only_its_training_rows(spark):
     preprocessing = Preprocessing.fit(features_of(spark, REPORTS[:2]))
-    vectors = preprocessing.with_vectors(features_of(spark, REPORTS))
+    names = [row.feature for row in preprocessing.feature_list().orderBy("code").collect()]
+    vectors = preprocessing.with_vectors(features_of(spark, REPORTS), len(names))
     values = {
-        report_id: dict(zip(preprocessing.feature_names, vector, strict=True))
+        report_id: dict(zip(names, vector, strict=True))
         for report_id, vector in rows_of(vectors.select("safetyreportid", vector_to_array("features")))
     }
     countries = ["categorical__reportercountry_", "categorical__reportercountry_ZA"]

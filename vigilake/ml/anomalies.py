@@ -14,20 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.jobs import Summary, job
-from vigilake.ml.forest import Forest, on_features, one_hot, send_with_tasks
+from vigilake.ml.features import NUMERIC_INPUTS
+from vigilake.ml.forest import Forest, on_inputs
 from vigilake.ml.preprocessing import Preprocessing
 from vigilake.ml.split import SEED, Holdout, split_holdout
 from vigilake.operators.guards import require_equal, verify_written
 from vigilake.operators.ordered import top_per_group
 from vigilake.operators.quantiles import exact_quantile
 from vigilake.schemas import REPORT_ID
+from vigilake.session import send_with_tasks
 from vigilake.sources.tables import commit, read_table
 from vigilake.sources.workspace import materialize, side_by_side
 
 send_with_tasks(__name__)
 
 _SPARE_OFFERS = 100
-_NODES = "tree int, node int, left int, right int, feature int, threshold double, value double"
+_NODES = "tree int, node int, left int, right int, feature long, place int, threshold double, value double"
 _NODE_FIELDS = [field.split()[0] for field in _NODES.split(", ")]
 
 
@@ -51,19 +53,28 @@ def expected_depth(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow_tree(tree: int, matrix: np.ndarray, max_depth: int, random: np.random.Generator) -> pd.DataFrame:
+def _one_hot(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A sample's features, with the code and place of each. Categories that it lacks could isolate nothing."""
+    numbers = len(NUMERIC_INPUTS)
+    present = [(int(code), place) for place in range(numbers, inputs.shape[1]) for code in np.unique(inputs[:, place])]
+    columns = [inputs[:, :numbers], *(inputs[:, place] == code for code, place in present)]
+    return np.column_stack(columns), np.array([*((place, place) for place in range(numbers)), *present])
+
+
+def _grow_tree(tree: int, inputs: np.ndarray, max_depth: int, random: np.random.Generator) -> pd.DataFrame:
     """Split the sample at random until its rows are alone, all equal, or deeper than a typical row."""
+    matrix, sources = _one_hot(inputs)
     nodes, waiting = [], [(matrix, 0)]
     for node, (rows, depth) in enumerate(waiting):
         low, high = rows.min(axis=0), rows.max(axis=0)
         varying = np.flatnonzero(low < high)
-        split = (-1, -1, -1, 0.0)
+        split = (-1, -1, -1, -1, 0.0)
         if depth < max_depth and len(varying):
             feature, share = varying[random.integers(len(varying))], random.random()
             between = low[feature] * (1 - share) + high[feature] * share
             threshold = between if low[feature] <= between < high[feature] else low[feature]
             goes_right = rows[:, feature] > threshold
-            split = (len(waiting), len(waiting) + 1, feature, threshold)
+            split = (len(waiting), len(waiting) + 1, *sources[feature], threshold)
             waiting += [(rows[~goes_right], depth + 1), (rows[goes_right], depth + 1)]
         nodes.append((tree, node, *split, depth + expected_depth(len(rows))))
     return pd.DataFrame(nodes, columns=_NODE_FIELDS)
@@ -93,12 +104,12 @@ def tree_samples(train: DataFrame, row_count: int, settings: ForestSettings) ->
 
 def fit_forest(holdout: Holdout, preprocessing: Preprocessing, settings: ForestSettings = STANDARD_FOREST) -> Forest:
     """Grow the trees in parallel on training rows. Each has fewer than `2 * sample_size` nodes to collect."""
-    sources, row_count = preprocessing.feature_sources, holdout.sizes["train_rows"]
+    row_count = holdout.sizes["train_rows"]
     max_depth = math.ceil(math.log2(min(settings.sample_size, row_count)))
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree, features = int(sample["tree"].iat[0]), one_hot(np.stack(sample["inputs"]), sources)
-        return _grow_tree(tree, features, max_depth, np.random.default_rng([settings.seed, tree]))
+        tree, inputs = int(sample["tree"].iat[0]), np.stack(sample["inputs"])
+        return _grow_tree(tree, inputs, max_depth, np.random.default_rng([settings.seed, tree]))
 
     samples = tree_samples(preprocessing.with_inputs(holdout.train), row_count, settings)
     return Forest.from_nodes(samples.groupBy("tree").applyInPandas(grow, _NODES).toArrow().to_pandas(), max_depth)
@@ -110,12 +121,12 @@ def screen(holdout: Holdout, settings: ForestSettings = STANDARD_FOREST) -> Data
     forest = fit_forest(holdout, preprocessing, settings)
     typical_depth = expected_depth(min(settings.sample_size, holdout.sizes["train_rows"])) or 1.0
 
-    def isolation_score(features: np.ndarray) -> np.ndarray:
+    def isolation_score(inputs: np.ndarray) -> np.ndarray:
         """From 0 to 1; the sooner the trees isolate a row, the higher it is."""
-        *_, leaves = forest.levels(features)
+        *_, leaves = forest.levels(inputs)
         return 2.0 ** (-forest.value.take(leaves).mean(axis=1, keepdims=True) / typical_depth)
 
-    isolation = on_features(isolation_score, preprocessing.feature_sources)[0].alias("isolation")
+    isolation = on_inputs(isolation_score)[0].alias("isolation")
     scores = preprocessing.with_inputs(holdout.rows).select(REPORT_ID, "split_name", isolation)
     scored = Holdout(materialize(scores), holdout.sizes)
     margin = exact_quantile(scored.train, "isolation", 1 - settings.contamination) - F.col("isolation")

@@ -6,12 +6,15 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.ml.classifier import SeriousnessModel
-from vigilake.ml.forest import Forest, on_features, send_with_tasks
+from vigilake.ml.forest import Forest, on_inputs
+from vigilake.operators.ordered import with_row_number
 from vigilake.schemas import REPORT_ID
+from vigilake.session import send_with_tasks
+from vigilake.sources.workspace import materialize
 
 send_with_tasks(__name__)
 
@@ -28,31 +31,44 @@ def boosted_forest(model: SeriousnessModel) -> Forest:
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         (2 * F.col("prediction") * F.lit(model.trees.treeWeights)[F.col("treeID")]).alias("value"),
     )
-    return Forest.from_nodes(nodes.toArrow().to_pandas(), model.settings.max_depth)
+    places = model.preprocessing.feature_list().select(F.col("code").alias("feature"), "place")
+    return Forest.from_nodes(nodes.join(places, "feature", "left").toArrow().to_pandas(), model.settings.max_depth)
 
 
-def _credit_paths(forest: Forest, features: np.ndarray) -> np.ndarray:
-    """Credit each split on a row's path with the change in expected value that it brings (Saabas, 2014)."""
-    row_start = np.arange(len(features))[:, None] * features.shape[1]
-    credit = np.zeros(features.size)
-    for here, there in pairwise(forest.levels(features)):
+def _credit_paths(forest: Forest, columns: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Credit each split on a row's path with the change in expected value that it brings (Saabas, 2014).
+
+    `columns` holds for each node the column of the result in which its feature is credited.
+    """
+    credit = np.zeros((len(inputs), columns.max() + 1))
+    row_start = np.arange(len(inputs))[:, None] * credit.shape[1]
+    for here, there in pairwise(forest.levels(inputs)):
         moved = forest.value.take(there) - forest.value.take(here)
-        credit += np.bincount((row_start + forest.feature.take(here)).ravel(), moved.ravel(), features.size)
-    return credit.reshape(features.shape)
+        credit.flat += np.bincount((row_start + columns.take(here)).ravel(), moved.ravel(), credit.size)
+    return credit
 
 
 def contributions(model: SeriousnessModel, features: DataFrame) -> DataFrame:
-    """One row per report and model feature, with its signed contribution in log-odds."""
-    forest, names = boosted_forest(model), model.preprocessing.feature_names
-    credit = on_features(partial(_credit_paths, forest), model.preprocessing.feature_sources)
+    """One row per report and model feature, with its signed contribution in log-odds.
+
+    Only the features that some tree uses are computed; the others follow them as zeros.
+    """
+    forest, listed = boosted_forest(model), model.preprocessing.feature_list()
+    used, columns = np.unique(forest.feature, return_inverse=True)
+    marked = listed.withColumn("unused", ~F.col("code").isin(used.tolist()))
+    names = materialize(
+        with_row_number(marked, ["unused", "code"], "index").selectExpr("index - 1 AS index", "feature")
+    )
+    zeros = F.array_repeat(F.lit(0.0), names.count() - len(used))
+    credit = F.concat(on_inputs(partial(_credit_paths, forest, columns)), zeros)
     explained = model.predict(features, "inputs").select(
         REPORT_ID,
         "predicted_probability",
         F.posexplode(credit).alias("index", "contribution"),
     )
-    return explained.select(
+    return explained.join(names, "index").select(
         REPORT_ID,
-        F.lit(names)[F.col("index")].alias("feature"),
+        "feature",
         "contribution",
         F.lit(float(forest.value[forest.roots].sum())).alias("base_value"),
         "predicted_probability",
@@ -60,11 +76,11 @@ def contributions(model: SeriousnessModel, features: DataFrame) -> DataFrame:
 
 
 def mean_effects(contribution_rows: DataFrame) -> DataFrame:
-    """The features ranked by their mean absolute contribution. The window holds one row per model feature."""
+    """The features ranked by their mean absolute contribution."""
     means = contribution_rows.groupBy("feature").agg(
         F.count("*").alias("reports"),
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
         F.avg("contribution").alias("mean_contribution"),
     )
-    strongest_first = Window.orderBy(F.desc("mean_abs_contribution"), "feature")
-    return means.withColumn("feature_rank", F.row_number().over(strongest_first))
+    ranked = with_row_number(means, [F.desc("mean_abs_contribution"), "feature"], "feature_rank")
+    return ranked.withColumn("feature_rank", F.col("feature_rank").cast("int"))

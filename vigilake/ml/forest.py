@@ -1,4 +1,8 @@
-"""Decision trees as flat arrays, so that a task walks a whole batch of rows through all trees at once."""
+"""Decision trees as flat arrays, so that a task walks a whole batch of rows through all trees at once.
+
+Rows come as their `inputs`: the numbers, and the code of each category. They are never widened to one-hot form, so
+a walk costs the same however many categories there are.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigilake.ml.features import NUMERIC_INPUTS
 from vigilake.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -18,16 +23,9 @@ send_with_tasks(__name__)
 ROWS_PER_WALK = 64
 
 
-def one_hot(inputs: np.ndarray, feature_sources: np.ndarray) -> np.ndarray:
-    """Rows of `inputs` as rows of model features. Rows travel in the short form and are widened only here."""
-    place, code = feature_sources.T
-    values = inputs.take(place, axis=1)
-    return np.where(code < 0, values, values == code)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """One entry per node. A row goes right if its `feature` exceeds the `threshold`; a leaf leads to itself.
+    """One entry per node. A row goes right if its input at `place` lies `above` and `up_to`; a leaf leads to itself.
 
     The size is fixed by the number and depth of the trees, not by the data.
     """
@@ -36,46 +34,51 @@ class Forest:
     roots: np.ndarray
     children: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
+    place: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
     value: np.ndarray
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, depth: int) -> Forest:
-        """Build it from rows of tree, node, left, right, feature, threshold and value.
+        """Build it from rows of tree, node, left, right, feature, place, threshold and value.
 
-        Nodes are numbered from 0 within their tree, and a leaf has a negative feature.
+        Nodes are numbered from 0 within their tree, and a leaf has a negative feature. A split on a category sends
+        right the rows that have its code, which is the number of its feature.
         """
         nodes = nodes.sort_values(["tree", "node"])
-        own = np.arange(len(nodes))
-        root, is_leaf = own - nodes["node"].to_numpy(), nodes["feature"].to_numpy() < 0
+        own, feature = np.arange(len(nodes)), nodes["feature"].to_numpy()
+        root, is_leaf, is_category = own - nodes["node"].to_numpy(), feature < 0, feature >= len(NUMERIC_INPUTS)
         return cls(
             depth=depth,
             roots=own[own == root],
             children=np.column_stack([np.where(is_leaf, own, root + nodes[side]) for side in ("left", "right")]),
-            feature=np.where(is_leaf, 0, nodes["feature"]).astype(np.intp),
-            threshold=nodes["threshold"].to_numpy(),
+            feature=np.where(is_leaf, 0, feature),
+            place=np.where(is_leaf, 0, nodes["place"]).astype(np.intp),
+            above=np.where(is_category, feature - 1, nodes["threshold"]),
+            up_to=np.where(is_category, feature, np.inf),
             value=nodes["value"].to_numpy(),
         )
 
-    def levels(self, features: np.ndarray) -> Iterator[np.ndarray]:
+    def levels(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """From the roots to the leaves, the node at which each row stands in each tree."""
-        here = np.tile(self.roots, (len(features), 1))
-        row_start = np.arange(len(features))[:, None] * features.shape[1]
+        here = np.tile(self.roots, (len(inputs), 1))
+        row_start = np.arange(len(inputs))[:, None] * inputs.shape[1]
         yield here
         for _ in range(self.depth):
-            goes_right = features.take(row_start + self.feature.take(here)) > self.threshold.take(here)
-            here = self.children.take(2 * here + goes_right)
+            values = inputs.take(row_start + self.place.take(here))
+            here = self.children.take(2 * here + ((values > self.above.take(here)) & (values <= self.up_to.take(here))))
             yield here
 
 
-def on_features(function: Callable[[np.ndarray], np.ndarray], feature_sources: np.ndarray) -> Column:
-    """Apply a function from a matrix of features to a matrix of results to the `inputs` of each row."""
+def on_inputs(function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function from a matrix of inputs to a matrix of results to the `inputs` of each row."""
 
     @F.arrow_udf("array<double>")
     def apply(inputs: pa.Array) -> pa.Array:
         matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
         walks = np.split(matrix, range(ROWS_PER_WALK, len(matrix), ROWS_PER_WALK))
-        results = np.concatenate([function(one_hot(rows, feature_sources)) for rows in walks])
+        results = np.concatenate([function(rows) for rows in walks])
         offsets = np.arange(0, results.size + 1, results.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, results.ravel())
 

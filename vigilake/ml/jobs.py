@@ -6,6 +6,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.jobs import Summary, job
 from vigilake.ml.classifier import IMPORTANCE, STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
@@ -18,14 +19,14 @@ from vigilake.operators.guards import verify_written
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.tables import Draft, Snapshot, commit, read_table
+from vigilake.sources.tables import MONTH, Draft, Layout, Snapshot, commit, folders_of, read_table
 from vigilake.sources.workspace import materialize
 
 
 def write_importance(model: SeriousnessModel, draft: Draft) -> None:
-    """Replace the `importance` table, as one file with the most important feature first, and verify it."""
-    draft.replace("importance", model.importance().coalesce(1))
-    feature_count = len(model.preprocessing.feature_names)
+    """Replace the `importance` table, the most important feature first, and verify it."""
+    draft.replace("importance", model.importance())
+    feature_count = model.preprocessing.feature_list().count()
     verify_written(draft.read("importance"), IMPORTANCE.names, feature_count, "the importance table")
 
 
@@ -77,7 +78,11 @@ def score_reports(spark: SparkSession, pages: str, models: str, output: str) ->
 @job
 def write_scores(model: SeriousnessModel, pages: DataFrame, output: str) -> Summary:
     """Upsert the model's prediction for each report in the pages, labelled or not, into `scores`."""
-    scores = materialize(model.predict(features_from_bronze(bronze_reports(pages))))
+    month = F.concat_ws("-", F.coalesce("transmission_year", F.lit(0)), F.lpad("transmission_month", 2, "0"))
+    scores = materialize(model.predict(features_from_bronze(bronze_reports(pages)).withColumn(MONTH, month), MONTH))
+    ids, months = scores.select(REPORT_ID), folders_of(scores)
     with commit(pages.sparkSession, output, model=model.location) as draft:
-        draft.upsert("scores", scores, scores.select(REPORT_ID))
+        if "scores" in draft:
+            months |= folders_of(draft.read_folders("scores").join(ids, REPORT_ID, "left_semi"))
+        draft.upsert("scores", scores, ids, months, Layout([MONTH]))
     return {"model": model.location, "scored": scores.count()}

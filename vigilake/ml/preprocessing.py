@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.errors import DataError, EmptyInput
+from vigilake.errors import EmptyInput
 from vigilake.functions.measures import or_zero, total
 from vigilake.functions.parsing import or_empty
 from vigilake.ml.features import CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
 from vigilake.ml.split import Holdout
+from vigilake.operators.ordered import with_row_number
 from vigilake.operators.profiling import measure, null_count
 from vigilake.operators.quantiles import exact_quantiles
 from vigilake.operators.shaping import union_all
-from vigilake.schemas import REPORT_ID
-from vigilake.sources.workspace import materialize, side_by_side
+from vigilake.schemas import REPORT_ID, typed_schema
+from vigilake.sources.workspace import literal_table, materialize, side_by_side
 
-# A model holds one feature per category. Beyond this many, the input is not a code list but damaged data.
-MAX_CATEGORIES = 10_000
+FEATURE_LIST = typed_schema(code="long", feature="string", place="integer")
 
 
 def numeric_cells(features: DataFrame, *keep: str) -> DataFrame:
@@ -48,13 +47,16 @@ def _category_counts(train: DataFrame) -> DataFrame:
     return category_cells(train).dropna().groupBy("column_name", "value").count()
 
 
+def _commonest() -> Column:
+    return F.min_by("value", F.struct(-F.col("count"), "value")).alias("commonest")
+
+
 def fill_values(train: DataFrame) -> DataFrame:
     """Per input, what stands in for a missing value: the exact median, or the commonest category."""
-    commonest = F.min_by("value", F.struct(-F.col("count"), "value")).alias("commonest")
     facts = union_all(
         [
             _medians(train),
-            _category_counts(train).groupBy("column_name").agg(commonest),
+            _category_counts(train).groupBy("column_name").agg(_commonest()),
             measure(train, ({"column_name": name, "nulls": null_count(name)} for name in INPUTS)),
         ]
     )
@@ -88,60 +90,51 @@ def long_matrix(holdout: Holdout) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """What a model needs to know of its training rows: a fill per input, and the categories in order."""
+    """What a model needs to know of its training rows: a fill per input, and the `vocabulary` of categories.
+
+    Categories are free text and grow with the data, so the vocabulary is a table. It gives each `column_name` and
+    `value` the `code` of its feature, those with the most `fitted_rows` first, after the codes of the numbers.
+    """
 
     fills: dict[str, float | str]
-    categories: dict[str, list[str]]
+    vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Preprocessing:
-        """Learn the fills and categories of training rows."""
-        medians, counts = side_by_side(
-            train.sparkSession,
-            lambda: _numeric_fills(train),
-            lambda: _category_counts(train).orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1),
+    def fit(cls, train: DataFrame, fitted: Column | bool = True) -> Preprocessing:
+        """Learn the fills and categories of all training rows. `fitted` marks those that a learner will see."""
+        cells = category_cells(train.withColumn("fitted", F.lit(fitted)), "fitted").dropna()
+        counts = cells.groupBy("column_name", "value").agg(
+            F.count("*").alias("count"), F.count_if("fitted").alias("fitted_rows")
         )
-        if not counts:
+        medians, counts = side_by_side(train.sparkSession, lambda: _numeric_fills(train), lambda: materialize(counts))
+        commonest = dict(counts.groupBy("column_name").agg(_commonest()).collect())
+        if not commonest:
             raise EmptyInput("There are no training rows")
-        if len(counts) > MAX_CATEGORIES:
-            raise DataError(f"The training rows hold more than {MAX_CATEGORIES} categories")
-        commonest_first = {
-            name: [row.value for row in counts if row.column_name == name] or [""] for name in CATEGORICAL_INPUTS
-        }
-        return cls(
-            fills=medians | {name: values[0] for name, values in commonest_first.items()},
-            categories={name: sorted(values) for name, values in commonest_first.items()},
-        )
-
-    def _category_features(self, name: str) -> list[str]:
-        return [f"categorical__{name}_{value}" for value in self.categories[name]]
-
-    @property
-    def feature_names(self) -> list[str]:
-        """The names of the model's features, in the order of its vectors."""
-        one_hot = (feature for name in CATEGORICAL_INPUTS for feature in self._category_features(name))
-        return [*(f"numeric__{name}" for name in NUMERIC_INPUTS), *one_hot]
-
-    @property
-    def feature_sources(self) -> np.ndarray:
-        """For each feature, its place in `inputs` and the category code that it stands for, or -1."""
-        sources = [(place, -1) for place in range(len(NUMERIC_INPUTS))]
-        for name in CATEGORICAL_INPUTS:
-            sources += [(INPUTS.index(name), code) for code in range(len(self.categories[name]))]
-        return np.array(sources)
+        numbered = with_row_number(counts, [F.desc("fitted_rows"), "column_name", "value"], "code")
+        vocabulary = numbered.withColumn("code", F.col("code") + len(NUMERIC_INPUTS) - 1)
+        return cls(medians | dict.fromkeys(CATEGORICAL_INPUTS, "") | commonest, materialize(vocabulary))
+
+    def feature_list(self) -> DataFrame:
+        """Every feature's `code`, its name, and the `place` in `inputs` that it is made from."""
+        numbers = ((place, f"numeric__{name}", place) for place, name in enumerate(NUMERIC_INPUTS))
+        name = _category_feature(F.col("column_name"), F.col("value"))
+        place = F.array_position(F.lit(list(INPUTS)), F.col("column_name")).cast("int") - 1
+        listed = literal_table(self.vocabulary.sparkSession, numbers, FEATURE_LIST)
+        return listed.union(self.vocabulary.select("code", name, place))
 
     def with_inputs(self, features: DataFrame) -> DataFrame:
-        """Add `inputs`: the nine numbers with their gaps filled, then a code for each categorical input.
-
-        Codes count from 0 in the order of the categories. One that training has not seen is -1.
-        """
-        codes = (F.array_position(F.lit(self.categories[name]), F.col(name)) - 1 for name in CATEGORICAL_INPUTS)
-        return _fill(features, self.fills).withColumn("inputs", F.array(*NUMERIC_INPUTS, *codes))
-
-    def with_vectors(self, features: DataFrame) -> DataFrame:
-        """Add `inputs` and their one-hot form `features`. An unseen category leaves all its features at 0."""
-        parts = [f"slice(inputs, 1, {len(NUMERIC_INPUTS)})"]
-        for name in CATEGORICAL_INPUTS:
-            codes = f"sequence(0, {len(self.categories[name]) - 1})"
-            parts.append(f"transform({codes}, code -> double(code = inputs[{INPUTS.index(name)}]))")
-        return self.with_inputs(features).withColumn("features", array_to_vector(F.concat(*map(F.expr, parts))))
+        """Add `inputs`: the nine numbers with their gaps filled, then the code of each category, or -1 if unseen."""
+        rows, codes = _fill(features, self.fills), [f"{name}_code" for name in CATEGORICAL_INPUTS]
+        for name, code in zip(CATEGORICAL_INPUTS, codes):
+            known = self.vocabulary.where(F.col("column_name") == name).select("value", "code").toDF(name, code)
+            rows = rows.join(known, name, "left")
+        return rows.fillna(-1, codes).withColumn("inputs", F.array(*NUMERIC_INPUTS, *codes)).drop(*codes)
+
+    def with_vectors(self, features: DataFrame, width: int) -> DataFrame:
+        """Add `inputs`, and as `features` their one-hot form up to the code `width`, as sparse vectors."""
+        first = len(NUMERIC_INPUTS)
+        codes = F.slice("inputs", first + 1, len(CATEGORICAL_INPUTS)).cast("array<long>").cast("array<string>")
+        one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(first, width))), "codes", "categories")
+        coded = one_hot.transform(self.with_inputs(features).withColumn("codes", codes))
+        assembler = VectorAssembler(inputCols=[*NUMERIC_INPUTS, "categories"], outputCol="features")
+        return assembler.transform(coded).drop("codes", "categories")

@@ -16,12 +16,13 @@ from vigilake.ml.features import TARGET, build_features, features_from_bronze, l
 from vigilake.ml.jobs import train_classifier, write_importance, write_scores
 from vigilake.ml.over_time import latest_year_metrics
 from vigilake.ml.preprocessing import fill_values, long_matrix
+from vigilake.ml.promotion import retrain_and_promote
 from vigilake.ml.registry import ModelRegistry
 from vigilake.ml.split import Holdout, split_holdout
 from vigilake.reports.queries import fetched_bronze, lake_with_silver
 from vigilake.reports.silver import report_events
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.extracts import read_documents, read_extract
+from vigilake.sources.extracts import extract_location, read_documents, read_extract
 from vigilake.sources.lake import Lake, scratch_lake
 from vigilake.sources.tables import commit, read_table, write_table
 from vigilake.sources.workspace import application_folder, materialize
@@ -155,6 +156,16 @@ def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, location, "scores")
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier and one retrained with the fetched reports, tried on new reports; the better one is current."""
+    registry = ModelRegistry(spark, scratch_lake(spark).models)
+    registry.train(archived_holdout(spark, data_dir).train)
+    bronze, pages = extract_location(data_dir, "report_archive"), extract_location(data_dir, "report_pages")
+    current = retrain_and_promote(spark, bronze, pages, registry.location)["current"]
+    trials = read_table(spark, registry.location, "trials").drop("trial", "model", "settings")
+    return trials.withColumn("is_current", F.col("model_version") == current)
+
+
 def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality, month by month, of a classifier that has seen only the years before the latest."""
     return latest_year_metrics(materialize(archived_features(spark, data_dir)))

@@ -14,6 +14,7 @@ from vigilake.errors import MissingInput
 from vigilake.ml.classifier import DESCRIPTION_FILE, STANDARD_SETTINGS, BoostingSettings, SeriousnessModel
 from vigilake.ml.features import FEATURE_COLUMNS
 from vigilake.sources.storage import StoragePath
+from vigilake.sources.tables import Snapshot, commit
 
 
 def _training_key(train: DataFrame, settings: BoostingSettings) -> str:
@@ -43,12 +44,17 @@ class ModelRegistry:
         return self._latest(f"*-{key}") or self._fit(train, settings, key)
 
     def current(self) -> SeriousnessModel:
-        """The model that was trained last."""
-        model = self._latest("*")
+        """The model that was promoted last or, until one is, the model that was trained last."""
+        model = self._latest(Snapshot(self.spark, self.location).notes.get("current", "*"))
         if not model:
             raise MissingInput(f"No model has been saved at {self.location}")
         return model
 
+    def promote(self, model: SeriousnessModel) -> None:
+        """Make one of the saved models current, and give it the next version number if it has none."""
+        with commit(self.spark, self.location, current=model.name) as draft:
+            draft.notes["versions"] = list(dict.fromkeys([*draft.notes.get("versions", []), model.name]))
+
     def _latest(self, pattern: str) -> SeriousnessModel | None:
         description = StoragePath(self.spark, f"{self.location}/{pattern}/{DESCRIPTION_FILE}").last_match()
         return description and SeriousnessModel.load(self.spark, description.location.rpartition("/")[0])
