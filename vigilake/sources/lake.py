@@ -13,6 +13,7 @@ class Lake:
     def __init__(self, root: str) -> None:
         self.root = root
         self.report_raw = f"{root}/raw/reports"
+        self.surveillance_log = f"{root}/log/surveillance"
         self.surveillance_landing = f"{root}/landing/surveillance"
         self.report_bronze = f"{root}/bronze/reports"
         self.surveillance_silver = f"{root}/silver/surveillance"
@@ -27,6 +28,8 @@ class Lake:
         self.scores = f"{root}/ml/scores"
         self.experiments = f"{root}/ml/experiments"
         self.forecasts = f"{root}/ml/forecasts"
+        self.lineage = f"{root}/gold/lineage"
+        self.views = f"{root}/views"
         self.quality = f"{root}/quality"
         self.progress = f"{root}/progress"
 

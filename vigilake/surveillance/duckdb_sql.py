@@ -72,6 +72,24 @@ SELECT {FACT_COLUMNS},
 FROM ({MERGED_EVENTS}) GROUP BY 1, 2, 3
 """
 
+DELIVERY_LINEAGE = f"""
+WITH deliveries AS (
+    SELECT 'file' AS delivery_kind, file_path AS delivery_ref, event_id, new_cases AS delivered_new_cases,
+        CASE WHEN reason IS NULL THEN 'stored' END AS counts_as
+    FROM ({CLASSIFIED_FILES})
+    UNION ALL
+    SELECT 'message', log_partition || ':' || log_offset, event_id, {number_of("(doc ->> '$.payload.new_cases')")},
+        CASE WHEN outcome = 'accepted' THEN 'inserted' END
+    FROM ({LOG_MESSAGES}) WHERE reason IS NULL
+), merged AS (
+    SELECT *, coalesce(sum(new_cases) OVER (PARTITION BY state, start_date, end_date), 0) AS gold_new_cases
+    FROM ({MERGED_EVENTS})
+)
+SELECT delivery_kind, delivery_ref, event_id, state, start_date, end_date,
+    counts_as IS NOT DISTINCT FROM origin AS is_counted, delivered_new_cases, gold_new_cases
+FROM deliveries JOIN merged USING (event_id)
+"""
+
 PACKED_FILES = f"""
 SELECT file_path, ingestion_date, readable, doc ->> '$.event_id' AS event_id, sha256(json_content) AS content_sha256
 FROM ({BRONZE_FILES})

@@ -16,6 +16,7 @@ from vigilake.surveillance.compaction import compact_bronze
 from vigilake.surveillance.envelopes import from_messages, publish_events
 from vigilake.surveillance.gold import GRAIN, build_gold, period_facts
 from vigilake.surveillance.incremental import merge_into_silver, merged_events, refresh_gold
+from vigilake.surveillance.lineage import build_lineage
 from vigilake.surveillance.silver import build_silver, classify_files, rejected_files, silver_events
 
 
@@ -96,3 +97,11 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compact_bronze(spark, extract_location(data_dir, "event_archive"), packed)
     files = Snapshot(spark, packed).read_folders("files")
     return files.withColumn("content_sha256", F.sha2("json_content", 256)).drop("json_content")
+
+
+def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived file and log message of an event in Silver, with its Gold fact and whether it counted."""
+    bronze, log = (extract_location(data_dir, name) for name in ("event_archive", "event_log"))
+    output = scratch_lake(spark).lineage
+    build_lineage(spark, bronze, log, output)
+    return read_table(spark, output, "lineage")
