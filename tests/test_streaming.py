@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import (
     ABSENT,
     bronze_report,
+    care_event,
     care_message,
     envelope,
     frame,
@@ -35,7 +36,7 @@ from vigilake.sources.workspace import cached
 from vigilake.streaming import duckdb_sql, queries
 from vigilake.streaming.bounded_dedup import pass_unique_events
 from vigilake.streaming.consumer import Consumer
-from vigilake.streaming.feeds import CARE_FEED, WEEKLY_FEED
+from vigilake.streaming.feeds import CARE_FEED, CARE_MESSAGE_FEED, WEEKLY_FEED
 from vigilake.streaming.jobs import consume_log, recover_events
 from vigilake.streaming.logs import FolderLog, KafkaLog, from_kafka, open_log
 from vigilake.streaming.monitors import monitor_quarantine, summarise_care_events
@@ -188,14 +189,18 @@ def test_latest_start_takes_new_messages_whatever_their_stamp_or_partition(spark
     source.add(message(5, envelope("a"), partition=0, minute=9), message(2**40, envelope("b"), partition=1, minute=9))
     consumer = Consumer(spark, source.log, WEEKLY_FEED, str(tmp_path), start="latest")
     consumer.run()
-    source.add(message(6, envelope("tied"), 0, 9), message(7, envelope("early"), 0, 1), message(1, envelope("new"), 2, 1))
+    source.add(
+        message(6, envelope("tied"), 0, 9), message(7, envelope("early"), 0, 1), message(1, envelope("new"), 2, 1)
+    )
     consumer.run()
     assert rows_of(consumer.layers.outcomes(), "event_id") == [("early",), ("new",), ("tied",)]
 
 
 def test_a_stored_log_is_sliced_evenly_despite_ties_and_a_stray_stamp(spark, tmp_path):
     stray = message(0, "") | {"enqueued_at": datetime(1970, 1, 1, tzinfo=timezone.utc)}
-    write_parquet(tmp_path / "event_log.parquet", [*(message(n, "", minute=0) for n in range(1, 900)), stray], EVENT_LOG)
+    write_parquet(
+        tmp_path / "event_log.parquet", [*(message(n, "", minute=0) for n in range(1, 900)), stray], EVENT_LOG
+    )
     backlog, delivered = queries.backlog_of(spark, str(tmp_path), WEEKLY_FEED, min_slices=3), []
     backlog.drain(lambda: delivered.append(rows_of(spark.read.parquet(f"{backlog.location}/*"), "log_offset")))
     assert [len(offsets) for offsets in delivered] == pytest.approx([300, 600, 900], abs=50)
@@ -298,6 +303,29 @@ def test_ledger_counts_an_id_as_new_once_across_batches(spark, tmp_path):
     assert read_table(spark, output, "fetched_reports").count() == 5
 
 
+def test_care_events_pass_through_the_consumer_as_json_messages(spark, tmp_path):
+    # Made-up messages, most of them damaged on purpose.
+    cases = [
+        (care_event(7, ward="extra"), "accepted", None),
+        (json.dumps(care_event("7"), indent=1), "duplicate", None),
+        (None, "quarantined", "Invalid JSON"),
+        (b"\xff", "quarantined", "Invalid JSON"),
+        ("null", "quarantined", "event is not an object"),
+        (care_event("", region=None, source=ABSENT), "quarantined", "Missing event fields: source, region"),
+        (care_event("a", event_time=""), "quarantined", "event_time is empty"),
+    ]
+    source = GrowingLog(tmp_path)
+    source.add(*(message(offset, case[0]) for offset, case in enumerate(cases)))
+    consumer = Consumer(spark, source.log, CARE_MESSAGE_FEED, str(tmp_path))
+    consumer.run()
+    found = consumer.layers.outcomes().select("log_offset", "outcome", "reason")
+    assert_rows(found, ((offset, *case[1:]) for offset, case in enumerate(cases)))
+    [(patient, whole)] = rows_of(consumer.layers.bronze.read(), "patient_id", "raw_payload")
+    assert (patient, json.loads(whole), consumer.layers.raw.read().count()) == ("P1", cases[0][0], 5)
+    with pytest.raises(ValueError, match="undecoded"):
+        KafkaLog("a:9093", "care").stream(spark, CARE_FEED, "earliest", str(tmp_path))
+
+
 def test_kafka_addresses_and_records(spark):
     log = open_log("kafka://a:9093,b:9093/weekly?maxOffsetsPerTrigger=5")
     assert log == KafkaLog("a:9093,b:9093", "weekly", {"maxOffsetsPerTrigger": "5"})

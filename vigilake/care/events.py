@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.clock import seconds_between, utc_date
 from vigilake.functions.parsing import null_names, read_time
-from vigilake.schemas import CARE_FIELDS
+from vigilake.functions.strict_json import json_value, read_json
+from vigilake.operators.shaping import with_evaluated
+from vigilake.schemas import CARE_FIELDS, text_schema
 
 LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
@@ -23,6 +25,18 @@ def check_care_events(events: DataFrame) -> DataFrame:
     return events.withColumns({"reason": reason, "parsed": F.lit(True)})
 
 
+def check_care_messages(messages: DataFrame) -> DataFrame:
+    """Decode each `msg_value` as a JSON care event and check it. Its whole text is kept as `raw_payload`."""
+    text = F.col("msg_value").cast("string")
+    opened = with_evaluated(messages, event=read_json(F.try_validate_utf8(text), text_schema(CARE_FIELDS)))
+    opened = with_evaluated(opened, is_json=F.isnotnull("event") | F.isnotnull(json_value(F.try_validate_utf8(text))))
+    damage = F.when(~F.col("is_json"), "Invalid JSON").when(F.isnull("event"), "event is not an object")
+    verdict = {
+        "reason": F.coalesce(damage, "reason"), "parsed": F.col("is_json"), "raw_payload": F.make_valid_utf8(text)
+    }
+    return check_care_events(opened.select("*", "event.*")).withColumns(verdict).drop("event", "is_json")
+
+
 def delivery_lag_percentiles(accepted: DataFrame) -> DataFrame:
     """Seconds from event to receipt per day and region. Quantiles come from a sketch of fixed size."""
     lags = accepted.select(

@@ -1,4 +1,4 @@
-"""The two event feeds, described so that one consumer serves both."""
+"""The event feeds, described so that one consumer serves them all."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from vigilake.care.events import check_care_events
+from vigilake.care.events import check_care_events, check_care_messages
 from vigilake.functions.clock import clock_text, utc_date
 from vigilake.operators.dedup import keep_first
 from vigilake.schemas import CARE_EVENTS, CARE_FIELDS, EVENT_LOG, LOG_POSITION
@@ -31,6 +31,9 @@ class Feed:
     check: Callable[[DataFrame], DataFrame]
     body: Sequence[str]
 
+    def __str__(self) -> str:
+        return self.name
+
     def inspect(self, log: DataFrame) -> DataFrame:
         """Classify each message of a stream or table on its own, without regard to other messages."""
         checked = self.check(log).withColumnRenamed(self.arrival, "received_at")
@@ -45,11 +48,12 @@ class Feed:
 
 WEEKLY_FEED = Feed("event_log", EVENT_LOG, "enqueued_at", check_envelopes, ("event_id", "event_time", "raw_payload"))
 CARE_FEED = Feed("care_events", CARE_EVENTS, "received_at", check_care_events, CARE_FIELDS)
+CARE_MESSAGE_FEED = Feed("care_messages", EVENT_LOG, "enqueued_at", check_care_messages, (*CARE_FIELDS, "raw_payload"))
 
 
 def feed_named(name: str) -> Feed:
-    """The feed `event_log` or `care_events`."""
-    for feed in (WEEKLY_FEED, CARE_FEED):
+    """The feed `event_log`, `care_messages` (JSON) or `care_events` (decoded)."""
+    for feed in (WEEKLY_FEED, CARE_MESSAGE_FEED, CARE_FEED):
         if feed.name == name:
             return feed
     raise ValueError(f"There is no feed named {name!r}")

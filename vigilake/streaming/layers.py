@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.schemas import LOG_POSITION, typed_schema
+from vigilake.schemas import typed_schema
 from vigilake.sources.partitions import LandingTable
-from vigilake.streaming.feeds import Feed
+from vigilake.streaming.feeds import ARRIVAL_ORDER, Feed
 
 _PLACE = {"log_partition": "integer", "log_offset": "long", "received_at": "timestamp", "ingestion_date": "date"}
 _LATENESS = {
@@ -30,7 +30,7 @@ class Layers:
 
     def __init__(self, spark: SparkSession, location: str, feed: Feed) -> None:
         def table(name: str, folders: list[str], **columns: str) -> LandingTable:
-            return LandingTable(spark, f"{location}/{name}", typed_schema(**_PLACE, **columns), folders, LOG_POSITION)
+            return LandingTable(spark, f"{location}/{name}", typed_schema(**_PLACE, **columns), folders, ARRIVAL_ORDER)
 
         body = dict.fromkeys(feed.body, "string")
         self.location = location
@@ -49,7 +49,7 @@ class Layers:
 
     def outcomes(self) -> DataFrame:
         """One row per consumed message, with its `outcome` told by the layers in which it is found."""
-        position, rejected = list(LOG_POSITION), self.quarantine.read().drop("parsed")
+        position, rejected = list(ARRIVAL_ORDER), self.quarantine.read().drop("parsed")
         valid = self.raw.read().join(rejected.select(position), position, "left_anti")
         accepted = self.bronze.read().select(*position, F.lit("accepted").alias("outcome"))
         classified = valid.join(accepted, position, "left").fillna("duplicate", "outcome")

@@ -75,7 +75,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A topic of event envelopes. Needs Spark's Kafka connector; `options` go to it as they are."""
+    """A topic of JSON messages. Needs Spark's Kafka connector; `options` go to it as they are."""
 
     servers: str
     topic: str
@@ -93,6 +93,8 @@ class KafkaLog:
         writer.option("kafka.bootstrap.servers", self.servers).options(topic=self.topic, **self.options).save()
 
     def stream(self, spark: SparkSession, feed: Feed, start: str, progress: str) -> DataFrame:
+        if feed.schema != EVENT_LOG:
+            raise ValueError(f"A topic holds undecoded messages, which the feed {feed.name} does not take")
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka(reader.options(subscribe=self.topic, startingOffsets=start, **self.options).load())
 

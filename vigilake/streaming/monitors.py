@@ -34,7 +34,9 @@ def monitor_quarantine(spark: SparkSession, log: Log, feed: Feed, output: str, e
     run_batches(kinds.agg(F.count("*").alias("rejected")), "complete", publish, progress, every)
 
 
-def summarise_care_events(spark: SparkSession, log: Log, output: str, every: str | None = None) -> None:
+def summarise_care_events(
+    spark: SparkSession, log: Log, output: str, every: str | None = None, feed: Feed = CARE_FEED
+) -> None:
     """Keep `summary` current: accepted care events by type and region, each id under its first values."""
     kind = ["event_type", "region"]
 
@@ -51,6 +53,6 @@ def summarise_care_events(spark: SparkSession, log: Log, output: str, every: str
             draft.replace("summary", counts.groupBy(kind).agg(F.sum("event_count").alias("event_count")))
 
     progress = f"{output}/progress"
-    messages = CARE_FEED.inspect(log.stream(spark, CARE_FEED, "earliest", progress))
+    messages = feed.inspect(log.stream(spark, feed, "earliest", progress))
     needed = messages.select(*ARRIVAL_ORDER, "event_id", "reason", *kind)
     run_batches(with_delivery_totals(needed), "update", add, progress, every)

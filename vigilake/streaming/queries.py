@@ -31,7 +31,8 @@ def backlog_of(spark: SparkSession, data_dir: str, feed: Feed, min_slices: int =
     return Backlog.of_table(spark, extract_location(data_dir, feed.name), feed.schema, order, min_slices)
 
 
-def _consumed(spark: SparkSession, data_dir: str, feed: Feed) -> Consumer:
+def consumed(spark: SparkSession, data_dir: str, feed: Feed) -> Consumer:
+    """A new consumer that has worked through the stored log of a feed."""
     backlog = backlog_of(spark, data_dir, feed)
     consumer = Consumer(spark, FolderLog(backlog.location), feed, scratch_location(spark, "landing"))
     backlog.drain(consumer.run)
@@ -40,7 +41,7 @@ def _consumed(spark: SparkSession, data_dir: str, feed: Feed) -> Consumer:
 
 def surveillance_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the event log, and return for each message whether it was accepted, a duplicate or quarantined."""
-    return _envelope_outcomes(_consumed(spark, data_dir, WEEKLY_FEED).layers)
+    return _envelope_outcomes(consumed(spark, data_dir, WEEKLY_FEED).layers)
 
 
 def _envelope_outcomes(layers: Layers) -> DataFrame:
@@ -81,12 +82,12 @@ def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted event with the newest event time before it on its partition, and whether it is late."""
-    return _consumed(spark, data_dir, WEEKLY_FEED).layers.arrivals.read().drop("received_at", "ingestion_date")
+    return consumed(spark, data_dir, WEEKLY_FEED).layers.arrivals.read().drop("received_at", "ingestion_date")
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's counts of raw, accepted, duplicate, quarantined and late messages, per day."""
-    return _consumed(spark, data_dir, WEEKLY_FEED).counters("ingestion_date")
+    return consumed(spark, data_dir, WEEKLY_FEED).counters("ingestion_date")
 
 
 def raw_landing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the event log, then recover what can be repaired; one row per quarantined message."""
-    return reprocess_quarantine(_consumed(spark, data_dir, WEEKLY_FEED).layers)
+    return reprocess_quarantine(consumed(spark, data_dir, WEEKLY_FEED).layers)
 
 
 def quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the care feed, and return for each message whether it was accepted, a duplicate or quarantined."""
-    outcomes = _consumed(spark, data_dir, CARE_FEED).layers.outcomes()
+    outcomes = consumed(spark, data_dir, CARE_FEED).layers.outcomes()
     return outcomes.select(*LOG_POSITION, "event_id", "status", "outcome", "reason")
 
 
