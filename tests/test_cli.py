@@ -1,12 +1,25 @@
 import json
+from datetime import date
 
 import pytest
 
-from tests.builders import bronze_file, bronze_report, envelope, message, nested_report, page, write_parquet
-from tests.support import rows_of
+from tests.builders import (
+    bronze_file,
+    bronze_report,
+    envelope,
+    message,
+    nested_report,
+    page,
+    weekly_record,
+    write_parquet,
+)
+from tests.support import rows_of, unreadable
 from vigilake.cli import COMMANDS, main
 from vigilake.plans.lakehouse import build_tables
 from vigilake.schemas import EVENT_LOG, JSON_FILES, QUALITY_RULES, REPORT_BRONZE, REPORT_PAGES
+from vigilake.serving.selections import selected_figures
+from vigilake.serving.slicer import Slicer
+from vigilake.serving.views import REPORT_VIEW, SURVEILLANCE_VIEW, open_views
 from vigilake.sources.lake import Lake
 from vigilake.sources.tables import read_table
 
@@ -72,6 +85,45 @@ def test_stream_adds_to_a_silver_that_was_built_in_batch(run, spark, lake, tmp_p
     assert rows_of(read_table(spark, lake.surveillance_gold, "facts"), "source_event_count") == [(2,)]
 
 
+def test_saved_views_show_a_refresh_and_answer_selections(run, spark, lake, tmp_path, capsys):
+    assert run("dashboard", lake.root) == (1, {})
+    assert run("define-views", lake.root, "--names", SURVEILLANCE_VIEW, REPORT_VIEW)[0] == 0
+    later = spark.newSession()
+    open_views(later, lake.root)
+    assert later.table(REPORT_VIEW).count() == 1
+    pages = write_parquet(tmp_path / "pages.parquet", [page(1, [nested_report("2", "ZB")])], REPORT_PAGES)
+    run("reports-upsert", pages, lake.report_silver)
+    run("reports-refresh", lake.report_silver, lake.report_gold)
+    assert rows_of(later.table(REPORT_VIEW), "reporter_country") == [("ZA",), ("ZB",)]
+
+    with unreadable(lake.root, "silver/**/*.parquet"):
+        _, figures = run("dashboard", lake.root, "--countries", "ZB", "ZC", "--first-date", "2021-01-13")
+    assert [figures[name] for name in ("total_cases", "countries", "total_reports")] == [100, 1, 1]
+    selected_figures(spark, lake.root, Slicer(["ZA"], date(2021, 1, 14))).explain("formatted")
+    pushed = "".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "EqualTo(state,ZA)" in pushed and "GreaterThanOrEqual(end_date,2021-01-14)" in pushed
+
+
+def test_json_array_files_go_to_gold_once_and_a_damaged_one_is_named(run, spark, tmp_path, caplog):
+    source, lake = tmp_path / "extract", Lake(str(tmp_path / "lake"))
+    source.mkdir()
+    restated = weekly_record(date_updated="2021-02-01", new_cases="99")
+    (source / "a.json").write_text("\ufeff" + json.dumps([restated, weekly_record(state=None)], indent=2))
+    (source / "b.json").write_text(json.dumps([weekly_record(), weekly_record(1, date_updated=None)]))
+    assert run("publish-events", source / "a.json", tmp_path / "outbox") == (0, {"messages": 1, "rejects": 1})
+    for _ in range(2):
+        _, counts = run("extract-to-gold", source, lake.root)
+        assert [
+            counts[name] for name in ("source_records", "messages", "accepted_count", "quarantine_count")
+        ] == [4, 3, 1, 1]
+    (source / "c.json").write_text(json.dumps([weekly_record(2, new_cases=7)]))
+    run("extract-to-gold", source, lake.root)
+    assert rows_of(read_table(spark, lake.surveillance_gold, "facts"), "new_cases") == [(7,), (10,)]
+    # Made up, and damaged on purpose.
+    (source / "d.json").write_text("[{}, 1]")
+    assert run("extract-to-gold", source, lake.root) == (1, {}) and "d.json is not a JSON array" in caplog.text
+
+
 def test_query_writes_its_result(run, spark, data_dir, tmp_path):
     assert run("query", "quality.report_cardinality_estimates", data_dir, "--output", tmp_path / "result") == (0, {})
     assert spark.read.parquet(str(tmp_path / "result")).where("grain = 'total'").count() == 1

@@ -14,7 +14,9 @@ from vigilake.reports.pages import open_pages, read_pages
 from vigilake.reports.silver import CHILD_LISTS, child_rows
 from vigilake.schemas import JSON_FILES, REPORT_BRONZE, REPORT_PAGES, text_schema
 
-NUMBERS = ["2.50", "1e3", "0.0005", "1e999", "801.0", "12345678.5", "123456789012345678.25", "-0", "7", "9" * 50, "-1E+2"]
+NUMBERS = [
+    "2.50", "1e3", "0.0005", "1e999", "801.0", "12345678.5", "123456789012345678.25", "-0", "7", "9" * 50, "-1E+2"
+]
 
 
 def report_json(number):
@@ -43,7 +45,9 @@ def test_in_child_rows(spark, child):
 @pytest.mark.parametrize("event", ["{}", '["mistyped"]'])
 def test_in_raw_files(spark, event):
     files = ({"file_path": n, "json_content": f'{{"event": {event},\n "event_hub_offset":\n {n}\n}}'} for n in NUMBERS)
-    assert_rows(raw_fields(frame(spark, files, JSON_FILES)).select("file_path", "event_hub_offset"), zip(NUMBERS, NUMBERS))
+    assert_rows(
+        raw_fields(frame(spark, files, JSON_FILES)).select("file_path", "event_hub_offset"), zip(NUMBERS, NUMBERS)
+    )
 
 
 def test_a_declared_total_may_be_any_spelling_of_a_whole_number(spark):

@@ -18,7 +18,7 @@ from vigilake.schemas import typed_schema
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.partitions import LandingTable
 from vigilake.sources.storage import StoragePath
-from vigilake.sources.tables import Layout, Snapshot, commit, publish, read_table
+from vigilake.sources.tables import Layout, commit, publish, read_table
 from vigilake.sources.text_csv import read_csv, read_foreign_csv, write_csv
 from vigilake.sources.workspace import materialize, scratch_scope, shared_folder, side_by_side
 

@@ -149,7 +149,9 @@ def test_compacting_a_date_again_leaves_the_others_alone(spark, tmp_path):
 def test_empty_and_hidden_files_of_a_real_folder_are_accounted_for(spark, tmp_path, lake):
     folder = tmp_path / "bronze files" / "ingestion_date=2025-02-17"
     folder.mkdir(parents=True)
-    contents = {"a b%20.json": json.dumps(envelope("a")), "_b.json": json.dumps(envelope("_b")), ".c.json": "{", "d.json": ""}
+    contents = {
+        "a b%20.json": json.dumps(envelope("a")), "_b.json": json.dumps(envelope("_b")), ".c.json": "{", "d.json": ""
+    }
     for name, content in contents.items():
         (folder / name).write_text(content)
     summary = build_silver(spark, str(folder.parent), lake.surveillance_silver)

@@ -10,6 +10,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,10 @@ from vigilake.jobs import Summary
 from vigilake.ml.anomalies import screen_anomalies
 from vigilake.ml.features import build_features
 from vigilake.ml.jobs import record_training, score_reports, train_classifier
+from vigilake.ml.promotion import retrain_and_promote
 from vigilake.plans.daily_reports import load_reports
 from vigilake.plans.lakehouse import build_lake
-from vigilake.plans.live_surveillance import merge_bronze, stream_to_gold
+from vigilake.plans.live_surveillance import extract_to_gold, merge_bronze, stream_to_gold
 from vigilake.quality.published import validate_lake
 from vigilake.quality.rules import check_rules
 from vigilake.reports import bronze as report_bronze
@@ -30,6 +32,8 @@ from vigilake.reports import gold as report_gold
 from vigilake.reports import incremental as report_incremental
 from vigilake.reports import silver as report_silver
 from vigilake.serving.dimensions import build_dimensions
+from vigilake.serving.selections import answer_selection
+from vigilake.serving.views import define_views
 from vigilake.session import build_session
 from vigilake.streaming.bounded_dedup import pass_unique_events
 from vigilake.streaming.feeds import feed_named
@@ -42,6 +46,7 @@ from vigilake.surveillance import incremental as surveillance_incremental
 from vigilake.surveillance import silver as surveillance_silver
 from vigilake.surveillance.compaction import compact_bronze
 from vigilake.surveillance.envelopes import publish_events
+from vigilake.surveillance.lineage import build_lineage
 
 logger = logging.getLogger(__name__)
 
@@ -63,11 +68,13 @@ COMMANDS: dict[str, Callable[..., Summary | None]] = {
     "monitor-quarantine": monitor_quarantine,
     "pass-unique-events": pass_unique_events,
     "stream-to-gold": stream_to_gold,
+    "extract-to-gold": extract_to_gold,
     "compact-bronze": compact_bronze,
     "surveillance-silver": surveillance_silver.build_silver,
     "surveillance-gold": surveillance_gold.build_gold,
     "surveillance-merge": merge_bronze,
     "surveillance-refresh": surveillance_incremental.refresh_gold,
+    "surveillance-lineage": build_lineage,
     "care-replay": replay_raw,
     "care-summary": summarise_care_events,
     "reports-bronze": report_bronze.build_bronze,
@@ -81,17 +88,27 @@ COMMANDS: dict[str, Callable[..., Summary | None]] = {
     "features": build_features,
     "train": train_classifier,
     "record-training": record_training,
+    "promote": retrain_and_promote,
     "score": score_reports,
     "anomalies": screen_anomalies,
     "dimensions": build_dimensions,
     "build-lake": build_lake,
+    "define-views": define_views,
+    "dashboard": answer_selection,
     "validate": validate_lake,
     "check-rules": check_rules,
     "query": run_query,
 }
 
 # How an argument is read, by the annotation of the job's parameter. Parameters of other types keep their defaults.
-_READERS = {"str": str, "str | None": str, "Log": open_log, "Feed": feed_named, "Query": query_named}
+_READERS = {
+    "str": str,
+    "str | None": str,
+    "date | None": date.fromisoformat,
+    "Log": open_log,
+    "Feed": feed_named,
+    "Query": query_named,
+}
 
 
 def _add_arguments(command: argparse.ArgumentParser, run: Callable[..., Summary | None]) -> None:
@@ -99,6 +116,8 @@ def _add_arguments(command: argparse.ArgumentParser, run: Callable[..., Summary
         option, reader = "--" + name.replace("_", "-"), _READERS.get(parameter.annotation)
         if parameter.annotation == "bool":
             command.add_argument(option, action="store_true")
+        elif parameter.annotation == "list[str] | None":
+            command.add_argument(option, nargs="+", help="default: all")
         elif reader and parameter.default is parameter.empty:
             command.add_argument(name, type=reader)
         elif reader:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.jobs import Summary, job
+from vigilake.plans.stages import Stage, run_stages
+from vigilake.quality.ingestion import reconcile_layers, require_balanced
 from vigilake.sources.lake import Lake
+from vigilake.sources.tables import Snapshot, read_table
 from vigilake.streaming.consumer import Consumer
 from vigilake.streaming.feeds import WEEKLY_FEED
 from vigilake.streaming.layers import Layers
-from vigilake.streaming.logs import Log
+from vigilake.streaming.logs import FolderLog, Log
+from vigilake.surveillance.envelopes import append_to_log
 from vigilake.surveillance.incremental import append_to_silver, merge_into_silver, refresh_gold
 
 
@@ -34,6 +38,22 @@ def stream_to_gold(spark: SparkSession, log: Log, root: str, every: str | None =
     return consumer.counters().first().asDict()
 
 
+def extract_to_gold(spark: SparkSession, source: str, root: str) -> Summary:
+    """Take the weekly extract through the lake's own log, RAW, Bronze and Silver to Gold, and reconcile the counts.
+
+    An extract that has not changed is not sent again; of one that has, only the new events count.
+    """
+    lake = Lake(root)
+    sending = Stage("surveillance_log", append_to_log, [source], lake.surveillance_log)
+    sent = run_stages(spark, [sending], lake.progress)[sending.name]
+    consumer = gold_consumer(spark, FolderLog(f"{lake.surveillance_log}/messages"), lake)
+    consumer.run()
+    log, silver = read_table(spark, lake.surveillance_log, "messages"), Snapshot(spark, lake.surveillance_silver)
+    require_balanced(reconcile_layers(log, consumer, silver))
+    counts = consumer.counters().first().asDict()
+    return {"source_records": sent["messages"] + sent["rejects"], "unkeyed_records": sent["rejects"], **counts}
+
+
 def merge_bronze(spark: SparkSession, landing: str, silver: str, group: str = "default") -> Summary:
     """Merge the Bronze events of a consumer group, recovered ones included, into the Silver table."""
     return merge_into_silver(Layers(spark, f"{landing}/{group}", WEEKLY_FEED).bronze.read(), silver)

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.ml.queries import application_models
 from vigilake.plans.daily_reports import load_reports
-from vigilake.plans.lakehouse import build_lake
+from vigilake.plans.lakehouse import build_lake, report_stages, surveillance_stages
 from vigilake.plans.live_surveillance import gold_consumer
-from vigilake.serving.views import register_views, view_inventory
+from vigilake.plans.stages import run_branches
+from vigilake.reports import incremental as report_loads
+from vigilake.serving.selections import selected_figures
+from vigilake.serving.slicer import Slicer
+from vigilake.serving.views import REPORT_VIEW, SURVEILLANCE_VIEW, define_views, register_views, view_inventory
 from vigilake.sources.extracts import extract_location
 from vigilake.sources.lake import scratch_lake
-from vigilake.sources.tables import read_table
+from vigilake.sources.tables import commit, read_table
+from vigilake.sources.workspace import scratch_location, side_by_side
 from vigilake.streaming.feeds import WEEKLY_FEED
 from vigilake.streaming.logs import FolderLog
 from vigilake.streaming.queries import backlog_of
+from vigilake.surveillance import incremental as surveillance_loads
+from vigilake.surveillance.queries import accepted_messages
+
+REPORTING_YEAR = Slicer(first_date=date(2021, 7, 1), last_date=date(2022, 6, 30))
 
 
 def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +49,29 @@ def served_views(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_lake(spark).root
     build_lake(spark, events, reports, root, models=application_models(spark).location)
     return view_inventory(spark, register_views(spark, root))
+
+
+def figures_around_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year's figures per state and country from saved views: before a refresh, and after it from a new session."""
+    lake, answers = scratch_lake(spark), scratch_location(spark, "answers")
+
+    def answer(session: SparkSession, stage: str) -> None:
+        figures = selected_figures(session, lake.root, REPORTING_YEAR, REPORTING_YEAR)
+        with commit(session, answers) as draft:
+            draft.append("figures", figures.select(F.lit(stage).alias("stage"), "*"))
+
+    def refresh_surveillance() -> None:
+        surveillance_loads.merge_into_silver(accepted_messages(spark, data_dir), lake.surveillance_silver)
+        surveillance_loads.refresh_gold(spark, lake.surveillance_silver, lake.surveillance_gold)
+
+    def refresh_reports() -> None:
+        report_loads.upsert_pages(spark, extract_location(data_dir, "report_pages"), lake.report_silver)
+        report_loads.refresh_gold(spark, lake.report_silver, lake.report_gold)
+
+    events, reports = extract_location(data_dir, "event_archive"), extract_location(data_dir, "report_archive")
+    run_branches(spark, [surveillance_stages(events, lake), report_stages(reports, lake, ["events"])], lake.progress)
+    define_views(spark, lake.root, [SURVEILLANCE_VIEW, REPORT_VIEW])
+    answer(spark, "before")
+    side_by_side(spark, refresh_surveillance, refresh_reports)
+    answer(spark.newSession(), "after")
+    return read_table(spark, answers, "figures")

@@ -19,7 +19,16 @@ from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_last
 from vigilake.operators.guards import require_any
 from vigilake.reports.bronze import FETCH_ORDER, bronze_reports, fetched_reports, rejected_input
-from vigilake.reports.gold import ALL_REPORTS, COUNTED_FIELDS, COUNTS, GRAIN, build_gold, daily_facts, shares, with_month
+from vigilake.reports.gold import (
+    ALL_REPORTS,
+    COUNTED_FIELDS,
+    COUNTS,
+    GRAIN,
+    build_gold,
+    daily_facts,
+    shares,
+    with_month,
+)
 from vigilake.reports.pages import read_pages
 from vigilake.reports.silver import parsed_reports, receipt_month, silver_tables
 from vigilake.schemas import REPORT_BRONZE_FIELDS, REPORT_ID

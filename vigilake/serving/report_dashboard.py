@@ -36,6 +36,14 @@ def headline_figures(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame
     )
 
 
+def country_figures(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
+    """The reports of each chosen country, and how many of them are serious."""
+    countries = _chosen(facts, slicer).groupBy("reporter_country")
+    sums = countries.agg(F.count("*").alias("fact_rows"), *(total(name).alias(name) for name in COUNTS))
+    reports, share = F.col(ALL_REPORTS).alias("total_reports"), "serious_report_pct"
+    return sums.select("reporter_country", "fact_rows", reports, "serious_reports", shares()[share].alias(share))
+
+
 def volume_breakdown(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
     """Counts and shares by country and month with all subtotals; a column that is summed over holds `ALL`."""
     axes = ("reporter_country", "report_month")

@@ -36,6 +36,13 @@ def headline_figures(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame
     )
 
 
+def state_figures(facts: DataFrame, slicer: Slicer = EVERYTHING) -> DataFrame:
+    """The headline figures of each chosen state on its own; a total that is not known is 0."""
+    chosen = slicer.by_date(slicer.by_region(facts, "state"), "end_date")
+    states = chosen.groupBy("state").agg(F.count("*").alias("fact_rows"), *_state_measures())
+    return states.select("state", "fact_rows", *(or_zero(name).alias(name) for name in (*TOTALS, *NEW_COUNTS)))
+
+
 def _cancellable_parts(name: str) -> dict[str, Column]:
     """A total as a decimal or, if too large for that, as an excess. Taking it back then leaves no rounding error."""
     exact = f"try_cast({name} AS DECIMAL(27, 9))"

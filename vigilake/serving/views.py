@@ -1,4 +1,8 @@
-"""The five SQL views through which dashboards read the lake."""
+"""The five SQL views through which dashboards read the lake.
+
+A view is a statement over its table's folder, which is listed anew for every query, so it shows each refresh. The
+statements are kept in the lake, from where any later session opens them without a metastore.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.errors import MissingInput
+from vigilake.jobs import Summary, job
 from vigilake.operators.shaping import union_all
 from vigilake.reports import gold as report_gold
 from vigilake.schemas import REPORT_ID
 from vigilake.sources.lake import Lake
-from vigilake.sources.tables import read_table
+from vigilake.sources.tables import Snapshot, commit
 from vigilake.surveillance import gold as surveillance_gold
 
+SURVEILLANCE_VIEW = "vw_cdc_surveillance"
+REPORT_VIEW = "vw_openfda_analytics"
+
 
 @dataclass(frozen=True)
 class View:
@@ -29,23 +38,47 @@ class View:
 def views_of(lake: Lake) -> list[View]:
     """The views under the names that the dashboards are bound to."""
     return [
-        View("vw_cdc_surveillance", lake.surveillance_gold, "facts", surveillance_gold.GRAIN),
-        View("vw_openfda_analytics", lake.report_gold, "facts", report_gold.GRAIN),
+        View(SURVEILLANCE_VIEW, lake.surveillance_gold, "facts", surveillance_gold.GRAIN),
+        View(REPORT_VIEW, lake.report_gold, "facts", report_gold.GRAIN),
         View("vw_openfda_ml_predictions", lake.classifier, "predictions", [REPORT_ID]),
         View("vw_openfda_feature_importance", lake.classifier, "importance", ["feature"]),
         View("vw_openfda_anomalies", lake.anomalies, "anomalies", [REPORT_ID]),
     ]
 
 
-def register_views(spark: SparkSession, root: str) -> list[View]:
-    """Define the views over the current tables of a lake. If a table is missing, none is defined."""
-    views = views_of(Lake(root))
-    tables = [read_table(spark, view.location, view.table) for view in views]
-    for view, rows in zip(views, tables):
-        rows.createOrReplaceTempView(view.name)
+def _statement(spark: SparkSession, view: View) -> str:
+    stored = Snapshot(spark, view.location)
+    return f"SELECT {', '.join(stored.read(view.table).columns)} FROM parquet.`{stored.path(view.table)}`"
+
+
+@job
+def define_views(spark: SparkSession, root: str, names: list[str] | None = None) -> Summary:
+    """Save the statements of the named views, by default all five. If a table is missing, none is saved."""
+    known = {view.name: view for view in views_of(Lake(root))}
+    statements = {name: _statement(spark, known[name]) for name in names or known}
+    with commit(spark, Lake(root).views, **statements):
+        return statements
+
+
+def open_views(spark: SparkSession, root: str) -> list[View]:
+    """Make the saved views of a lake known to a session. Fails if there are none, or a table behind one is missing."""
+    statements = Snapshot(spark, Lake(root).views).notes
+    views = [view for view in views_of(Lake(root)) if view.name in statements]
+    if not views:
+        raise MissingInput(f"No view has been defined in the lake at {root}")
+    for view in views:
+        Snapshot(spark, view.location).path(view.table)
+    for view in views:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS {statements[view.name]}")
     return views
 
 
+def register_views(spark: SparkSession, root: str) -> list[View]:
+    """Define all five views and open them in this session."""
+    define_views(spark, root)
+    return open_views(spark, root)
+
+
 def view_inventory(spark: SparkSession, views: Sequence[View]) -> DataFrame:
     """The columns, rows and distinct keys of each view, measured by querying it."""
     return union_all(

@@ -40,7 +40,8 @@ def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
 
 def _name_pattern(wildcard: str) -> str:
     parts = re.findall(r"\[[^\]]+\]|.", wildcard, re.DOTALL)
-    return r"(?s)\A" + "".join(part if len(part) > 1 else _WILDCARDS.get(part, re.escape(part)) for part in parts) + r"\z"
+    pattern = "".join(part if len(part) > 1 else _WILDCARDS.get(part, re.escape(part)) for part in parts)
+    return rf"(?s)\A{pattern}\z"
 
 
 def _entries_of(folders: DataFrame, root: str) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.clock import clock_text
-from vigilake.functions.parsing import null_names
+from vigilake.functions.clock import SECOND, clock_text
+from vigilake.functions.parsing import null_names, read_time
 from vigilake.jobs import Summary, job
-from vigilake.schemas import ENVELOPE, PAYLOAD_FIELDS, PERIOD_FIELDS, WEEKLY_COUNTS
-from vigilake.sources.extracts import read_parquet
-from vigilake.sources.tables import publish
+from vigilake.operators.guards import require_equal
+from vigilake.operators.ordered import with_row_number
+from vigilake.schemas import ENVELOPE, PAYLOAD_FIELDS, PERIOD_FIELDS
+from vigilake.sources.tables import commit, publish
+from vigilake.surveillance.weekly_extract import read_weekly_records
 
 # Lineage that consumers expect on every published event.
 SOURCE = "cdc_historical_replay"
 SOURCE_DATASET_ID = "pwn4-m3yp"
 
+LOG_PARTITIONS = 4
+
 
 def event_id(state: Column | str, start_date: Column | str, end_date: Column | str) -> Column:
     """SHA-256 of `state|start_date|end_date` as written, so a restated record keeps its id.
@@ -44,10 +48,10 @@ def message_value(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def to_messages(envelopes: DataFrame) -> DataFrame:
+def to_messages(envelopes: DataFrame, *keep: Column | str) -> DataFrame:
     """Envelopes as log messages, keyed by event id so that all copies of an event share a partition."""
     key = F.col("event_id").cast("binary")
-    return envelopes.select(key.alias("msg_key"), message_value(*ENVELOPE.names).alias("msg_value"))
+    return envelopes.select(key.alias("msg_key"), message_value(*ENVELOPE.names).alias("msg_value"), *keep)
 
 
 def from_messages(messages: DataFrame, *keep: str) -> DataFrame:
@@ -55,9 +59,39 @@ def from_messages(messages: DataFrame, *keep: str) -> DataFrame:
     return messages.select(*keep, F.inline(F.array(F.from_json(F.col("msg_value").cast("string"), ENVELOPE))))
 
 
+def _unkeyed(records: DataFrame) -> DataFrame:
+    return records.withColumn("null_fields", null_names(*PERIOD_FIELDS)).where("null_fields != ''")
+
+
 @job
 def publish_events(spark: SparkSession, source: str, output: str) -> Summary:
-    """Write each weekly record as a JSON message, and set aside records without a state or period."""
-    records = read_parquet(spark, source, WEEKLY_COUNTS)
-    unkeyed = records.withColumn("null_fields", null_names(*PERIOD_FIELDS)).where("null_fields != ''")
-    return publish(spark, output, {"messages": to_messages(wrap_envelopes(records)), "rejects": unkeyed})
+    """Write each weekly record as a JSON message, and set aside records without a state or period.
+
+    The source is Parquet, or files that each hold a JSON array.
+    """
+    records = read_weekly_records(spark, source)
+    return publish(spark, output, {"messages": to_messages(wrap_envelopes(records)), "rejects": _unkeyed(records)})
+
+
+@job
+def append_to_log(spark: SparkSession, source: str, log: str, partitions: int = LOG_PARTITIONS) -> Summary:
+    """Add the weekly records to the folder log `<log>/messages`, in the order in which the source published them.
+
+    Records without a readable time come last, and ties are ordered by their text. All messages appear at once.
+    """
+    records = read_weekly_records(spark, source)
+    order = [F.asc_nulls_last(value) for value in (read_time("event_time"), *(f"payload.{n}" for n in PAYLOAD_FIELDS))]
+    numbered = with_row_number(wrap_envelopes(records), order, "number")
+    with commit(spark, log) as draft:
+        offset = draft.notes.get("last_offset", 0)
+        micros = max(draft.notes.get("last_micros", 0), int(datetime.now(timezone.utc).timestamp() * SECOND))
+        messages = to_messages(
+            numbered,
+            F.pmod(F.hash("event_id"), F.lit(partitions)).alias("log_partition"),
+            (F.col("number") + offset).alias("log_offset"),
+            F.timestamp_micros(F.col("number") + micros).alias("enqueued_at"),
+        )
+        sent, unkeyed = draft.append("messages", messages), draft.append("rejects", _unkeyed(records))
+        require_equal(sent + unkeyed, records.count(), "Source records sent or set aside")
+        draft.notes |= {"last_offset": offset + sent, "last_micros": micros + sent}
+    return {"messages": sent, "rejects": unkeyed}
