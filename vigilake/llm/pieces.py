@@ -1,8 +1,8 @@
 """Encoding texts piece by piece, with the same ids as encoding them whole.
 
 Tokenizers cut a text into pre-tokens before they merge anything, and no pre-token reaches from a visible character
-into the white space after it. Cut there, a text falls into pieces (a word with the white space before it) that can
-be encoded alone. Most pieces recur, so each worker passes a piece to the tokenizer only once.
+into the white space after it, or from a letter into a full stop or comma. Cut there, a text falls into pieces that
+can be encoded alone. Most pieces recur, so each worker passes a piece to the tokenizer only once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ TEXT_BYTES_AT_ONCE = 2**22
 CACHE_BYTES = 2**26
 PIECES_PER_CALL = 4096
 # Made-up text with the kinds of boundary at which a tokenizer could look across a cut.
-PROBE = " It's  12 345,\n\n'll end.\r\n\tΟΔΟΣ e ́x   of the (a) -- b!\n"
+PROBE = " It's  12 345,\n\n'll end.\r\n\tΟΔΟΣ e ́x   of the (a) -- e.g.,b.com!\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,6 +43,8 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII starts with byte C2, E1, E2 or E3. Leaving out a cut is always safe.
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    folded = data[:-1] | 0x20
+    is_cut[1:-1] |= (folded >= ord("a")) & (folded <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -102,8 +104,9 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         encoder = PieceEncoder(definition)
-        whole = encoder.tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if encoder.encode(pa.array([PROBE]))[0].tolist() != whole:
+        probe = " ".join([PROBE, *(token.content for token in encoder.tokenizer.get_added_tokens_decoder().values())])
+        whole = encoder.tokenizer.encode(probe, add_special_tokens=False).ids
+        if encoder.encode(pa.array([probe]))[0].tolist() != whole:
             raise ValueError(f"The tokenizer in {path} forms tokens across the end of a word")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
