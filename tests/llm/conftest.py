@@ -23,7 +23,9 @@ def corpus_dir(sample_data, tmp_path_factory) -> Path:
     }
     for name, rows in added.items():
         stored = pq.read_table(sample_data / "sf0.01" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)]), folder / f"{name}.parquet"
+        )
     return folder
 
 

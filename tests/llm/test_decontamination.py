@@ -33,14 +33,20 @@ def test_damaged_items_of_every_size_are_found_as_by_brute_force(spark, monkeypa
     wanted, held = list(map(shingles, items)), list(map(shingles, docs))
     shares = [(n, m, len(doc & item) / len(item)) for n, doc in enumerate(held) for m, item in enumerate(wanted)]
     assert any(0.75 < share < 0.8 for *_, share in shares)
-    found = contained_items(table(spark, enumerate(map(" ".join, docs))), table(spark, enumerate(map(" ".join, items)), ITEMS))
+    found = contained_items(
+        table(spark, enumerate(map(" ".join, docs))), table(spark, enumerate(map(" ".join, items)), ITEMS)
+    )
     assert_rows(found, [pair for pair in shares if pair[2] >= 0.8])
 
 
 def test_long_restyled_borderline_and_odd_rows(spark):
     words = ITEM.split()
-    benchmark = table(spark, [(7, ITEM), (7, ITEM), (8, None), (9, "too short"), (None, "an item without its id")], ITEMS)
-    leaks = [(1, f"{prose(1, 200_000)} {ITEM}"), (2, ",\n".join(words).upper()), (3, " ".join(words[:12])), (None, ITEM)]
+    benchmark = table(
+        spark, [(7, ITEM), (7, ITEM), (8, None), (9, "too short"), (None, "an item without its id")], ITEMS
+    )
+    leaks = [
+        (1, f"{prose(1, 200_000)} {ITEM}"), (2, ",\n".join(words).upper()), (3, " ".join(words[:12])), (None, ITEM)
+    ]
     leaks.append((4, "An item without its id."))
     clean = [(5, " ".join(words[:11] * 3)), (6, None), (7, ""), (8, "too short"), (8, "too short")]
     docs = table(spark, [(*row, "own") for row in leaks + clean], "doc_id long, text string, item_id string")

@@ -43,8 +43,14 @@ def test_lines_go_first_and_documents_only_if_they_lose_too_much(spark):
     good, long = prose(1, 100), prose(2, 200_000)
     rows = [(1, f"Home | News\n{good}\nAll rights reserved."), (2, good + "\na | b" * 2 + "\n" + "x" * 400), (3, None)]
     rows += [(4, ""), (None, long), (6, good), (6, good)]
-    docs = table(spark, [(*row, "k", "r", "l") for row in rows], "doc_id long, text string, kept string, row string, lines string")
-    assert_rows(clean_documents(docs), [(*row, "k", "r", "l") for row in [(1, good), (None, long), (6, good), (6, good)]])
+    docs = table(
+        spark,
+        [(*row, "k", "r", "l") for row in rows],
+        "doc_id long, text string, kept string, row string, lines string",
+    )
+    assert_rows(
+        clean_documents(docs), [(*row, "k", "r", "l") for row in [(1, good), (None, long), (6, good), (6, good)]]
+    )
     judged = judge_documents(docs.where("doc_id < 5")).select("doc_id", "kept", "navigation_lines", "boilerplate_lines")
     assert rows_of(judged) == [(1, True, 1, 1), (2, False, 2, 0), (3, False, 0, 0), (4, False, 0, 0)]
 
@@ -56,7 +62,9 @@ def test_a_value_exactly_at_a_limit_passes(spark):
     padded = distinct(20).rjust(140, "w")
     texts = [distinct(20), distinct(19), "a " * 9 + distinct(21), "a " * 10 + distinct(21)]
     texts += [padded + "\n" + "x" * 59, padded + "\n" + "x" * 60]
-    assert rows_of(judge_documents(table(spark, enumerate(texts))), "doc_id", "kept") == [(n, n % 2 == 0) for n in range(6)]
+    assert rows_of(
+        judge_documents(table(spark, enumerate(texts))), "doc_id", "kept"
+    ) == [(n, n % 2 == 0) for n in range(6)]
 
 
 def test_empty_table(spark):

@@ -29,8 +29,10 @@ LAYOUTS = [
     f"<div class=d><div><b>reader</b><p>{OTHER}</div><div><b>reader</b><p>{OTHER}</div></div><div>Imprint</div>",
     f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>Weather today<tr><td>Imprint</table>",
     f"<form><div role=main><h1>Title</h1><p hidden>{OTHER}</p>{BODY}</div></form>",
-    f"<div><a href=/>Home</a> | <a href=/>News</a></div><div><h1>Title</h1>{BODY.replace('<ul>', '<aside>Buy</aside><ul>')}</div>",
+    "<div><a href=/>Home</a> | <a href=/>News</a></div>"
+    f"<div><h1>Title</h1>{BODY.replace('<ul>', '<aside>Buy</aside><ul>')}</div>",
 ]
+FRAGMENTS = "<p>|</p>|<li>|<td>|<tr>|<a href=x>|</a>|<article>|</article>|<h1>|<nav>|<main>|<b| w |'|>|<".split("|")
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,7 @@ def test_the_first_of_tied_regions_wins():
 
 
 @settings(deadline=None, max_examples=300)
-@given(parts=st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a href=x> </a> <article> </article> <h1> <nav> <main> <b".split() + [" w ", "'", ">", "<"])))
+@given(parts=st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_blocks(shares, parts):
     text = main_text("".join(parts), shares)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -12,7 +12,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir):
     item = read_corpus_table(spark, str(corpus_dir), "benchmark").first().text
     clean, long = prose(1, 300), prose(2, 100_000)
-    texts = [f"Home | News\n{clean}", clean, "a | b | c " * 30, f"{prose(3, 500)} {item}", long, None, "", f"{long} So."]
+    texts = [
+        f"Home | News\n{clean}", clean, "a | b | c " * 30, f"{prose(3, 500)} {item}", long, None, "", f"{long} So."
+    ]
     rows = [(n, text, None, None, None, "own", "own") for n, text in [*enumerate(texts), (4, long)]]
     docs, kept = table(spark, rows, f"{DOCUMENTS}, row string, copies string"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

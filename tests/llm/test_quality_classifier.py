@@ -67,14 +67,18 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     labels = table(spark, [(n, n % 2) for n in range(50)] + [(0, 1), (None, 0), (3, None), (5, 7)], LABELS)
     network, start = train_quality_classifier(docs, labels, steps=100), prose(99, 200_000)
     texts = [None, "", start, start, f"{start} {junk(98, 200_000)}"]
-    scored = score_quality(table(spark, [(*row, "own") for row in enumerate(texts)], "n long, text string, score string"), network)
+    scored = score_quality(
+        table(spark, [(*row, "own") for row in enumerate(texts)], "n long, text string, score string"), network
+    )
     null, empty, good, copy, spoilt = (row[1:] for row in rows_of(scored, "n", "score", "predicted"))
     assert null == empty and good == copy and (good[1], spoilt[1]) == (1, 0)
 
 
 def test_the_fit_is_bounded_in_rows_and_bytes(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_network", lambda texts, *_: texts)
-    docs, labels = table(spark, [(n, "x" * 100) for n in range(500)]), table(spark, [(n, 1) for n in range(500)], LABELS)
+    docs, labels = table(spark, [(n, "x" * 100) for n in range(500)]), table(
+        spark, [(n, 1) for n in range(500)], LABELS
+    )
     assert len(train_quality_classifier(docs, labels, max_documents=30)) == 30
     assert 30 < len(train_quality_classifier(docs, labels, max_bytes=5000)) < 70
 

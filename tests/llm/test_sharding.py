@@ -19,7 +19,9 @@ def assert_gapless(placed):
 
 def test_query_fills_24_shards_evenly(spark, corpus_dir, corpus_texts):
     result = queries.document_shards(spark, str(corpus_dir))
-    expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for n, text in corpus_texts.items()]
+    expected = [
+        (n, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for n, text in corpus_texts.items()
+    ]
     assert_rows(result.drop("shard", "slot"), expected)
     placed = result.toPandas()
     sizes = placed.groupby("shard")["size"].sum()
@@ -35,7 +37,8 @@ def test_a_square_is_cut_into_its_quadrants_and_written_so(spark, tmp_path):
     boxes = placed.groupBy("shard").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).drop("shard")
     assert_rows(boxes, [(x, x + 4, y, y + 4000) for x in (0.0, 5.0) for y in (0.0, 5000.0)])
     write_shards(docs, placed, str(tmp_path / "shards"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard") == rows_of(placed, "doc_id", "shard")
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, "doc_id", "shard") == rows_of(placed, "doc_id", "shard")
 
 
 def test_the_median_is_weighted_by_bytes(spark):
@@ -52,8 +55,8 @@ def test_a_hot_group_of_copies_with_tied_metadata_is_divided(spark):
 
 def test_nulls_repeats_a_huge_text_and_clashing_columns(spark):
     rows = [(None, None, None), (1, "", math.nan), (1, "", math.nan), (2, "é" * 10**6, math.inf), (3, "c", -1e308)]
-    docs = table(spark, [(*row, "s", "r", "k") for row in [*rows, (4, "d", 1e308)]],
-                 "doc_id long, text string, x double, shard string, row string, keys string")
+    columns = "doc_id long, text string, x double, shard string, row string, keys string"
+    docs = table(spark, [(*row, "s", "r", "k") for row in [*rows, (4, "d", 1e308)]], columns)
     placed = assign_shards(docs, ["x", "shard"], shards=4).toPandas()
     assert sorted(placed["size"]) == [8, 8, 8, 9, 9, 2 * 10**6 + 8]
     assert placed["shard"].between(0, 3).all() and set(placed["row"] + placed["keys"]) == {"rk"}

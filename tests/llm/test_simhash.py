@@ -78,10 +78,11 @@ def test_a_tied_bit_is_zero():
 def test_one_document_of_each_class_stays_with_its_own_columns(spark):
     text = prose(1, 3000)
     rows = [(7, text), (5, text.upper()), (5, text.upper()), (9, text + " more"), (2, None), (3, ""), (None, "a b")]
-    docs = table(spark, [(*row, "own", 0) for row in rows], "doc_id long, text string, fingerprint string, component_id int")
-    assert rows_of(near_duplicate_classes(docs), "doc_id", "component_id") == [
-        (2, 2), (3, 2), (5, 5), (5, 5), (7, 5), (9, 5), (None, None),
-    ]
+    docs = table(
+        spark, [(*row, "own", 0) for row in rows], "doc_id long, text string, fingerprint string, component_id int"
+    )
+    classes = rows_of(near_duplicate_classes(docs), "doc_id", "component_id")
+    assert classes == [(2, 2), (3, 2), (5, 5), (5, 5), (7, 5), (9, 5), (None, None)]
     assert_rows(drop_near_duplicates(docs), [(2, None, "own", 0), (5, text.upper(), "own", 0), (None, "a b", "own", 0)])
 
 

@@ -20,7 +20,9 @@ def edited(spark, trees, edits, name=WORD_TOKENIZER):
 
 
 def random_edits(draw, text):
-    places = sorted(draw.choices([0, len(text), *(draw.randint(0, len(text)) for _ in range(6))], k=2 * draw.randint(0, 3)))
+    places = sorted(
+        draw.choices([0, len(text), *(draw.randint(0, len(text)) for _ in range(6))], k=2 * draw.randint(0, 3))
+    )
     inserts = ["", " ", "\n", "x", "'s", "  é ", "\u0301", "\u00a0", "🙂", prose(draw.randrange(99), 120)]
     spans = zip(places[::2], places[1::2])
     return [(start, min(stop - start, draw.choice([0, 1, 3, 10**6])), draw.choice(inserts)) for start, stop in spans]
@@ -43,7 +45,8 @@ def test_counts_stay_exact_through_many_edits(spark, name):
             text, sums = texts[row["doc_id"]], SegmentTree.from_bytes(row["tree"]).sums
             assert (row["text"], row["tokens_before"]) == (text, before[row["doc_id"]])
             assert row["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False))
-            assert sums[0, 1] == len(text) and np.array_equal(sums[:, 1 : sums.shape[1] // 2], sums[:, 2::2] + sums[:, 3::2])
+            assert sums[0, 1] == len(text)
+            assert np.array_equal(sums[:, 1 : sums.shape[1] // 2], sums[:, 2::2] + sums[:, 3::2])
 
 
 def test_a_small_edit_of_a_long_text_encodes_little(spark):
@@ -62,8 +65,12 @@ def test_odd_edits_and_rows(spark):
         5: ([(0, 6, "")], ""),
     }
     docs = table(spark, [(n, "abcdef", "own") for n in (*cases, 5, None)], "doc_id long, text string, tree string")
-    result = edited(spark, build_token_trees(docs, tokenizer_file(WORD_TOKENIZER)), {n: case[0] for n, case in cases.items()})
-    assert rows_of(result, "doc_id", "text") == [*((n, case[1]) for n, case in cases.items()), (5, ""), (None, "abcdef")]
+    result = edited(
+        spark, build_token_trees(docs, tokenizer_file(WORD_TOKENIZER)), {n: case[0] for n, case in cases.items()}
+    )
+    assert rows_of(result, "doc_id", "text") == [
+        *((n, case[1]) for n, case in cases.items()), (5, ""), (None, "abcdef")
+    ]
 
 
 def test_empty_table(spark):

@@ -10,12 +10,16 @@ from vigilake.llm import duckdb_sql, joins, queries, url_filter
 from vigilake.llm.url_filter import fit_calibration, judge_urls, score_shapes, train_url_model
 
 LABELLED = "url string, accepted boolean"
-WORDS = {True: "library science garden history recipe museum".split(), False: "casino pills bonus xxl bets win4u".split()}
+WORDS = {
+    True: "library science garden history recipe museum".split(), False: "casino pills bonus xxl bets win4u".split()
+}
 
 
 def made_up_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     draw = random.Random(seed)
-    return [("https://{}-{}.example/{}".format(*draw.choices(WORDS[n % 2 == 0], k=3)), n % 2 == 0) for n in range(count)]
+    return [
+        ("https://{}-{}.example/{}".format(*draw.choices(WORDS[n % 2 == 0], k=3)), n % 2 == 0) for n in range(count)
+    ]
 
 
 def log_likelihood(shape: str, training: list[str]) -> float:
@@ -77,7 +81,9 @@ def test_odd_urls_without_a_second_class_to_learn_from(spark):
         ("x://internet/", "internet", "/", None, "allow"),
         (f"x://b{long}#x://net/", "b", long, None, "allow"),
     ]
-    pages = table(spark, [(row[0], "own", "own", None) for row in rows], "url string, host string, shape string, row long")
+    pages = table(
+        spark, [(row[0], "own", "own", None) for row in rows], "url string, host string, shape string, row long"
+    )
     judged = judge_urls(pages, {"net/": "block"})
     assert_rows(judged.select("url", "host", "path", "rule", "verdict", "shape"), [(*row, "own") for row in rows])
 

@@ -83,7 +83,8 @@ class ByteNetwork(NamedTuple):
         by_mean, by_max = np.split(np.outer(errors, self.output), 2, axis=1)
         is_max = described == np.repeat(summary[:, HIDDEN_UNITS:], counts, axis=0)
         ties = np.add.reduceat(is_max, offsets_of(counts)[:-1], dtype=np.int64)
-        by_chunk = np.repeat(by_mean / counts[:, None], counts, axis=0) + is_max * np.repeat(by_max / ties, counts, axis=0)
+        by_chunk = np.repeat(by_mean / counts[:, None], counts, axis=0)
+        by_chunk += is_max * np.repeat(by_max / ties, counts, axis=0)
         by_unit = by_chunk * (1 - described**2)
         by_filter = (by_unit @ self.hidden.T).ravel()
         tables = [np.bincount(used.ravel(), by_filter, self.filters[0].size) for used in entries]

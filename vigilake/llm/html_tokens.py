@@ -42,7 +42,9 @@ FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline
     comment comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split(
+        
+    )
 )
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 

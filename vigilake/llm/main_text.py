@@ -57,7 +57,9 @@ def main_text(html: str, shares: ContentShares) -> str:
     tokens = page_tokens(html)
     features = _features(tokens, any(token.in_landmark for token in tokens))
     likely = [shares.get(feature, UNSEEN_SHARE) for feature in features]
-    region = best_region([token.words * share if token.text else math.log(share) for token, share in zip(tokens, likely)])
+    region = best_region(
+        [token.words * share if token.text else math.log(share) for token, share in zip(tokens, likely)]
+    )
     return "\n".join(text for start, stop, text in _blocks(tokens) if start < region.stop and stop > region.start)
 
 
@@ -87,7 +89,9 @@ def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     seen[feature] += count
                     content[feature] += count * label
     if seen:
-        rows = [{"zone": zone, "kind": kind, "seen": n, "content": content[zone, kind]} for (zone, kind), n in seen.items()]
+        rows = [
+            {"zone": zone, "kind": kind, "seen": n, "content": content[zone, kind]} for (zone, kind), n in seen.items()
+        ]
         yield pa.RecordBatch.from_pylist(rows)
 
 
