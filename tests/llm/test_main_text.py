@@ -31,6 +31,10 @@ LAYOUTS = [
     f"<form><div role=main><h1>Title</h1><p hidden>{OTHER}</p>{BODY}</div></form>",
     "<div><a href=/>Home</a> | <a href=/>News</a></div>"
     f"<div><h1>Title</h1>{BODY.replace('<ul>', '<aside>Buy</aside><ul>')}</div>",
+    f"<div class=sidebar-layout><div class=sidebar><p>{OTHER}</div><div><h1>Title</h1>{BODY}</div></div>",
+    f"<div><h1>Site</h1></div><div>{LINKS}</div><div><h1>Title</h1><div><p>{FIRST}</p></div><div>One</div>"
+    f"<div>Two linked</div><div class=ad>{OTHER}</div><div><p>{SECOND}</p></div><div>End.</div></div><p>Imprint",
+    f"<div id=a><h1>Title</h1>{BODY}</div><div id=b>" + f"<div><p>{OTHER}</div>" * 8 + "</div>",
 ]
 FRAGMENTS = "<p>|</p>|<li>|<td>|<tr>|<a href=x>|</a>|<article>|</article>|<h1>|<nav>|<main>|<b| w |'|>|<".split("|")
 
@@ -55,6 +59,16 @@ def test_the_article_is_found_in_each_layout(shares, layout):
     assert main_text(LAYOUTS[layout], shares) == ARTICLE
 
 
+def test_weights_from_the_sample_pages_carry_over_to_layouts_never_seen(spark, corpus_dir):
+    shares = learn_content_shares(queries.read_corpus_table(spark, str(corpus_dir), "pages"))
+    assert [main_text(layout, shares) for layout in LAYOUTS] == [ARTICLE] * len(LAYOUTS)
+
+
+def test_a_tiny_article_beats_its_surroundings_and_links_alone_are_no_text(shares):
+    assert main_text(f"<div><p>{OTHER}</div><article><p>So.</article>", shares) == "So."
+    assert main_text(f"<div>{LINKS}</div><footer>{OTHER}</footer>", shares) == ""
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

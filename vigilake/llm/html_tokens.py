@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -42,9 +43,8 @@ FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline
     comment comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split(
-        
-    )
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -53,6 +53,7 @@ DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 class _Element:
     name: str
     parent: _Element | None
+    classes: str = ""
     is_furniture: bool = False
     is_header: bool = False
     is_main: bool = False
@@ -83,7 +84,8 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         if words and words[0] not in DESCRIBING_WORDS and name not in HEADINGS:
             hints.update(FURNITURE_WORDS.intersection(words))
     unseen = "hidden" in values or "style" in values and bool(HIDING_STYLE.search(values["style"]))
-    element = _Element(name, parent, in_link=parent.in_link or name == "a" and "href" in values)
+    element = _Element(name, parent, values.get("class", ""))
+    element.in_link = parent.in_link or name == "a" and "href" in values
     element.is_furniture = name not in ("html", "body") and (name in FURNITURE or unseen or bool(hints))
     element.is_header = name == "header" or hints == {"header"}
     element.is_main = name == "main" or values.get("role") == "main"
@@ -125,14 +127,30 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]
     return elements, sequence
 
 
-def _hide_furniture(elements: list[_Element]) -> None:
-    """Whatever encloses the main element or a titled article is layout; an article's header keeps its headings."""
-    layout = set()
-    for element in elements:
-        around = element if element.is_main else element.article if element.name == "h1" else None
-        while around and around not in layout:
-            layout.add(around)
-            around = around.parent
+def _words_below(elements: list[_Element], counts: Iterable[tuple[_Element, int]]) -> Counter[_Element]:
+    totals = Counter()
+    for element, words in counts:
+        totals[element] += words
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _hide_furniture(elements: list[_Element], sequence: list[tuple[_Element, str | None]]) -> None:
+    """Mark what lies in furniture. An article's header keeps its headings.
+
+    Whatever encloses the main element, a titled article, or a title and most of the page, is layout and no furniture.
+    """
+    words = _words_below(elements, ((element, text.count(" ")) for element, text in sequence if text))
+    layout, titled = set(), set()
+    for element in reversed(elements):
+        if element.name == "h1" or element in titled and not element.is_header:
+            titled.add(element.parent)
+        if element.name == "h1":
+            layout.add(element.article)
+        holds_page = element in titled and not element.is_header and 2 * words[element] > words[elements[0]]
+        if element in layout or element.is_main or holds_page:
+            layout |= {element, element.parent}
     for element in elements[1:]:
         cover = element.parent.hidden_by
         if cover and cover.is_header and cover.article and element.name in HEADINGS:
@@ -142,29 +160,34 @@ def _hide_furniture(elements: list[_Element]) -> None:
 
 
 def _landmark(elements: list[_Element]) -> _Element | None:
-    """The article with the most prose, unless it is a teaser beside much more; else the main element."""
-    prose = Counter()
-    for element in reversed(elements):
-        prose[element] += element.plain_words
-        prose[element.parent] += prose[element]
+    """The article with the most prose, unless it is one of several small teasers; else the main element."""
+    prose = _words_below(elements, ((element, element.plain_words) for element in elements))
     titled = {element.article for element in elements if element.name == "h1"}
     articles = [element for element in elements if element.name == "article" and prose[element]]
-    articles = [article for article in articles if article in titled or 4 * prose[article] >= prose[elements[0]]]
+    if len(articles) > 1:
+        articles = [article for article in articles if article in titled or 4 * prose[article] >= prose[elements[0]]]
     mains = [element for element in elements if element.is_main and prose[element]]
     return max(articles or mains, key=prose.get, default=None)
 
 
 def _core(elements: list[_Element]) -> list[_Element]:
-    """The container with the most prose in it or just below it, and the page's titles."""
-    prose = Counter()
-    for block in elements:
-        if block.plain_words:
-            container = block
-            while container.name in PARAGRAPHS or container.block is not container:
-                container = container.parent
-            prose[container] += block.plain_words
-            prose[container.parent or container] += block.plain_words * (0.9 if container is block else 0.6)
-    return [container for container, _ in prose.most_common(1)] + [title for title in elements if title.name == "h1"]
+    """The container with the most prose in it or just below it, its fellow sections, and the page's titles.
+
+    Prose beside a title counts double.
+    """
+    containers, prose = {}, Counter()
+    for element in elements:
+        is_container = element.block is element and element.name not in PARAGRAPHS
+        container = containers[element] = element if is_container else containers[element.parent]
+        prose[container] += element.plain_words
+        prose[container.parent or container] += element.plain_words * (0.9 if is_container else 0.6)
+    titles = [element for element in elements if element.name == "h1" and not element.hidden_by]
+    titled = {containers[title] for title in titles if containers[title].name not in ("", "body")}
+    best = max(prose, key=lambda around: prose[around] * (2 if around in titled or around.parent in titled else 1))
+    if not (best.classes or best.name == "section" or best.parent in titled):
+        return [best, *titles]
+    shape = (best.parent, best.name, best.classes)
+    return [element for element in elements if (element.parent, element.name, element.classes) == shape] + titles
 
 
 def _within(elements: list[_Element], tops: list[_Element]) -> set[_Element]:
@@ -189,7 +212,7 @@ def _kind(element: _Element, is_tag: bool) -> str:
 def page_tokens(html: str) -> list[Token]:
     """The page's tokens in order. Any text is accepted as HTML."""
     elements, sequence = _parse(html)
-    _hide_furniture(elements)
+    _hide_furniture(elements, sequence)
     shown = []
     for element, text in sequence:
         if not element.hidden_by or element.hidden_by is element and text is None:

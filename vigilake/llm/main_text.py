@@ -21,7 +21,13 @@ from vigilake.llm.html_tokens import Token, page_tokens
 from vigilake.llm.joins import hash_sample
 
 ContentShares = Mapping[tuple[str, str], float]
-UNSEEN_SHARE = 0.5
+
+
+def prior_share(zone: str, kind: str) -> float:
+    """The share of content assumed for tokens that no labelled page has; it weighs as much as two that are seen."""
+    if zone in ("outside", "fringe"):
+        return 0.05
+    return 0.5 if kind.startswith("menu") else 0.9
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -53,13 +59,14 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, int, str]]:
 
 
 def main_text(html: str, shares: ContentShares) -> str:
-    """The blocks that the page's best region reaches into, one on each line."""
+    """The blocks that the page's best region reaches into, one on each line; nothing if it holds only links."""
     tokens = page_tokens(html)
     features = _features(tokens, any(token.in_landmark for token in tokens))
-    likely = [shares.get(feature, UNSEEN_SHARE) for feature in features]
-    region = best_region(
-        [token.words * share if token.text else math.log(share) for token, share in zip(tokens, likely)]
-    )
+    likely = [shares.get(feature) or prior_share(*feature) for feature in features]
+    scores = [token.words * share if token.text else math.log(share) for token, share in zip(tokens, likely)]
+    region = best_region(scores)
+    if not any(token.words and token.kind == "word" for token in tokens[region]):
+        return ""
     return "\n".join(text for start, stop, text in _blocks(tokens) if start < region.stop and stop > region.start)
 
 
@@ -108,8 +115,8 @@ def learn_content_shares(pages: DataFrame, known_text: str | None = None, max_pa
     counts = labelled.join(F.broadcast(chosen), "page_id", "left_semi").mapInArrow(
         _count_labels, "zone string, kind string, seen long, content long"
     )
-    shares = counts.groupBy("zone", "kind").agg((F.sum("content") + 1) / (F.sum("seen") + 2))
-    return {(zone, kind): share for zone, kind, share in shares.collect()}
+    totals = counts.groupBy("zone", "kind").sum("content", "seen").collect()
+    return {(zone, kind): (content + 2 * prior_share(zone, kind)) / (seen + 2) for zone, kind, content, seen in totals}
 
 
 def extract_main_text(pages: DataFrame, shares: ContentShares) -> DataFrame:
