@@ -45,6 +45,13 @@ def test_query_follows_the_rules_as_sql_states_them(spark, corpus_dir):
     assert rows_of(by_model) == [("allow", True), ("block", False)]
 
 
+def test_query_blocks_spam_hosts_and_leaves_the_others_alone(spark, sample_data):
+    unruled = queries.url_verdicts(spark, str(sample_data / "sf0.1")).where("rule IS NULL").toPandas()
+    # In the sample, exactly the spam hosts have a hyphen.
+    blocked = (unruled["verdict"] == "block").groupby(unruled["host"].str.contains("-")).mean()
+    assert blocked[True] > 0.98 and blocked[False] < 0.02
+
+
 @pytest.mark.parametrize("broadcast_values", [0, joins.BROADCAST_VALUES])
 def test_scores_equal_a_plain_markov_model(spark, monkeypatch, broadcast_values):
     monkeypatch.setattr(joins, "BROADCAST_VALUES", broadcast_values)
@@ -70,7 +77,7 @@ def test_calibration_recovers_a_logistic_curve():
     assert fit_calibration([(1.0, 5, 0)]) == fit_calibration([]) == (0, 0)
 
 
-def test_odd_urls_without_a_second_class_to_learn_from(spark):
+def test_odd_urls_that_are_too_few_to_calibrate_on(spark):
     long = "/" + "a1é" * 100_000
     rows = [
         (None, "", "", None, "allow"),

@@ -105,5 +105,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by the longest rule that fits, else by models learnt from the ruled URLs."""
+    """Whether each page's URL is allowed: by the longest rule that fits, else by the ratio of two character models."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")

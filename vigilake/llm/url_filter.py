@@ -27,6 +27,8 @@ CALIBRATION_FOLDS = 4
 CLASSES = ("accepted", "rejected")
 START, END = "\x02", "\x03"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# Words in a host name that mark gambling, pill, adult, advertising and spam sites.
+SUSPECT_HOST = r"(?<![a-z])(?:casino|poker|bets?|betting|pills|viagra|porn|xxx|ads|adserver|spam)(?![a-z])"
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,8 @@ def judge_urls(
 
     `rules` maps a lower-case host and a path, such as `example.net/en/`, to a verdict. A rule fits its host and all
     subdomains where the path starts with its own, and the longest decides. Other URLs are allowed from
-    `min_probability` on. Without a model, one is learnt from the URLs that the rules decide.
+    `min_probability` on. Without a model, one is learnt from weak labels of all the URLs: a rule's verdict, else
+    rejected if the host has a word of SUSPECT_HOST, else accepted.
 
     A null URL or one without `://` has an empty host and path and goes to the model; long URLs are scored whole.
     Repeated rows and nulls in other columns pass through. Input columns named like a result are replaced, and an
@@ -171,7 +174,8 @@ def judge_urls(
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     rows = packed(pages, "url", host.alias("host"), path.alias("path"), url_shape("url").alias("shape"))
     rows = materialize(rows.withColumn("ruling", _longest_rule(rules, F.col("host"), F.col("path"))))
-    model = model or train_url_model(rows.select("url", (F.col("ruling.verdict") == "allow").alias("accepted")))
+    accepted = F.coalesce(F.col("ruling.verdict") == "allow", ~F.col("host").rlike(SUSPECT_HOST))
+    model = model or train_url_model(rows.select("url", accepted.alias("accepted")))
     scores = score_shapes(materialize(rows.select("shape").distinct()), model)
 
     # Even rows that are equal in every column differ in their place in the written table.
