@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.llm.columns import uniform
 from vigilake.sources.workspace import materialize
 
 SALTS = 256
 BROADCAST_VALUES = 1_000_000
+# Unlike any seed that callers use, so that their own draws are independent of the sample.
+SAMPLE_SEED = -1
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -40,5 +43,11 @@ def model_lookup(rows: DataFrame, model: DataFrame, key: str, spread_by: str) ->
 
 
 def hash_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """The `limit` rows whose keys hash lowest: a sample of narrow rows that no partitioning or retry changes."""
-    return materialize(rows.orderBy(F.xxhash64(key), *rows.columns).limit(limit))
+    """The `limit` rows whose keys hash lowest: a sample of narrow rows that no partitioning or retry changes.
+
+    About twice as many rows pass a filter first. Without it, every partition would send its own `limit` lowest rows
+    to the one task that picks among them.
+    """
+    lot = uniform(key, SAMPLE_SEED)
+    likely = rows.where(lot * rows.count() < 2 * limit + 100)
+    return materialize(likely.orderBy(lot, *rows.columns).limit(limit))
