@@ -11,7 +11,6 @@ speculative task leaves at most an unlisted file, and a location without a manif
 from __future__ import annotations
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +19,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ from vigilake.llm.batches import gathered, offsets_of, sliced, spans_within
 from vigilake.llm.columns import or_empty
 from vigilake.llm.pieces import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from vigilake.operators.ordered import with_preceding
+from vigilake.sources.file_listing import arrow_location
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.workspace import materialize
 
@@ -40,13 +39,6 @@ TOKENS_PER_READING_TASK = 2**27
 FILE_COLUMNS = "file string, part long, sequence long, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
-
-
 class TokenFile:
     """An open token file. `tokens[n]` and `tokens.read(start, stop)` fetch only the words that they need."""
 
@@ -71,7 +63,7 @@ class TokenFile:
 @contextmanager
 def open_token_file(location: str) -> Iterator[TokenFile]:
     """Open one file of a corpus. This needs no Spark, so a data loader can use it."""
-    files, path = _file_system(location)
+    files, path = arrow_location(location)
     with files.open_input_file(path) as source:
         yield TokenFile(source)
 
@@ -79,7 +71,7 @@ def open_token_file(location: str) -> Iterator[TokenFile]:
 def _write_file(docs: pa.Table, location: str) -> None:
     ids, tokens = docs["doc_id"], docs["tokens"]
     table = [[len(docs)], ids.fill_null(0), ids.is_valid(), offsets_of(pc.list_value_length(tokens).to_numpy())]
-    files, path = _file_system(location)
+    files, path = arrow_location(location)
     with files.open_output_stream(path) as sink:
         sink.write(MAGIC)
         sink.write(np.concatenate(table, dtype="<i8"))
