@@ -2,10 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the source tables. Its result is written
 as Parquet in the cluster's shared folder and read again as the next stage's documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,13 @@ from vigilake.llm.line_rules import clean_documents
 from vigilake.llm.mixing import apply_mixture, plan_mixture
 from vigilake.llm.queries import DOMAIN_WEIGHTS, domain_examples, encode_and_read_back, read_corpus_table
 from vigilake.llm.simhash import drop_near_duplicates
+from vigilake.session import build_session
 from vigilake.sources.workspace import materialize
 
 # The share of tokens at which the scarce domains reach their weights without any document being repeated.
 MIXTURE_SHARE = 0.7
+# Where the token files are kept. Without this setting they lie in the shared folder until the application ends.
+OUTPUT_SETTING = "spark.vigilake.corpus.output"
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and list each document's position, length and checksum in them."""
-    return encode_and_read_back(docs)
+    return encode_and_read_back(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [
@@ -61,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how many documents and tokens it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    arguments = parser.parse_args()
+    stored = run(build_session("corpus pipeline", {OUTPUT_SETTING: arguments.output}), arguments.data_dir)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
