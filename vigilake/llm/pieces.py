@@ -8,6 +8,7 @@ can be encoded alone. Most pieces recur, so each worker passes a piece to the to
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,8 @@ from vigilake.llm.batches import offsets_of
 
 TEXT_BYTES_AT_ONCE = 2**22
 CACHE_BYTES = 2**26
-PIECES_PER_CALL = 4096
+PIECES_PER_CALL = 256
+PLAIN_WORD = r"^[ \n]\pL+$"
 # Made-up text with the kinds of boundary at which a tokenizer could look across a cut.
 PROBE = " It's  12 345,\n\n'll end.\r\n\tΟΔΟΣ e ́x   of the (a) -- e.g.,b.com!\n"
 
@@ -58,6 +60,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -85,17 +91,29 @@ class PieceEncoder:
         slots = np.full(len(coded.dictionary), -1)
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._pieces) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
+        is_word = pc.match_substring_regex(coded.dictionary.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        joinable = is_word & self._ends_word.any()
+        for some, encode in ((new[joinable], self._encode_joined), (new[~joinable], self._encode_each)):
+            slots[some] = len(self._pieces) + np.arange(len(some))
+            self._learn(coded.dictionary.take(some), encode)
         return self._ids.take(slots), coded.indices.to_numpy()
 
-    def _learn(self, pieces: pa.Array) -> None:
-        learnt = [self._ids]
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces.slice(start, PIECES_PER_CALL).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            learnt.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(learnt)
+    def _learn(self, pieces: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> None:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        learnt = [encode(texts[start : start + PIECES_PER_CALL]) for start in range(0, len(texts), PIECES_PER_CALL)]
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, *learnt])
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text, at half the cost, and part their ids where the vocabulary marks a word's end."""
+        ids = self._encode_each(["".join(words)]).flatten()
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.concatenate(([0], ends), dtype=np.int32), ids)
 
 
 class SharedTokenizer:
