@@ -42,8 +42,9 @@ def test_pieces_give_the_ids_of_the_whole_text(encoder, texts):
     assert_encodes_as_whole(encoder, texts)
 
 
-def test_a_full_cache_changes_no_id(encoder, monkeypatch):
+def test_a_full_cache_and_shared_buckets_change_no_id(encoder, monkeypatch):
     monkeypatch.setattr(pieces, "CACHE_BYTES", 500)
+    monkeypatch.setattr(pieces, "CACHE_BUCKETS", 64)
     for seed in range(5):
         assert_encodes_as_whole(encoder, [prose(seed, 200)])
 

@@ -8,7 +8,6 @@ can be encoded alone. Most pieces recur, so each worker passes a piece to the to
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,7 @@ from vigilake.llm.batches import offsets_of
 
 TEXT_BYTES_AT_ONCE = 2**22
 CACHE_BYTES = 2**26
+CACHE_BUCKETS = 2**23
 PIECES_PER_CALL = 256
 PLAIN_WORD = r"^[ \n]\pL+$"
 # Made-up text with the kinds of boundary at which a tokenizer could look across a cut.
@@ -32,13 +32,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of texts without nulls, in order, and the offsets of each text's pieces. No text is copied."""
+def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data, bounds = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _buckets(pieces: pa.Array) -> np.ndarray:
+    """A hash of each piece: the sum of a random number for each of its bytes and that byte's place."""
+    data, bounds = _bytes_and_bounds(pieces)
+    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    numbers = np.random.default_rng(0).integers(0, CACHE_BUCKETS, 32 << 8)
+    return np.add.reduceat(numbers[(places & 31) << 8 | data], bounds[:-1]) % CACHE_BUCKETS
 
+
+def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of texts without nulls, in order, and the offsets of each text's pieces. No text is copied."""
+    data, bounds = _bytes_and_bounds(texts)
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = blank[1:] & ~blank[:-1]
@@ -54,7 +65,10 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """A tokenizer with a bounded memory of the pieces it has encoded."""
+    """A tokenizer with a bounded memory of the pieces it has encoded.
+
+    Each hash bucket points to one remembered piece. A piece that finds another in its bucket is encoded again.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -64,8 +78,9 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._pieces = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+        self._slots = np.zeros(CACHE_BUCKETS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids."""
@@ -84,24 +99,30 @@ class PieceEncoder:
     def _look_up(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of the distinct pieces, and the place of each piece among these."""
         if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
-            early = len(self._pieces) // 2  # frequent pieces were met early
+            early = len(self._pieces) // 2 + 1  # frequent pieces were met early
             self._pieces, self._ids = self._pieces[:early], self._ids[:early]
+            self._slots[self._slots >= early] = 0
         coded = pieces.dictionary_encode()
-        wanted = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = np.flatnonzero(slots < 0)
-        is_word = pc.match_substring_regex(coded.dictionary.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
-        joinable = is_word & self._ends_word.any()
-        for some, encode in ((new[joinable], self._encode_joined), (new[~joinable], self._encode_each)):
-            slots[some] = len(self._pieces) + np.arange(len(some))
-            self._learn(coded.dictionary.take(some), encode)
+        distinct, buckets = coded.dictionary, _buckets(coded.dictionary)
+        slots = self._slots[buckets]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(slots), distinct))
+        if len(new):
+            is_vacant = slots[new] == 0
+            slots[new] = self._learn(distinct.take(new))
+            self._slots[buckets[new[is_vacant]]] = slots[new[is_vacant]]
         return self._ids.take(slots), coded.indices.to_numpy()
 
-    def _learn(self, pieces: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> None:
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        learnt = [encode(texts[start : start + PIECES_PER_CALL]) for start in range(0, len(texts), PIECES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, *learnt])
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode and remember pieces, and return the slots in which they now stand."""
+        joinable = np.asarray(pc.match_substring_regex(pieces, PLAIN_WORD)) & self._ends_word.any()
+        known, ids, slots = [self._pieces], [self._ids], np.empty(len(pieces), np.int32)
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
+            slots[chosen] = sum(map(len, known)) + np.arange(chosen.sum())
+            known.append(pieces.filter(chosen))
+            texts = np.asarray(known[-1]).tolist()
+            ids += (encode(texts[start : start + PIECES_PER_CALL]) for start in range(0, len(texts), PIECES_PER_CALL))
+        self._pieces, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        return slots
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
