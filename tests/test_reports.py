@@ -174,13 +174,16 @@ def test_a_second_daily_load_touches_only_its_months_and_equals_a_rebuild(spark,
     moved_undated_and_new = [report(1, 2, patient={}), report(2, 2, transmissiondate=""), report(10, 12)]
     second = [page(2, moved_undated_and_new, day=6), page(3, [report(5, 5, serious="2")], day=1)]
     write_parquet(tmp_path / "inbox/second.parquet", second, REPORT_PAGES)
-    with unreadable(lake.root, "**/month=2024-0[3-9]/part-*"):
+    # The Silver events of the other months are searched for the incoming ids, but must stay as they are.
+    other_events = set(Path(lake.report_silver).glob("events/month=2024-0[3-9]/part-*"))
+    with unreadable(lake.root, "*/reports/[dfr]*/month=2024-0[3-9]/part-*"):
         assert run_stages(spark, daily_reports.report_load_stages(inbox, lake), lake.progress) == {
             "report_raw": {"new_pages": 2},
             "report_bronze": {"changed_reports": 3, "rejected": 0, "stored_reports": 10},
             "report_silver": {"inserted": 1, "updated": 2},
             "report_gold": {"inserted": 1, "updated": 0, "deleted": 1},
         }
+    assert len(other_events) == 7 and all(path.exists() for path in other_events)
     daily_reports.load_reports(spark, inbox, lake.root)
 
     build_bronze(spark, inbox, rebuilt.report_bronze)

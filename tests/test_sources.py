@@ -1,5 +1,6 @@
 import json
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from vigilake.errors import DataError, MissingInput
 from vigilake.reports.bronze import bronze_reports
 from vigilake.reports.pages import read_pages
 from vigilake.schemas import typed_schema
+from vigilake.sources import publishing
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.partitions import LandingTable
 from vigilake.sources.storage import StoragePath
@@ -98,6 +100,17 @@ def test_a_job_that_dies_between_any_two_moves_leaves_consistent_tables(spark, t
     assert {read_table(spark, location, name).count() for name in ("parent", "child")} == {2 if moves_made else 1}
 
 
+def test_a_reader_leaves_the_moves_to_another_process_that_may_be_alive(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as elsewhere:
+        elsewhere.setattr(publishing, "_PROCESS", "another")
+        elsewhere.setattr(publishing, "_finish", lambda root: None)
+        publish(spark, str(tmp_path), {"rows": spark.range(2)})
+    begun = json.loads((tmp_path / publishing.NEXT_STATE).read_text())["time"]
+    monkeypatch.setattr(publishing, "PATIENCE_SECONDS", 2)
+    assert publishing.current_state(StoragePath(spark, str(tmp_path)))["version"] == 1
+    assert time.time() >= begun + 2
+
+
 def test_empty_plain_and_missing_tables(spark, tmp_path):
     assert publish(spark, str(tmp_path), {"none": spark.range(0)}) == {"none": 0}
     assert read_table(spark, str(tmp_path), "none").dtypes == [("id", "bigint")]

@@ -8,6 +8,8 @@ This needs a file system that renames a folder in one step, such as HDFS or a hi
 from __future__ import annotations
 
 import threading
+import time
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -15,7 +17,10 @@ from typing import Any
 from vigilake.sources.storage import StoragePath
 
 STATE, NEXT_STATE, SUPERSEDED = "_state.json", "_next.json", "_superseded"
+# How long another process is given to finish its own moves before it is taken for dead.
+PATIENCE_SECONDS = 60
 
+_PROCESS = uuid.uuid4().hex
 _locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
@@ -39,12 +44,20 @@ def _finish(root: StoragePath) -> None:
     _move(root, NEXT_STATE, STATE)
 
 
+def _is_abandoned(root: StoragePath) -> bool:
+    """Wait for a writer that may be alive. One in this process is not, or it would hold the lock."""
+    state = (root / NEXT_STATE).read_json()
+    while state["process"] != _PROCESS and time.time() < state["time"] + PATIENCE_SECONDS and is_unfinished(root):
+        time.sleep(0.1)
+    return is_unfinished(root)
+
+
 def current_state(root: StoragePath) -> dict[str, Any]:
     """The state that was published last, or an empty one."""
     with _locks[root.location]:
         if root.is_file():
             return {}
-        if is_unfinished(root):
+        if is_unfinished(root) and _is_abandoned(root):
             _finish(root)
         return (root / STATE).read_json() if (root / STATE).exists() else {}
 
@@ -58,5 +71,6 @@ def swap_in(root: StoragePath, staging: str, folders: Sequence[str], state: Mapp
         if current_state(root).get("version", 0) != state["version"] - 1:
             raise FileExistsError(f"Another job has published version {state['version']} at {root.location}")
         outgoing = [name for name in folders if (root / name).exists()]
-        (root / NEXT_STATE).create_json({**state, "staging": staging, "outgoing": outgoing, "incoming": folders})
+        moves = {"staging": staging, "outgoing": outgoing, "incoming": folders}
+        (root / NEXT_STATE).create_json({**state, **moves, "process": _PROCESS, "time": time.time()})
         _finish(root)

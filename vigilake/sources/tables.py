@@ -103,6 +103,10 @@ class Snapshot:
         """Whether the table was begun or replaced as a whole after a version."""
         return self._entry(table)["begun"] > version
 
+    def rows_written(self, table: str) -> int:
+        """The rows written since the table was begun: its size without counting, if it is only appended to."""
+        return self._entry(table)["written"]
+
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
             raise MissingInput(f"No job has published a table {table} at {self.location}")

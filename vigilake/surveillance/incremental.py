@@ -94,7 +94,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
         return {"changed_periods": 0}
 
     new = materialize(period_facts(source.added_since("events", since)))
-    months, silver_rows = folders_of(with_month(new)), source.tables["events"]["written"]
+    months, silver_rows = folders_of(with_month(new)), source.rows_written("events")
     before = stored.read_folders("facts", months).drop(MONTH) if since else new.limit(0)
     with commit(spark, gold, silver_version=source.version, counted_events=silver_rows) as draft:
         changed = draft.replace("changes", fold_in(before, new))
