@@ -159,7 +159,7 @@ def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier and one retrained with the fetched reports, tried on new reports; the better one is current."""
     registry = ModelRegistry(spark, scratch_lake(spark).models)
-    registry.train(archived_holdout(spark, data_dir).train)
+    registry.add(model_of(archived_holdout(spark, data_dir)))
     bronze, pages = extract_location(data_dir, "report_archive"), extract_location(data_dir, "report_pages")
     current = retrain_and_promote(spark, bronze, pages, registry.location)["current"]
     trials = read_table(spark, registry.location, "trials").drop("trial", "model", "settings")

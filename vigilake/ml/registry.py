@@ -43,6 +43,10 @@ class ModelRegistry:
         key = _training_key(train, settings)
         return self._latest(f"*-{key}") or self._fit(train, settings, key)
 
+    def add(self, model: SeriousnessModel) -> SeriousnessModel:
+        """Save a copy of another registry's model."""
+        return model.save(f"{self.location}/{model.name}")
+
     def current(self) -> SeriousnessModel:
         """The model that was promoted last or, until one is, the model that was trained last."""
         model = self._latest(Snapshot(self.spark, self.location).notes.get("current", "*"))
