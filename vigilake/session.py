@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A fetched page is one cell of megabytes; the default of 4,096 rows at a time can exhaust an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A table has a folder per month. Starting a job to list a few years of them takes longer than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
