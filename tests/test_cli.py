@@ -116,7 +116,7 @@ def test_json_array_files_go_to_gold_once_and_a_damaged_one_is_named(run, spark,
         assert [
             counts[name] for name in ("source_records", "messages", "accepted_count", "quarantine_count")
         ] == [4, 3, 1, 1]
-    (source / "c.json").write_text(json.dumps([weekly_record(2, new_cases=7)]))
+    (source / "_c.json").write_text(json.dumps([weekly_record(2, new_cases=7)]))
     run("extract-to-gold", source, lake.root)
     assert rows_of(read_table(spark, lake.surveillance_gold, "facts"), "new_cases") == [(7,), (10,)]
     # Made up, and damaged on purpose.

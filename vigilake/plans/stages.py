@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.jobs import Summary
+from vigilake.sources.file_listing import read_whole_files
 from vigilake.sources.storage import StoragePath
 from vigilake.sources.tables import Snapshot, commit
 from vigilake.sources.workspace import side_by_side
@@ -33,9 +34,13 @@ def _state(spark: SparkSession, location: str) -> str:
     version = Snapshot(spark, location).version
     if version:
         return f"{location}@{version}"
-    StoragePath(spark, location).require()
-    listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-    return f"{location}#{listing.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+    path = StoragePath(spark, location)
+    path.require()
+    if path.first_suffix((".parquet", ".json", ".csv")) == ".json":
+        listing = read_whole_files(spark, location, ".json")
+    else:
+        listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    return f"{location}#{listing.drop('content').agg(F.bit_xor(F.xxhash64('*'))).first()[0]}"
 
 
 def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> dict[str, Summary]:

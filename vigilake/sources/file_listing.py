@@ -80,7 +80,7 @@ def _list_files(spark: SparkSession, root: str, wildcards: list[str]) -> DataFra
 
 
 def read_whole_files(spark: SparkSession, location: str, suffix: str) -> DataFrame:
-    """`file_path`, `modified_at` and text `content` of each file with the suffix at or below a path or wildcard.
+    """`file_path`, `size`, `modified_at` and text `content` of each file with the suffix below a path or wildcard.
 
     A file is opened only if its content is used.
     """
@@ -99,6 +99,7 @@ def read_whole_files(spark: SparkSession, location: str, suffix: str) -> DataFra
 
     return listing.repartition(tasks).select(
         F.concat(F.lit(root), "path").alias("file_path"),
+        "size",
         F.timestamp_micros("modified_micros").alias("modified_at"),
         content("path").cast("string").alias("content"),
     )
