@@ -2,19 +2,32 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import table
 from tests.support import rows_of
-from vigilake.llm.joins import hash_sample, salted_lookup
+from vigilake.llm import joins
+from vigilake.llm.joins import hash_sample, replicated_join, salted_lookup
 from vigilake.session import using_settings
 
+PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_a_key_with_most_rows_is_dealt_over_all_tasks(spark):
     rows = spark.range(9000).selectExpr("id", "IF(id < 8000, 0, nullif(id, 8999)) AS key")
     values = table(spark, [(0, "hot"), (8000, "rare")], "key long, value string")
-    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, PLAIN_SHUFFLES):
         joined = salted_lookup(rows, values, "key", spread_by="id")
         assert rows_of(joined.groupBy("value").count()) == [("hot", 8000), ("rare", 1), (None, 999)]
         assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 2000
 
 
+def test_a_table_too_large_to_broadcast_meets_a_hot_key_in_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", 2)
+    rows = spark.range(9000).selectExpr("id", "IF(id < 8000, 0, nullif(id, 8999)) AS key")
+    values = table(spark, [(0, "hot"), (0, "too"), (8000, "rare"), (None, "never")], "key long, value string")
+    with using_settings(spark, PLAIN_SHUFFLES):
+        joined = replicated_join(rows, values, "key", spread_by="id")
+        assert rows_of(joined.groupBy("value").count()) == [("hot", 8000), ("rare", 1), ("too", 8000)]
+        assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 4000
+
+
 def test_a_sample_does_not_depend_on_partitioning(spark):
     first, second = (rows_of(hash_sample(spark.range(0, 500, 1, parts), "id", 20)) for parts in (1, 7))
     assert first == second and len(first) == 20

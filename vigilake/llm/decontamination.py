@@ -9,6 +9,8 @@ the document grows, so signatures of one fixed length will not do:
 3. A document is a candidate for an item if it lacks no more of the item's sketch than the item may miss in all.
    Every true match passes this test, so the search loses nothing.
 4. Candidates are verified by the exact containment of all shingles.
+
+A benchmark too large to broadcast is joined with salts, so a passage that much of the corpus quotes is no hot key.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm.columns import BETWEEN_WORDS, let
-from vigilake.llm.joins import broadcast_if_small
+from vigilake.llm.joins import broadcast_if_small, replicated_join
 from vigilake.operators.shaping import attach, with_evaluated
 from vigilake.sources.workspace import materialize
 
@@ -62,7 +64,7 @@ def _candidates(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
         "item", (F.size("sketch") - F.col("may_miss")).alias("needed"), F.explode("sketch").alias("hash")
     )
     hashes = docs.select("doc_id", F.explode_outer(shingle_hashes("text", width)).alias("hash"))
-    hits = hashes.where(F.col("hash") <= F.lit(ceiling)).join(broadcast_if_small(index), "hash")
+    hits = replicated_join(hashes.where(F.col("hash") <= F.lit(ceiling)), index, "hash", spread_by="doc_id")
     return hits.groupBy("doc_id", "item", "needed").count().where("count >= needed").select("doc_id", "item")
 
 
@@ -78,7 +80,8 @@ def contained_items(
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     items = _sketched_items(benchmark, shingle_words, min_containment)
-    pairs = _candidates(docs, items, shingle_words).join(broadcast_if_small(items, F.size("shingles")), "item")
+    candidates = _candidates(docs, items, shingle_words)
+    pairs = replicated_join(candidates, items, "item", spread_by="doc_id", values_per_row=F.size("shingles"))
     # A document's list is bounded by the benchmark, and lets its shingles be formed once for all its candidates.
     suspects = pairs.groupBy(F.col("doc_id").alias("suspect_id")).agg(
         F.collect_list(F.struct("item_id", "may_miss", "shingles")).alias("items"),

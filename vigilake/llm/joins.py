@@ -14,13 +14,17 @@ BROADCAST_VALUES = 1_000_000
 SAMPLE_SEED = -1
 
 
+def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a table with one row per key, dealing each key's rows over tasks by their `spread_by`.
 
     A row of the table is copied only for the salts that its key really has, so rare keys cost no copies.
     `rows` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = _salted(rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
@@ -42,6 +46,19 @@ def model_lookup(rows: DataFrame, model: DataFrame, key: str, spread_by: str) ->
     return salted_lookup(rows, model, key, spread_by)
 
 
+def replicated_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, values_per_row: Column | int = 1
+) -> DataFrame:
+    """Inner join to a much smaller written table: broadcast if it fits, and else copied once for every salt.
+
+    Unlike `salted_lookup`, this reads `rows` once, and the table may have several rows per key.
+    """
+    if fits_broadcast(table, values_per_row):
+        return rows.join(F.broadcast(table), key)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _salted(rows, spread_by).join(copies, [key, "_salt"]).drop("_salt")
+
+
 def hash_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """The `limit` rows whose keys hash lowest: a sample of narrow rows that no partitioning or retry changes.
 
