@@ -83,6 +83,12 @@ def test_the_fit_is_bounded_in_rows_and_bytes(spark, monkeypatch):
     assert 30 < len(train_quality_classifier(docs, labels, max_bytes=5000)) < 70
 
 
+def test_the_bound_in_bytes_holds_when_all_texts_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit_network", lambda texts, *_: texts)
+    docs = table(spark, [(1, f"{n:0100}") for n in range(500)])
+    assert 30 < len(train_quality_classifier(docs, table(spark, [(1, 1)], LABELS), max_bytes=5000)) < 70
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     network = train_quality_classifier(table(spark, []), table(spark, [], LABELS))
     assert rows_of(score_quality(table(spark, [(1, "any")]), network, threshold=0.5)) == [(1, "any", 0.5, 1)]

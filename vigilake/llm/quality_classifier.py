@@ -42,7 +42,8 @@ def train_quality_classifier(
     examples = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = materialize(examples.distinct())
     size = examples.agg(F.sum(F.length("text"))).first()[0] or 1
-    rows = sorted(examples.where(uniform("doc_id", seed) < max_bytes / size).collect())
+    # Each text draws its own lot, so the bound also holds where very many texts share one id.
+    rows = sorted(examples.where(uniform(F.struct("doc_id", "text"), seed) < max_bytes / size).collect())
     return fit_network([bytes(row.text) for row in rows], np.array([row.quality for row in rows]), steps, seed)
 
 
