@@ -69,6 +69,12 @@ def test_a_tiny_article_beats_its_surroundings_and_links_alone_are_no_text(share
     assert main_text(f"<div>{LINKS}</div><footer>{OTHER}</footer>", shares) == ""
 
 
+def test_a_form_around_the_whole_page_hides_nothing_but_a_real_form_does(shares):
+    for story in (f"<article><h2>Title</h2>{BODY}</article>", f"<div><h2>Title</h2>{BODY}</div>"):
+        assert main_text(f"<form><nav>{LINKS}</nav>{story}<footer>{OTHER}</footer></form>", shares) == ARTICLE
+    assert main_text(f"<nav>{LINKS}</nav><form><p>{FIRST}<p>{SECOND}<input></form>", shares) == ""
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -76,6 +82,8 @@ def test_a_tiny_article_beats_its_surroundings_and_links_alone_are_no_text(share
         ("<P title='a > b'>un<B>bro</B>ken\n\t word<BR>next", "unbroken word\nnext"),
         ("<p>a<script>x = '</p><p>no'</script><style>p {}</style><!-- <p>no -->b", "ab"),
         ("<table><tr><th>a<td>b</table><pre>c\n d</pre>", "a\nb\nc d"),
+        ("<pre><code>x = 1 <span class='token comment'># why</span></code></pre><p class=comment>no", "x = 1 # why"),
+        ("<table><tr class=header><th class=col-header>a<tr><td>b<tr class=ad><td>no</table>", "a\nb"),
         ("<p>kept</span></div><script>never closed", "kept"),
         pytest.param("<p>a &#" + "9" * 5000 + ";", "a \ufffd", id="endless reference"),
     ],

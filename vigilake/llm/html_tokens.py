@@ -35,6 +35,9 @@ FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE = FURNITURE_BLOCKS | set("audio button canvas label object select svg video".split())
 CONTAINERS = set("address article body center details div fieldset figure hr html main section summary".split())
 BLOCKS = PARAGRAPHS | FURNITURE_BLOCKS | CONTAINERS | set("table tbody td tfoot th thead tr".split())
+PAGE_PARTS = frozenset("article nav".split())
+CODE = frozenset("code pre".split())
+TABLE_HEADS = frozenset("th thead".split())
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
 )
@@ -60,6 +63,7 @@ class _Element:
     block: _Element | None = None
     article: _Element | None = None
     in_link: bool = False
+    in_code: bool = False
     hidden_by: _Element | None = None
     plain_words: int = 0
     link_words: int = 0
@@ -76,16 +80,25 @@ class Token(NamedTuple):
     in_core: bool
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+def _furniture_hints(values: dict[str, str]) -> set[str]:
     hints = set()
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if values else ():
+    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in NAME_WORD.findall(label)]
-        if words and words[0] not in DESCRIBING_WORDS and name not in HEADINGS:
+        if words and words[0] not in DESCRIBING_WORDS:
             hints.update(FURNITURE_WORDS.intersection(words))
+    return hints
+
+
+def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+    """A new element. A `comment` in highlighted code and the `header` of an article's table are no furniture."""
+    values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+    hints = _furniture_hints(values) if values and name not in HEADINGS and not parent.in_code else set()
+    if name in TABLE_HEADS or name == "tr" and parent.article:
+        hints.discard("header")
     unseen = "hidden" in values or "style" in values and bool(HIDING_STYLE.search(values["style"]))
     element = _Element(name, parent, values.get("class", ""))
     element.in_link = parent.in_link or name == "a" and "href" in values
+    element.in_code = parent.in_code or name in CODE
     element.is_furniture = name not in ("html", "body") and (name in FURNITURE or unseen or bool(hints))
     element.is_header = name == "header" or hints == {"header"}
     element.is_main = name == "main" or values.get("role") == "main"
@@ -140,15 +153,19 @@ def _hide_furniture(elements: list[_Element], sequence: list[tuple[_Element, str
     """Mark what lies in furniture. An article's header keeps its headings.
 
     Whatever encloses the main element, a titled article, or a title and most of the page, is layout and no furniture.
+    So is a form around most of the page that has the page's own parts in it, as some server frameworks write it.
     """
     words = _words_below(elements, ((element, text.count(" ")) for element, text in sequence if text))
-    layout, titled = set(), set()
+    layout, titled, has_parts = set(), set(), set()
     for element in reversed(elements):
         if element.name == "h1" or element in titled and not element.is_header:
             titled.add(element.parent)
         if element.name == "h1":
             layout.add(element.article)
-        holds_page = element in titled and not element.is_header and 2 * words[element] > words[elements[0]]
+        if element.name in PAGE_PARTS or element in has_parts:
+            has_parts.add(element.parent)
+        is_wrapper = element in titled and not element.is_header or element.name == "form" and element in has_parts
+        holds_page = is_wrapper and 2 * words[element] > words[elements[0]]
         if element in layout or element.is_main or holds_page:
             layout |= {element, element.parent}
     for element in elements[1:]:
