@@ -68,6 +68,9 @@ def test_unseen_urls_are_told_apart(spark):
     model = train_url_model(table(spark, [*training, (None, True), ("unlabelled", None)], LABELLED))
     judged = judge_urls(table(spark, set(made_up_urls(2, 200)) - set(training), LABELLED), {}, model)
     assert rows_of(judged.select("accepted", "verdict").distinct()) == [(False, "block"), (True, "allow")]
+    accepted, rejected = ({url for url, label in training if label == wanted} for wanted in (True, False))
+    ends = model.grams.where(F.col("gram") == url_filter.END)
+    assert rows_of(ends, "accepted", "rejected") == [(len(accepted | {None}), len(rejected))]
 
 
 def test_calibration_recovers_a_logistic_curve():

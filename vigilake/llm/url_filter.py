@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vigilake.llm.columns import or_empty, packed, unpacked
 from vigilake.llm.joins import model_lookup, salted_lookup
-from vigilake.sources.workspace import materialize
+from vigilake.sources.workspace import materialize, side_by_side
 
 ORDER = 4
 MIN_CONTEXT_COUNT = 2
@@ -129,17 +129,18 @@ def fit_calibration(histogram: Sequence[tuple[float, int, int]], steps: int = 25
 def train_url_model(labelled: DataFrame) -> UrlModel:
     """Learn from all rows with `url` and a boolean `accepted`; rows where that is null are left out.
 
-    Each distinct shape counts once, so one busy address does not become the model. A quarter of the shapes is held
-    out for the calibration. If they lack a class, or their scores do not favour the right one, every URL gets 0.5.
+    Each distinct shape counts once, so one busy address does not become the model. The calibration is fitted to a
+    quarter of the shapes, as scored by models of the others; the final models are then counted from all. If that
+    quarter lacks a class, or its scores do not favour the right one, every URL gets 0.5.
     """
     accepted = F.col("accepted")
     shapes = labelled.where(accepted.isNotNull()).groupBy(url_shape("url").alias("shape"))
     flags = [F.max(flag.cast("long")).alias(name) for name, flag in zip(CLASSES, (accepted, ~accepted))]
     shapes = materialize(shapes.agg(*flags))
     held_out = F.pmod(F.xxhash64("shape"), F.lit(CALIBRATION_FOLDS)) == 0
-    model = _count(shapes.where(~held_out))
+    trial, model = side_by_side(shapes.sparkSession, lambda: _count(shapes.where(~held_out)), lambda: _count(shapes))
     # Scores are means of bounded log ratios, so the histogram has a few thousand bins at most.
-    bins = score_shapes(shapes.where(held_out), model).groupBy(F.round("score", 2)).sum(*CLASSES)
+    bins = score_shapes(shapes.where(held_out), trial).groupBy(F.round("score", 2)).sum(*CLASSES)
     slope, intercept = fit_calibration(sorted(bins.collect()))
     return replace(model, slope=slope, intercept=intercept)
 
