@@ -14,7 +14,7 @@ from vigilake.errors import MissingInput
 from vigilake.llm import pieces, queries, token_files
 from vigilake.llm.addressable_codes import AddressableCode, encode
 from vigilake.llm.pieces import PieceEncoder, SharedTokenizer, tokenizer_file
-from vigilake.llm.token_files import open_token_file, read_manifest, read_token_files, write_token_files
+from vigilake.llm.token_files import open_token_file, read_manifest, read_token_files, tokens_at, write_token_files
 
 TRICKY = st.text(st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", *"asté́Σİ漢🙂'.,1—©"]), max_size=30)
 
@@ -111,6 +111,18 @@ def test_odd_rows_in_many_files_after_failed_tasks(spark, tmp_path, whole_ids, m
             assert file.tokens[listed.n_tokens // 2] == stream[listed.first_token + listed.n_tokens // 2]
 
 
+def test_tokens_are_fetched_by_position_across_files(spark, tmp_path, whole_ids, monkeypatch):
+    texts = [prose(seed, 40) for seed in range(6)]
+    monkeypatch.setattr(token_files, "TEXT_BYTES_AT_ONCE", 1)
+    docs = table(spark, enumerate(texts))
+    write_token_files(docs, str(tmp_path), tokenizer_file(queries.TOKENIZER), end_id=1, tokens_per_file=1)
+    assert read_manifest(spark, str(tmp_path)).count() == len(texts)
+    monkeypatch.setattr(token_files, "TOKENS_PER_FILE", 50)
+    stream = np.concatenate([whole_ids(text) for text in texts]).tolist()
+    asked = [(position, "own") for position in (None, 3, *range(-2, len(stream) + 2))]
+    assert_rows(tokens_at(table(spark, asked, "position long, file string"), str(tmp_path)), enumerate(stream))
+
+
 def test_an_empty_corpus_is_written_once(spark, tmp_path):
     with pytest.raises(MissingInput):
         read_token_files(spark, str(tmp_path))

@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from vigilake.llm.addressable_codes import WORD, AddressableCode, encode
 from vigilake.llm.batches import gathered, offsets_of, sliced, spans_within
 from vigilake.llm.columns import or_empty
+from vigilake.llm.joins import replicated_join
 from vigilake.llm.pieces import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from vigilake.operators.ordered import with_preceding
 from vigilake.sources.file_listing import arrow_location
@@ -165,3 +168,31 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     read = partial(_read_files, StoragePath(spark, f"{location}/files").qualified())
     files = manifest.select("file", "first_token").repartition(tasks)
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def _fetch_tokens(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = []
+        for name, requests in groupby(batch.to_pylist(), key=itemgetter("file")):
+            with open_token_file(f"{folder}/{name}") as file:
+                ids += (file.tokens[request["place"]] for request in requests)
+        yield pa.record_batch({"position": batch["position"], "token_id": pa.array(ids, pa.int64())})
+
+
+def tokens_at(positions: DataFrame, location: str) -> DataFrame:
+    """The `token_id` at each distinct `position`, counted from 0 over the whole corpus. No other token is decoded.
+
+    Null positions and those outside the corpus give no row. Other columns are ignored.
+    """
+    spark = positions.sparkSession
+    files = read_manifest(spark, location).selectExpr("file", "first_token", "first_token + n_tokens - 1 AS last_token")
+    # Stretches of about one file's length turn the search for a position's file into a join by key.
+    stretches = F.expr(f"sequence(first_token div {TOKENS_PER_FILE}, last_token div {TOKENS_PER_FILE})")
+    wanted = positions.select(F.col("position").cast("long")).distinct()
+    wanted = wanted.withColumn("stretch", F.expr(f"position div {TOKENS_PER_FILE}"))
+    near = replicated_join(wanted, files.withColumn("stretch", F.explode(stretches)), "stretch", spread_by="position")
+    requests = near.where("position BETWEEN first_token AND last_token").selectExpr(
+        "position", "file", "position - first_token AS place"
+    )
+    fetch = partial(_fetch_tokens, StoragePath(spark, f"{location}/files").qualified())
+    return requests.orderBy("position").mapInArrow(fetch, "position long, token_id long")
