@@ -135,7 +135,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The document with the smallest id of each class, once, with all its columns.
 
-    Rows without an id cannot be told apart, so they all stay.
+    Documents go by their id: different texts that share one all stay if it is the smallest of any class, and rows
+    without an id cannot be told apart, so they all stay.
     """
     classes = near_duplicate_classes(docs, shingle_words, radius)
     firsts = materialize(classes.where("doc_id = component_id").select("doc_id"))
