@@ -125,6 +125,15 @@ def test_upsert_replaces_children_and_gold_follows(spark, lake, stored_silver):
     assert rows_of(read_table(spark, lake.report_gold, "facts")) == rows_of(rebuilt)
 
 
+def test_gold_follows_another_silver_that_has_the_same_version(spark, tmp_path, lake, stored_silver):
+    build_gold(spark, stored_silver, lake.report_gold)
+    other = str(tmp_path / "other silver")
+    build_silver(spark, write_parquet(tmp_path / "other.parquet", INCOMING, REPORT_BRONZE), other, tables=["events"])
+    refresh_gold(spark, other, lake.report_gold)
+    expected = rows_of(daily_facts(read_table(spark, other, "events")))
+    assert rows_of(read_table(spark, lake.report_gold, "facts")) == expected
+
+
 def test_upsert_that_stops_midway_changes_no_table(spark, stored_silver, monkeypatch):
     before, upsert = contents(spark, stored_silver), Draft.upsert
 

@@ -20,7 +20,7 @@ from vigilake.sources import publishing
 from vigilake.sources.json_files import folder_date, read_json_files
 from vigilake.sources.partitions import LandingTable
 from vigilake.sources.storage import StoragePath
-from vigilake.sources.tables import Layout, commit, publish, read_table
+from vigilake.sources.tables import Layout, Snapshot, commit, publish, read_table
 from vigilake.sources.text_csv import read_csv, read_foreign_csv, write_csv
 from vigilake.sources.workspace import materialize, scratch_scope, shared_folder, side_by_side
 
@@ -77,6 +77,17 @@ def test_upsert_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
     assert len(before & set(draft.read("rows").inputFiles())) == 2
 
 
+def test_a_bookmark_holds_only_where_it_was_taken(spark, tmp_path):
+    def next_version(name):
+        with commit(spark, str(tmp_path / name)):
+            pass
+        return Snapshot(spark, str(tmp_path / name))
+
+    first, second, other = next_version("own"), next_version("own"), next_version("other")
+    assert [second.version_at(mark) for mark in (first.bookmark, second.bookmark, other.bookmark, None)] == [1, 2, 0, 0]
+    assert first.version_at(second.bookmark) == 0
+
+
 def test_a_plain_reader_sees_each_row_once_after_a_rerun(spark, tmp_path):
     for _ in range(2):
         publish(spark, str(tmp_path), {"rows": spark.range(3)})

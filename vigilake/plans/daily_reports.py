@@ -19,11 +19,12 @@ from vigilake.sources.tables import Snapshot
 
 def follow_bronze(spark: SparkSession, bronze: str, silver: str) -> Summary:
     """Upsert into Silver the reports that have changed in Bronze; build it if Bronze is new to it."""
-    source, since = Snapshot(spark, bronze), Snapshot(spark, silver).notes.get("bronze_version", 0)
+    source = Snapshot(spark, bronze)
+    since = source.version_at(Snapshot(spark, silver).notes.get("made_from"))
     if source.replaced_since("reports", since):
         return build_silver(spark, bronze, silver)
     changed = latest_versions(source.added_since("changes", since))
-    return upsert_into_silver(changed, silver, bronze_version=source.version)
+    return upsert_into_silver(changed, silver, made_from=source.bookmark)
 
 
 def report_load_stages(pages: str, lake: Lake) -> list[Stage]:

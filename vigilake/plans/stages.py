@@ -31,9 +31,9 @@ class Stage:
 
 def _state(spark: SparkSession, location: str) -> str:
     """What a location holds now: its commit or, if no job of ours wrote it, a digest of its file listing."""
-    version = Snapshot(spark, location).version
-    if version:
-        return f"{location}@{version}"
+    stored = Snapshot(spark, location)
+    if stored.version:
+        return f"{location}:{stored.bookmark}"
     path = StoragePath(spark, location)
     path.require()
     if path.first_suffix((".parquet", ".json", ".csv")) == ".json":
@@ -52,11 +52,11 @@ def run_stages(spark: SparkSession, stages: Iterable[Stage], progress: str) -> d
     for stage in stages:
         inputs = [_state(spark, location) for location in stage.inputs]
         done = Snapshot(spark, f"{progress}/{stage.name}").notes
-        if done and done["inputs"] == inputs and done["version"] == Snapshot(spark, stage.output).version:
+        if done.get("inputs") == inputs and done.get("output") == Snapshot(spark, stage.output).bookmark:
             logger.info("Stage %s is up to date", stage.name)
         else:
             summary = stage.job(spark, *stage.inputs, stage.output)
-            done = {"inputs": inputs, "version": Snapshot(spark, stage.output).version, "summary": summary}
+            done = {"inputs": inputs, "output": Snapshot(spark, stage.output).bookmark, "summary": summary}
             with commit(spark, f"{progress}/{stage.name}", **done):
                 logger.info("Stage %s finished: %s", stage.name, summary)
         summaries[stage.name] = done["summary"]

@@ -109,7 +109,7 @@ def build_bronze(spark: SparkSession, pages: str, bronze: str, strict: bool = Fa
             raise EmptyInput(f"The pages at {pages} hold no report")
         if strict:
             require_unique(reports, REPORT_ID, "The fetched input")
-        with commit(spark, bronze, raw_version=0) as draft:
+        with commit(spark, bronze, made_from=None) as draft:
             written, rejected = side_by_side(
                 spark,
                 lambda: draft.replace("reports", latest_versions(fetched), "csv"),

@@ -11,7 +11,7 @@ from vigilake.functions.parsing import read_day
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
 from vigilake.schemas import REPORT_ID
-from vigilake.sources.tables import MONTH, Snapshot, commit, read_table
+from vigilake.sources.tables import MONTH, Snapshot, commit
 from vigilake.sources.workspace import side_by_side
 
 GRAIN = ["reporter_country", "transmission_date"]
@@ -56,12 +56,12 @@ def with_month(facts: DataFrame) -> DataFrame:
 @job
 def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, sorted by date and country."""
-    events = read_table(spark, silver, "events")
+    source = Snapshot(spark, silver)
+    events = source.read("events")
     require_columns(events, COUNTED_FIELDS, "Silver events")
-    silver_version = Snapshot(spark, silver).version
-    facts = with_month(daily_facts(events, unique_ids=silver_version > 0)).orderBy(MONTH, *GRAIN[::-1])
+    facts = with_month(daily_facts(events, unique_ids=source.version > 0)).orderBy(MONTH, *GRAIN[::-1])
     sizes = events.agg(F.count("*"), F.count(read_day("transmissiondate")))
-    with commit(spark, gold, silver_version=silver_version) as draft:
+    with commit(spark, gold, made_from=source.bookmark) as draft:
         gold_rows, (reports, dated) = side_by_side(spark, lambda: draft.replace("facts", facts, by=MONTH), sizes.first)
         require_any(reports, "Silver events table")
         draft.notes["undated_reports"] = reports - dated

@@ -56,9 +56,9 @@ def _newer_versions(fetched: DataFrame, earlier: DataFrame | None) -> DataFrame:
 def extend_bronze(spark: SparkSession, raw: str, bronze: str) -> Summary:
     """Bring the Bronze CSV up to date with the RAW pages that it has not seen. No other page is parsed again."""
     source, stored = Snapshot(spark, raw), Snapshot(spark, bronze)
-    since = stored.notes.get("raw_version", 0)
+    since = source.version_at(stored.notes.get("made_from"))
     new_pages = fetched_reports(source.added_since("pages", since))
-    with cached(new_pages) as fetched, commit(spark, bronze, raw_version=source.version) as draft:
+    with cached(new_pages) as fetched, commit(spark, bronze, made_from=source.bookmark) as draft:
         add = draft.append if since else draft.replace
         changed, rejected = side_by_side(
             spark,
@@ -119,7 +119,8 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     A replaced report is subtracted where it was counted and added where it now belongs. The `changes`
     table holds the inserted, updated and deleted rows of this refresh.
     """
-    source, since = Snapshot(spark, silver), Snapshot(spark, gold).notes.get("silver_version", 0)
+    source = Snapshot(spark, silver)
+    since = source.version_at(Snapshot(spark, gold).notes.get("made_from"))
     if not since or source.replaced_since("events", since):
         return build_gold(spark, silver, gold)
     if since == source.version:
@@ -133,7 +134,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     row_change = (
         F.when(F.col(ALL_REPORTS).isNull(), "inserted").when(after[ALL_REPORTS] == 0, "deleted").otherwise("updated")
     )
-    with commit(spark, gold, silver_version=source.version) as draft:
+    with commit(spark, gold, made_from=source.bookmark) as draft:
         stored = draft.read_folders("facts", months).drop(MONTH)
         corrected = net.join(stored, GRAIN, "left").withColumns({**after, "row_change": row_change})
         draft.replace("changes", corrected.withColumns(shares()).select(*stored.columns, "row_change"))

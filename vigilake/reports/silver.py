@@ -150,7 +150,7 @@ def build_silver(
     """
     reports = read_bronze(spark, bronze)
     require_columns(reports, REPORT_BRONZE.names, "Bronze")
-    with commit(spark, silver, bronze_version=Snapshot(spark, bronze).version) as draft:
+    with commit(spark, silver, made_from=Snapshot(spark, bronze).bookmark) as draft:
         parsed = parsed_reports(reports.to(REPORT_BRONZE), {*tables, *draft.tables})
         outputs = silver_tables(parsed)
         if strict:

@@ -9,6 +9,7 @@ and `publishing` moves the results into place. A location has one writer at a ti
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -64,12 +65,23 @@ class Snapshot:
         self._root = StoragePath(spark, location)
         state = current_state(self._root)
         self.version: int = state.get("version", 0)
+        self._history: str = state.get("history", "")
         self.notes: dict[str, Any] = state.get("notes", {})
         self.tables: dict[str, dict[str, Any]] = state.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
+    @property
+    def bookmark(self) -> str:
+        """Names this version for a job that goes on from it later. No other location has it, nor this one if remade."""
+        return f"{self._history}@{self.version}"
+
+    def version_at(self, bookmark: str | None) -> int:
+        """The version that a bookmark names; 0, so that the job starts over, unless this location has been there."""
+        history, _, version = (bookmark or "@0").partition("@")
+        return int(version) if history == self._history and int(version) <= self.version else 0
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the stream that writes here has committed this micro-batch already."""
         return self.notes.get("batch_id", -1) >= batch_id
@@ -131,6 +143,7 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, location: str, staging: StoragePath) -> None:
         super().__init__(spark, location)
         self.version += 1
+        self._history = self._history or uuid.uuid4().hex
         self._staging = staging
         # Per written table, the values of the folders that are staged, or None for all.
         self._staged: dict[str, set[Any] | None] = {}
@@ -229,7 +242,7 @@ class Draft(Snapshot):
         for table, folders in self._staged.items():
             column = self.tables[table]["by"]
             names += [table] if folders is None else [f"{table}/{_folder_name(column, value)}" for value in folders]
-        state = {"version": self.version, "notes": self.notes, "tables": self.tables}
+        state = {"version": self.version, "history": self._history, "notes": self.notes, "tables": self.tables}
         swap_in(self._root, self._staging.location.rpartition("/")[2], names, state)
         self._staged.clear()
 

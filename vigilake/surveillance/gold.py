@@ -10,7 +10,7 @@ from vigilake.functions.measures import percent, total
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_any, require_columns
 from vigilake.schemas import COUNT_FIELDS, PERIOD_FIELDS
-from vigilake.sources.tables import MONTH, Snapshot, commit, read_table
+from vigilake.sources.tables import MONTH, Snapshot, commit
 
 GRAIN = list(PERIOD_FIELDS)
 MEASURES = (
@@ -83,11 +83,11 @@ def weekly_cases(facts: DataFrame) -> DataFrame:
 @job
 def build_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     """Replace the Gold `facts` table from the Silver events, each month sorted by state and period."""
-    events = read_table(spark, silver, "events")
+    source = Snapshot(spark, silver)
+    events = source.read("events")
     require_columns(events, ("event_id", *GRAIN, *COUNT_FIELDS), "Silver surveillance table")
-    silver_version = Snapshot(spark, silver).version
-    facts = with_month(period_facts(events, unique_ids=silver_version > 0)).orderBy(MONTH, *GRAIN)
-    with commit(spark, gold, silver_version=silver_version) as draft:
+    facts = with_month(period_facts(events, unique_ids=source.version > 0)).orderBy(MONTH, *GRAIN)
+    with commit(spark, gold, made_from=source.bookmark) as draft:
         gold_rows = draft.replace("facts", facts, by=MONTH)
         require_any(gold_rows, "Silver surveillance table")
         states, silver_rows = draft.read("facts").agg(F.count_distinct("state"), total("source_event_count")).first()

@@ -87,7 +87,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     periods of this refresh. If Silver was rebuilt meanwhile, so is Gold: a maximum cannot be taken back.
     """
     source, stored = Snapshot(spark, silver), Snapshot(spark, gold)
-    since = stored.notes.get("silver_version", 0)
+    since = source.version_at(stored.notes.get("made_from"))
     if source.replaced_since("events", since) and ("facts" in stored or stored.has_foreign("facts")):
         return build_gold(spark, silver, gold)
     if since == source.version:
@@ -96,7 +96,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str) -> Summary:
     new = materialize(period_facts(source.added_since("events", since)))
     months, silver_rows = folders_of(with_month(new)), source.rows_written("events")
     before = stored.read_folders("facts", months).drop(MONTH) if since else new.limit(0)
-    with commit(spark, gold, silver_version=source.version, counted_events=silver_rows) as draft:
+    with commit(spark, gold, made_from=source.bookmark, counted_events=silver_rows) as draft:
         changed = draft.replace("changes", fold_in(before, new))
         facts = with_month(draft.read("changes").drop("row_change"))
         draft.upsert("facts", facts, facts.select(GRAIN), months, Layout([MONTH], GRAIN))
