@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import bronze_report, drugs, frame, nested_report, page, reactions, write_parquet
 from tests.support import rows_of, sql_rows, unreadable
-from vigilake.errors import EmptyInput, MissingColumns, RejectedRows
+from vigilake.errors import CheckFailed, EmptyInput, MissingColumns, RejectedRows
 from vigilake.plans import daily_reports
 from vigilake.plans.stages import run_stages
 from vigilake.reports import queries
@@ -134,6 +134,13 @@ def test_gold_follows_another_silver_that_has_the_same_version(spark, tmp_path,
     assert rows_of(read_table(spark, lake.report_gold, "facts")) == expected
 
 
+def test_upsert_refuses_an_id_that_comes_twice_and_bears_no_rows(spark, stored_silver):
+    with pytest.raises(CheckFailed, match="Repeated ids"):
+        upsert_into_silver(frame(spark, INCOMING * 2, REPORT_BRONZE), stored_silver)
+    assert Snapshot(spark, stored_silver).version == 1
+    assert upsert_into_silver(frame(spark, [], REPORT_BRONZE), stored_silver) == {"inserted": 0, "updated": 0}
+
+
 def test_upsert_that_stops_midway_changes_no_table(spark, stored_silver, monkeypatch):
     before, upsert = contents(spark, stored_silver), Draft.upsert
 

@@ -17,7 +17,8 @@ from vigilake.functions.measures import or_zero
 from vigilake.functions.parsing import read_day
 from vigilake.jobs import Summary, job
 from vigilake.operators.dedup import keep_last
-from vigilake.operators.guards import require_any
+from vigilake.operators.guards import require_any, require_equal
+from vigilake.operators.profiling import repeated_rows
 from vigilake.reports.bronze import FETCH_ORDER, bronze_reports, fetched_reports, rejected_input
 from vigilake.reports.gold import (
     ALL_REPORTS,
@@ -82,18 +83,25 @@ def upsert_into_silver(incoming: DataFrame, silver: str, **notes: Any) -> Summar
     """Apply Bronze rows, one per id, to Silver. Each replaces its stored report and all its child rows.
 
     All tables change in one commit. `changes` gains each id with the values that Gold counts, `before` and `after`.
+    Fails, and changes nothing, if an id comes twice.
     """
     spark = incoming.sparkSession
     with commit(spark, silver, **notes) as draft:
         stored = draft.read_folders("events")
         parsed = parsed_reports(incoming, draft.tables)
         ids, counted = parsed.select(REPORT_ID), F.struct(*COUNTED_FIELDS)
-        old_months = folders_of(stored.join(ids, REPORT_ID, "left_semi"))
+        old_months, new_months, (repeats,) = side_by_side(
+            spark,
+            lambda: folders_of(stored.join(ids, REPORT_ID, "left_semi")),
+            lambda: folders_of(parsed),
+            ids.agg(repeated_rows([REPORT_ID])).first,
+        )
+        require_equal(repeats, 0, "Repeated ids among the incoming reports")
         replaced = draft.read_folders("events", old_months).join(ids, REPORT_ID, "left_semi")
         changes = parsed.select(REPORT_ID, counted.alias("after"))
         changes = changes.join(replaced.select(REPORT_ID, counted.alias("before")), REPORT_ID, "left")
         changes = changes.withColumn("row_change", F.expr("IF(before IS NULL, 'inserted', 'updated')"))
-        upsert = partial(draft.upsert, keys=ids, folders=old_months | folders_of(parsed), layout=BY_MONTH)
+        upsert = partial(draft.upsert, keys=ids, folders=old_months | new_months, layout=BY_MONTH)
         writes = (partial(upsert, name, rows) for name, rows in silver_tables(parsed).items())
         side_by_side(spark, lambda: draft.append("changes", changes), *writes)
     return _change_counts(draft.added_since("changes", draft.version - 1), "inserted", "updated")
