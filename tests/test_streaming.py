@@ -331,3 +331,21 @@ def test_kafka_addresses_and_records(spark):
     assert log == KafkaLog("a:9093,b:9093", "weekly", {"maxOffsetsPerTrigger": "5"})
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     assert from_kafka(spark.createDataFrame([], columns)).schema == EVENT_LOG
+
+
+def test_a_consumer_with_new_progress_adds_to_the_stored_silver(spark, data_dir, tmp_path):
+    lake, log = Lake(str(tmp_path / "lake")), read_extract(spark, data_dir, "event_log")
+    log.where("log_offset % 2 = 0").write.parquet(str(tmp_path / "part"))
+    log.write.parquet(str(tmp_path / "whole"))
+    first = gold_consumer(spark, FolderLog(str(tmp_path / "part")), lake)
+    first.run()
+    whole, landing = FolderLog(str(tmp_path / "whole")), str(tmp_path / "new_landing")
+    second = Consumer(spark, whole, WEEKLY_FEED, landing, on_accepted=first.on_accepted)
+    second.run()
+
+    silver, accepted = Snapshot(spark, lake.surveillance_silver), second.layers.bronze.read().select("event_id")
+    stored = silver.read("events").select("event_id").union(silver.read("incomplete_events").select("event_id"))
+    assert accepted.count() > first.layers.bronze.read().count()
+    assert set(stored.collect()) == set(accepted.collect())
+    counted = read_table(spark, lake.surveillance_gold, "facts").selectExpr("sum(source_event_count)").first()[0]
+    assert counted == silver.read("events").select("event_id").distinct().count()

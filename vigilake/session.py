@@ -31,6 +31,11 @@ def build_session(name: str = "vigilake", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def current_stream(spark: SparkSession) -> str | None:
+    """The id of the stream whose micro-batch this thread is handling. It lasts as long as the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def send_with_tasks(module_name: str) -> None:
     """Have a module's functions travel inside the tasks, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -12,6 +12,7 @@ from vigilake.functions.parsing import null_names, read_time
 from vigilake.jobs import Summary, job
 from vigilake.operators.guards import require_equal
 from vigilake.schemas import LOG_POSITION
+from vigilake.session import current_stream
 from vigilake.sources.tables import MONTH, Layout, Snapshot, commit, folders_of
 from vigilake.sources.workspace import cached, materialize, side_by_side
 from vigilake.surveillance.gold import GRAIN, build_gold, fold_in, period_facts, with_month
@@ -56,14 +57,16 @@ def merge_into_silver(accepted: DataFrame, silver: str) -> Summary:
 def append_to_silver(accepted: DataFrame, silver: str, batch_id: int) -> None:
     """Append one micro-batch of the consumer, unless that batch is in already.
 
-    The consumer passes each id once, so the stored ids are read only if another job has written some.
+    The consumer passes each id once, so the stored ids are read only if another job has written some. A consumer
+    with new progress numbers its batches from 0 again, so the one before it counts as another job.
     """
     spark = accepted.sparkSession
-    stored = Snapshot(spark, silver)
-    if stored.has_batch(batch_id):
+    stored, stream = Snapshot(spark, silver), current_stream(spark)
+    same_stream = stored.notes.get("stream") == stream
+    if same_stream and stored.has_batch(batch_id):
         return
-    own_commits = stored.notes.get("stream_commits", 0)
-    notes = {"batch_id": batch_id, "stream_commits": own_commits + 1}
+    own_commits = stored.notes.get("stream_commits", 0) if same_stream else 0
+    notes = {"stream": stream, "batch_id": batch_id, "stream_commits": own_commits + 1}
     only_writer = own_commits == stored.version and not stored.has_foreign("events")
     with cached(type_accepted(accepted)) as typed, commit(spark, silver, **notes) as draft:
         add = draft.append if only_writer else partial(draft.insert_new, key=["event_id"])
