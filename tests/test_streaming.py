@@ -349,3 +349,20 @@ def test_a_consumer_with_new_progress_adds_to_the_stored_silver(spark, data_dir,
     assert set(stored.collect()) == set(accepted.collect())
     counted = read_table(spark, lake.surveillance_gold, "facts").selectExpr("sum(source_event_count)").first()[0]
     assert counted == silver.read("events").select("event_id").distinct().count()
+
+
+def test_batch_that_fails_after_reaching_silver_is_not_appended_twice(spark, tmp_path):
+    source, lake = GrowingLog(tmp_path), Lake(str(tmp_path / "lake"))
+    source.add(message(0, envelope("a")), message(1, envelope("b")))
+    consumer = gold_consumer(spark, source.log, lake)
+
+    def failing(accepted, batch_id):
+        consumer.on_accepted(accepted, batch_id)
+        raise OSError("lost the cluster")
+
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        Consumer(spark, source.log, WEEKLY_FEED, lake.surveillance_landing, on_accepted=failing).run()
+    consumer.run()
+    silver = Snapshot(spark, lake.surveillance_silver)
+    assert silver.version == 1
+    assert_rows(silver.read("events").select("event_id"), [("a",), ("b",)])
