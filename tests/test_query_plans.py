@@ -49,6 +49,12 @@ def test_silver_reads_bronze_once_and_parses_each_list_once(plan_of):
         assert "from_json" not in plan and "report_archive" not in plan
 
 
+def test_each_document_is_searched_for_numbers_once(plan_of):
+    silver = plan_of(lambda spark, data_dir: parse_once(read_extract(spark, data_dir, "report_archive")))
+    plans = [silver, plan_of(ml.archived_features), plan_of(surveillance.archived_facts)]
+    assert [plan.count("regexp_replace") for plan in plans] == [2, 2, 1]
+
+
 def test_copies_of_an_event_are_combined_before_the_shuffle(plan_of):
     plan = plan_of(surveillance.archived_facts)
     assert plan.count("from_json") == 1
