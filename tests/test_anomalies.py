@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.builders import bronze_report, drugs, frame
 from tests.support import assert_rows, rows_of
@@ -73,6 +74,22 @@ def test_scores_equal_walking_each_tree_row_by_row(holdout):
     assert_rows(screen(holdout, SMALL).select("safetyreportid", "anomaly_score"), expected)
 
 
+@pytest.mark.parametrize("sample_size", [1, 64, 4096])
+def test_sweeping_columns_finds_the_leaves_of_walking_rows(holdout, sample_size):
+    copies = holdout.rows.selectExpr("*", "explode(sequence(1, 12)) AS copy")
+    varied = {name: F.pmod(F.xxhash64("safetyreportid", "copy", F.lit(name)), F.lit(500)) for name in NUMERIC_INPUTS}
+    rows = copies.withColumns({**varied, "safetyreportid": F.concat_ws("-", "safetyreportid", "copy")})
+    larger = split_holdout(materialize(rows.drop("copy", "split_name")))
+    preprocessing = Preprocessing.fit(larger.train)
+    forest = fit_forest(larger, preprocessing, ForestSettings(trees=3, sample_size=sample_size))
+    assert sample_size < 4096 or np.diff(forest.roots).max() > 256
+
+    inputs = np.array([values for (values,) in rows_of(preprocessing.with_inputs(larger.test), "inputs")])
+    inputs[:3] = [[-1], [np.inf], [np.nan]]
+    *_, walked = forest.levels(inputs)
+    assert np.array_equal(forest.leaves(inputs), walked)
+
+
 def test_outlier_is_flagged_and_moves_no_other_score(spark, holdout):
     outlier = features_of(spark, [bronze_report("outlier", patientonsetage="900", drugs_json=drugs(*range(80)))])
     rows = holdout.rows.unionByName(outlier.selectExpr("*", "'test' AS split_name")).repartition(3)
