@@ -157,6 +157,17 @@ def test_csv_keeps_every_character(spark, tmp_path_factory, cells):
     assert_rows(read_csv(spark, [location], ["a", "b"]), [(a or "", b) for a, b in cells])
 
 
+def test_csv_files_do_not_grow_with_the_task_that_writes_them(spark, tmp_path):
+    largest = set()
+    for size in (6_000, 24_000):
+        rows = spark.range(size, numPartitions=1).select(F.format_string("%05d,\n", "id").alias("a"))
+        folder = tmp_path / str(size)
+        write_csv(rows, str(folder))
+        assert rows_of(read_csv(spark, [str(folder)], ["a"])) == rows_of(rows)
+        largest.add(max(path.stat().st_size for path in folder.glob("*.csv")))
+    assert len(largest) == 1
+
+
 def test_csv_of_another_writer(spark, tmp_path):
     write_text(tmp_path / "reports.csv", 'id,cell\r\n007,"[{""a"":""x,\\""y""}]"\r\n8,\r\n')
     assert rows_of(read_foreign_csv(spark, str(tmp_path))) == [("007", '[{"a":"x,\\"y"}]'), ("8", "")]
